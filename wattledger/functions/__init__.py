@@ -1 +1 @@
-"""Column expressions. All are built from Spark functions and run in the JVM."""
+"""Column expressions for cleaning, keys, measures and markup."""

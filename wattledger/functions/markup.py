@@ -1,14 +1,16 @@
 """Visible text and embedded scripts of HTML pages."""
 
 import html
-import json
-from functools import cache
-from html.entities import html5
+import re
 
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from wattledger.functions.text import strip
+from wattledger.functions.text import WHITE_SPACE
+from wattledger.runtime import ship_with_tasks
+
+ship_with_tasks(__name__)
 
 # Whatever is cut off reaches to the end of the page, so no pattern scans a page twice.
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+"""
@@ -24,15 +26,16 @@ _JSON_LD_START = (
     r"""type\s*=\s*(?:(["'])application/ld\+json\1|application/ld\+json[\s>])"""
 )
 
-_REFERENCE = r"^&(#[0-9]+;?|#[xX][0-9a-fA-F]+;?|[a-zA-Z][a-zA-Z0-9]*;?)"
-_COMMON_REFERENCES = ("amp;", "nbsp;", "lt;", "gt;", "quot;")
+# Python refuses to read thousands of digits. Eight of them are as far beyond Unicode as any more.
+_OVERLONG_NUMBER = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
 def visible_text(page: Column | str) -> Column:
-    """The text between a page's tags, decoded and stripped, one non-empty piece per line."""
-    pieces = F.array_remove(F.split(page, _MARKUP), "")
-    lines = F.transform(pieces, lambda piece: strip(decode_references(piece)))
-    return F.array_join(F.array_remove(lines, ""), "\n")
+    """The text between a page's tags, decoded and stripped, one non-empty piece per line.
+
+    Spark can't decode HTML's character references, so the pieces go to Python in Arrow batches.
+    """
+    return F.arrow_udf(_decode_pages, "string")(F.array_remove(F.split(page, _MARKUP), ""))
 
 
 def json_ld_scripts(page: Column | str) -> Column:
@@ -42,46 +45,11 @@ def json_ld_scripts(page: Column | str) -> Column:
     return F.transform(scripts, lambda script: F.regexp_replace(script, f"^{_ATTRIBUTES}>", ""))
 
 
-def decode_references(text: Column) -> Column:
-    """Text with its character references, such as &amp; and &#39;, decoded once."""
-    decoded = F.array_join(F.transform(F.split(text, "(?=&)"), _decode_start), "")
-    return F.when(text.contains("&"), decoded).otherwise(text)
-
-
-def _decode_start(chunk: Column) -> Column:
-    reference = F.regexp_extract(chunk, _REFERENCE, 1)
-    character = F.when(chunk.startswith("&#"), _numbered_character(reference)).when(
-        chunk.startswith("&"), _translate(reference, _named_characters())
-    )
-    return F.coalesce(F.concat(character, F.substr(chunk, F.length(reference) + 2)), chunk)
-
-
-def _numbered_character(reference: Column) -> Column:
-    digits = F.regexp_extract(reference, "^#[xX]?0*([0-9a-fA-F]{1,7});?$", 1)
-    code = F.when(reference.rlike("^#[xX]"), F.conv(digits, 16, 10)).otherwise(digits)
-    number = code.try_cast("int")
-    # The byte order mark keeps the decoder from taking the character itself for one.
-    utf32 = F.unhex(F.concat(F.lit("0000FEFF"), F.lpad(F.hex(number), 8, "0")))
-    is_character = number.between(1, 0xD7FF) | number.between(0xE000, 0x10FFFF)
-    return (
-        F.when(number.between(0x80, 0x9F), _translate(code, _windows_characters()))
-        .when(is_character, F.decode(utf32, "UTF-32"))
-        .when(reference != "", "\N{REPLACEMENT CHARACTER}")
-    )
-
-
-def _translate(key: Column, table_json: str) -> Column:
-    """Look a key up in a table that Spark parses once, while it plans the query."""
-    return F.try_element_at(F.from_json(F.lit(table_json), "map<string,string>"), key)
-
-
-@cache
-def _named_characters() -> str:
-    """All named references of HTML. Spark searches a map in order, so the common ones lead."""
-    return json.dumps({name: html5[name] for name in (*_COMMON_REFERENCES, *html5)})
+def _decode_pages(pages: pa.Array) -> pa.Array:
+    texts = [None if pieces is None else _decode_page(pieces) for pieces in pages.to_pylist()]
+    return pa.array(texts, pa.string())
 
 
-@cache
-def _windows_characters() -> str:
-    """The numbers that HTML reads as Windows-1252 rather than as control characters."""
-    return json.dumps({code: html.unescape(f"&#{code};") for code in range(0x80, 0xA0)})
+def _decode_page(pieces: list[str]) -> str:
+    decoded = (html.unescape(_OVERLONG_NUMBER.sub(r"&#\1", p)) if "&" in p else p for p in pieces)
+    return "\n".join(filter(None, (piece.strip(WHITE_SPACE) for piece in decoded)))

@@ -1,8 +1,10 @@
 """What defines a daily job."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
+from wattledger.functions.measures import CycleFactors
 from wattledger.quality.gate import MIN_CATALOG_ROWS
+from wattledger.settings import CYCLE_FACTORS
 from wattledger.sources.deliveries import Source
 from wattledger.sources.landing import LandingZone
 from wattledger.warehouse.store import Warehouse
@@ -19,12 +21,14 @@ class Options:
     skip_details: read no model page.
     details_max: read the pages of only this many cars a day; 0 is all.
     init_schema: create whatever the warehouse lacks first.
+    cycle_factors: what turns each test cycle's range into a WLTP estimate.
     """
 
     full_reload: bool = False
     skip_details: bool = False
     details_max: int = 0
     init_schema: bool = False
+    cycle_factors: CycleFactors = field(default_factory=CYCLE_FACTORS.copy)
 
     @property
     def min_catalog_rows(self) -> int:

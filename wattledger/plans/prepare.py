@@ -1,7 +1,7 @@
 """The first stage of the daily job: land, stage, clean, enrich and judge the deliveries."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import date
 from functools import partial
@@ -33,6 +33,7 @@ from wattledger.warehouse.manifest import processed_before
 from wattledger.warehouse.price_events import read_cursor
 from wattledger.warehouse.runs import Mode, Run, close_runs, failing_runs, open_runs, run_id_of_day
 from wattledger.warehouse.staging import stage_feed, stage_variants
+from wattledger.warehouse.table import TableSpec
 
 log = logging.getLogger(__name__)
 
@@ -79,10 +80,8 @@ class _Preparation:
             if day in faults
         }
         batch = Batch(self.warehouse, [refused.get(run.as_of_date, run) for run in self.runs])
-        writes = [partial(close_runs, self.warehouse, list(refused.values()))]
-        if batch.passing:
-            writes += [partial(self._hand_on, batch, name) for name in _CLEANED_PARTS]
-        run_together(self.spark, writes)
+        close_refused = partial(close_runs, self.warehouse, list(refused.values()))
+        run_together(self.spark, [close_refused, partial(self._hand_on, batch)])
         self.folder.mark_done("prepare", write_runs(batch.runs))
         return batch
 
@@ -107,14 +106,14 @@ class _Preparation:
 
     def _judge_catalog(self, files: DataFrame) -> dict[date, gate.DataQualityError]:
         """The gate judges the enriched catalog, so an absurd page can refuse a sound feed."""
-        lines = self._stage(feeds.TRACKER, files)
-        if not self.job.options.skip_details:
+        lines, options = self._stage(feeds.TRACKER, files), self.job.options
+        if not options.skip_details:
             stage_variants(self.warehouse, self._extract_variants(lines), self.run_ids)
         variants = clean_variants(self.warehouse[schema.STAGING_VARIANTS].read(self.run_ids))
-        enriched = with_value_measures(enrich_catalog(clean_catalog(lines), variants, "position"))
-        catalog = self.folder.save_part("catalog", self._of_runs(enriched), partition_by="run_id")
-        checks = gate.catalog_checks(catalog, self.calendar, self.job.options.min_catalog_rows)
-        return gate.refusals(checks)
+        enriched = enrich_catalog(clean_catalog(lines), variants, "position")
+        measured = with_value_measures(enriched, options.cycle_factors)
+        catalog = self.folder.save_part("catalog", self._of_runs(measured), partition_by="run_id")
+        return gate.refusals(gate.catalog_checks(catalog, self.calendar, options.min_catalog_rows))
 
     def _extract_variants(self, lines: DataFrame) -> DataFrame:
         source, options = self.job.source, self.job.options
@@ -130,10 +129,22 @@ class _Preparation:
             chosen = best_attempts(parse_pages(pages)).join(cars, VEHICLE_DAY)
         return self._of_runs(variant_rows(chosen))
 
-    def _hand_on(self, batch: Batch, name: str) -> None:
-        staging, clean = _CLEANED_PARTS[name]
-        passed = self.warehouse[staging].read(batch.passing.values())
-        self.folder.save_part(name, self._of_runs(clean(passed)))
+    def _hand_on(self, batch: Batch) -> None:
+        """Save the parts that are worth cleaning only for the days that passed."""
+
+        def save(name: str, staging: TableSpec, clean: Callable[[DataFrame], DataFrame]) -> None:
+            passed = self.warehouse[staging].read(batch.passing.values())
+            self.folder.save_part(name, self._of_runs(clean(passed)))
+
+        with_estimates = partial(clean_variants, factors=self.job.options.cycle_factors)
+        parts = [
+            partial(save, "variants", schema.STAGING_VARIANTS, with_estimates),
+            partial(save, "events", schema.STAGING_PRICE_CHANGES, clean_price_changes),
+            partial(save, "brands", schema.STAGING_BRANDS, clean_brand_snapshots),
+            partial(save, "tax", schema.STAGING_TAX, _clean_staged_tax),
+        ]
+        if batch.passing:
+            run_together(self.spark, parts)
 
     def _of_runs(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn("run_id", self.run_id)
@@ -141,12 +152,3 @@ class _Preparation:
 
 def _clean_staged_tax(staged: DataFrame) -> DataFrame:
     return clean_tax_lines(staged.withColumn("verified", F.col("verified_cell")))
-
-
-# The parts that are cleaned only once a day has passed, and where each comes from.
-_CLEANED_PARTS = {
-    "variants": (schema.STAGING_VARIANTS, clean_variants),
-    "events": (schema.STAGING_PRICE_CHANGES, clean_price_changes),
-    "brands": (schema.STAGING_BRANDS, clean_brand_snapshots),
-    "tax": (schema.STAGING_TAX, _clean_staged_tax),
-}

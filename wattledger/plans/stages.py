@@ -107,7 +107,7 @@ def load_price_change_facts(batch: Batch) -> dict[str, dict[str, Any]]:
     warehouse = batch.warehouse
     trail = load_events(warehouse, batch.part("events"), vehicles_by_day(batch), batch.full_reload)
     # Counted in the fact, so that a retry after the insert still reports the run's events.
-    of_batch = F.col("run_id").isin(list(batch.passing.values())) & F.isnotnull("delivered_on")
+    of_batch = F.col("run_id").isin(list(batch.passing.values()))
     inserted = _rows_per_run(warehouse[schema.PRICE_EVENTS].read().where(of_batch))
     return {
         str(run.as_of_date): {

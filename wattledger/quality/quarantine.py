@@ -9,6 +9,16 @@ from wattledger.operators.joins import lookup
 from wattledger.quality.gate import has_implausible_spec, has_inverted_prices, has_negative_price
 from wattledger.settings import KINDS
 from wattledger.sources.feeds import TRACKER
+from wattledger.warehouse.schema import CATALOG_QUARANTINE
+from wattledger.warehouse.store import Warehouse, partition_values
+
+
+def quarantine_lines(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
+    """Replace the quarantine of the lines' days with their offenders, and return those."""
+    table = warehouse[CATALOG_QUARANTINE].create()
+    days = partition_values(lines, "as_of_date")
+    table.replace_partitions(offending_lines(lines).hint("rebalance", "as_of_date"), cleared=days)
+    return table.read(days)
 
 
 def offending_lines(lines: DataFrame) -> DataFrame:

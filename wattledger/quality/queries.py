@@ -7,11 +7,11 @@ from wattledger.cleaning.queries import brand_snapshot_clean, catalog_clean, sta
 from wattledger.quality import gate, reconcile
 from wattledger.quality.cell_types import NUMERIC_COLUMNS, cell_type_report
 from wattledger.quality.integrity import integrity_report
-from wattledger.quality.quarantine import offending_lines
+from wattledger.quality.quarantine import quarantine_lines
 from wattledger.runtime import materialize
 from wattledger.sources.tables import read_table, spread
 from wattledger.warehouse.dimensions import with_dimension_keys
-from wattledger.warehouse.schema import CATALOG_QUARANTINE, PRICE_CHANGE_QUARANTINE
+from wattledger.warehouse.schema import PRICE_CHANGE_QUARANTINE
 from wattledger.warehouse.staging import set_aside_unreadable_dates
 from wattledger.warehouse.store import Warehouse
 
@@ -32,10 +32,9 @@ def price_change_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def catalog_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the faulty price-list lines to a quarantine table, and list their reasons."""
-    table = Warehouse.scratch(spark)[CATALOG_QUARANTINE].create()
-    offenders = offending_lines(spread(read_table(spark, data_dir, "tracker_feed")))
-    table.replace_partitions(offenders.hint("rebalance", "as_of_date"))
-    return table.read().select("line_id", "reason", "as_of_date", "dropped")
+    lines = read_table(spark, data_dir, "tracker_feed")
+    offenders = quarantine_lines(Warehouse.scratch(spark), lines)
+    return offenders.select("line_id", "reason", "as_of_date", "dropped")
 
 
 def price_change_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:

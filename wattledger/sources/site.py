@@ -3,8 +3,8 @@
 import time
 import urllib.parse
 import urllib.request
-from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from dataclasses import dataclass, field
 from datetime import date
 from functools import partial
 from http.client import HTTPException
@@ -49,25 +49,25 @@ class Client:
 
 @dataclass(frozen=True)
 class Site:
-    """The site's datasets and model pages. Pages are cached per day under `cache_root`."""
+    """The site's datasets and model pages. Pages are cached per day under `cache_root`.
+
+    A dataset is served at data/DATASET.csv, unless `dataset_paths` says otherwise.
+    """
 
     spark: SparkSession
     cache_root: str
     site_url: str = SITE_URL
-    dataset_path: str = "data/{dataset}.csv"
+    dataset_paths: Mapping[str, str] = field(default_factory=dict)
     client: Client = Client()
 
     def downloads(self, days: Sequence[date]) -> DataFrame:
         """Download every dataset now. The site has only its current state, so one day at a time."""
         if len(days) != 1:
             raise ValueError("The site can't deliver several days in one run")
+        paths = {name: self.dataset_paths.get(name, f"data/{name}.csv") for name in DATASETS}
         wanted = [
-            {
-                "dataset": dataset,
-                "as_of_date": days[0],
-                "url": f"{self.site_url.rstrip('/')}/{self.dataset_path.format(dataset=dataset)}",
-            }
-            for dataset in DATASETS
+            {"dataset": name, "as_of_date": days[0], "url": f"{self.site_url.rstrip('/')}/{path}"}
+            for name, path in paths.items()
         ]
         requests = local_rows(self.spark, wanted, "dataset string, as_of_date date, url string")
         download = partial(_download_batches, self.client)

@@ -41,15 +41,22 @@ def register_views(warehouse: Warehouse) -> None:
 def take_over(warehouse: Warehouse, export_dir: str) -> None:
     """Copy the `EXPORTED_TABLES` of a Parquet folder into a new warehouse, keys included.
 
-    The date dimension and the cursor, which an export lacks, are derived from the facts.
+    The date dimension and the cursor, which an export lacks, are derived from the facts. Keys that
+    the facts refer to are never given out again, even if their member is missing from the export.
     """
-    spark = warehouse.spark
-
-    def derive_dates() -> None:
-        facts = (schema.SNAPSHOTS, schema.PRICE_EVENTS)
-        load_dates(warehouse, *(read_table(spark, export_dir, fact.name) for fact in facts))
-
-    run_together(spark, [*_copy_jobs(warehouse, export_dir, EXPORTED_TABLES), derive_dates])
+    snapshots, events = (
+        read_table(warehouse.spark, export_dir, fact.name)
+        for fact in (schema.SNAPSHOTS, schema.PRICE_EVENTS)
+    )
+    referenced = (schema.BRANDS, schema.VEHICLES, schema.RUNS)
+    greatest_references = snapshots.unionByName(events, allowMissingColumns=True).agg(
+        *(F.max(spec.key) for spec in referenced)
+    )
+    copies = _copy_jobs(warehouse, export_dir, EXPORTED_TABLES)
+    derive_dates = partial(load_dates, warehouse, snapshots, events)
+    *_, keys = run_together(warehouse.spark, [*copies, derive_dates, greatest_references.first])
+    for spec, key in zip(referenced, keys):
+        warehouse[spec].reserve_keys(key or 0)
 
 
 def take_over_tables(warehouse: Warehouse, export_dir: str, specs: Sequence[TableSpec]) -> None:

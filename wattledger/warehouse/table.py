@@ -93,6 +93,12 @@ class Table:
         """Replace the partitions that `rows` has, and those `cleared`; the others stay as they are."""
         self._write(rows, cleared, replace_written=True)
 
+    def reserve_keys(self, up_to: int) -> None:
+        """Never give out a surrogate key up to this one."""
+        version, state = self._current()
+        if up_to > state["last_key"]:
+            self._log.publish(version + 1, {**state, "last_key": up_to})
+
     def superseded_folders(self) -> list[str]:
         """The folders that are no longer part of the table, for a retention job to expire."""
         folders = self._current()[1]["folders"]
