@@ -18,7 +18,7 @@ from wattledger.plans.stages import STAGES, run_stages
 from wattledger.quality.integrity import integrity_report
 from wattledger.quality.quarantine import quarantine_lines
 from wattledger.runtime import build_session, materialize
-from wattledger.settings import CYCLE_FACTORS
+from wattledger.settings import CYCLE_FACTORS, KINDS
 from wattledger.sources.deliveries import DeliveryFolder, Source
 from wattledger.sources.landing import LandingZone
 from wattledger.sources.site import Client, Site
@@ -51,9 +51,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
 def _init(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Create the missing tables, and optionally take over an exported warehouse."""
-    setup.initialise(warehouse)
-    if args.take_over:
-        setup.take_over(warehouse, args.take_over)
+    setup.initialise(warehouse, args.take_over)
 
 
 def _run(warehouse: Warehouse, args: argparse.Namespace) -> bool:
@@ -225,6 +223,7 @@ def _with_job_arguments(parser: argparse.ArgumentParser) -> argparse.ArgumentPar
     parser.add_argument("--full-reload", action="store_true", help="ignore the cursor and caches")
     parser.add_argument("--skip-details", action="store_true", help="read no model page")
     parser.add_argument("--details-max", type=int, help="read only so many cars' pages a day")
+    parser.add_argument("--page-kinds", nargs="+", choices=KINDS)
     parser.add_argument("--init-schema", action="store_true", help="create missing tables first")
     parser.add_argument("--cycle-factors", type=_factors, metavar="CYCLE=FACTOR,..")
 

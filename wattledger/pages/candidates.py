@@ -10,12 +10,14 @@ from wattledger.functions.text import slug
 from wattledger.operators.dedupe import first_per_key
 from wattledger.settings import SITE_URL
 
+# Only the pages of cars say more than the price list does.
+PAGE_KINDS = ("car",)
 # The page limit that is recommended for a first run.
 FIRST_RUN_PAGES = 15
 
 
 def page_candidates(
-    lines: DataFrame, limit: int = 0, kinds: Sequence[str] = ("car",), site_url: str = SITE_URL
+    lines: DataFrame, limit: int = 0, kinds: Sequence[str] = PAGE_KINDS, site_url: str = SITE_URL
 ) -> DataFrame:
     """One row per price-list line that has a page, with the page's address and cache name.
 

@@ -1,8 +1,10 @@
 """What defines a daily job."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from wattledger.functions.measures import CycleFactors
+from wattledger.pages.candidates import PAGE_KINDS
 from wattledger.quality.gate import MIN_CATALOG_ROWS
 from wattledger.settings import CYCLE_FACTORS
 from wattledger.sources.deliveries import Source
@@ -20,6 +22,7 @@ class Options:
     full_reload: ignore the cursor, rewrite unchanged files and fetch cached pages again.
     skip_details: read no model page.
     details_max: read the pages of only this many cars a day; 0 is all.
+    page_kinds: the kinds of vehicle whose pages are read.
     init_schema: create whatever the warehouse lacks first.
     cycle_factors: what turns each test cycle's range into a WLTP estimate.
     """
@@ -27,6 +30,7 @@ class Options:
     full_reload: bool = False
     skip_details: bool = False
     details_max: int = 0
+    page_kinds: Sequence[str] = PAGE_KINDS
     init_schema: bool = False
     cycle_factors: CycleFactors = field(default_factory=CYCLE_FACTORS.copy)
 

@@ -10,23 +10,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattledger.cleaning.brands import clean_brand_snapshots
-from wattledger.cleaning.catalog import clean_catalog
 from wattledger.cleaning.price_changes import clean_price_changes
 from wattledger.cleaning.tax import clean_tax_lines
-from wattledger.cleaning.variants import (
-    VEHICLE_DAY,
-    clean_variants,
-    enrich_catalog,
-    with_value_measures,
-)
-from wattledger.functions.keys import natural_key, vehicle_names
-from wattledger.operators.joins import lookup
-from wattledger.pages.candidates import page_candidates
-from wattledger.pages.extraction import best_attempts, parse_pages, variant_rows
+from wattledger.cleaning.variants import VEHICLE_DAY, clean_variants
 from wattledger.plans.batch import Batch, BatchFolder, write_runs
+from wattledger.plans.intake import Intake
 from wattledger.plans.job import Job
-from wattledger.quality import gate
-from wattledger.runtime import local_rows, run_together
+from wattledger.runtime import run_together
 from wattledger.sources import feeds
 from wattledger.warehouse import schema
 from wattledger.warehouse.manifest import processed_before
@@ -44,111 +34,87 @@ def prepare_batch(job: Job, days: Sequence[date]) -> Batch:
     The run of a day with an unreadable feed or a failed check is closed as failed. No dimension,
     fact or cursor is touched.
     """
-    mode = Mode.FULL if job.options.full_reload else Mode.INCREMENTAL
-    runs = open_runs(job.warehouse, sorted(set(days)), mode)
-    with failing_runs(job.warehouse, runs):
-        return _Preparation(job, runs).run()
-
-
-class _Preparation:
-    def __init__(self, job: Job, runs: Sequence[Run]):
-        self.job, self.runs = job, runs
-        self.warehouse, self.spark = job.warehouse, job.warehouse.spark
-        self.days = [run.as_of_date for run in runs]
-        self.run_ids = [run.run_id for run in runs]
-        self.run_id = run_id_of_day(runs)
-        self.folder = BatchFolder(self.warehouse, self.run_ids[0])
-        day_rows = [{"as_of_date": day} for day in self.days]
-        self.calendar = local_rows(self.spark, day_rows, "as_of_date date")
-
-    def run(self) -> Batch:
-        files = self._land()
-        branches = [
-            partial(self._inspect_files, files),
-            partial(self._judge_catalog, files),
-            partial(self._judge_price_changes, files),
-            partial(read_cursor, self.warehouse),
-            partial(self._stage, feeds.BRANDS, files),
-            partial(self._stage, feeds.TAX, files),
-        ]
-        unreadable, bad_catalogs, bad_prices, cursor, *_ = run_together(self.spark, branches)
-        # Of a day's faults, an unreadable feed is named first and the price changes last.
-        faults = bad_prices | bad_catalogs | unreadable
-        refused = {
-            day: replace(run.failed(faults[day], faults[day].check_name), cursor_date=cursor)
-            for day, run in zip(self.days, self.runs)
-            if day in faults
-        }
-        batch = Batch(self.warehouse, [refused.get(run.as_of_date, run) for run in self.runs])
-        close_refused = partial(close_runs, self.warehouse, list(refused.values()))
-        run_together(self.spark, [close_refused, partial(self._hand_on, batch)])
-        self.folder.mark_done("prepare", write_runs(batch.runs))
-        return batch
-
-    def _land(self) -> DataFrame:
-        forced = F.lit(self.job.options.full_reload)
-        downloads = self.job.source.downloads(self.days).withColumn("forced", forced)
-        files = feeds.number_files(self.job.zone.land(downloads))
-        return self.folder.save_part("files", self._of_runs(files))
-
-    def _inspect_files(self, files: DataFrame) -> dict[date, feeds.UnreadableFeedError]:
-        if known := processed_before(files, self.warehouse[schema.MANIFEST].read()).count():
+    warehouse, days = job.warehouse, sorted(set(days))
+    runs = open_runs(warehouse, days, Mode.FULL if job.options.full_reload else Mode.INCREMENTAL)
+    with failing_runs(warehouse, runs):
+        intake = Intake.land(job, days)
+        _stage(intake, runs)
+        batch = _judge(intake, runs)
+        refused = [run for run in batch.runs if run.as_of_date not in batch.passing]
+        close_refused = partial(close_runs, warehouse, refused)
+        run_together(warehouse.spark, [close_refused, partial(_hand_on, intake, batch)])
+        batch.folder.mark_done("prepare", write_runs(batch.runs))
+    return batch
+
+
+def _stage(intake: Intake, runs: Sequence[Run]) -> None:
+    warehouse, run_ids = intake.job.warehouse, [run.run_id for run in runs]
+    run_id = run_id_of_day(runs)
+
+    def stage_lines(feed: feeds.Feed) -> None:
+        stage_feed(warehouse, feed, intake.lines(feed).withColumn("run_id", run_id), run_ids)
+
+    def stage_pages() -> None:
+        if not intake.job.options.skip_details:
+            stage_variants(warehouse, intake.variants().withColumn("run_id", run_id), run_ids)
+
+    def note_repeats() -> None:
+        if known := processed_before(intake.files, warehouse[schema.MANIFEST].read()).count():
             log.info("%d files were processed before; their days are refreshed all the same", known)
-        return feeds.unreadable_days(files, self.days)
-
-    def _stage(self, feed: feeds.Feed, files: DataFrame) -> DataFrame:
-        lines = feeds.read_feed(self.job.zone, feed, files.where("is_utf8"), self.days)
-        return stage_feed(self.warehouse, feed, self._of_runs(lines), self.run_ids)
-
-    def _judge_price_changes(self, files: DataFrame) -> dict[date, gate.DataQualityError]:
-        lines = self._stage(feeds.PRICE_CHANGES, files)
-        return gate.refusals(gate.price_change_checks(lines, self.calendar))
-
-    def _judge_catalog(self, files: DataFrame) -> dict[date, gate.DataQualityError]:
-        """The gate judges the enriched catalog, so an absurd page can refuse a sound feed."""
-        lines, options = self._stage(feeds.TRACKER, files), self.job.options
-        if not options.skip_details:
-            stage_variants(self.warehouse, self._extract_variants(lines), self.run_ids)
-        variants = clean_variants(self.warehouse[schema.STAGING_VARIANTS].read(self.run_ids))
-        enriched = enrich_catalog(clean_catalog(lines), variants, "position")
-        measured = with_value_measures(enriched, options.cycle_factors)
-        catalog = self.folder.save_part("catalog", self._of_runs(measured), partition_by="run_id")
-        return gate.refusals(gate.catalog_checks(catalog, self.calendar, options.min_catalog_rows))
-
-    def _extract_variants(self, lines: DataFrame) -> DataFrame:
-        source, options = self.job.source, self.job.options
-        listed = page_candidates(lines, options.details_max, site_url=source.site_url)
-        wanted = listed.where("in_limited_run")
-        cars = wanted.select(*VEHICLE_DAY).distinct()
-        pages = source.pages(self.days, wanted, options.full_reload).where(F.isnotnull("html"))
-        if options.details_max > 0:
-            # Few pages are wanted, so they are picked out before parsing rather than after.
-            keyed = pages.withColumn("natural_key", natural_key(**vehicle_names()))
-            chosen = best_attempts(parse_pages(lookup(keyed, cars, VEHICLE_DAY, "left_semi")))
-        else:
-            chosen = best_attempts(parse_pages(pages)).join(cars, VEHICLE_DAY)
-        return self._of_runs(variant_rows(chosen))
-
-    def _hand_on(self, batch: Batch) -> None:
-        """Save the parts that are worth cleaning only for the days that passed."""
-
-        def save(name: str, staging: TableSpec, clean: Callable[[DataFrame], DataFrame]) -> None:
-            passed = self.warehouse[staging].read(batch.passing.values())
-            self.folder.save_part(name, self._of_runs(clean(passed)))
-
-        with_estimates = partial(clean_variants, factors=self.job.options.cycle_factors)
-        parts = [
-            partial(save, "variants", schema.STAGING_VARIANTS, with_estimates),
-            partial(save, "events", schema.STAGING_PRICE_CHANGES, clean_price_changes),
-            partial(save, "brands", schema.STAGING_BRANDS, clean_brand_snapshots),
-            partial(save, "tax", schema.STAGING_TAX, _clean_staged_tax),
-        ]
-        if batch.passing:
-            run_together(self.spark, parts)
-
-    def _of_runs(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("run_id", self.run_id)
-
-
-def _clean_staged_tax(staged: DataFrame) -> DataFrame:
-    return clean_tax_lines(staged.withColumn("verified", F.col("verified_cell")))
+
+    of_feeds = [partial(stage_lines, feed) for feed in feeds.FEEDS]
+    run_together(warehouse.spark, [stage_pages, *of_feeds, note_repeats])
+
+
+def _judge(intake: Intake, runs: Sequence[Run]) -> Batch:
+    """The enriched catalog is saved for every day, so that a refusal can be looked into."""
+    warehouse, run_ids = intake.job.warehouse, [run.run_id for run in runs]
+    tracker_lines, variants, price_lines = (
+        warehouse[spec].read(run_ids)
+        for spec in (schema.STAGING_TRACKER, schema.STAGING_VARIANTS, schema.STAGING_PRICE_CHANGES)
+    )
+
+    def saved_catalog() -> DataFrame:
+        catalog = intake.catalog(tracker_lines, variants).withColumn("run_id", run_id_of_day(runs))
+        return BatchFolder(warehouse, run_ids[0]).save_part("catalog", catalog, "run_id")
+
+    faults, cursor = run_together(
+        warehouse.spark,
+        [partial(intake.faults, saved_catalog, price_lines), partial(read_cursor, warehouse)],
+    )
+
+    def judged(run: Run) -> Run:
+        fault = faults.get(run.as_of_date)
+        return replace(run.failed(fault, fault.check_name), cursor_date=cursor) if fault else run
+
+    return Batch(warehouse, [judged(run) for run in runs])
+
+
+def _hand_on(intake: Intake, batch: Batch) -> None:
+    """Save the other parts, which are worth cleaning only for the days that passed."""
+    if not batch.passing:
+        return
+    warehouse, run_id = batch.warehouse, run_id_of_day(batch.runs)
+
+    def staged(spec: TableSpec) -> DataFrame:
+        return warehouse[spec].read(batch.passing.values())
+
+    def variants() -> DataFrame:
+        cleaned = clean_variants(staged(schema.STAGING_VARIANTS), intake.job.options.cycle_factors)
+        return cleaned.join(batch.part("catalog"), VEHICLE_DAY, "left_semi")
+
+    def tax() -> DataFrame:
+        lines = staged(schema.STAGING_TAX)
+        return clean_tax_lines(lines.withColumn("verified", F.col("verified_cell")))
+
+    def save(name: str, rows: Callable[[], DataFrame]) -> None:
+        batch.folder.save_part(name, rows().withColumn("run_id", run_id))
+
+    parts = {
+        "events": lambda: clean_price_changes(staged(schema.STAGING_PRICE_CHANGES)),
+        "variants": variants,
+        "brands": lambda: clean_brand_snapshots(staged(schema.STAGING_BRANDS)),
+        "tax": tax,
+        "files": lambda: intake.files,
+    }
+    run_together(warehouse.spark, [partial(save, *part) for part in parts.items()])

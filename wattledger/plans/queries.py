@@ -147,8 +147,7 @@ def replay_job(
         source.deliver({feed.name: read_table(spark, data_dir, feed.name) for feed in FEEDS}, days)
 
     def take_over() -> None:
-        setup.initialise(warehouse)
-        setup.take_over(warehouse, data_dir)
+        setup.initialise(warehouse, export_dir=data_dir)
 
     run_together(spark, [deliver, take_over] if from_export else [deliver])
     return Job(warehouse, source, LandingZone(spark, scratch_folder(spark, "landing")), options)

@@ -1,17 +1,15 @@
 """A recovery drill: stop the daily job where a crash would hurt most, and start it again."""
 
 from collections.abc import Sequence
-from dataclasses import replace
 from datetime import date
 
 from wattledger.plans.batch import Batch
-from wattledger.plans.daily import prepare_batches, run_daily
+from wattledger.plans.daily import run_daily
+from wattledger.plans.intake import Intake
 from wattledger.plans.job import Job
 from wattledger.plans.prepare import prepare_batch
 from wattledger.plans.stages import DIMENSION_STAGES, run_stages, vehicles_by_day
 from wattledger.warehouse.price_events import insert_events
-from wattledger.warehouse.schema import CORE_TABLES
-from wattledger.warehouse.store import Warehouse
 
 
 def run_with_stops(job: Job, days: Sequence[date]) -> None:
@@ -21,33 +19,26 @@ def run_with_stops(job: Job, days: Sequence[date]) -> None:
     and the cursor. A stopped attempt is left as a killed one would be: its run stays running, and
     the next attempt knows only what was written.
     """
-    passing = passing_days(job, days)
+    passing = sorted(set(days) - set(Intake.land(job, days).dry_run()))
     if not passing:
         run_daily(job, days)
         return
     first, last = passing[0], passing[-1]
-    run_daily(job, [day for day in days if day < first])
-    stop_after_dimensions(job, first)
+    stop_after_dimensions(job, [day for day in days if day <= first])
     run_daily(job, [day for day in days if first <= day < last])
-    stop_before_cursor(job, last)
+    stop_before_cursor(job, [last])
     run_daily(job, [day for day in days if day >= last])
 
 
-def passing_days(job: Job, days: Sequence[date]) -> list[date]:
-    """The days that would pass the gate, found without a trace in the job's warehouse."""
-    dry_run = replace(job, warehouse=Warehouse.scratch(job.warehouse.spark, *CORE_TABLES))
-    return [day for batch in prepare_batches(dry_run, days) for day in batch.passing]
-
-
-def stop_after_dimensions(job: Job, day: date) -> Batch:
-    """Run a day until its dimensions are written."""
-    batch = prepare_batch(job, [day])
+def stop_after_dimensions(job: Job, days: Sequence[date]) -> Batch:
+    """Run the days until their dimensions are written."""
+    batch = prepare_batch(job, days)
     run_stages(job.warehouse, batch.batch_id, DIMENSION_STAGES)
     return batch
 
 
-def stop_before_cursor(job: Job, day: date) -> None:
-    """Run a day until all its facts are written, but not the cursor."""
-    batch = stop_after_dimensions(job, day)
+def stop_before_cursor(job: Job, days: Sequence[date]) -> None:
+    """Run the days until all their facts are written, but not the cursor."""
+    batch = stop_after_dimensions(job, days)
     run_stages(job.warehouse, batch.batch_id, ["catalog_facts"])
     insert_events(job.warehouse, batch.part("events"), vehicles_by_day(batch), batch.full_reload)

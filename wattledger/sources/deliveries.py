@@ -1,6 +1,6 @@
 """Sources of the daily job, and the one that reads files delivered to a folder."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
@@ -23,6 +23,9 @@ PAGE_COLUMNS = """
 # A CSV file is read by one task, so exports are cut into files of some tens of megabytes.
 RECORDS_PER_FILE = 250_000
 
+# Gives the page candidates of the days, for a source that needs to know them.
+type Candidates = Callable[[], DataFrame]
+
 
 class Source(Protocol):
     """Where the daily job gets its files and pages."""
@@ -32,8 +35,8 @@ class Source(Protocol):
     def downloads(self, days: Sequence[date]) -> DataFrame:
         """One row of `DOWNLOAD_COLUMNS` per file of those days."""
 
-    def pages(self, days: Sequence[date], candidates: DataFrame, force: bool) -> DataFrame:
-        """The attempts, in `PAGE_COLUMNS`, to fetch at least the candidates' pages."""
+    def pages(self, days: Sequence[date], wanted: Candidates, force: bool) -> DataFrame:
+        """The attempts, in `PAGE_COLUMNS`, to fetch at least the wanted pages."""
 
 
 @dataclass(frozen=True)
@@ -60,7 +63,7 @@ class DeliveryFolder:
             "content",
         )
 
-    def pages(self, days: Sequence[date], candidates: DataFrame, force: bool) -> DataFrame:
+    def pages(self, days: Sequence[date], wanted: Candidates, force: bool) -> DataFrame:
         """All pages that were fetched on those days."""
         if self.fetched_pages is None:
             return local_rows(self.spark, [], PAGE_COLUMNS)

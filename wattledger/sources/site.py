@@ -17,13 +17,14 @@ from wattledger.operators.dedupe import first_per_key
 from wattledger.operators.joins import lookup
 from wattledger.runtime import local_rows, materialize, ship_with_tasks
 from wattledger.settings import SITE_URL
-from wattledger.sources.deliveries import DOWNLOAD_COLUMNS
+from wattledger.sources.deliveries import DOWNLOAD_COLUMNS, Candidates
 from wattledger.sources.feeds import DATASETS
 from wattledger.sources.files import SharedFiles, name_on_disk
 from wattledger.sources.folders import Folder
 
 ship_with_tasks(__name__)
 
+_ATTEMPT = "location string, html string, error string"
 _FETCH_ERRORS = (OSError, HTTPException, ValueError)
 
 
@@ -73,7 +74,7 @@ class Site:
         download = partial(_download_batches, self.client)
         return materialize(self._throttled(requests).mapInArrow(download, DOWNLOAD_COLUMNS))
 
-    def pages(self, days: Sequence[date], candidates: DataFrame, force: bool) -> DataFrame:
+    def pages(self, days: Sequence[date], wanted: Candidates, force: bool) -> DataFrame:
         """One attempt per candidate vehicle and day, with its `status`: cached, fetched or failed.
 
         A page in the day's cache is reused unless forced, and a failure leaves `html` null and
@@ -81,7 +82,7 @@ class Site:
         """
         cache_uri = Folder(self.spark, self.cache_root).uri
         file_name = name_on_disk(F.concat("cache_name", F.lit(".html")))
-        vehicles = first_per_key(candidates, ["as_of_date", "natural_key"], ["line_id"]).select(
+        vehicles = first_per_key(wanted(), ["as_of_date", "natural_key"], ["line_id"]).select(
             F.col("line_id").alias("page_id"),
             "as_of_date",
             F.col("kind_code").alias("kind"),
@@ -92,15 +93,14 @@ class Site:
         )
         cached_html = F.arrow_udf(lambda places: _cached_pages(cache_uri, places), "string")
         html = F.lit(None).cast("string") if force else cached_html("location")
-        wanted = materialize(vehicles.select("location", "url").distinct().withColumn("html", html))
+        pages = materialize(vehicles.select("location", "url").distinct().withColumn("html", html))
 
-        missing = self._throttled(wanted.where(F.isnull("html")))
+        missing = self._throttled(pages.where(F.isnull("html")))
         fetch = partial(_fetch_batches, self.client, cache_uri)
-        fetched = materialize(missing.mapInArrow(fetch, "location string, html string, error string"))
         outcome = F.when(F.isnull("html"), "failed").otherwise("fetched")
-        reused = wanted.where(F.isnotnull("html")).drop("url").withColumn("status", F.lit("cached"))
-        attempts = fetched.withColumn("status", outcome).unionByName(reused, allowMissingColumns=True)
-        return lookup(vehicles, attempts, ["location"])
+        fetched = materialize(missing.mapInArrow(fetch, _ATTEMPT)).withColumn("status", outcome)
+        reused = pages.where(F.isnotnull("html")).drop("url").withColumn("status", F.lit("cached"))
+        return lookup(vehicles, fetched.unionByName(reused, allowMissingColumns=True), ["location"])
 
     def _throttled(self, requests: DataFrame) -> DataFrame:
         return requests.repartition(self.client.connections, "url")

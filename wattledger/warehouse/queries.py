@@ -22,8 +22,7 @@ REVISED_CYCLE_FACTORS = {"WLTP": "1", "CLTC": "0.80", "NEDC": "0.75", "MIDC": "0
 def warehouse_init(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set up a warehouse, take over the export, set it up again, and count each table's rows."""
     warehouse = Warehouse.scratch(spark)
-    setup.initialise(warehouse)
-    setup.take_over(warehouse, data_dir)
+    setup.initialise(warehouse, export_dir=data_dir)
     setup.initialise(warehouse)
     tables = {spec.name: warehouse[spec].read() for spec in schema.CORE_TABLES}
     return setup.row_counts(tables, "table_name")

@@ -19,11 +19,15 @@ from wattledger.warehouse.table import TableSpec
 EXPORTED_TABLES = (schema.BRANDS, schema.VEHICLES, schema.SNAPSHOTS, schema.PRICE_EVENTS, schema.RUNS)
 
 
-def initialise(warehouse: Warehouse) -> None:
-    """Create the missing tables, the vehicle kinds and the views. Safe to repeat."""
+def initialise(warehouse: Warehouse, export_dir: str | None = None) -> None:
+    """Create the missing tables, the vehicle kinds and the views. Safe to repeat.
+
+    With `export_dir`, a new warehouse also takes over that export.
+    """
     create_tables(warehouse)
-    steps = [partial(step, warehouse) for step in (load_kinds, register_views)]
-    run_together(warehouse.spark, steps)
+    imports = [partial(take_over, warehouse, export_dir)] if export_dir else []
+    run_together(warehouse.spark, [partial(load_kinds, warehouse), *imports])
+    register_views(warehouse)
 
 
 def create_tables(warehouse: Warehouse) -> None:
@@ -34,8 +38,9 @@ def create_tables(warehouse: Warehouse) -> None:
 def register_views(warehouse: Warehouse) -> None:
     """Create or replace the five analytical views in this session, over the tables as of now."""
     latest = latest_catalog(warehouse[schema.SNAPSHOTS].read(), warehouse[schema.VEHICLES].read())
-    for name, view in analytical_views(latest, warehouse[schema.PRICE_EVENTS].read()).items():
-        view().createOrReplaceTempView(f"v_{name}")
+    views = analytical_views(latest, warehouse[schema.PRICE_EVENTS].read())
+    for name, view in zip(views, run_together(warehouse.spark, views.values())):
+        view.createOrReplaceTempView(f"v_{name}")
 
 
 def take_over(warehouse: Warehouse, export_dir: str) -> None:

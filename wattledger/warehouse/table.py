@@ -13,7 +13,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from wattledger.runtime import local_rows
 from wattledger.sources.folders import Folder, VersionLog
@@ -36,15 +36,19 @@ class TableSpec:
         return StructType.fromDDL(self.columns)
 
     def conform(self, rows: DataFrame) -> DataFrame:
-        """Rows in this table's columns and types. Optional columns that they lack are null."""
+        """Rows in this table's columns and types.
+
+        Optional columns that they lack are null. A null in a required column is an error.
+        """
         present = set(rows.columns)
-        return rows.selectExpr(
-            *(
-                f"CAST({field.name if field.name in present or not field.nullable else 'NULL'}"
-                f" AS {field.dataType.simpleString()}) AS {field.name}"
-                for field in self.schema
-            )
-        )
+
+        def column(field: StructField) -> str:
+            value = field.name if field.name in present else "NULL"
+            if not field.nullable:
+                value = f"coalesce({field.name}, raise_error('{self.name}.{field.name} is null'))"
+            return f"CAST({value} AS {field.dataType.simpleString()}) AS {field.name}"
+
+        return rows.selectExpr(*map(column, self.schema))
 
 
 class Table:
