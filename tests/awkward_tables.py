@@ -15,9 +15,10 @@ import pyarrow.parquet as pq
 NO_BREAK = "\N{NO-BREAK SPACE}"
 WIDE_SPACE = "\N{IDEOGRAPHIC SPACE}"
 
-NAMES = [None, "", " ", f"{WIDE_SPACE}Ünï{NO_BREAK}", "a|b", 'say "hi", ok', "two\r\nlines", "+++"]
+BLANKS = [None, "", " "]
+NAMES = [*BLANKS, f"{WIDE_SPACE}Ünï{NO_BREAK}", "a|b", 'say "hi", ok', "two\r\nlines", "+++"]
 KINDS = [None, "", " CAR\t", "Bike", "truck"]
-NUMBERS = [None, "", " ", "0", "-0.001", "2.675", "-12.3456", "1e5", "१२.५", "9" * 13, "1,2.3.4", "x"]
+NUMBERS = [*BLANKS, "0", "-0.001", "2.675", "-12.3456", "1e5", "१२.५", "9" * 13, "1,2.3.4", "x"]
 DATES = [None, "", "2026-02-25T10:00", "2026-03-04", "1999-12-31", "2024-02-29 "]
 BAD_DATES = [" ", "2026-02-30", "0000-01-01", "2026-3-1", " 2026-03-01"]
 AMOUNTS = [None, Decimal(0), Decimal("0.01"), Decimal("-5.55"), Decimal("333.33"), Decimal(9999999)]

@@ -81,10 +81,10 @@ class DayByDay:
         self._extract_pages()
         self._database.sql(f"CREATE TABLE catalog AS {cleaning.enriched_catalog('variants')}")
         self._database.sql(f"CREATE TABLE moves AS {cleaning.PRICE_CHANGE_CLEAN}")
-        gates = (PRICE_CHANGE_QUALITY_GATE, catalog_checks("FROM catalog", options.min_catalog_rows))
+        catalog_gate = catalog_checks("FROM catalog", options.min_catalog_rows)
         self.failed_checks = {
             row["as_of_date"]: row["check_name"]
-            for gate in gates
+            for gate in (PRICE_CHANGE_QUALITY_GATE, catalog_gate)
             for row in self.rows(f"FROM ({gate}) WHERE NOT passed ORDER BY check_no DESC")
         }
         self.days = sorted({row["as_of_date"] for row in self.rows("FROM tracker_feed")})
@@ -105,11 +105,12 @@ class DayByDay:
         return self
 
     def _extract_pages(self) -> None:
-        wanted = "in_limited_run" if self._options.details_max else str(not self._options.skip_details)
+        chosen = "in_limited_run" if self._options.details_max else not self._options.skip_details
+        wanted = f"FROM ({DETAIL_PAGE_CANDIDATES}) WHERE {chosen}"
         pages = self.rows(
             f"""SELECT DISTINCT ON (as_of_date, natural_key) *, url AS detail_url
             FROM (SELECT *, {vehicle_of_raw_names()} AS natural_key FROM detail_pages)
-            SEMI JOIN (FROM ({DETAIL_PAGE_CANDIDATES}) WHERE {wanted}) USING (as_of_date, natural_key)
+            SEMI JOIN ({wanted}) USING (as_of_date, natural_key)
             WHERE html IS NOT NULL ORDER BY page_id DESC"""
         )
         variants = [

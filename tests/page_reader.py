@@ -27,7 +27,9 @@ def _objects(value) -> list[dict]:
 
 def _amount(value, precision: int, scale: int) -> Decimal | None:
     spelled = f"{value:f}" if isinstance(value, Decimal) else value
-    found = re.findall(r"\d+\.\d+|\d+", spelled.replace(",", "")) if isinstance(spelled, str) else []
+    if not isinstance(spelled, str):
+        return None
+    found = re.findall(r"\d+\.\d+|\d+", spelled.replace(",", ""))
     return rounded(found and found[0], precision, scale)
 
 

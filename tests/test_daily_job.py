@@ -111,7 +111,8 @@ def test_scheduled_run_loads_only_the_newest_day(spark, data_dir):
         }
         for stage, rows in table_rows.items():
             refused = "failed" if stage == "prepare" else "skipped"
-            expected.append((stage, day, refused if day in model.failed_checks else "success", rows))
+            status = refused if day in model.failed_checks else "success"
+            expected.append((stage, day, status, rows))
     assert_same_rows(queries.daily_etl_scheduled(spark, data_dir).collect(), expected)
 
 

@@ -4,7 +4,6 @@ from datetime import date
 from decimal import Decimal
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.support import frame
 from wattledger.functions import dates, keys, measures, numbers, text
@@ -27,10 +26,10 @@ RULES = {
             None: None,
         },
     ),
-    "count": (numbers.read_count, {"7.7": 7, "-7.7": -7, "1,200": 1200, "2147483648": 0, None: 0}),
+    "count": (numbers.read_count, {"7.7": 7, "-7.7": -7, "१,200": 1200, "2147483648": 0, None: 0}),
     "text": (
         text.clean_text,
-        {"\N{NO-BREAK SPACE} a  b\t\N{EM SPACE}": "a  b", " \n": None, "\x1fa": "\x1fa", None: None},
+        {"\xa0 a  b\t\N{EM SPACE}": "a  b", " \n": None, "": None, "\x1fa": "\x1fa", None: None},
     ),
     "flag": (text.is_true_word, {"YES": True, "1": True, "true ": False, "no": False, None: False}),
     "slug": (text.slug, {" E_Drive  (Pro+) ": "e-drive-pro", "A - Ö": "a---ö", "+": "", "का": "क"}),
@@ -53,7 +52,7 @@ RULES = {
 def test_rule(spark, name):
     rule, expected = RULES[name]
     cells = frame(spark, "cell string", *zip(expected))
-    assert dict(cells.select("cell", rule(F.col("cell"))).collect()) == expected
+    assert dict(cells.select("cell", rule("cell")).collect()) == expected
 
 
 def test_event_key_spells_prices_plainly_and_keeps_empty_pieces(spark):

@@ -19,6 +19,7 @@ from wattledger.warehouse.staging import stage_feed
 from wattledger.warehouse.store import Warehouse
 
 DAY = date(2026, 3, 8)
+CELLS = st.text('a ,"\r\n\\é', max_size=5)
 STAGING = {
     queries.tracker_csv_staging: feeds.TRACKER,
     queries.price_change_csv_staging: feeds.PRICE_CHANGES,
@@ -103,7 +104,7 @@ def test_staging_matches_pythons_csv_reader(spark, data_dir, query):
 
 @settings(max_examples=25, deadline=None, database=None)
 @given(
-    table=st.lists(st.lists(st.text('a ,"\r\n\\é', max_size=5), min_size=1, max_size=4), max_size=8),
+    table=st.lists(st.lists(CELLS, min_size=1, max_size=4), max_size=8),
     line_end=st.sampled_from(["\n", "\r\n"]),
     quoting=st.sampled_from([csv.QUOTE_MINIMAL, csv.QUOTE_ALL]),
 )
@@ -147,7 +148,8 @@ def test_a_file_name_cannot_leave_its_folder(spark, tmp_path):
 def test_the_stored_manifest_recognises_a_file(spark):
     warehouse = Warehouse.scratch(spark, schema.MANIFEST)
     manifest.record_files(warehouse, describe_downloads(downloads(spark, "a")), DOWNLOAD_ORDER)
-    again, stored = describe_downloads(downloads(spark, "a", "b")), warehouse[schema.MANIFEST].read()
+    again = describe_downloads(downloads(spark, "a", "b"))
+    stored = warehouse[schema.MANIFEST].read()
     assert tuples(manifest.processed_before(again, stored), "download_id") == [(0,)]
     assert tuples(manifest.repeat_counts(again, stored, DOWNLOAD_ORDER)) == [("list.csv", 2, 1)]
 

@@ -33,8 +33,8 @@ def grouped(rows, *names):
 def kinds_with(data_dir, columns):
     """Per kind, the models that are positive in the columns, by price, and their logarithms."""
     positive = " AND ".join(f"{name} > 0" for name in columns)
-    models = records(data_dir, f"FROM {MODELS} WHERE {positive} ORDER BY price_mid_npr, vehicle_key")
-    for rows in grouped(models, "kind_code").values():
+    by_price = f"FROM {MODELS} WHERE {positive} ORDER BY price_mid_npr, vehicle_key"
+    for rows in grouped(records(data_dir, by_price), "kind_code").values():
         yield rows, np.log([[float(row[name]) for name in columns] for row in rows])
 
 
@@ -66,8 +66,8 @@ def test_fair_prices_are_the_least_squares_fit(spark, data_dir):
         design = np.column_stack([logs[:, 1:], np.ones(len(logs))])
         fair = np.exp(design @ np.linalg.lstsq(design, logs[:, 0])[0]).tolist()
         for model, price in zip(models, fair) if len(models) >= 10 else ():
-            real = model["price_mid_npr"]
-            expected.append((model["vehicle_key"], model["kind_code"], real, price, float(real) / price))
+            key, kind, real = model["vehicle_key"], model["kind_code"], model["price_mid_npr"]
+            expected.append((key, kind, real, price, float(real) / price))
     assert_same_rows(queries.fair_price_model(spark, data_dir).collect(), expected)
 
 
@@ -137,8 +137,10 @@ def cars_with_cycles(data_dir):
 
 
 def test_every_car_with_a_range_gets_a_cycle_that_was_trained_on(spark, data_dir):
-    cars, found = cars_with_cycles(data_dir), queries.range_cycle_classifier(spark, data_dir).collect()
-    assert_same_rows([r[:3] for r in found], [(c["vehicle_key"], c["role"], c["cycle"]) for c in cars])
+    cars = cars_with_cycles(data_dir)
+    found = queries.range_cycle_classifier(spark, data_dir).collect()
+    expected = [(car["vehicle_key"], car["role"], car["cycle"]) for car in cars]
+    assert_same_rows([row[:3] for row in found], expected)
     trained = {car["cycle"] for car in cars if car["role"] == "train"}
     assert {row.predicted_cycle for row in found} <= trained
 
@@ -196,7 +198,8 @@ def test_cardinalities_are_within_five_percent(spark, data_dir):
         vehicles = {row["natural_key"] for row in rows} - {None}
         so_far |= events
         assert lines == len(rows)
-        assert estimates == pytest.approx([len(events), len(vehicles), len(so_far)], rel=0.05, abs=2)
+        exact = [len(events), len(vehicles), len(so_far)]
+        assert estimates == pytest.approx(exact, rel=0.05, abs=2)
     assert not deliveries
 
 

@@ -60,7 +60,8 @@ def test_row_number_and_previous_cross_slices(spark, chance):
         expected.append((group, order, value, count + 1, previous))
     table = frame(spark, "g string, n int, v string", *chance.sample(rows, len(rows)))
     numbered = ordering.with_row_number(table, "place", ["n"], ["g"])
-    assert_same_rows(ordering.with_previous(numbered, "last", "v", ["n"], ["g"]).collect(), expected)
+    with_last = ordering.with_previous(numbered, "last", "v", ["n"], ["g"])
+    assert_same_rows(with_last.collect(), expected)
 
 
 def test_a_hot_group_is_cut_into_slices(spark):
@@ -74,7 +75,7 @@ def test_medians_are_exact(spark, chance):
     groups[None], groups[-1] = [Decimal(1), Decimal("1000000.01")], [None]
     rows = [(name, value) for name, values in groups.items() for value in values]
     known = {name: [v for v in values if v is not None] for name, values in groups.items()}
-    expected = [(name, float(statistics.median(values))) for name, values in known.items() if values]
+    expected = [(name, float(statistics.median(own))) for name, own in known.items() if own]
     table = frame(spark, "g int, value decimal(14,2)", *rows)
     assert_same_rows(exact_medians(table, ["g"], "value", "median").collect(), expected)
 
@@ -153,5 +154,7 @@ def test_least_squares_survives_constant_and_collinear_features(spark, chance):
     expected = design @ np.linalg.lstsq(design, table[:, 4], rcond=1e-10)[0]
     rows = frame(spark, "a double, b double, c double, d double, y double", *table.tolist())
     rows = rows.withColumn("g", F.lit(1))
-    fitted = rows.join(least_squares(rows, ["g"], "abcd", "y"), "g").select("a", fitted_value("abcd"))
+    features = ["a", "b", "c", "d"]
+    fits = least_squares(rows, ["g"], features, "y")
+    fitted = rows.join(fits, "g").select("a", fitted_value(features))
     assert_same_rows(fitted.collect(), zip(xs, expected.tolist()))

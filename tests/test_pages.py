@@ -61,7 +61,8 @@ def test_extraction_status_matches_brute_force(spark, data_dir):
     cars = records(
         data_dir,
         f"""SELECT as_of_date, count(page_id) AS attempts, arg_max(html, page_id) AS html
-        FROM (SELECT DISTINCT as_of_date, natural_key FROM ({CATALOG_CLEAN}) WHERE kind_code = 'car')
+        FROM (SELECT DISTINCT as_of_date, natural_key FROM ({CATALOG_CLEAN})
+              WHERE kind_code = 'car')
         LEFT JOIN (SELECT *, {vehicle_of_raw_names()} AS natural_key FROM detail_pages)
             USING (as_of_date, natural_key)
         GROUP BY as_of_date, natural_key""",

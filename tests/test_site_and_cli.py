@@ -19,7 +19,7 @@ PRICE_LIST = "kind,brand,model,priceLo,priceHi\n" + "".join(
 )
 FILES = {
     "data/ev_tracker.csv": PRICE_LIST,
-    "data/price_changes.csv": "date,kind,brand,model,oldPrice,newPrice\n2026-03-01,car,Élan,M 1,9,8",
+    "data/price_changes.csv": "date,kind,brand,model,newPrice\n2026-03-01,car,Élan,M 1,8",
     "data/car_brand_snapshot.csv": "brand,distributor\nÉlan,Acme\n",
     "data/bike_brand_snapshot.csv": "brand\n",
     "data/provincial_tax.csv": "province,vehicleType,band,annualTaxNpr\nP,electric car,0+ kW,5\n",
@@ -57,7 +57,8 @@ def test_pages_are_cached_per_day_and_failures_are_skipped(spark, site, tmp_path
     day, columns = date(2026, 3, 1), "line_id int, as_of_date date, kind string, brand string"
     names = ["M 1", "M 1", "m_1", "gone " * 80]
     rows = [(number, day, "car", "Élan", name) for number, name in enumerate(names)]
-    wanted = page_candidates(frame(spark, f"{columns}, model string", *rows), site_url=site.as_uri())
+    lines = frame(spark, f"{columns}, model string", *rows)
+    wanted = page_candidates(lines, site_url=site.as_uri())
     source = Site(spark, str(tmp_path / "cache"), site.as_uri(), client=Client(pause_seconds=0))
 
     def fetch(force):
@@ -73,12 +74,13 @@ def test_pages_are_cached_per_day_and_failures_are_skipped(spark, site, tmp_path
 def test_from_the_site_to_the_dashboard(spark, run, tmp_path):
     record = json.loads(run("run", "--init-schema", "--cycle-factors=cltc=0.5", day="2026-03-01"))
     counts = [record[name] for name in ("rows_catalog", "rows_details", "rows_price_chg")]
-    assert (record["status"], counts, record["cursor_date"]) == ("success", [50, 1, 1], "2026-03-01")
+    assert (record["status"], record["cursor_date"]) == ("success", "2026-03-01")
+    assert counts == [50, 1, 1]
     estimate = "SELECT range_km_wltp_est FROM v_buyer_value_picks"
     assert "200.00" in run("sql", estimate)
     run("restate", "--cycle-factors=CLTC=0.75")
     assert "300.00" in run("sql", estimate)
-    for command in ("audit", "delist", "relink"):
+    for command in ("audit", "delist", "relink", "compact"):
         run(command)
     run("dashboard", "--output", str(tmp_path / "dashboard"), "--min-range-km", "301")
     published = read_dashboard(spark, tmp_path / "dashboard")

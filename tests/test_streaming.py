@@ -18,7 +18,9 @@ from wattledger.warehouse.queries import delivered_events
 from wattledger.warehouse.store import Warehouse
 from wattledger.warehouse.table import Table
 
-VARIANT_COLUMNS = ("as_of_date", "natural_key", "variant_name", "page_id", "battery_kwh", "range_km")
+VARIANT_KEY = ("as_of_date", "natural_key", "variant_name")
+VARIANT_SPECS = ("battery_kwh", "range_km", "range_cycle", "motor_kw", "seating", "price_npr")
+VARIANT_COLUMNS = (*VARIANT_KEY, "page_id", *VARIANT_SPECS)
 
 
 @pytest.fixture
@@ -52,9 +54,10 @@ def run_with_crash(spark, warehouse, awkward_dir, tmp_path, monkeypatch):
                 raise OSError("made-up crash")
 
         arrive(0)
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up"):
+        with monkeypatch.context() as patch:
             patch.setattr(Table, "_write", write_and_crash)
-            arrive(1)
+            with pytest.raises(StreamingQueryException, match="made-up"):
+                arrive(1)
         arrive(2, 3)
 
     return run
@@ -75,7 +78,7 @@ def expected_variants(data_dir):
     return {row[:3]: row for row in values}.values()
 
 
-@pytest.mark.parametrize("crash_after", [schema.PRICE_EVENTS, schema.WATERMARKS], ids=lambda s: s.name)
+@pytest.mark.parametrize("crash_after", [schema.PRICE_EVENTS, schema.WATERMARKS])
 def test_ingest_resumes(warehouse, awkward_dir, run_with_crash, crash_after):
     run_with_crash(price_changes.ingest_price_changes, "price_change_feed", crash_after, True)
     inserted = delivered_events(warehouse).where("delivered_on IS NOT NULL")
@@ -98,7 +101,8 @@ def test_alerts_resume(warehouse, awkward_dir, run_with_crash):
 
 def test_latest_catalog_resumes(warehouse, awkward_dir, run_with_crash):
     run_with_crash(catalog.track_latest_catalog, "tracker_feed", schema.LIVE_CATALOG)
-    assert_matches_sql(warehouse[schema.LIVE_CATALOG].read(), awkward_dir, sql.STREAM_LATEST_CATALOG)
+    vehicles = warehouse[schema.LIVE_CATALOG].read()
+    assert_matches_sql(vehicles, awkward_dir, sql.STREAM_LATEST_CATALOG)
 
 
 def test_page_variants_resume(warehouse, awkward_dir, run_with_crash):

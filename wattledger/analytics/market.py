@@ -72,7 +72,8 @@ def annual_tax(models: DataFrame, bands: DataFrame) -> DataFrame:
     power = ["kind_code", "motor_kw"]
     powered = materialize(models.where(F.isnotnull("motor_kw")).select("vehicle_key", *power))
     above, up_to = (
-        empty_to_null(F.regexp_extract("band", POWER_BAND, group)).cast("double") for group in (1, 2)
+        empty_to_null(F.regexp_extract("band", POWER_BAND, group)).cast("double")
+        for group in (1, 2)
     )
     by_power = bands.withColumns({"above_kw": above, "up_to_kw": up_to})
     taxed_as = F.concat(F.lit("electric "), "kind_code").alias("vehicle_type")
@@ -85,6 +86,7 @@ def annual_tax(models: DataFrame, bands: DataFrame) -> DataFrame:
     case = ["province_name", *power]
     charge = ["band", "annual_tax_npr", "verified"]
     rates = first_per_key(matches, case, [F.desc("above_kw"), "band"]).select(*case, *charge)
+    # One value per province, as many as each model has rows in the result.
     provinces = bands.agg(F.collect_set("province_name")).scalar()
     cases = powered.withColumn("provinces", provinces).select(
         "vehicle_key", F.explode("provinces").alias("province_name"), *power

@@ -87,7 +87,7 @@ def market_kpis(explored: DataFrame) -> DataFrame:
             F.max(F.when(~is_price, F.col("median"))).alias("median_range_km"),
         )
     )
-    counts = models.agg(F.count("*").alias("models"), F.count_distinct("brand_name").alias("brands"))
+    counts = models.agg(F.count("*"), F.count_distinct("brand_name")).toDF("models", "brands")
     return counts.withColumn("medians", medians.scalar()).select("models", "brands", "medians.*")
 
 
@@ -115,9 +115,9 @@ def price_histogram(explored: DataFrame, bins: int = 30) -> DataFrame:
 def price_vs_range(explored: DataFrame) -> DataFrame:
     """One point per model that has both a price and a range."""
     axes = ["price_lakh", "range_for_chart"]
-    return explored.dropna(subset=axes).select(
-        "vehicle_key", "brand_name", "model_name", *axes, "range_cycle", "battery_kwh", "spec_source"
-    )
+    details = ["range_cycle", "battery_kwh", "spec_source"]
+    points = explored.dropna(subset=axes)
+    return points.select("vehicle_key", "brand_name", "model_name", *axes, *details)
 
 
 def buyer_finder(explored: DataFrame, choices: Choices = Choices()) -> DataFrame:

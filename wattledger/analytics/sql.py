@@ -95,8 +95,8 @@ FROM {MODELS}
 PRICE_HISTOGRAM = f"""
 WITH binned AS (
     SELECT kind_code, min(price_mid_npr) OVER () AS low, max(price_mid_npr) OVER () - low AS span,
-           if(span = 0, 0, least(29, ((price_mid_npr - low) * 3000)::bigint // (span * 100)::bigint))
-               ::int AS bin
+           ((price_mid_npr - low) * 100)::bigint AS cents_above,
+           if(span = 0, 0, least(29, 30 * cents_above // (span * 100)::bigint))::int AS bin
     FROM {MODELS} WHERE price_mid_npr IS NOT NULL
 )
 SELECT kind_code, bin, (low::double + (span * bin)::double / 30) / 100000 AS bin_from_lakh,
@@ -159,7 +159,8 @@ WITH days AS (
 )
 SELECT as_of_date, vehicle_key, previous_date,
        CASE WHEN e.vehicle_key IS NULL THEN 'added' WHEN l.vehicle_key IS NULL THEN 'removed'
-            WHEN e.price_mid_npr IS DISTINCT FROM l.price_mid_npr THEN 'repriced' END AS change_type,
+            WHEN e.price_mid_npr IS DISTINCT FROM l.price_mid_npr THEN 'repriced'
+       END AS change_type,
        e.price_mid_npr AS old_price_mid_npr, l.price_mid_npr AS new_price_mid_npr
 FROM earlier e FULL JOIN later l USING (as_of_date, previous_date, vehicle_key)
 WHERE change_type IS NOT NULL

@@ -68,7 +68,7 @@ def spec_completeness(models: DataFrame) -> DataFrame:
 
 
 def mover_order() -> list[Column]:
-    """Ascending sort keys for events: newest day first, then the biggest move, unknown ones last."""
+    """Ascending sort keys: newest day first, then the biggest move, and unknown ones last."""
     return [-F.unix_date("change_date"), F.isnull("pct_change"), -F.abs("pct_change")]
 
 
@@ -122,5 +122,6 @@ def models_per_kind(models: DataFrame) -> DataFrame:
 
 def known_cycle_examples(models: DataFrame, count: int = 20) -> DataFrame:
     """The first models by name that have a test cycle, which only a page can have supplied."""
-    first = models.where(F.isnotnull("range_cycle")).orderBy("natural_key", "vehicle_key").limit(count)
+    rated = models.where(F.isnotnull("range_cycle"))
+    first = rated.orderBy("natural_key", "vehicle_key").limit(count)
     return first.select("vehicle_key", "brand_name", "model_name", *RANGES, "spec_source")

@@ -7,6 +7,7 @@ from wattledger.functions.dates import date_key
 from wattledger.functions.keys import natural_key, vehicle_names
 from wattledger.functions.measures import mid_price
 from wattledger.functions.numbers import read_number
+from wattledger.functions.text import all_have_text
 from wattledger.settings import KINDS, KM, KW, KWH, RUPEES
 
 CATALOG_MEASURES = (
@@ -51,8 +52,8 @@ def with_catalog_columns(lines: DataFrame) -> DataFrame:
 
 
 def names_a_vehicle() -> Column:
-    """Whether a typed line has a known kind, a brand and a model. Never null."""
-    return F.isnotnull("natural_key") & F.col("kind_code").isin(*KINDS)
+    """Whether a typed line has a known kind, a brand and a model; null counts as no."""
+    return all_have_text("brand", "model") & F.col("kind_code").isin(*KINDS)
 
 
 def clean_catalog(lines: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from wattledger.functions.aggregates import first_known
 from wattledger.functions.keys import natural_key, vehicle_names
 from wattledger.functions.measures import CycleFactors, price_per_km, unit_price, wltp_estimate
-from wattledger.functions.text import clean_text
+from wattledger.functions.text import all_have_text, clean_text
 from wattledger.operators.joins import lookup
 from wattledger.settings import CYCLE_FACTORS, UNNAMED_VARIANT
 
@@ -26,7 +26,7 @@ def clean_variants(variants: DataFrame, factors: CycleFactors = CYCLE_FACTORS) -
             "variant_name": F.coalesce(clean_text("variant_name"), F.lit(UNNAMED_VARIANT)),
         }
     )
-    named = cleaned.where(F.isnotnull("natural_key"))
+    named = cleaned.where(all_have_text("kind", "brand", "model"))
     return named.withColumn("range_km_wltp_est", wltp_estimate(factors))
 
 

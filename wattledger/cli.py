@@ -15,7 +15,7 @@ from wattledger.plans.dashboard import refresh_dashboard
 from wattledger.plans.job import Job, Options
 from wattledger.plans.prepare import prepare_batch
 from wattledger.plans.stages import STAGES, run_stages
-from wattledger.quality.integrity import integrity_report
+from wattledger.quality.integrity import audit_warehouse
 from wattledger.quality.quarantine import quarantine_lines
 from wattledger.runtime import build_session, materialize
 from wattledger.settings import CYCLE_FACTORS, KINDS
@@ -90,15 +90,16 @@ def _dashboard(warehouse: Warehouse, args: argparse.Namespace) -> None:
 def _stream(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Run a stream over arriving Parquet files."""
     start, input_name = STREAMS[args.name]
+    if args.files_per_batch and start is price_changes.ingest_price_changes:
+        raise SystemExit("--files-per-batch could split a delivery and move the cursor too early")
     arrivals = read_arrivals(warehouse.spark, input_name, args.input, args.files_per_batch)
     start(warehouse, arrivals, args.interval).awaitTermination()
 
 
 def _audit(warehouse: Warehouse, args: argparse.Namespace) -> bool:
     """Check the references, value lists and keys."""
-    specs = (schema.BRANDS, schema.VEHICLES, schema.SNAPSHOTS, schema.PRICE_EVENTS, schema.RUNS)
-    report = materialize(integrity_report(*(warehouse[spec].read() for spec in specs)))
-    report.show(truncate=False)
+    report = materialize(audit_warehouse(warehouse))
+    report.show(100, truncate=False)
     return not report.where("NOT passed").isEmpty()
 
 
@@ -123,6 +124,14 @@ def _relink(warehouse: Warehouse, args: argparse.Namespace) -> None:
     _show_counts(maintenance.relink_events(warehouse, warehouse[schema.VEHICLES].read()), "outcome")
 
 
+def _compact(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Merge the small files that appends leave, and print the folders that are out of use."""
+    for spec in schema.CORE_TABLES:
+        warehouse[spec].compact()
+        for folder in warehouse[spec].superseded_folders():
+            print(folder)
+
+
 def _sql(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Run Spark SQL over the tables and the v_ views."""
     setup.register_views(warehouse)
@@ -206,6 +215,7 @@ def _parser() -> argparse.ArgumentParser:
     restate = add("restate", _restate)
     restate.add_argument("--cycle-factors", type=_factors, required=True, metavar="CYCLE=FACTOR,..")
     add("relink", _relink)
+    add("compact", _compact)
 
     sql = add("sql", _sql)
     sql.add_argument("statement")

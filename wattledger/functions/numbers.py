@@ -6,13 +6,13 @@ from pyspark.sql import functions as F
 from wattledger.settings import RUPEES_PER_LAKH
 
 UNSIGNED_NUMBER = r"[0-9]+(?:\.[0-9]+)?"
-DEVANAGARI_DIGITS = "०१२३४५६७८९"
+# The ASCII and the Devanagari digits. A cast to decimal reads both.
+_DIGITS = "[0-9०-९]+"
 
 
 def number_text(cell: Column | str) -> Column:
-    """The first number in a cell, in ASCII digits and without commas; null if there is none."""
-    plain = F.translate(cell, DEVANAGARI_DIGITS + ",", "0123456789")
-    return F.regexp_substr(plain, F.lit(f"-?{UNSIGNED_NUMBER}"))
+    """The first number in a cell once its commas are dropped; null if there is none."""
+    return F.regexp_substr(F.replace(cell, F.lit(",")), F.lit(rf"-?{_DIGITS}(?:\.{_DIGITS})?"))
 
 
 def read_number(cell: Column | str, data_type: str) -> Column:
@@ -22,7 +22,8 @@ def read_number(cell: Column | str, data_type: str) -> Column:
 
 def read_count(cell: Column | str) -> Column:
     """The whole part of the first number in a cell; 0 if absent or too large."""
-    return F.coalesce(F.substring_index(number_text(cell), ".", 1).try_cast("int"), F.lit(0))
+    whole = F.substring_index(number_text(cell), ".", 1).try_cast("decimal(10,0)")
+    return F.zeroifnull(whole.try_cast("int"))
 
 
 def in_lakh(rupees: Column) -> Column:

@@ -16,9 +16,9 @@ TRUE_WORDS = ("true", "1", "yes")
 _WORD_CHARACTER = "[\\p{L}\\p{N}_\U00010000]"
 
 
-def strip(text: Column | str) -> Column:
-    """Text without Unicode white space at its ends."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+def strip(column: str) -> Column:
+    """A column's text without Unicode white space at its ends."""
+    return _if_plain(column).otherwise(F.btrim(column, F.lit(WHITE_SPACE)))
 
 
 def empty_to_null(text: Column | str) -> Column:
@@ -26,14 +26,19 @@ def empty_to_null(text: Column | str) -> Column:
     return F.nullif(text, F.lit(""))
 
 
-def clean_text(text: Column | str) -> Column:
-    """Stripped text, null if nothing is left."""
-    return empty_to_null(strip(text))
+def clean_text(column: str) -> Column:
+    """A column's stripped text, null if nothing is left."""
+    return _if_plain(column).otherwise(empty_to_null(F.btrim(column, F.lit(WHITE_SPACE))))
 
 
-def clean_kind(text: Column | str) -> Column:
+def all_have_text(*columns: str) -> Column:
+    """Whether none of the columns is null or blank. As a filter, this costs less than cleaning."""
+    return F.expr(" AND ".join(f"`{column}` RLIKE r'[^{SPACE}]'" for column in columns))
+
+
+def clean_kind(column: str) -> Column:
     """A vehicle kind in its canonical form: cleaned and in lower case."""
-    return F.lower(clean_text(text))
+    return F.lower(clean_text(column))
 
 
 def is_true_word(text: Column | str) -> Column:
@@ -55,3 +60,9 @@ def fold_name(name: Column | str) -> Column:
 def whole_word_pattern(words: Iterable[str]) -> str:
     """A pattern that captures any of the words where it touches no letter, digit or underscore."""
     return f"(?<!{_WORD_CHARACTER})({'|'.join(words)})(?!{_WORD_CHARACTER})"
+
+
+def _if_plain(column: str) -> Column:
+    """The text itself if it has visible ASCII at both ends, which is far cheaper than a trim."""
+    ends = f"`{column}`, substr(`{column}`, -1)"
+    return F.when(F.expr(f"least({ends}) >= '!' AND greatest({ends}) < '~'"), F.col(column))

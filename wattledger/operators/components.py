@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattledger.operators.joins import lookup
-from wattledger.runtime import materialize
+from wattledger.runtime import materialize_step
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -15,12 +15,12 @@ def connected_components(links: DataFrame) -> DataFrame:
     shrink by a constant factor each time, so the steps grow with the logarithm of a chain's length.
     """
     pairs = links.where("node != other").selectExpr("stack(2, node, other, other, node)")
-    edges = materialize(pairs.toDF("node", "other").distinct())
+    edges = materialize_step(pairs.toDF("node", "other").distinct())
     merges = []
     while not edges.isEmpty():
-        merges.append(_merge_targets(edges, seed=len(merges)))
+        merges.append(_merge_targets(edges, step=len(merges)))
         contracted = _relabel(_relabel(edges, "node", merges[-1]), "other", merges[-1])
-        edges = materialize(contracted.where("node != other").distinct())
+        edges = materialize_step(contracted.where("node != other").distinct())
 
     labels = merges.pop() if merges else edges.toDF("node", "component")
     for earlier in reversed(merges):
@@ -28,8 +28,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     return labels
 
 
-def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
-    own_rank, other_rank = (F.xxhash64(end, F.lit(seed)) for end in ("node", "other"))
+def _merge_targets(edges: DataFrame, step: int) -> DataFrame:
+    """The first ranking is by id, which folds a star around its lowest node in one go."""
+    own_rank, other_rank = (
+        F.xxhash64(end, F.lit(step)) if step else F.col(end) for end in ("node", "other")
+    )
     lower_end = F.when(own_rank < other_rank, F.col("node")).otherwise(F.col("other"))
     return edges.groupBy("node").agg(
         F.min_by(lower_end, F.least(own_rank, other_rank)).alias("component")

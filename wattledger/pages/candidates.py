@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattledger.functions.keys import natural_key, vehicle_names
-from wattledger.functions.text import slug
+from wattledger.functions.text import all_have_text, slug
 from wattledger.operators.dedupe import first_per_key
 from wattledger.settings import SITE_URL
 
@@ -33,14 +33,15 @@ def page_candidates(
         within_limit = F.col("line_id") <= F.col("last_line")
 
     names = ("kind_code", slug("brand_name"), slug("model_name"))
-    return listed.select(
+    address = F.format_string("%s/new-%ss/%s/%s", F.lit(site_url.rstrip("/")), *names)
+    return listed.where(all_have_text("brand", "model")).select(
         "line_id",
         "as_of_date",
         natural_key().alias("natural_key"),
-        F.format_string("%s/new-%ss/%s/%s", F.lit(site_url.rstrip("/")), *names).alias("detail_url"),
+        address.alias("detail_url"),
         F.concat_ws("__", *names).alias("cache_name"),
         within_limit.alias("in_limited_run"),
         "kind_code",
         "brand_name",
         "model_name",
-    ).where(F.isnotnull("natural_key"))
+    )

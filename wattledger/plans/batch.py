@@ -19,9 +19,9 @@ class BatchFolder(Folder):
     def __init__(self, warehouse: Warehouse, batch_id: int):
         super().__init__(warehouse.spark, f"{warehouse.root}/batches/{batch_id}")
 
-    def save_part(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+    def save_part(self, name: str, rows: DataFrame) -> DataFrame:
         """Save rows, and return them as read back."""
-        rows.write.parquet(f"{self.path}/{name}", partitionBy=partition_by)
+        rows.write.parquet(f"{self.path}/{name}")
         self.write_json(f"{name}.schema.json", rows.schema.toDDL())
         return self.read_part(name)
 

@@ -53,8 +53,8 @@ class Intake:
             return local_rows(self.files.sparkSession, [], STAGING_VARIANTS.columns)
 
         def wanted() -> DataFrame:
-            lines = self.lines(feeds.TRACKER)
-            listed = page_candidates(lines, options.details_max, options.page_kinds, source.site_url)
+            lines, limit = self.lines(feeds.TRACKER), options.details_max
+            listed = page_candidates(lines, limit, options.page_kinds, source.site_url)
             return listed.where("in_limited_run")
 
         attempts = source.pages(self.days, wanted, options.full_reload)
@@ -67,7 +67,7 @@ class Intake:
     def catalog(self, tracker_lines: DataFrame, variants: DataFrame) -> DataFrame:
         """The clean catalog, enriched by the variants, with its measures."""
         catalog = enrich_catalog(clean_catalog(tracker_lines), clean_variants(variants), "position")
-        return with_value_measures(catalog, self.job.options.cycle_factors)
+        return with_value_measures(catalog, self.job.options.cycle_factors).drop("date_key")
 
     def faults(self, catalog: Callable[[], DataFrame], price_lines: DataFrame) -> Faults:
         """The first fault of each day that has one: in its files, its catalog or its price changes.

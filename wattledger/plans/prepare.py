@@ -13,6 +13,7 @@ from wattledger.cleaning.brands import clean_brand_snapshots
 from wattledger.cleaning.price_changes import clean_price_changes
 from wattledger.cleaning.tax import clean_tax_lines
 from wattledger.cleaning.variants import VEHICLE_DAY, clean_variants
+from wattledger.operators.joins import lookup
 from wattledger.plans.batch import Batch, BatchFolder, write_runs
 from wattledger.plans.intake import Intake
 from wattledger.plans.job import Job
@@ -76,7 +77,7 @@ def _judge(intake: Intake, runs: Sequence[Run]) -> Batch:
 
     def saved_catalog() -> DataFrame:
         catalog = intake.catalog(tracker_lines, variants).withColumn("run_id", run_id_of_day(runs))
-        return BatchFolder(warehouse, run_ids[0]).save_part("catalog", catalog, "run_id")
+        return BatchFolder(warehouse, run_ids[0]).save_part("catalog", catalog)
 
     faults, cursor = run_together(
         warehouse.spark,
@@ -101,7 +102,8 @@ def _hand_on(intake: Intake, batch: Batch) -> None:
 
     def variants() -> DataFrame:
         cleaned = clean_variants(staged(schema.STAGING_VARIANTS), intake.job.options.cycle_factors)
-        return cleaned.join(batch.part("catalog"), VEHICLE_DAY, "left_semi")
+        listed = batch.part("catalog").select(*VEHICLE_DAY)
+        return lookup(cleaned.drop("raw_json"), listed, VEHICLE_DAY, "left_semi")
 
     def tax() -> DataFrame:
         lines = staged(schema.STAGING_TAX)

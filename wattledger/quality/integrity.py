@@ -1,5 +1,6 @@
 """The constraints that a relational database would enforce, and Parquet files don't."""
 
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -8,7 +9,40 @@ from pyspark.sql import functions as F
 from wattledger.functions.dates import date_key
 from wattledger.functions.keys import natural_key
 from wattledger.settings import KINDS
+from wattledger.warehouse import schema
 from wattledger.warehouse.runs import Mode, Status
+from wattledger.warehouse.store import Warehouse
+from wattledger.warehouse.table import TableSpec
+
+# The foreign keys into or out of tables that an export lacks: rule, table, target and column.
+_INNER_FOREIGN_KEYS = (
+    ("snapshot_date", schema.SNAPSHOTS, schema.DATES, "date_key"),
+    ("event_date", schema.PRICE_EVENTS, schema.DATES, "date_key"),
+    ("variant_vehicle", schema.VARIANT_SPECS, schema.VEHICLES, "vehicle_key"),
+    ("band_province", schema.TAX_BANDS, schema.PROVINCES, "province_key"),
+)
+
+
+def audit_warehouse(warehouse: Warehouse) -> DataFrame:
+    """Every rule over every table of a warehouse, in the shape of `integrity_report`."""
+    tables = {spec: warehouse[spec].read() for spec in schema.CORE_TABLES if spec.key or spec.grain}
+    links = [
+        _foreign_key(rule, tables[table], tables[target], column)
+        for rule, table, target, column in _INNER_FOREIGN_KEYS
+    ]
+    exported = integrity_report(*(tables[spec] for spec in schema.EXPORTED_TABLES))
+    return exported.union(_report(links)).union(uniqueness_report(tables))
+
+
+def uniqueness_report(tables: Mapping[TableSpec, DataFrame]) -> DataFrame:
+    """One rule for each table's surrogate key and one for its grain; repeats violate them."""
+    rules = [
+        _unique(f"{spec.name}({', '.join(columns)})", rows, *columns)
+        for spec, rows in tables.items()
+        for columns in ([spec.key], spec.grain)
+        if any(columns)
+    ]
+    return _report(rules)
 
 
 def integrity_report(
@@ -18,11 +52,11 @@ def integrity_report(
     unknown_kind = ~F.col("kind_code").isin(*KINDS)
     finished_runs = runs.where(F.col("status") == Status.SUCCESS.value)
     parts = [
-        _reference("snapshot_vehicle", snapshots, vehicles, "vehicle_key"),
-        _reference("snapshot_brand", snapshots, brands, "brand_key"),
-        _reference("snapshot_run", snapshots, finished_runs, "run_id"),
+        _foreign_key("snapshot_vehicle", snapshots, vehicles, "vehicle_key"),
+        _foreign_key("snapshot_brand", snapshots, brands, "brand_key"),
+        _foreign_key("snapshot_run", snapshots, finished_runs, "run_id"),
         _row_rules(snapshots, snapshot_date_key=F.col("date_key") != date_key("as_of_date")),
-        _reference("event_vehicle", events, vehicles, "vehicle_key", nullable=True),
+        _foreign_key("event_vehicle", events, vehicles, "vehicle_key", nullable=True),
         _row_rules(events, event_date_key=F.col("date_key") != date_key("change_date")),
         _row_rules(
             vehicles,
@@ -37,7 +71,11 @@ def integrity_report(
             run_status=~F.col("status").isin([status.value for status in Status]),
         ),
     ]
-    report = reduce(DataFrame.unionByName, parts).fillna(0)
+    return _report(parts)
+
+
+def _report(rules: list[DataFrame]) -> DataFrame:
+    report = reduce(DataFrame.unionByName, rules).fillna(0)
     return report.withColumn("passed", F.col("violations") == 0)
 
 
@@ -47,7 +85,7 @@ def _row_rules(table: DataFrame, **offences: Column) -> DataFrame:
     return totals.unpivot("checked", list(offences), "rule", "violations")
 
 
-def _reference(
+def _foreign_key(
     rule: str, table: DataFrame, target: DataFrame, key: str, nullable: bool = False
 ) -> DataFrame:
     """Rows are counted per key before the join, so a hot key joins as one row."""

@@ -24,9 +24,10 @@ def quarantine_lines(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
 def offending_lines(lines: DataFrame) -> DataFrame:
     """One row per line and reason why cleaning drops it or the gate objects, with its raw cells."""
     with_raw = lines.withColumn("raw", F.struct(*TRACKER.columns))
-    typed = with_catalog_columns(with_raw).withColumn("dropped", ~names_a_vehicle())
+    dropped = ~names_a_vehicle().eqNullSafe(True)
+    typed = with_catalog_columns(with_raw).withColumn("dropped", dropped)
     repeated = (
-        typed.where(~F.col("dropped"))
+        typed.where(names_a_vehicle())
         .groupBy(*VEHICLE_DAY)
         .agg(F.min("line_id").alias("first_line"), F.count("*").alias("lines"))
         .where("lines > 1")

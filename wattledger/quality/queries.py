@@ -6,12 +6,12 @@ from pyspark.sql import functions as F
 from wattledger.cleaning.queries import brand_snapshot_clean, catalog_clean, staged_variants
 from wattledger.quality import gate, reconcile
 from wattledger.quality.cell_types import NUMERIC_COLUMNS, cell_type_report
-from wattledger.quality.integrity import integrity_report
+from wattledger.quality.integrity import integrity_report, uniqueness_report
 from wattledger.quality.quarantine import quarantine_lines
 from wattledger.runtime import materialize
 from wattledger.sources.tables import read_table, spread
 from wattledger.warehouse.dimensions import with_dimension_keys
-from wattledger.warehouse.schema import PRICE_CHANGE_QUARANTINE
+from wattledger.warehouse.schema import EXPORTED_TABLES, PRICE_CHANGE_QUARANTINE
 from wattledger.warehouse.staging import set_aside_unreadable_dates
 from wattledger.warehouse.store import Warehouse
 
@@ -68,8 +68,13 @@ def fact_key_misses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def warehouse_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The references, value lists and keys of the exported warehouse, one row per rule."""
-    names = ("dim_brand", "dim_vehicle", "fact_catalog_snapshot", "fact_price_change", "etl_runs")
-    return integrity_report(*(read_table(spark, data_dir, name) for name in names))
+    return integrity_report(*(read_table(spark, data_dir, spec.name) for spec in EXPORTED_TABLES))
+
+
+def warehouse_uniqueness_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each exported table has one row per surrogate key, and one per natural key."""
+    tables = {spec: read_table(spark, data_dir, spec.name) for spec in EXPORTED_TABLES}
+    return uniqueness_report(tables)
 
 
 def brand_snapshot_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,7 +21,7 @@ def reconcile_brands(brand_snapshots: DataFrame, catalog: DataFrame) -> DataFram
     claimed = last_per_key(brand_snapshots, BRAND_DAY, ["line_id"]).select(
         *BRAND_DAY,
         F.col("model_count").cast("bigint").alias("claimed_models"),
-        *(F.col(f"{figure}_price").alias(f"claimed_{figure}") for figure in ("min", "median", "max")),
+        *(F.col(f"{name}_price").alias(f"claimed_{name}") for name in ("min", "median", "max")),
     )
     last_lines = last_per_key(catalog, VEHICLE_DAY, ["line_id"])
     models = materialize(
@@ -38,7 +38,7 @@ def reconcile_brands(brand_snapshots: DataFrame, catalog: DataFrame) -> DataFram
         .select(*BRAND_DAY, "listed_models", "listed_min", "listed_median", "listed_max")
     )
     same_figures = F.expr(
-        "claimed_models = listed_models AND claimed_min <=> listed_min AND claimed_max <=> listed_max"
+        "(claimed_models, claimed_min, claimed_max) <=> (listed_models, listed_min, listed_max)"
     )
     verdict = (
         F.when(F.isnull("listed_models"), "snapshot_only")
@@ -69,11 +69,9 @@ def spec_conflicts(
     margin = F.abs("feed_value") * F.lit(tolerance)
     lowest, highest = F.col("feed_value") - margin, F.col("feed_value") + margin
     # Most feed values are close to the page's least or greatest, and need no search.
-    doubtful = materialize(
-        lookup(feed, summary, VEHICLE_SPEC, "inner").where(
-            ~F.col("page_min").between(lowest, highest) & ~F.col("page_max").between(lowest, highest)
-        )
-    )
+    near_min, near_max = (F.col(end).between(lowest, highest) for end in ("page_min", "page_max"))
+    compared = lookup(feed, summary, VEHICLE_SPEC, "inner")
+    doubtful = materialize(compared.where(~near_min & ~near_max))
     probes = doubtful.select(*VEHICLE_SPEC, "feed_value", highest.alias("at")).distinct()
     points = (
         page.select(*VEHICLE_SPEC, "page_value", F.col("page_value").alias("at"))

@@ -147,6 +147,23 @@ WAREHOUSE_INTEGRITY_AUDIT = " UNION ALL ".join(
     for rule, offence in rules.items()
 )
 
+_UNIQUE_KEYS = {
+    "dim_brand": ("brand_key", "kind_code, brand_name"),
+    "dim_vehicle": ("vehicle_key", "natural_key"),
+    "fact_catalog_snapshot": ("snapshot_key", "as_of_date, vehicle_key"),
+    "fact_price_change": ("price_change_key", "natural_event_key"),
+    "etl_runs": ("run_id",),
+}
+
+WAREHOUSE_UNIQUENESS_AUDIT = " UNION ALL ".join(
+    f"""
+    SELECT '{table}({key})' AS rule, count(*) AS checked,
+           checked - count(DISTINCT ({key})) AS violations, violations = 0 AS passed
+    FROM {table}"""
+    for table, keys in _UNIQUE_KEYS.items()
+    for key in keys
+)
+
 BRAND_SNAPSHOT_RECONCILE = f"""
 WITH claimed AS (
     SELECT DISTINCT ON (as_of_date, kind_code, brand_name) as_of_date, kind_code, brand_name,

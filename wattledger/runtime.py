@@ -21,6 +21,8 @@ SESSION_DEFAULTS = {
     # A daily job runs hundreds of short stages, and these two let them share compiled code.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
+    # The JVM only interprets longer methods, which is slower than not fusing the operators.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording the Python call site of every column costs a dozen calls into the JVM each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -33,17 +35,19 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder, which every executor can reach.
+    """The folder in `spark.checkpoint.dir`, which every executor can reach, made ready for use.
 
-    It comes from `spark.checkpoint.dir`. Only a local session may fall back on a temporary folder.
+    Only a local session may fall back on a temporary folder.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-        if folder is None and context.master.split("[")[0] != "local":
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if folder is None:
+        if context.master.split("[")[0] != "local":
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="wattledger-"))
-    return context.getCheckpointDir()
+        folder = tempfile.mkdtemp(prefix="wattledger-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return folder.rstrip("/")
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -57,6 +61,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_step(rows: DataFrame) -> DataFrame:
+    """Like `materialize`, for a step of a loop: through Parquet, so that its size is measured.
+
+    A checkpoint inherits its plan's size estimate. Joins multiply those, and after a dozen steps
+    the planner would spend minutes on numbers with millions of digits.
+    """
+    path = scratch_folder(rows.sparkSession, "step")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def local_rows(spark: SparkSession, rows: Iterable[Mapping[str, Any]], columns: str) -> DataFrame:
     """A few control rows as a DataFrame with the given DDL columns; absent values are null."""
     schema = StructType.fromDDL(columns)

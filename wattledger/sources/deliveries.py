@@ -16,9 +16,8 @@ from wattledger.sources.folders import Folder
 from wattledger.sources.tables import spread
 
 DOWNLOAD_COLUMNS = "dataset string, as_of_date date, filename string, content binary"
-PAGE_COLUMNS = """
-    page_id bigint, as_of_date date, kind string, brand string, model string, url string, html string
-"""
+PAGE_COLUMNS = """page_id bigint, as_of_date date, kind string, brand string, model string,
+    url string, html string"""
 
 # A CSV file is read by one task, so exports are cut into files of some tens of megabytes.
 RECORDS_PER_FILE = 250_000

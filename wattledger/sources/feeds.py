@@ -125,11 +125,11 @@ def parse_csv_files(files: DataFrame, columns: Mapping[str, tuple[str, ...]]) ->
     """Split each file's `content` into numbered records, finding `columns` by its own header."""
     headers = [header for spellings in columns.values() for header in spellings]
     text = F.ltrim("content", F.lit("\N{BYTE ORDER MARK}"))
-    places = F.struct(*(F.array_position("_header", name).cast("int").alias(name) for name in headers))
+    places = [F.array_position("_header", name).cast("int").alias(name) for name in headers]
     records = (
         files.select("location", csv_records(text).alias("_records"))
         .withColumn("_header", csv_cells(F.get("_records", 0)))
-        .select("location", "_records", places.alias("_place"))
+        .select("location", "_records", F.struct(*places).alias("_place"))
         .select("location", "_place", F.posexplode_outer("_records").alias("record_no", "_record"))
         .where("record_no > 0")
         .withColumn("_cells", csv_cells(F.col("_record")))

@@ -62,8 +62,8 @@ class LandingZone:
         Returns one row per download, which was `skipped` if it would have changed nothing at its
         turn. Only each file's last download, which `is_current`, is really written.
         """
-        described = materialize(describe_downloads(downloads).drop("content"))
-        ordered = with_previous(described, "before", "checksum_sha256", DOWNLOAD_ORDER, ["location"])
+        files = materialize(describe_downloads(downloads).drop("content"))
+        ordered = with_previous(files, "before", "checksum_sha256", DOWNLOAD_ORDER, ["location"])
         root_uri = self._folder.uri
         landed_checksum = F.arrow_udf(lambda places: _landed_checksums(root_uri, places), "string")
         first_location = F.when(F.isnull("before"), F.col("location"))

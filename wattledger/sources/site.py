@@ -106,12 +106,15 @@ class Site:
         return requests.repartition(self.client.connections, "url")
 
 
-def _download_batches(client: Client, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _download_batches(
+    client: Client, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for request in batch.to_pylist():
             content, suggested_name = client.get(request.pop("url"))
             filename = suggested_name or "{dataset}_{as_of_date}.csv".format(**request)
-            yield pa.RecordBatch.from_pylist([{**request, "filename": filename, "content": content}])
+            download = {**request, "filename": filename, "content": content}
+            yield pa.RecordBatch.from_pylist([download])
 
 
 def _cached_pages(cache_uri: str, locations: pa.Array) -> pa.Array:

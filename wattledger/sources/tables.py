@@ -14,9 +14,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Share out a scan with fewer splits than cores, ahead of costly work on each row.
+    """Share out a scan that would leave most cores idle, ahead of costly work on each row.
 
     A large input has splits enough, and isn't shuffled.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
+    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores / 2 else rows

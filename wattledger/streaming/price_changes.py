@@ -77,19 +77,17 @@ def alert_price_drops(
     alerts = warehouse[schema.PRICE_DROP_ALERTS].create()
 
     def load(batch: DataFrame) -> None:
-        linked = with_vehicle_key(batch, warehouse[schema.VEHICLES].read(), "detail_url")
-        known = linked.where(F.isnotnull("vehicle_key"))
-        drops = materialize(first_per_key(known, EVENT_KEY, FEED_ORDER))
+        priced = batch.where("new_price_npr > 0").withColumn("saving_npr", -price_move())
+        linked = with_vehicle_key(priced, warehouse[schema.VEHICLES].read(), "detail_url")
+        known = first_per_key(linked.where(F.isnotnull("vehicle_key")), EVENT_KEY, FEED_ORDER)
+        drops = materialize(known.withColumn("event_month", event_month()))
         months = partition_values(drops, "event_month")
         for told in (warehouse[schema.PRICE_EVENTS], alerts):
             drops = absent_from(told.read(months), drops, EVENT_KEY)
         alerts.append(drops.hint("rebalance", "event_month"))
 
-    cuts = (
-        clean_price_changes(lines)
-        .withColumns({"saving_npr": -price_move(), "event_month": event_month()})
-        .where(F.col("saving_npr") >= F.col("old_price_npr") * ALERT_DROP)
-    )
+    is_deep_cut = F.col("new_price_npr") <= F.col("old_price_npr") * (1 - ALERT_DROP)
+    cuts = clean_price_changes(lines).where(is_deep_cut)
     return start_stream(warehouse, "price_drop_alerts", cuts, load, interval)
 
 

@@ -89,7 +89,7 @@ def load_tax(warehouse: Warehouse, tax_lines: DataFrame) -> None:
     named = tax_lines.select("province_name").distinct()
     provinces.append(absent_from(provinces.read(), named, ["province_name"]))
     incoming = lookup(current_tax_bands(tax_lines), provinces.read(), ["province_name"])
-    bands.replace(upsert(bands.read(), incoming, ["province_key", "vehicle_type", "band"]))
+    bands.replace(upsert(bands.read(), incoming, bands.spec.grain))
 
 
 def with_vehicle_key(rows: DataFrame, vehicles: DataFrame, *extras: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Corrections that the daily load never makes. Each returns what it found, and is safe to repeat."""
+"""Corrections that the daily load never makes. Each returns its findings, and can be repeated."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -84,5 +84,6 @@ def relink_events(warehouse: Warehouse, vehicles: DataFrame) -> DataFrame:
         F.when(F.isnull("natural_key"), "incomplete")
         .when(F.isnull("vehicle_key"), "unknown")
         .otherwise("linked")
+        .alias("outcome")
     )
-    return looked_up.select("price_change_key", "natural_key", outcome.alias("outcome"), "vehicle_key")
+    return looked_up.select("price_change_key", "natural_key", outcome, "vehicle_key")

@@ -13,10 +13,10 @@ from wattledger.warehouse.store import Warehouse, now
 
 def record_files(warehouse: Warehouse, files: DataFrame, order: Sequence[str]) -> None:
     """Enter described files in `order`. A name keeps its first dataset and its last content."""
-    turn = F.struct(*order)
+    turn, content = F.struct(*order), ("checksum_sha256", "row_count", "as_of_date")
     entries = files.groupBy("filename").agg(
         F.min_by("dataset", turn).alias("dataset"),
-        *(F.max_by(name, turn).alias(name) for name in ("checksum_sha256", "row_count", "as_of_date")),
+        *(F.max_by(name, turn).alias(name) for name in content),
     )
     table = warehouse[MANIFEST]
     stamped = entries.withColumn("processed_at", now())

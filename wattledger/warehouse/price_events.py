@@ -62,16 +62,15 @@ def newest_change_date(events: DataFrame) -> date | None:
 def cursor_steps(events: DataFrame, cursor: date | None, full_reload: bool = False) -> DataFrame:
     """One row per delivery day, with its `cursor_before` and `cursor_after`.
 
-    A full reload heeds no cursor, and sets it to each delivery's newest date even if that is earlier.
+    A full reload heeds no cursor, and sets it to each delivery's newest date, even an earlier one.
     """
     deliveries = events.groupBy("as_of_date").agg(F.max("change_date").alias("newest"))
     before = F.lit(None if full_reload else cursor).cast("date")
     if not full_reload:
         earlier_days = Window.orderBy("as_of_date").rowsBetween(Window.unboundedPreceding, -1)
         before = F.greatest(before, F.max("newest").over(earlier_days))
-    return deliveries.select(
-        "as_of_date", before.alias("cursor_before"), F.greatest(before, "newest").alias("cursor_after")
-    )
+    cursors = {"cursor_before": before, "cursor_after": F.greatest(before, "newest")}
+    return deliveries.withColumns(cursors).drop("newest")
 
 
 def insert_events(
@@ -132,7 +131,7 @@ def cursor_log(days: DataFrame, events: DataFrame, stored: DataFrame) -> DataFra
 
 
 def late_events(events: DataFrame, stored: DataFrame) -> DataFrame:
-    """The events that an incremental load loses, because they first come at or behind the cursor."""
+    """The events that an incremental load loses, as they first come at or behind the cursor."""
     steps = cursor_steps(events, newest_change_date(stored))
     refused = _with_cursor(_new_events(events, stored), steps).where(~_is_accepted())
     return refused.select(
@@ -161,7 +160,7 @@ def _new_events(events: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def _linked(events: DataFrame, vehicles: DataFrame) -> DataFrame:
-    """Add the vehicle's key, unless its optional `known_from` is later than the event's delivery."""
+    """Add the vehicle's key, unless its optional `known_from` is after the event's delivery."""
     if "known_from" not in vehicles.columns:
         return with_vehicle_key(events, vehicles)
     not_yet_known = F.col("known_from") > F.col("as_of_date")

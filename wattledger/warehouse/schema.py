@@ -60,11 +60,13 @@ WATERMARKS = TableSpec(
     "etl_watermark",
     """watermark_name string NOT NULL, watermark_value date NOT NULL,
     updated_at timestamp_ntz NOT NULL""",
+    grain=("watermark_name",),
 )
 MANIFEST = TableSpec(
     "processed_files",
     """filename string NOT NULL, dataset string NOT NULL, checksum_sha256 string NOT NULL,
     row_count bigint, as_of_date date, processed_at timestamp_ntz NOT NULL""",
+    grain=("filename",),
 )
 
 # Dimensions.
@@ -73,17 +75,20 @@ DATES = TableSpec(
     "dim_date",
     """date_key int NOT NULL, full_date date NOT NULL, year int, quarter int, month int,
     month_name string, week_of_year int, day_of_week int, day_name string, is_weekend boolean""",
+    grain=("date_key",),
 )
 VEHICLE_KINDS = TableSpec(
     "dim_vehicle_kind",
     "kind_key bigint, kind_code string NOT NULL, kind_label string NOT NULL",
     key="kind_key",
+    grain=("kind_code",),
 )
 BRANDS = TableSpec(
     "dim_brand",
     """brand_key bigint, kind_code string NOT NULL, brand_name string NOT NULL, distributor string,
     source_system string NOT NULL, updated_at timestamp_ntz NOT NULL""",
     key="brand_key",
+    grain=("kind_code", "brand_name"),
 )
 # inserted_on is the day whose load added the vehicle, and null for rows that were taken over.
 VEHICLES = TableSpec(
@@ -93,15 +98,20 @@ VEHICLES = TableSpec(
     detail_url string, body_type string, is_active boolean NOT NULL, first_seen_date date,
     last_seen_date date, updated_at timestamp_ntz NOT NULL, inserted_on date""",
     key="vehicle_key",
+    grain=("natural_key",),
 )
 PROVINCES = TableSpec(
-    "dim_province", "province_key bigint, province_name string NOT NULL", key="province_key"
+    "dim_province",
+    "province_key bigint, province_name string NOT NULL",
+    key="province_key",
+    grain=("province_name",),
 )
 TAX_BANDS = TableSpec(
     "dim_tax_band",
     f"""tax_band_key bigint, province_key bigint NOT NULL, vehicle_type string NOT NULL,
     band string NOT NULL, annual_tax_npr {RUPEES}, verified boolean""",
     key="tax_band_key",
+    grain=("province_key", "vehicle_type", "band"),
 )
 
 # Facts.
@@ -113,6 +123,7 @@ SNAPSHOTS = TableSpec(
     {_SPECS}, npr_per_km {UNIT_PRICE}, npr_per_kwh {UNIT_PRICE}, spec_source string NOT NULL,
     {_LOAD_STAMP}""",
     key="snapshot_key",
+    grain=("as_of_date", "vehicle_key"),
     partition_by="as_of_date",
 )
 VARIANT_SPECS = TableSpec(
@@ -121,6 +132,7 @@ VARIANT_SPECS = TableSpec(
     variant_name string NOT NULL, {_SPECS}, drivetrain string, price_npr {RUPEES},
     detail_url string, {_LOAD_STAMP}""",
     key="variant_spec_key",
+    grain=("as_of_date", "vehicle_key", "variant_name"),
     partition_by="as_of_date",
 )
 PRICE_EVENTS = TableSpec(
@@ -131,6 +143,7 @@ PRICE_EVENTS = TableSpec(
     natural_event_key string NOT NULL, {_LOAD_STAMP}, delivered_on date,
     event_month int NOT NULL""",
     key="price_change_key",
+    grain=("natural_event_key",),
     partition_by="event_month",
 )
 
@@ -154,6 +167,9 @@ CORE_TABLES = (
     PRICE_EVENTS,
 )
 
+# What an export of an earlier warehouse holds.
+EXPORTED_TABLES = (BRANDS, VEHICLES, SNAPSHOTS, PRICE_EVENTS, RUNS)
+
 # Tables that the job which fills them creates on first use.
 
 CATALOG_QUARANTINE = TableSpec(

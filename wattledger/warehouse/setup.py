@@ -16,8 +16,6 @@ from wattledger.warehouse.price_events import newest_change_date, store_cursor
 from wattledger.warehouse.store import Warehouse
 from wattledger.warehouse.table import TableSpec
 
-EXPORTED_TABLES = (schema.BRANDS, schema.VEHICLES, schema.SNAPSHOTS, schema.PRICE_EVENTS, schema.RUNS)
-
 
 def initialise(warehouse: Warehouse, export_dir: str | None = None) -> None:
     """Create the missing tables, the vehicle kinds and the views. Safe to repeat.
@@ -44,7 +42,7 @@ def register_views(warehouse: Warehouse) -> None:
 
 
 def take_over(warehouse: Warehouse, export_dir: str) -> None:
-    """Copy the `EXPORTED_TABLES` of a Parquet folder into a new warehouse, keys included.
+    """Copy the exported tables of a Parquet folder into a new warehouse, keys included.
 
     The date dimension and the cursor, which an export lacks, are derived from the facts. Keys that
     the facts refer to are never given out again, even if their member is missing from the export.
@@ -57,7 +55,7 @@ def take_over(warehouse: Warehouse, export_dir: str) -> None:
     greatest_references = snapshots.unionByName(events, allowMissingColumns=True).agg(
         *(F.max(spec.key) for spec in referenced)
     )
-    copies = _copy_jobs(warehouse, export_dir, EXPORTED_TABLES)
+    copies = _copy_jobs(warehouse, export_dir, schema.EXPORTED_TABLES)
     derive_dates = partial(load_dates, warehouse, snapshots, events)
     *_, keys = run_together(warehouse.spark, [*copies, derive_dates, greatest_references.first])
     for spec, key in zip(referenced, keys):

@@ -8,6 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wattledger.functions.dates import date_key
 from wattledger.operators.dedupe import last_per_key
 from wattledger.operators.merge import upsert
 from wattledger.runtime import materialize
@@ -17,9 +18,6 @@ from wattledger.warehouse.store import Warehouse, now, partition_values
 
 log = logging.getLogger(__name__)
 
-SNAPSHOT_GRAIN = ["as_of_date", "vehicle_key"]
-VARIANT_GRAIN = ["as_of_date", "vehicle_key", "variant_name"]
-
 
 @dataclass(frozen=True)
 class SnapshotLoad:
@@ -32,7 +30,7 @@ class SnapshotLoad:
 def load_snapshots(
     warehouse: Warehouse, catalog: DataFrame, vehicles: DataFrame, brands: DataFrame
 ) -> SnapshotLoad:
-    """Upsert enriched catalog rows, which carry their `run_id`; a vehicle's last line of a day wins."""
+    """Upsert enriched catalog rows, which carry their `run_id`. Of repeats, the last line wins."""
     keyed = materialize(with_dimension_keys(catalog, vehicles, brands))
     found = F.isnotnull("vehicle_key") & F.isnotnull("brand_key")
     per_day = keyed.groupBy("as_of_date").agg(F.count_if(found), F.count_if(~found)).collect()
@@ -44,10 +42,10 @@ def load_snapshots(
         log.warning("%d catalog rows lack a vehicle or brand", sum(load.dropped.values()))
 
     table = warehouse[schema.SNAPSHOTS]
-    last_lines = last_per_key(keyed.where(found), SNAPSHOT_GRAIN, ["line_id"])
-    incoming = last_lines.withColumn("loaded_at", now())
+    last_lines = last_per_key(keyed.where(found), table.spec.grain, ["line_id"])
+    incoming = last_lines.withColumns({"date_key": date_key("as_of_date"), "loaded_at": now()})
     stored = table.read(load.loaded)
-    table.replace_partitions(upsert(stored, incoming, SNAPSHOT_GRAIN, keep=["date_key"]))
+    table.replace_partitions(upsert(stored, incoming, table.spec.grain, keep=["date_key"]))
     return load
 
 
@@ -58,7 +56,7 @@ def load_variant_specs(
     days = partition_values(variants, "as_of_date")
     if not days:
         return
-    keyed = with_vehicle_key(variants, vehicles).where(F.isnotnull("vehicle_key"))
-    incoming = last_per_key(keyed, VARIANT_GRAIN, order).withColumn("loaded_at", now())
     table = warehouse[schema.VARIANT_SPECS]
-    table.replace_partitions(upsert(table.read(days), incoming, VARIANT_GRAIN))
+    keyed = with_vehicle_key(variants, vehicles).where(F.isnotnull("vehicle_key"))
+    incoming = last_per_key(keyed, table.spec.grain, order).withColumn("loaded_at", now())
+    table.replace_partitions(upsert(table.read(days), incoming, table.spec.grain))

@@ -23,11 +23,16 @@ _WHOLE_TABLE = ""
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A table's fixed schema, its surrogate key, and the date or integer it is partitioned by."""
+    """A table's name and fixed schema.
+
+    key: its surrogate key. grain: the columns that tell its rows apart.
+    partition_by: the date or integer column that it is partitioned by.
+    """
 
     name: str
     columns: str
     key: str | None = None
+    grain: tuple[str, ...] = ()
     partition_by: str | None = None
 
     @cached_property
@@ -94,9 +99,16 @@ class Table:
         self._write(rows, cleared=self.partitions(), replace_written=True)
 
     def replace_partitions(self, rows: DataFrame, cleared: Iterable[Any] = ()) -> None:
-        """Replace the partitions that `rows` has, and those `cleared`; the others stay as they are."""
+        """Replace the partitions that `rows` has, and those `cleared`, and leave the others."""
         self._write(rows, cleared, replace_written=True)
 
+    def compact(self) -> None:
+        """Rewrite the partitions that appends have scattered over several folders."""
+        scattered = [value for value, names in self._current()[1]["folders"].items() if names[1:]]
+        if scattered:
+            columns = [self.spec.partition_by] if self.spec.partition_by else []
+            self.replace_partitions(self.read(scattered).hint("rebalance", *columns))
+
     def reserve_keys(self, up_to: int) -> None:
         """Never give out a surrogate key up to this one."""
         version, state = self._current()
@@ -118,25 +130,28 @@ class Table:
     def _write(self, rows: DataFrame, cleared: Iterable[Any], replace_written: bool) -> None:
         version, state = self._current()
         folder = f"write=v{version + 1}-{uuid.uuid4().hex}"
-        last_key = self._save(self.spec.conform(rows), folder, state["last_key"])
-        written = self._written_partitions(folder)
-        dropped = {str(value) for value in cleared} | (set(written) if replace_written else set())
-        folders = {value: names for value, names in state["folders"].items() if value not in dropped}
+        count, last_key = self._save(self.spec.conform(rows), folder, state["last_key"])
+        written = self._written_partitions(folder) if count else {}
+        gone = {str(value) for value in cleared} | (set(written) if replace_written else set())
+        folders = {value: names for value, names in state["folders"].items() if value not in gone}
         for value, name in written.items():
             folders[value] = [*folders.get(value, []), name]
-        self._log.publish(version + 1, {**state, "last_key": last_key, "folders": folders})
+        if folders != state["folders"]:
+            self._log.publish(version + 1, {**state, "last_key": last_key, "folders": folders})
 
-    def _save(self, rows: DataFrame, folder: str, last_key: int) -> int:
-        """Write the rows to a new folder, and return the greatest key afterwards."""
+    def _save(self, rows: DataFrame, folder: str, last_key: int) -> tuple[int, int]:
+        """Write the rows to a new folder; return their number and the greatest key afterwards."""
         key, observation = self.spec.key, Observation()
         if key:
             # Keys are drawn in the very tasks that write them, and Spark commits one attempt of
             # each task, so they are unique whatever is retried. They have gaps.
             new_key = F.monotonically_increasing_id() + (last_key + 1)
-            keyed = rows.withColumn(key, F.coalesce(key, new_key))
-            rows = keyed.observe(observation, F.max(key).alias(key))
-        rows.write.parquet(f"{self._data.path}/{folder}", partitionBy=self.spec.partition_by)
-        return max(last_key, observation.get[key] or 0) if key else last_key
+            rows = rows.withColumn(key, F.coalesce(key, new_key))
+        totals = F.count("*").alias("count"), F.max(key or F.lit(0)).alias("key")
+        writer = rows.observe(observation, *totals).write
+        writer.parquet(f"{self._data.path}/{folder}", partitionBy=self.spec.partition_by)
+        observed = observation.get
+        return observed["count"], max(last_key, observed["key"] or 0)
 
     def _written_partitions(self, folder: str) -> dict[str, str]:
         if self.spec.partition_by is None:
