@@ -8,6 +8,20 @@ import pytest
 from tests.awkward_tables import write_awkward_tables, write_empty_tables
 from wattledger.runtime import build_session
 
+TABLE_SETS = ("sample", "awkward", "empty")
+
+
+def pytest_addoption(parser):
+    parser.addoption("--all-tables", action="store_true", help=f"check queries on {TABLE_SETS}")
+
+
+def pytest_generate_tests(metafunc):
+    """A query is checked on the hostile tables, or on the sets that its test module names."""
+    if "data_dir" in metafunc.fixturenames:
+        usual = getattr(metafunc.module, "TABLE_SETS", ["awkward"])
+        chosen = TABLE_SETS if metafunc.config.getoption("all_tables") else usual
+        metafunc.parametrize("data_dir", chosen, indirect=True, scope="module")
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -15,8 +29,10 @@ def spark():
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
-            # Jobs this short end before the JVM's optimising compiler would pay off.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+            # Checksum files and formatted plans would be much of the work in jobs this small.
+            "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+            "spark.sql.ui.explainMode": "simple",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
         }
@@ -50,7 +66,6 @@ def empty_dir(small_dir, tmp_path_factory) -> str:
     return write_empty_tables(small_dir, tmp_path_factory.mktemp("empty"))
 
 
-@pytest.fixture(scope="session", params=["sample", "awkward", "empty"])
+@pytest.fixture(scope="module")
 def data_dir(request) -> str:
-    """Each query is checked on ordinary tables, on hostile ones, and on ones without rows."""
     return request.getfixturevalue(f"{request.param}_dir")

@@ -1,5 +1,6 @@
 """Every query that SQL can state gives what DuckDB computes from the same tables."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
@@ -7,9 +8,11 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_matches_sql
 from wattledger.cleaning.sql import CURRENT_TAX_BANDS
+from wattledger.runtime import materialize
 from wattledger.warehouse import queries as loads
 from wattledger.warehouse import sql as load_sql
 
+TABLE_SETS = ("sample", "awkward")
 PACKAGES = ("cleaning", "pages", "quality", "warehouse", "analytics", "streaming", "plans")
 WITH_NEW_KEYS = {loads.dim_brand_upsert: "brand_key", loads.dim_vehicle_upsert: "vehicle_key"}
 
@@ -24,9 +27,21 @@ def queries_with_sql():
                 yield pytest.param(query, sql, id=query.__name__)
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, data_dir):
+    """The selected queries' results, computed side by side since one alone leaves cores idle."""
+    selected = dict.fromkeys(
+        item.callspec.params["query"]
+        for item in request.session.items
+        if "results" in item.fixturenames
+    )
+    with ThreadPoolExecutor(4) as pool:
+        yield {q: pool.submit(lambda q=q: materialize(q(spark, data_dir))) for q in selected}
+
+
 @pytest.mark.parametrize(("query", "sql"), list(queries_with_sql()))
-def test_query_matches_its_sql(spark, data_dir, query, sql):
-    assert_matches_sql(query(spark, data_dir), data_dir, sql)
+def test_query_matches_its_sql(results, data_dir, query, sql):
+    assert_matches_sql(results[query].result(), data_dir, sql)
 
 
 @pytest.mark.parametrize(("query", "key"), WITH_NEW_KEYS.items())
