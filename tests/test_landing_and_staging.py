@@ -3,6 +3,7 @@
 import csv
 import hashlib
 import io
+import random
 from datetime import date, datetime
 
 import pytest
@@ -13,7 +14,9 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, frame, records, tuples
 from wattledger.functions.csv_text import csv_cells, csv_records
 from wattledger.sources import feeds, queries
+from wattledger.sources.deliveries import DeliveryFolder
 from wattledger.sources.landing import DOWNLOAD_ORDER, LandingZone, describe_downloads
+from wattledger.sources.tables import read_table
 from wattledger.warehouse import manifest, schema
 from wattledger.warehouse.staging import stage_feed
 from wattledger.warehouse.store import Warehouse
@@ -115,6 +118,23 @@ def test_csv_round_trip(spark, table, line_end, quoting):
     assert frame(spark, "text string", (text.getvalue(),)).select(parsed).first()[0] == table
 
 
+def test_exported_lines_are_read_back_unchanged(spark, empty_dir, tmp_path):
+    chance, feed = random.Random(5), feeds.PRICE_CHANGES
+
+    def cell():
+        # Made-up text out of the characters that matter to CSV writers.
+        return "".join(chance.choices("a ,\"'\r\n\t\\#\0é", k=chance.randrange(4))) or None
+
+    lines = [(number, DAY, *(cell() for _ in feed.columns)) for number in range(2000)]
+    tables = {each.name: read_table(spark, empty_dir, each.name) for each in feeds.FEEDS}
+    tables[feed.name] = frame(spark, tables[feed.name].schema.toDDL(), *lines)
+    source, zone = DeliveryFolder(spark, f"{tmp_path}/in"), LandingZone(spark, tmp_path / "raw")
+    source.deliver(tables, [DAY])
+    files = zone.land(source.downloads([DAY]).withColumn("forced", F.lit(False)))
+    read_back = feeds.read_feed(zone, feed, feeds.number_files(files))
+    assert_same_rows(read_back.select(*tables[feed.name].columns).collect(), lines)
+
+
 @pytest.mark.parametrize("method", [LandingZone.land, LandingZone.land_history])
 def test_an_unchanged_file_is_rewritten_only_if_forced(spark, tmp_path, method):
     zone = LandingZone(spark, tmp_path / "raw files")

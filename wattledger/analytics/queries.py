@@ -62,13 +62,12 @@ def filter_options(spark: SparkSession, data_dir: str) -> DataFrame:
 def market_explorer(spark: SparkSession, data_dir: str, choices: Choices = SHORTLIST) -> DataFrame:
     """The current models that a user's sidebar choices leave."""
     shown = ("price_mid_npr", "price_lakh", "range_for_chart", "range_cycle", "battery_kwh")
-    explored = panels.explore(latest_catalog(spark, data_dir), choices)
-    return explored.select("vehicle_key", *views.MODEL_NAMES, *shown)
+    return _explored(spark, data_dir, choices).select("vehicle_key", *views.MODEL_NAMES, *shown)
 
 
 def market_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline figures: models, brands, median price and median range."""
-    return panels.market_kpis(panels.explore(latest_catalog(spark, data_dir)))
+    return panels.market_kpis(_explored(spark, data_dir))
 
 
 def price_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,12 +77,12 @@ def price_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_vs_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """The points of the chart of price against range."""
-    return panels.price_vs_range(panels.explore(latest_catalog(spark, data_dir)))
+    return panels.price_vs_range(_explored(spark, data_dir))
 
 
 def buyer_finder(spark: SparkSession, data_dir: str, choices: Choices = Choices()) -> DataFrame:
     """What a buyer can get within a budget and with a least range and battery, cheapest first."""
-    return panels.buyer_finder(panels.explore(latest_catalog(spark, data_dir), choices), choices)
+    return panels.buyer_finder(_explored(spark, data_dir, choices), choices)
 
 
 def top_brands(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -167,6 +166,15 @@ def approx_most_repriced(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.most_repriced(price_events(spark, data_dir))
 
 
+def _explored(spark: SparkSession, data_dir: str, choices: Choices = Choices()) -> DataFrame:
+    snapshots = _snapshots(spark, data_dir)
+    vehicles = panels.of_chosen_brands(_vehicles(spark, data_dir), choices)
+    if choices.brands is not None:
+        # Spark can't move this below the choice of the newest snapshot by itself.
+        snapshots = snapshots.join(vehicles, "vehicle_key", "left_semi")
+    return panels.explore(views.latest_catalog(snapshots, vehicles), choices)
+
+
 def _snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "fact_catalog_snapshot")
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattledger.operators.joins import lookup
-from wattledger.runtime import materialize_step
+from wattledger.runtime import materialize_sized
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -15,12 +15,12 @@ def connected_components(links: DataFrame) -> DataFrame:
     shrink by a constant factor each time, so the steps grow with the logarithm of a chain's length.
     """
     pairs = links.where("node != other").selectExpr("stack(2, node, other, other, node)")
-    edges = materialize_step(pairs.toDF("node", "other").distinct())
+    edges = materialize_sized(pairs.toDF("node", "other").distinct())
     merges = []
     while not edges.isEmpty():
         merges.append(_merge_targets(edges, step=len(merges)))
         contracted = _relabel(_relabel(edges, "node", merges[-1]), "other", merges[-1])
-        edges = materialize_step(contracted.where("node != other").distinct())
+        edges = materialize_sized(contracted.where("node != other").distinct())
 
     labels = merges.pop() if merges else edges.toDF("node", "component")
     for earlier in reversed(merges):

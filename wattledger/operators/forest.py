@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattledger.operators.joins import lookup
-from wattledger.runtime import materialize, materialize_step, ship_with_tasks
+from wattledger.runtime import materialize, materialize_sized, ship_with_tasks
 
 ship_with_tasks(__name__)
 
@@ -28,7 +28,7 @@ def trace_roots(nodes: DataFrame, locality: Sequence[str]) -> DataFrame:
     exits = climbs.where("NOT at_root").select(F.col("ancestor").alias("node")).distinct()
     bridges = materialize(climbs.join(exits, "node", "left_semi"))
     while not bridges.where("NOT at_root").isEmpty():
-        bridges = materialize_step(_climb_on(bridges, bridges))
+        bridges = materialize_sized(_climb_on(bridges, bridges))
     return _climb_on(climbs, bridges).select("node", F.col("ancestor").alias("root"), "depth")
 
 

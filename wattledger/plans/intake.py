@@ -21,7 +21,7 @@ from wattledger.pages.candidates import page_candidates
 from wattledger.pages.extraction import best_attempts, parse_pages, variant_rows
 from wattledger.plans.job import Job
 from wattledger.quality import gate
-from wattledger.runtime import local_rows, materialize, run_together
+from wattledger.runtime import local_rows, materialize_sized, run_together
 from wattledger.sources import feeds
 from wattledger.warehouse.schema import STAGING_VARIANTS
 
@@ -40,7 +40,7 @@ class Intake:
     def land(cls, job: Job, days: Sequence[date]) -> "Intake":
         """Get the days' files from the job's source, and land them."""
         downloads = job.source.downloads(days).withColumn("forced", F.lit(job.options.full_reload))
-        return cls(job, days, materialize(feeds.number_files(job.zone.land(downloads))))
+        return cls(job, days, materialize_sized(feeds.number_files(job.zone.land(downloads))))
 
     def lines(self, feed: feeds.Feed) -> DataFrame:
         """The lines in a feed's readable files."""

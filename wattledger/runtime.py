@@ -61,13 +61,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize_step(rows: DataFrame) -> DataFrame:
-    """Like `materialize`, for a step of a loop: through Parquet, so that its size is measured.
+def materialize_sized(rows: DataFrame) -> DataFrame:
+    """Like `materialize`, but through Parquet, so that the planner knows the true size.
 
-    A checkpoint inherits its plan's size estimate. Joins multiply those, and after a dozen steps
-    the planner would spend minutes on numbers with millions of digits.
+    A checkpoint inherits its plan's estimate. That keeps a small summary of large data from being
+    broadcast, and in a loop of joins it multiplies until planning takes longer than the work.
     """
-    path = scratch_folder(rows.sparkSession, "step")
+    path = scratch_folder(rows.sparkSession, "rows")
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

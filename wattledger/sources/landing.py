@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from wattledger.functions.csv_text import csv_row_count
 from wattledger.operators.dedupe import last_per_key
 from wattledger.operators.ordering import with_previous
-from wattledger.runtime import local_rows, materialize, ship_with_tasks
+from wattledger.runtime import local_rows, materialize, materialize_sized, ship_with_tasks
 from wattledger.sources.files import CHECKSUM_SUFFIX, SharedFiles, name_on_disk
 from wattledger.sources.folders import Folder
 
@@ -54,7 +54,7 @@ class LandingZone:
         """
         files = describe_downloads(downloads).withColumn("content", F.col("content").cast("binary"))
         schema = files.drop("content").withColumn("written", F.lit(True)).schema
-        return materialize(files.mapInArrow(partial(_land_batches, self._folder.uri), schema))
+        return materialize_sized(files.mapInArrow(partial(_land_batches, self._folder.uri), schema))
 
     def land_history(self, downloads: DataFrame) -> DataFrame:
         """Land downloads that may repeat a file, with the outcome of taking them in turn.

@@ -31,7 +31,10 @@ def load_snapshots(
     warehouse: Warehouse, catalog: DataFrame, vehicles: DataFrame, brands: DataFrame
 ) -> SnapshotLoad:
     """Upsert enriched catalog rows, which carry their `run_id`. Of repeats, the last line wins."""
-    keyed = materialize(with_dimension_keys(catalog, vehicles, brands))
+    table = warehouse[schema.SNAPSHOTS]
+    looked_up = with_dimension_keys(catalog, vehicles, brands)
+    needed = [name for name in looked_up.columns if name in table.spec.schema.names]
+    keyed = materialize(looked_up.select("line_id", *needed))
     found = F.isnotnull("vehicle_key") & F.isnotnull("brand_key")
     per_day = keyed.groupBy("as_of_date").agg(F.count_if(found), F.count_if(~found)).collect()
     load = SnapshotLoad(
@@ -41,7 +44,6 @@ def load_snapshots(
     if load.dropped:
         log.warning("%d catalog rows lack a vehicle or brand", sum(load.dropped.values()))
 
-    table = warehouse[schema.SNAPSHOTS]
     last_lines = last_per_key(keyed.where(found), table.spec.grain, ["line_id"])
     incoming = last_lines.withColumns({"date_key": date_key("as_of_date"), "loaded_at": now()})
     stored = table.read(load.loaded)
