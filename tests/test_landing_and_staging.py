@@ -151,6 +151,14 @@ def test_an_unchanged_file_is_rewritten_only_if_forced(spark, tmp_path, method):
     assert file.stat().st_mtime_ns > first_write
 
 
+def test_the_records_of_an_oversized_file_are_shared_out(spark, tmp_path):
+    count, zone = feeds.RECORDS_PER_FILE + 1, LandingZone(spark, tmp_path)
+    files = zone.land(downloads(spark, "\n".join(["model", *map(str, range(1, count + 1))])))
+    lines = feeds.read_feed(zone, feeds.TRACKER, files).withColumn("task", F.spark_partition_id())
+    per_task = lines.groupBy("task").agg(F.expr("count_if(model = record_no)")).collect()
+    assert len(per_task) > 1 and sum(in_place for _, in_place in per_task) == count
+
+
 def test_a_history_continues_from_what_was_landed_before(spark, tmp_path):
     zone = LandingZone(spark, tmp_path)
     zone.land(downloads(spark, "a"))

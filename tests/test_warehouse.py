@@ -3,6 +3,7 @@
 from datetime import date
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tests.support import assert_matches_sql, frame, tuples
@@ -66,6 +67,19 @@ def test_keys_are_unique_and_never_reused(spark, table):
     assert len(table.superseded_folders()) == 1
 
 
+def test_tasks_that_die_halfway_and_are_retried_repeat_no_row_or_key(spark, tmp_path):
+    def die_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("made-up loss of an executor")
+
+    table = Table(spark, TableSpec("numbers", "id bigint, n bigint", "id"), str(tmp_path)).create()
+    table.append(spark.range(0, 60_000, 1, 2).toDF("n").mapInArrow(die_once, "n bigint"))
+    counts = ("count(*)", "count(DISTINCT id)", "count(DISTINCT n)")
+    totals = table.read().selectExpr(*counts, "max(id)")
+    assert tuples(totals) == [(60_000, 60_000, 60_000, table.last_key)]
+
+
 def test_a_required_value_must_be_given(spark, table):
     with pytest.raises(Exception, match="part"):
         table.append(notes(spark, (None, "no partition")))

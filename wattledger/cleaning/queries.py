@@ -9,8 +9,8 @@ from wattledger.cleaning.catalog import clean_catalog
 from wattledger.cleaning.price_changes import clean_price_changes, distinct_lines, has_no_date
 from wattledger.cleaning.tax import clean_tax_lines
 from wattledger.cleaning.variants import clean_variants, enrich_catalog, with_value_measures
-from wattledger.runtime import run_together
-from wattledger.sources.tables import read_table, spread
+from wattledger.runtime import run_together, spread
+from wattledger.sources.tables import read_table
 from wattledger.warehouse.staging import set_aside_unreadable_dates
 from wattledger.warehouse.store import Warehouse
 

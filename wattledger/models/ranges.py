@@ -12,7 +12,7 @@ from wattledger.models.features import role
 from wattledger.operators.joins import lookup
 from wattledger.operators.medians import exact_medians
 from wattledger.operators.regression import fitted_value, least_squares
-from wattledger.runtime import materialize
+from wattledger.runtime import materialize, run_together
 
 KIND, BRAND = ["kind_code"], ["kind_code", "brand_name"]
 
@@ -38,7 +38,11 @@ def predict_ranges(models: DataFrame) -> DataFrame:
             *(feature.alias(name) for name, feature in features.items()),
         )
     )
-    estimated = materialize(_with_baseline(_with_model_range(rows, list(features)), rows))
+    modelled, medians = run_together(
+        rows.sparkSession,
+        [lambda: _with_model_range(rows, list(features)), lambda: _median_efficiency(rows)],
+    )
+    estimated = materialize(_with_baseline(modelled, medians))
     beats_baseline = _mean_error("model_range_km") < _mean_error("baseline_range_km")
     is_trusted = (F.count("*") >= MIN_TRAIN_ROWS) & beats_baseline
     trusted = _train(estimated).groupBy(*KIND).agg(is_trusted.alias("trusted"))
@@ -87,10 +91,14 @@ def _with_model_range(rows: DataFrame, features: list[str]) -> DataFrame:
     )
 
 
-def _with_baseline(estimates: DataFrame, rows: DataFrame) -> DataFrame:
+def _median_efficiency(rows: DataFrame) -> DataFrame:
+    """The median range per kWh of each kind, and under a null kind that of all kinds."""
     own_kind_and_all = F.explode(F.array("kind_code", F.lit(None)))
     train = _train(rows).withColumn("kind_code", own_kind_and_all)
-    medians = materialize(exact_medians(train, KIND, "km_per_kwh", "median"))
+    return materialize(exact_medians(train, KIND, "km_per_kwh", "median"))
+
+
+def _with_baseline(estimates: DataFrame, medians: DataFrame) -> DataFrame:
     of_all_kinds = medians.where(F.isnull("kind_code")).select("median").scalar()
     baseline = F.coalesce("median", of_all_kinds) * F.col("battery_kwh")
     return lookup(estimates, medians, KIND).withColumn("baseline_range_km", baseline)

@@ -51,9 +51,9 @@ class PointBlocks:
             rows = np.sort(np.concatenate([self._blocks[block] for block in step]))
             distances = _length(seekers[:, None] - self._points[rows])
             distances[families[:, None] == self._families[rows]] = np.inf
-            closest = np.argsort(distances, kind="stable")[:, :count]
-            pooled = np.hstack([best, np.take_along_axis(distances, closest, 1)])
-            pooled_ids = np.hstack([best_ids, self._ids[rows][closest]])
+            closest, columns = zip(*(_take_smallest(distances) for _ in range(count)))
+            pooled = np.column_stack([best, *closest])
+            pooled_ids = np.column_stack([best_ids, *self._ids[rows][np.array(columns)]])
             kept = np.lexsort((pooled_ids, pooled))[:, :count]
             best, best_ids = (np.take_along_axis(part, kept, 1) for part in (pooled, pooled_ids))
         return best, best_ids
@@ -83,6 +83,13 @@ def _compact_blocks(points: np.ndarray) -> Iterator[np.ndarray]:
             parts += np.array_split(part[np.argsort(points[part, widest])], 2)
 
 
+def _take_smallest(distances: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each row's first smallest value and its column. The value is struck out in place."""
+    cells = np.arange(len(distances)), distances.argmin(axis=1)
+    smallest, distances[cells] = distances[cells], np.inf
+    return smallest, cells[1]
+
+
 def _gaps(low: np.ndarray, high: np.ndarray, lows: np.ndarray, highs: np.ndarray) -> np.ndarray:
     return _length(np.maximum(0, np.maximum(lows - high, low - highs)))
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from wattledger.operators.boxes import PointBlocks, boxes_within_reach
 from wattledger.operators.dedupe import first_per_key
 from wattledger.operators.joins import lookup
-from wattledger.runtime import materialize, ship_with_tasks
+from wattledger.runtime import materialize, ship_with_tasks, spread
 
 ship_with_tasks(__name__)
 
@@ -43,15 +43,15 @@ def nearest_of_other_families(
     points = materialize(points.withColumn("family", F.xxhash64("family")))
     # Coinciding points seek as one. Of them, only the first `count` of a family can be anyone's
     # neighbours, and twice that many leave `count` after any one family is excluded.
-    seekers = points.select(*_SEEKER).distinct()
+    seekers = materialize(points.select(*_SEEKER).distinct())
     per_family = first_per_key(points, _SEEKER, ["id"], count)
     candidates = materialize(first_per_key(per_family, ["group", "point"], ["id"], 2 * count))
 
     sample = _broadcast_sample(candidates, cell_size)
     placed_columns = f"{_SEEKER_COLUMNS}, id bigint, cell int"
-    placed = materialize(candidates.mapInPandas(partial(_place, sample), placed_columns))
+    placed = materialize(spread(candidates).mapInPandas(partial(_place, sample), placed_columns))
     route = partial(_route, sample, _broadcast_cells(placed), count)
-    routed = materialize(seekers.mapInPandas(route, f"{_SEEKER_COLUMNS}, cell int"))
+    routed = materialize(spread(seekers).mapInPandas(route, f"{_SEEKER_COLUMNS}, cell int"))
 
     found = _search_cells(routed, placed, count, seekers_per_task)
     nearest = (

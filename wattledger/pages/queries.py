@@ -10,8 +10,8 @@ from wattledger.pages import extraction
 from wattledger.pages.candidates import FIRST_RUN_PAGES, page_candidates
 from wattledger.pages.json_ld import with_listed_variants
 from wattledger.pages.specs import page_specs
-from wattledger.runtime import materialize
-from wattledger.sources.tables import read_table, spread
+from wattledger.runtime import materialize, spread
+from wattledger.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 

@@ -8,8 +8,8 @@ from wattledger.quality import gate, reconcile
 from wattledger.quality.cell_types import NUMERIC_COLUMNS, cell_type_report
 from wattledger.quality.integrity import integrity_report, uniqueness_report
 from wattledger.quality.quarantine import quarantine_lines
-from wattledger.runtime import materialize
-from wattledger.sources.tables import read_table, spread
+from wattledger.runtime import materialize, spread
+from wattledger.sources.tables import read_table
 from wattledger.warehouse.dimensions import with_dimension_keys
 from wattledger.warehouse.schema import EXPORTED_TABLES, PRICE_CHANGE_QUARANTINE
 from wattledger.warehouse.staging import set_aside_unreadable_dates

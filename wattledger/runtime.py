@@ -18,6 +18,10 @@ SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A stream's state has a row per vehicle, which needn't fit the executors' heaps.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     # A daily job runs hundreds of short stages, and these two let them share compiled code.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
@@ -72,6 +76,15 @@ def materialize_sized(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Share out a scan that would leave most cores idle, ahead of costly work on each row.
+
+    A large input has splits enough, and isn't shuffled.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores / 2 else rows
+
+
 def local_rows(spark: SparkSession, rows: Iterable[Mapping[str, Any]], columns: str) -> DataFrame:
     """A few control rows as a DataFrame with the given DDL columns; absent values are null."""
     schema = StructType.fromDDL(columns)

@@ -9,19 +9,15 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattledger.runtime import local_rows, run_together
+from wattledger.runtime import local_rows, run_together, spread
 from wattledger.settings import SITE_URL
-from wattledger.sources.feeds import DATASETS, FEEDS, Feed
+from wattledger.sources.feeds import DATASETS, FEEDS, RECORDS_PER_FILE, Feed
 from wattledger.sources.folders import Folder
-from wattledger.sources.tables import spread
 
 DOWNLOAD_COLUMNS = "dataset string, as_of_date date, filename string, content binary"
 PAGE_COLUMNS = """page_id bigint, as_of_date date, kind string, brand string, model string,
     url string, html string"""
 
-# A CSV file is read by one task, so exports are cut into files of some tens of megabytes.
-RECORDS_PER_FILE = 250_000
-
 # Gives the page candidates of the days, for a source that needs to know them.
 type Candidates = Callable[[], DataFrame]
 

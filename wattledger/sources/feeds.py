@@ -4,12 +4,16 @@ from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattledger.functions.csv_text import csv_cells, csv_records
 from wattledger.sources.landing import LandingZone
 
+# As many records as one task should handle. Exports are cut into files of this size, and the
+# records of a larger file are shared out as soon as it is split.
+RECORDS_PER_FILE = 250_000
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -116,30 +120,34 @@ def read_feed(
         "location", "download_id", "dataset", "as_of_date", F.col("filename").alias("source_file")
     )
     columns = {**feed.columns, "line_id": ("line_id",)}
-    lines = parse_csv_files(zone.read(feed.datasets, days), columns).join(origins, "location")
+    records = _split_files(zone.read(feed.datasets, days), columns)
+    is_oversized = F.col("dataset").isin(*feed.datasets) & (F.col("row_count") > RECORDS_PER_FILE)
+    if not files.where(is_oversized).isEmpty():
+        records = records.repartition("location", "record_no")
+    lines = _read_cells(records, columns).join(origins, "location")
     file_order = F.shiftleft(F.col("download_id").cast("bigint"), 32) + F.col("record_no")
     return lines.withColumn("line_id", F.coalesce(F.col("line_id").try_cast("bigint"), file_order))
 
 
-def parse_csv_files(files: DataFrame, columns: Mapping[str, tuple[str, ...]]) -> DataFrame:
-    """Split each file's `content` into numbered records, finding `columns` by its own header."""
+def _split_files(files: DataFrame, columns: Mapping[str, tuple[str, ...]]) -> DataFrame:
+    """Each file's numbered records, with the places of the known headers in its own header."""
     headers = [header for spellings in columns.values() for header in spellings]
+    places = ", ".join(f"int(array_position(_header, '{name}')) AS `{name}`" for name in headers)
     text = F.ltrim("content", F.lit("\N{BYTE ORDER MARK}"))
-    places = [F.array_position("_header", name).cast("int").alias(name) for name in headers]
-    records = (
+    return (
         files.select("location", csv_records(text).alias("_records"))
         .withColumn("_header", csv_cells(F.get("_records", 0)))
-        .select("location", "_records", F.struct(*places).alias("_place"))
-        .select("location", "_place", F.posexplode_outer("_records").alias("record_no", "_record"))
+        .selectExpr("location", "_records", f"struct({places}) AS _place")
+        .selectExpr("location", "_place", "posexplode_outer(_records) AS (record_no, _record)")
         .where("record_no > 0")
-        .withColumn("_cells", csv_cells(F.col("_record")))
-    )
-    return records.select(
-        "location",
-        F.col("record_no").cast("bigint"),
-        *(F.coalesce(*map(_cell, spellings)).alias(name) for name, spellings in columns.items()),
     )
 
 
-def _cell(header: str) -> Column:
-    return F.expr(f"nullif(get(_cells, _place.`{header}` - 1), '')")
+def _read_cells(records: DataFrame, columns: Mapping[str, tuple[str, ...]]) -> DataFrame:
+    values = (f"coalesce({', '.join(map(_cell, own))}) AS {name}" for name, own in columns.items())
+    split = records.withColumn("_cells", csv_cells(F.col("_record")))
+    return split.selectExpr("location", "bigint(record_no) AS record_no", *values)
+
+
+def _cell(header: str) -> str:
+    return f"nullif(get(_cells, _place.`{header}` - 1), '')"

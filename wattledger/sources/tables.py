@@ -11,12 +11,3 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table of the folder."""
     return spark.read.parquet(table_path(data_dir, name))
-
-
-def spread(rows: DataFrame) -> DataFrame:
-    """Share out a scan that would leave most cores idle, ahead of costly work on each row.
-
-    A large input has splits enough, and isn't shuffled.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores / 2 else rows

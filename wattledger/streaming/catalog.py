@@ -9,8 +9,7 @@ from wattledger.cleaning.variants import VEHICLE_DAY, clean_variants
 from wattledger.operators.dedupe import last_per_key
 from wattledger.operators.merge import upsert
 from wattledger.pages.extraction import parse_pages, variant_rows
-from wattledger.runtime import materialize
-from wattledger.sources.tables import spread
+from wattledger.runtime import materialize, spread
 from wattledger.streaming.arrivals import start_stream
 from wattledger.warehouse import schema
 from wattledger.warehouse.dimensions import FEED_ORDER
