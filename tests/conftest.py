@@ -29,7 +29,8 @@ def spark():
         {
             "spark.master": "local[*,2]",
             "spark.driver.memory": "6g",
-            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+            # Executors may have no UTF-8 locale, so no result may depend on one.
+            "spark.driver.extraJavaOptions": "-Dfile.encoding=US-ASCII -XX:+UseParallelGC",
             # Formatting plans would be much of the work in jobs this small.
             "spark.sql.ui.explainMode": "simple",
             "spark.sql.shuffle.partitions": "8",

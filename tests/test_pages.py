@@ -112,6 +112,15 @@ def test_json_numbers_with_an_exponent_are_spelled_out(spark):
     assert prices == [4_500_000, None]
 
 
+def test_json_text_keeps_its_letters_and_hostile_json_stops_nothing(spark):
+    names = ["Tourér", "नाम", chr(0xD800)]
+    escaped = json.dumps({"hasVariant": [{"name": name} for name in names]})
+    scripts = ["[" * 100_000, "1e99999999999999999999", '{"hasVariant": [{"name": "é"}]}', escaped]
+    page = "".join(f'<script type="application/ld+json">{script}</script>' for script in scripts)
+    found = [row.variant_name for row in extraction.variant_rows(parse(spark, page)).collect()]
+    assert found == ["é", "Tourér", "नाम", "?"]
+
+
 def test_pages_are_counted(spark):
     parsed = parse(spark, None, "", "40 kWh 300 km, 50 kWh 380 km")
     assert extraction.count_extraction(parsed) == extraction.ExtractionCounts(2, 1, 3)

@@ -9,7 +9,7 @@ from wattledger.cleaning.variants import VEHICLE_DAY
 from wattledger.functions.keys import natural_key, vehicle_names
 from wattledger.functions.markup import visible_text
 from wattledger.operators.dedupe import first_per_key
-from wattledger.pages.json_ld import with_listed_variants
+from wattledger.pages.json_ld import listed_variants
 from wattledger.pages.specs import page_specs, paired_variants, shell_variant
 
 # What is known of a variant: the members of its raw JSON copy in staging.
@@ -48,12 +48,15 @@ def parse_pages(pages: DataFrame, use_json_ld: bool = True) -> DataFrame:
     text, or one shell row for the model. Both are null for a failed fetch. No step can raise, so a
     bad page never stops a job.
     """
-    found = pages.withColumnRenamed("url", "detail_url").withColumn("_text", visible_text("html"))
-    found = found.withColumns({"_pairs": paired_variants("_text"), **page_specs("_text")})
-    tiers = {"pairs": "_pairs"}
+    from_html, tiers = {"_text": visible_text("html")}, {"pairs": "_pairs"}
     if use_json_ld:
-        found = with_listed_variants(found, "_listed")
+        from_html["_listed"] = listed_variants("html")
         tiers = {"jsonld": "_listed", **tiers}
+    found = (
+        pages.withColumnRenamed("url", "detail_url")
+        .withColumns(from_html)
+        .withColumns({"_pairs": paired_variants("_text"), **page_specs("_text")})
+    )
 
     tier = variants = F.when(F.isnull("_text"), None)
     for name, column in tiers.items():

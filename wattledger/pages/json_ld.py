@@ -1,75 +1,98 @@
 """Variants in a page's embedded JSON-LD.
 
-The shapes vary from page to page, so scripts are read as Spark's VARIANT type. A part that isn't
-of the expected shape becomes null and leaves the rest of the page usable.
+The shapes vary from page to page, more than `from_json` can take, and Spark's VARIANT type garbles
+non-ASCII text on a JVM whose default encoding isn't UTF-8. So a small Python step brings the
+scripts into one shape. A part of another shape is skipped, and leaves the rest usable.
 """
 
-from pyspark.sql import Column, DataFrame
+import json
+from collections.abc import Iterator
+from decimal import Decimal
+from typing import Any
+
+import pyarrow as pa
+from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from wattledger.functions.markup import json_ld_scripts
 from wattledger.functions.numbers import number_text
 from wattledger.functions.text import empty_to_null
 from wattledger.pages.specs import variant_entry
+from wattledger.runtime import ship_with_tasks
+
+ship_with_tasks(__name__)
 
 DEFAULT_NAME = "Standard"
 
-_NODE = """struct<hasVariant: array<struct<
-    name: variant,
-    offers: variant,
-    additionalProperty: array<struct<name: variant, value: variant>>
->>>"""
+_PROPERTY = pa.struct({"name": pa.string(), "value": pa.string()})
+_MEMBERS = pa.list_(
+    pa.struct({"name": pa.string(), "price": pa.string(), "properties": pa.list_(_PROPERTY)})
+)
+
+
+def listed_variants(page: Column | str) -> Column:
+    """The variants that a page's JSON-LD lists, in document order."""
+    members = F.arrow_udf(_members_of_pages, from_arrow_type(_MEMBERS))(json_ld_scripts(page))
+    return F.transform(
+        members,
+        lambda member: variant_entry(
+            name=F.coalesce(empty_to_null(member["name"]), F.lit(DEFAULT_NAME)),
+            battery_kwh=_magnitude(_last_property(member, "battery")),
+            range_km=_magnitude(_last_property(member, "range")),
+            price_npr=_magnitude(member["price"]),
+        ),
+    )
 
 
-def with_listed_variants(pages: DataFrame, name: str) -> DataFrame:
-    """Add the array of variants that the JSON-LD in each page's `html` lists, in document order."""
-    # A repeated member is valid JSON, and its last value counts. Spark has no option per call.
-    pages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    documents = F.transform(json_ld_scripts("html"), _parse_as_list)
-    nodes = F.flatten(F.transform(F.filter(documents, lambda values: F.size(values) == 2), _nodes))
-    members = F.array_compact(F.flatten(F.array_compact(nodes["hasVariant"])))
-    return pages.withColumn(name, F.transform(members, _variant))
+def _last_property(member: Column, word: str) -> Column:
+    named = F.filter(member["properties"], lambda entry: F.lower(entry["name"]).contains(word))
+    return F.try_element_at(named, F.lit(-1))["value"]
 
 
-def _parse_as_list(script: Column) -> Column:
-    """[document, 0] for valid JSON. The list exposes trailing text, which the parser ignores."""
-    parsed = F.try_parse_json(F.concat(F.lit("["), script, F.lit(",0]")))
-    return F.try_variant_get(parsed, "$", "array<variant>")
+def _magnitude(text: Column) -> Column:
+    return F.ltrim(number_text(text), F.lit("-"))
 
 
-def _nodes(values: Column) -> Column:
-    document = values[0]
-    return F.coalesce(
-        F.try_variant_get(document, "$", f"array<{_NODE}>"),
-        F.array(F.try_variant_get(document, "$", _NODE)),
-    )
+def _members_of_pages(pages: pa.Array) -> pa.Array:
+    found = [[m for script in page or () for m in _members(script)] for page in pages.to_pylist()]
+    return pa.array(found, _MEMBERS)
 
 
-def _variant(member: Column) -> Column:
-    offers, properties = member["offers"], member["additionalProperty"]
-    price = F.coalesce(
-        F.try_variant_get(offers, "$.price", "variant"),
-        F.try_variant_get(offers, "$[0].price", "variant"),
-    )
-    return variant_entry(
-        name=F.coalesce(empty_to_null(_text(member["name"])), F.lit(DEFAULT_NAME)),
-        battery_kwh=_magnitude(_last_property(properties, "battery")),
-        range_km=_magnitude(_last_property(properties, "range")),
-        price_npr=_magnitude(price),
-    )
+def _members(script: str) -> Iterator[dict]:
+    try:
+        nodes = _objects(_as_list(json.loads(script, parse_float=Decimal, parse_int=Decimal)))
+    except (ValueError, ArithmeticError, RecursionError):
+        return
+    for member in (each for node in nodes for each in _objects(node.get("hasVariant"))):
+        (first_offer,) = _objects(_as_list(member.get("offers"))[:1]) or [{}]
+        yield {
+            "name": _text(member.get("name")),
+            "price": _figure(first_offer.get("price")),
+            "properties": [
+                {"name": _text(entry.get("name")), "value": _figure(entry.get("value"))}
+                for entry in _objects(member.get("additionalProperty"))
+            ],
+        }
 
 
-def _last_property(properties: Column, word: str) -> Column:
-    named = F.filter(properties, lambda entry: F.lower(_text(entry["name"])).contains(word))
-    return F.try_element_at(named, F.lit(-1))["value"]
+def _as_list(value: Any) -> list:
+    return value if isinstance(value, list) else [value]
+
+
+def _objects(value: Any) -> list[dict]:
+    return [item for item in value if isinstance(item, dict)] if isinstance(value, list) else []
 
 
-def _text(value: Column) -> Column:
-    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+def _text(value: Any) -> str | None:
+    """JSON can spell half a surrogate pair, which UTF-8 can't hold."""
+    return value.encode(errors="replace").decode() if isinstance(value, str) else None
 
 
-def _magnitude(value: Column) -> Column:
-    """A JSON number, or the first number in a JSON text, as text without its sign."""
-    is_number = F.schema_of_variant(value).rlike("^(?:BIGINT|DECIMAL|DOUBLE)")
-    signed = F.when(is_number, value.cast("string")).otherwise(number_text(_text(value)))
-    return F.ltrim(signed, F.lit("-"))
+def _figure(value: Any) -> str | None:
+    """A text, or a number without exponent. Beyond 38 places either way, none is spelled out."""
+    if not isinstance(value, Decimal):
+        return _text(value)
+    if not value or value.adjusted() < -38:
+        return "0"
+    return f"{value:f}" if value.adjusted() < 38 else None

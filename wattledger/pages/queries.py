@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wattledger.functions.markup import visible_text
 from wattledger.pages import extraction
 from wattledger.pages.candidates import FIRST_RUN_PAGES, page_candidates
-from wattledger.pages.json_ld import with_listed_variants
+from wattledger.pages.json_ld import listed_variants
 from wattledger.pages.specs import page_specs
 from wattledger.runtime import materialize, spread
 from wattledger.sources.tables import read_table
@@ -33,7 +33,7 @@ def page_level_specs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_jsonld_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """The variants in each page's embedded JSON-LD."""
-    listed = with_listed_variants(fetched_pages(spark, data_dir), "variants")
+    listed = fetched_pages(spark, data_dir).withColumn("variants", listed_variants("html"))
     return extraction.unnest_variants(listed).select(
         "page_id", "position", "variant_name", "price_npr", "battery_kwh", "range_km"
     )
