@@ -105,7 +105,7 @@ def test_staging_matches_pythons_csv_reader(spark, data_dir, query):
     assert_has_rows(query(spark, data_dir), expected)
 
 
-@settings(max_examples=25, deadline=None, database=None)
+@settings(max_examples=25, deadline=None, derandomize=True)
 @given(
     table=st.lists(st.lists(CELLS, min_size=1, max_size=4), max_size=8),
     line_end=st.sampled_from(["\n", "\r\n"]),

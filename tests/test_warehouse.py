@@ -52,6 +52,15 @@ def test_replacing_a_partition_leaves_other_partitions_and_earlier_readers(spark
     assert table.read([1]).inputFiles() == untouched_files
 
 
+def test_compacting_rewrites_only_scattered_partitions(spark, table):
+    table.append(notes(spark, (2, "c")))
+    before, untouched_files = tuples(table.read()), table.read([1]).inputFiles()
+    table.compact()
+    assert tuples(table.read()) == before
+    assert len(table.read([2]).inputFiles()) == 1
+    assert table.read([1]).inputFiles() == untouched_files
+
+
 def test_a_failed_write_changes_nothing(spark, table):
     before = tuples(table.read())
     note = F.when(F.col("id") == 99, F.raise_error("made-up failure")).otherwise("x")

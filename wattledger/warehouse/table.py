@@ -116,7 +116,10 @@ class Table:
             self._log.publish(version + 1, {**state, "last_key": up_to})
 
     def superseded_folders(self) -> list[str]:
-        """The folders that are no longer part of the table, for a retention job to expire."""
+        """The folders that aren't part of the table, for a retention job to expire.
+
+        Expire them by age: a write in progress is among them, and readers may still use others.
+        """
         folders = self._current()[1]["folders"]
         in_use = {name.split("/")[0] for names in folders.values() for name in names}
         return [f"{self._data.path}/{name}" for name in self._data.names() if name not in in_use]
