@@ -51,7 +51,8 @@ def nearest_of_other_families(
     placed_columns = f"{_SEEKER_COLUMNS}, id bigint, cell int"
     placed = materialize(spread(candidates).mapInPandas(partial(_place, sample), placed_columns))
     route = partial(_route, sample, _broadcast_cells(placed), count)
-    routed = materialize(spread(seekers).mapInPandas(route, f"{_SEEKER_COLUMNS}, cell int"))
+    routed_columns = f"{_SEEKER_COLUMNS}, radius double, cell int"
+    routed = materialize(spread(seekers).mapInPandas(route, routed_columns))
 
     found = _search_cells(routed, placed, count, seekers_per_task)
     nearest = (
@@ -124,10 +125,11 @@ def _route(
     """Send each seeker to the cells that may hold a stranger as near as those of the sample."""
     for group, rows in _by_group(batches):
         if group not in sample.value:
-            yield rows.assign(cell=_ONLY_CELL)
+            yield rows.assign(radius=np.inf, cell=_ONLY_CELL)
             continue
         coordinates, families = _coordinates(rows), rows["family"].to_numpy()
         distances, _ = _blocks(sample.value[group]).nearest(coordinates, families, count)
+        rows = rows.assign(radius=distances[:, -1])
         boxes = cells.value[group].pivot(index="cell", columns="axis")
         first, last = boxes["first_family", 0].to_numpy(), boxes["last_family", 0].to_numpy()
         low, high = boxes["low"].to_numpy(), boxes["high"].to_numpy()
@@ -139,7 +141,7 @@ def _route(
 def _search(seekers: pd.DataFrame, candidates: pd.DataFrame, count: int) -> pd.DataFrame:
     families = seekers["family"].to_numpy()
     distances, ids = _blocks(candidates).nearest(_coordinates(seekers), families, count)
-    found = np.nonzero(np.isfinite(distances))
+    found = np.nonzero(np.isfinite(distances) & (distances <= seekers[["radius"]].to_numpy()))
     return seekers[_SEEKER].iloc[found[0]].assign(neighbour=ids[found], distance=distances[found])
 
 
