@@ -91,7 +91,8 @@ class DeliveryFolder:
         folder = Folder(self.spark, self.root)
         for name in (_day_folder(dataset, day) for day in days):
             if not folder.has(name):
-                folder.write_text(f"{name}/{dataset}.csv", ",".join(headers.values()) + "\n")
+                header_line = ",".join(headers.values()) + "\n"
+                folder.write_bytes(f"{name}/{dataset}.csv", header_line.encode())
 
 
 def _day_folder(dataset: str, day: date) -> str:

@@ -39,15 +39,15 @@ class Folder:
             stream.close()
 
     def write_json(self, name: str, document: Any) -> None:
-        """Add a document, as `write_text` does. Dates become ISO text."""
-        self.write_text(name, json.dumps(document, default=str))
+        """Add a document, as `write_bytes` does. Dates become ISO text."""
+        self.write_bytes(name, json.dumps(document, default=str).encode())
 
-    def write_text(self, name: str, text: str) -> None:
+    def write_bytes(self, name: str, content: bytes) -> None:
         """Add a file that appears whole or not at all. An existing one is never replaced."""
         draft = self._child(f".draft-{uuid.uuid4().hex}")
         stream = self._files.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self.has(name) or not self._files.rename(draft, self._child(name)):
