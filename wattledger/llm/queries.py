@@ -5,14 +5,29 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wattledger.llm.chat import format_chats
+from wattledger.llm.decontamination import find_leaks
 from wattledger.llm.encoding import decode, encode
+from wattledger.llm.jaccard import near_duplicate_groups
+from wattledger.llm.language_model import train_language_model
+from wattledger.llm.main_text import extract_main_text
 from wattledger.llm.pieces import read_model
+from wattledger.llm.quality import QualityModel, train_quality_model
+from wattledger.llm.search import quantize, top_inner_products
 from wattledger.llm.secret_scan import SHAPES, find_secrets
 from wattledger.llm.token_counts import count_tokens
+from wattledger.operators.joins import lookup
 from wattledger.sources.tables import read_table
 
 TOKENIZER_FILE = "piece_bpe_32k.model"
 CONTEXT_TOKENS = 4096
+MIN_QUALITY = 0.7
+QUALITY_FOLDS = 4
+LANGUAGE_MODEL_FOLDS = 7
+HELD_OUT_FOLD = 2
+VECTOR_SCALE = 256
+QUERY_EVERY = 50
+NEIGHBOURS = 5
 
 
 def tokenizer_model(spark: SparkSession, folder: str | None = None) -> bytes:
@@ -20,6 +35,25 @@ def tokenizer_model(spark: SparkSession, folder: str | None = None) -> bytes:
     return read_model(spark, f"{folder or os.environ['TOKENIZER_DIR']}/{TOKENIZER_FILE}")
 
 
+def held_out(folds: int) -> Column:
+    """Whether a row is in the one fold, by the CRC-32 of `doc_id`, that models don't learn from.
+
+    It is null without an id, and nothing is learned from such a row either.
+    """
+    return F.crc32(F.col("doc_id").cast("string")) % folds == HELD_OUT_FOLD
+
+
+def quality_model(documents: DataFrame, data_dir: str) -> QualityModel:
+    """The classifier that the labels outside the held-out fold give for these documents."""
+    labels = read_table(documents.sparkSession, data_dir, "labels")
+    return train_quality_model(documents, labels.where(~held_out(QUALITY_FOLDS)))
+
+
+def chat_transcripts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The conversations that no longer one continues, in ChatML, with their loss spans."""
+    return format_chats(read_table(spark, data_dir, "conversations"))
+
+
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document holds secrets, with counts and a digest of those of a known shape."""
 
@@ -40,6 +74,16 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of being good, and the verdict."""
+    documents = read_table(spark, data_dir, "documents")
+    return documents.select(
+        "doc_id",
+        held_out(QUALITY_FOLDS).alias("held_out"),
+        quality_model(documents, data_dir).score("text").alias("score"),
+    ).withColumn("predicted", (F.col("score") >= MIN_QUALITY).cast("int"))
+
+
 def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of each document's token ids and of the text that they decode to."""
     model = tokenizer_model(spark)
@@ -52,6 +96,20 @@ def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's article, without its site's template and other clutter."""
+    pages = extract_main_text(read_table(spark, data_dir, "pages"))
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every fiftieth embedding, the five others with the largest quantized inner product."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    vectors = embeddings.select("vec_id", quantize("embedding", VECTOR_SCALE).alias("vector"))
+    queries = vectors.where(F.col("vec_id") % QUERY_EVERY == 0)
+    return top_inner_products(queries, vectors, NEIGHBOURS)
+
+
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's size in bytes and tokens, and whether it exceeds the context window."""
     return (
@@ -63,3 +121,40 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         .withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
     )
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log probability and perplexity under a trigram model of the corpus."""
+    documents = read_table(spark, data_dir, "documents")
+    unseen = held_out(LANGUAGE_MODEL_FOLDS)
+    model = train_language_model(documents.where(~unseen))
+    return documents.select("doc_id", model.score("text").alias("of")).select(
+        "doc_id",
+        unseen.alias("held_out"),
+        "of.n_tokens",
+        "of.n_known",
+        F.lit(model.train_tokens).cast("long").alias("train_tokens"),
+        "of.base_score",
+        "of.score",
+        "of.perplexity",
+    )
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document contains benchmark items, which, and how closely at best."""
+    documents = read_table(spark, data_dir, "documents")
+    leaks = find_leaks(documents, read_table(spark, data_dir, "benchmark"))
+    found = leaks.groupBy("doc_id").agg(
+        F.sort_array(F.collect_list("item_id")).alias("item_ids"), F.min("edits").alias("edits")
+    )
+    return lookup(documents.select("doc_id"), found, ["doc_id"]).select(
+        "doc_id",
+        F.isnotnull("edits").alias("contaminated"),
+        F.coalesce("item_ids", F.array()).alias("item_ids"),
+        F.col("edits").alias("fewest_edits"),
+    )
+
+
+def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near duplicates, and the number of documents it links with."""
+    return near_duplicate_groups(read_table(spark, data_dir, "documents"))
