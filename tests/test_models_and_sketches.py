@@ -15,9 +15,10 @@ from wattledger.analytics import queries as analytics
 from wattledger.analytics.sql import MODELS
 from wattledger.cleaning.sql import PRICE_CHANGE_CLEAN
 from wattledger.models import queries
-from wattledger.models.cycles import predict_cycles
-from wattledger.models.ranges import predict_ranges
+from wattledger.models.cycles import cycle_accuracy, predict_cycles
+from wattledger.models.ranges import predict_ranges, range_errors
 from wattledger.models.segments import segment_market
+from wattledger.runtime import materialize
 from wattledger.settings import CYCLES
 
 AXES = ("price_mid_npr", "battery_kwh", "range_for_chart")
@@ -172,6 +173,18 @@ def test_models_do_not_learn_from_held_out_labels(spark, sample_dir):
         assert_same_rows(*(tuples(predict(m), "vehicle_key", output) for m in (models, spoiled)))
 
 
+@pytest.mark.parametrize("train_rows", [5, 29, 99, 1000])
+def test_models_stay_near_or_above_their_baselines_at_every_size(spark, samples, train_rows):
+    models = analytics.latest_catalog(spark, str(samples / "sf0.1"))
+    labelled = models.where("kind_code = 'car' AND battery_kwh > 0 AND range_cycle IS NOT NULL")
+    train = labelled.where("vehicle_key % 5 > 0").orderBy(F.hash("vehicle_key")).limit(train_rows)
+    rows = materialize(labelled.where("vehicle_key % 5 = 0").union(train))
+    errors = range_errors(predict_ranges(rows)).where("role = 'test'").first()
+    assert errors.error_km <= 1.1 * errors.baseline_error_km
+    hits = cycle_accuracy(predict_cycles(rows)).where("role = 'test'").first()
+    assert hits.correct >= hits.baseline_correct - 0.05 * hits.models
+
+
 def test_nothing_is_predicted_without_train_rows(spark, small_dir):
     models = analytics.latest_catalog(spark, small_dir).where("vehicle_key % 5 = 0")
     assert set(tuples(predict_ranges(models), "predicted_range_km")) == {(None,)}

@@ -143,7 +143,7 @@ def test_neighbours_are_exact_with_copies_and_a_dominant_family(spark, chance):
         expected += [(key, place, n, distances[n]) for place, n in enumerate(nearest, start=1)]
     columns = "id bigint, group string, family string, point array<double>"
     points = frame(spark, columns, *((key, *place) for key, place in enumerate(places)))
-    found = nearest_of_other_families(points, 5, cell_size=100, seekers_per_task=150)
+    found = nearest_of_other_families(points, 5, cell_size=100, points_per_task=80)
     assert_same_rows(found.collect(), expected)
 
 

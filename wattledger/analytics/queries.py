@@ -6,6 +6,7 @@ from wattledger.analytics import history, lineage, market, panels, sketches, vie
 from wattledger.analytics.panels import Choices
 from wattledger.cleaning.queries import price_events, tax_band_clean
 from wattledger.cleaning.tax import current_tax_bands
+from wattledger.runtime import materialize
 from wattledger.sources.tables import read_table
 
 # A buyer's shortlist: two car brands within 50 lakh, by published range.
@@ -36,7 +37,7 @@ def price_movers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def buyer_value_picks(spark: SparkSession, data_dir: str) -> DataFrame:
     """All current models with a price and a range, ranked by their price per kilometre."""
-    return views.buyer_value_picks(latest_catalog(spark, data_dir))
+    return views.buyer_value_picks(materialize(latest_catalog(spark, data_dir)))
 
 
 def recent_runs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,7 +83,7 @@ def price_vs_range(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def buyer_finder(spark: SparkSession, data_dir: str, choices: Choices = Choices()) -> DataFrame:
     """What a buyer can get within a budget and with a least range and battery, cheapest first."""
-    return panels.buyer_finder(_explored(spark, data_dir, choices), choices)
+    return panels.buyer_finder(materialize(_explored(spark, data_dir, choices)), choices)
 
 
 def top_brands(spark: SparkSession, data_dir: str) -> DataFrame:

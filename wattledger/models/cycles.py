@@ -2,34 +2,39 @@
 
 A brand mostly sticks to one cycle, and a lenient cycle shows as more range from the same battery.
 The classifier weighs both: the brand's cycle counts are the prior, and the likelihood is that of a
-linear discriminant on the range per kWh. The baseline answers the brand's most frequent cycle.
+linear discriminant on the range per kWh, allowing for battery size, power and price. The baseline
+answers the brand's most frequent cycle.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from wattledger.models.features import role
+from wattledger.models.features import efficiency_features, role
 from wattledger.operators.joins import lookup
 from wattledger.operators.regression import least_squares
 from wattledger.runtime import materialize
 from wattledger.settings import CYCLES
 
-# With fewer train rows, the range per kWh says too little and the brand alone decides.
-MIN_ROWS_FOR_LIKELIHOOD = 100
+# The likelihood's weight rises smoothly from 0 to 1, and is a half with this many train rows.
+HALF_WEIGHT_ROWS = 100
+# However well the train rows fit, a range is taken to be uncertain by 1%.
+MIN_VARIANCE = 1e-4
 # The residuals are taken as Student's t, so that a freak range can't outvote the brand.
 DEGREES_OF_FREEDOM = 8
 
 
 def predict_cycles(models: DataFrame) -> DataFrame:
     """Every car with a range, with its `role` and its known, predicted and baseline cycle."""
-    cycle = F.upper("range_cycle")
+    cycle, features = F.upper("range_cycle"), efficiency_features()
     cars = materialize(
         models.where("kind_code = 'car' AND range_km > 0").select(
             "vehicle_key",
             "brand_name",
             role(cycle.isin(*CYCLES)).alias("role"),
             F.when(cycle.isin(*CYCLES), cycle).alias("known_cycle"),
-            F.ln("battery_kwh").alias("log_battery"),
+            *(feature.alias(name) for name, feature in features.items()),
             (F.ln("range_km") - F.ln("battery_kwh")).alias("efficiency"),
         )
     )
@@ -38,11 +43,11 @@ def predict_cycles(models: DataFrame) -> DataFrame:
     shares = train.agg(*(F.avg(name).alias(name) for name in CYCLES)).first().asDict()
     seen = {name: share for name, share in shares.items() if share}
     measured = train.where(F.isnotnull("efficiency"))
-    discriminant = least_squares(measured, [], [*CYCLES, "log_battery"], "efficiency").first()
+    discriminant = least_squares(measured, [], [*CYCLES, *features], "efficiency").first()
 
     brand_counts = train.groupBy("brand_name").agg(*(F.sum(name).alias(name) for name in CYCLES))
     posteriors = {
-        name: F.ln(F.zeroifnull(name) + share) + _log_likelihood(discriminant, name)
+        name: F.ln(F.zeroifnull(name) + share) + _log_likelihood(discriminant, name, features)
         for name, share in seen.items()
     }
     frequencies = {name: F.coalesce(name, F.lit(share)) for name, share in seen.items()}
@@ -68,15 +73,17 @@ def cycle_accuracy(predictions: DataFrame) -> DataFrame:
     )
 
 
-def _log_likelihood(discriminant: Row | None, cycle: str) -> Column:
-    """Up to a constant, and 0 for a car without a battery size."""
-    fit = discriminant and discriminant.fit
-    if not fit or fit.rows < MIN_ROWS_FOR_LIKELIHOOD or fit.residual_variance < 1e-9:
+def _log_likelihood(discriminant: Row | None, cycle: str, features: Iterable[str]) -> Column:
+    """Weighted, and up to a constant. It is 0 if the car, or every train row, lacks a battery."""
+    if discriminant is None:
         return F.lit(0.0)
+    fit = discriminant.fit
     level = fit.intercept + fit.slopes[CYCLES.index(cycle)]
-    residual = F.col("efficiency") - F.col("log_battery") * fit.slopes[-1] - level
-    surprise = residual**2 / (fit.residual_variance * DEGREES_OF_FREEDOM)
-    return F.zeroifnull(F.log1p(surprise)) * -(DEGREES_OF_FREEDOM + 1) / 2
+    expected = sum(F.col(name) * slope for name, slope in zip(features, fit.slopes[len(CYCLES) :]))
+    residual = F.col("efficiency") - expected - level
+    surprise = residual**2 / ((fit.residual_variance + MIN_VARIANCE) * DEGREES_OF_FREEDOM)
+    weight = fit.rows**2 / (fit.rows**2 + HALF_WEIGHT_ROWS**2)
+    return F.zeroifnull(F.log1p(surprise)) * -weight * (DEGREES_OF_FREEDOM + 1) / 2
 
 
 def _best(scores: dict[str, Column]) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from wattledger.models.features import with_logarithms
 from wattledger.operators.joins import lookup
 from wattledger.operators.regression import fitted_value, least_squares
-from wattledger.runtime import materialize
+from wattledger.runtime import materialize, materialize_sized
 
 SPECS = ("battery_kwh", "motor_kw", "comparable_range")
 MIN_MODELS = 10
@@ -21,7 +21,7 @@ def fair_prices(models: DataFrame) -> DataFrame:
     shown = ["vehicle_key", "kind_code", "price_mid_npr"]
     specified = with_logarithms(models, [*SPECS, "price_mid_npr"])
     rows = materialize(specified.select(*shown, *features, target))
-    fits = least_squares(rows, ["kind_code"], features, target)
+    fits = materialize_sized(least_squares(rows, ["kind_code"], features, target))
     fair_price = F.exp(fitted_value(features))
     ratio = F.col("price_mid_npr") / fair_price
     return (

@@ -21,6 +21,18 @@ def with_logarithms(models: DataFrame, columns: Sequence[str]) -> DataFrame:
     return ranged.where(" AND ".join(f"{name} > 0" for name in columns)).withColumns(logarithms)
 
 
+def efficiency_features() -> dict[str, Column]:
+    """What a vehicle's range per kWh depends on: its battery's size, its power and its price.
+
+    An unknown power or price counts as 0 beside a flag of its own, so that it excludes no row.
+    """
+    features = {"log_battery": F.ln("battery_kwh")}
+    for name in ("motor_kw", "price_mid_npr"):
+        features[f"log_{name}"] = F.zeroifnull(F.ln(name))
+        features[f"lacks_{name}"] = F.isnull(F.ln(name)).cast("double")
+    return features
+
+
 def market_points(models: DataFrame) -> DataFrame:
     """The models that can be placed in the market, with the logarithms of its axes as `point`."""
     point = F.array(*(f"log_{name}" for name in MARKET_AXES))

@@ -8,15 +8,16 @@ kind's median range per kWh.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattledger.models.features import role
+from wattledger.models.features import efficiency_features, role
 from wattledger.operators.joins import lookup
 from wattledger.operators.medians import exact_medians
 from wattledger.operators.regression import fitted_value, least_squares
-from wattledger.runtime import materialize, run_together
+from wattledger.runtime import materialize, materialize_sized, run_together
 
 KIND, BRAND = ["kind_code"], ["kind_code", "brand_name"]
 
-MIN_TRAIN_ROWS = 30
+# Beside the model, the baseline weighs as much as this many train rows.
+BASELINE_WEIGHT = 30
 # A brand's deviation is damped as if it had this many more models, all of them average.
 BRAND_DAMPING = 2
 
@@ -24,9 +25,10 @@ BRAND_DAMPING = 2
 def predict_ranges(models: DataFrame) -> DataFrame:
     """Every model with a battery, with its `role`, `predicted_range_km` and `baseline_range_km`.
 
-    A kind keeps the baseline if it has few train rows, or if the model does worse on them.
+    The prediction moves from the baseline towards the model with each train row of the kind, as
+    far as the model does better on those rows.
     """
-    features = _features()
+    features = efficiency_features()
     rows = materialize(
         models.where("battery_kwh > 0").select(
             "vehicle_key",
@@ -44,10 +46,11 @@ def predict_ranges(models: DataFrame) -> DataFrame:
     )
     estimated = materialize(_with_baseline(modelled, medians))
     beats_baseline = _mean_error("model_range_km") < _mean_error("baseline_range_km")
-    is_trusted = (F.count("*") >= MIN_TRAIN_ROWS) & beats_baseline
-    trusted = _train(estimated).groupBy(*KIND).agg(is_trusted.alias("trusted"))
-    predicted = F.expr("if(trusted, model_range_km, baseline_range_km) AS predicted_range_km")
-    return lookup(estimated, trusted, KIND).select(
+    trust = F.when(beats_baseline, F.count("*") / (F.count("*") + BASELINE_WEIGHT))
+    kinds = materialize_sized(_train(estimated).groupBy(*KIND).agg(trust.alias("trust")))
+    correction = F.zeroifnull(F.expr("trust * (model_range_km - baseline_range_km)"))
+    predicted = (F.col("baseline_range_km") + correction).alias("predicted_range_km")
+    return lookup(estimated, kinds, KIND).select(
         "vehicle_key", "kind_code", "role", "range_km", predicted, "baseline_range_km"
     )
 
@@ -65,21 +68,13 @@ def range_errors(predictions: DataFrame) -> DataFrame:
     )
 
 
-def _features() -> dict[str, Column]:
-    """An unknown value counts as 0 beside a flag of its own, so that it excludes no row."""
-    features = {"log_battery": F.ln("battery_kwh")}
-    for name in ("motor_kw", "price_mid_npr"):
-        features[f"log_{name}"] = F.zeroifnull(F.ln(name))
-        features[f"lacks_{name}"] = F.isnull(F.ln(name)).cast("double")
-    return features
-
-
 def _with_model_range(rows: DataFrame, features: list[str]) -> DataFrame:
     rows = rows.withColumn("efficiency", F.ln("km_per_kwh"))
     extremes = F.min("efficiency").alias("low"), F.max("efficiency").alias("high")
     seen = _train(rows).groupBy(*KIND).agg(*extremes)
-    fits = materialize(least_squares(_train(rows), KIND, features, "efficiency").join(seen, KIND))
-    fitted = lookup(rows, fits, KIND).withColumn("fitted", fitted_value(features))
+    fits = least_squares(_train(rows), KIND, features, "efficiency").join(seen, KIND)
+    fitted = lookup(rows, materialize_sized(fits), KIND)
+    fitted = fitted.withColumn("fitted", fitted_value(features))
     deviation = F.sum(F.col("efficiency") - F.col("fitted")) / (F.count("*") + BRAND_DAMPING)
     brands = _train(fitted).groupBy(*BRAND).agg(deviation.alias("deviation"))
     # Never more or less efficient than any train row of the kind, however odd the specifications.
@@ -95,7 +90,7 @@ def _median_efficiency(rows: DataFrame) -> DataFrame:
     """The median range per kWh of each kind, and under a null kind that of all kinds."""
     own_kind_and_all = F.explode(F.array("kind_code", F.lit(None)))
     train = _train(rows).withColumn("kind_code", own_kind_and_all)
-    return materialize(exact_medians(train, KIND, "km_per_kwh", "median"))
+    return materialize_sized(exact_medians(train, KIND, "km_per_kwh", "median"))
 
 
 def _with_baseline(estimates: DataFrame, medians: DataFrame) -> DataFrame:

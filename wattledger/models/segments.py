@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 from wattledger.models.features import MARKET_AXES, market_points
 from wattledger.operators.joins import lookup
 from wattledger.operators.ordering import with_row_number
-from wattledger.runtime import local_rows, materialize
+from wattledger.runtime import local_rows, materialize, materialize_sized
 
 # The search ends when a pass moves no more than this share of any kind's models.
 SETTLED_SHARE = 0.01
+# A search that hasn't settled by then is an error, and is never passed off as a result.
+MAX_PASSES = 200
 
 # Per kind, one slot for each segment; a slot is None while no point belongs to it.
 type Centres = dict[str, list[list[float] | None]]
@@ -28,13 +30,15 @@ def segment_market(models: DataFrame, segments: int = 3) -> DataFrame:
     # A segment is the points nearest to one of the seeds, and its centre is their mean.
     seeds, centres = {}, _price_band_centres(placed, segments)
     centres_are_means = False
-    while True:
+    for _ in range(MAX_PASSES):
         clusters = _cluster_summaries(points, seeds, centres)
         if centres_are_means and all(map(_is_settled, clusters.values())):
             break
         seeds, centres = centres, {kind: [None] * segments for kind in clusters}
         refilled = [_move_centres(centres[kind], found) for kind, found in clusters.items()]
         centres_are_means = not any(refilled)
+    else:
+        raise RuntimeError(f"The segments didn't settle within {MAX_PASSES} passes")
 
     centre = F.col("centre")
     cheaper_centres = F.size(F.filter("centres", lambda other: other < centre))
@@ -53,7 +57,7 @@ def segment_market(models: DataFrame, segments: int = 3) -> DataFrame:
 def _price_band_centres(placed: DataFrame, segments: int) -> Centres:
     """The means of bands of near-equal size by price, larger bands first."""
     ranked = with_row_number(placed, "place", ["price_mid_npr", "vehicle_key"], ["kind_code"])
-    sized = lookup(ranked, placed.groupBy("kind_code").count(), ["kind_code"])
+    sized = lookup(ranked, materialize_sized(placed.groupBy("kind_code").count()), ["kind_code"])
     band_ends = (
         f"{band} * (count div {segments}) + least({band}, count % {segments})"
         for band in range(1, segments + 1)

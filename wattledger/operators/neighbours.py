@@ -7,18 +7,18 @@ The sample decides how much work is done, never what is found.
 
 import math
 from collections.abc import Iterable, Iterator
-from functools import partial
+from functools import cache, partial
 
 import numpy as np
 import pandas as pd
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from wattledger.operators.boxes import PointBlocks, boxes_within_reach
 from wattledger.operators.dedupe import first_per_key
 from wattledger.operators.joins import lookup
-from wattledger.runtime import materialize, ship_with_tasks, spread
+from wattledger.runtime import materialize, materialize_sized, ship_with_tasks, spread
 
 ship_with_tasks(__name__)
 
@@ -33,7 +33,7 @@ _ONLY_CELL = -1
 
 
 def nearest_of_other_families(
-    points: DataFrame, count: int, cell_size: int = 1_000, seekers_per_task: int = 100_000
+    points: DataFrame, count: int, cell_size: int = 1_000, points_per_task: int = 100_000
 ) -> DataFrame:
     """For each point, the `count` nearest ones of its group that belong to another family.
 
@@ -54,7 +54,7 @@ def nearest_of_other_families(
     routed_columns = f"{_SEEKER_COLUMNS}, radius double, cell int"
     routed = materialize(spread(seekers).mapInPandas(route, routed_columns))
 
-    found = _search_cells(routed, placed, count, seekers_per_task)
+    found = _search_cells(routed, placed, count, points_per_task)
     nearest = (
         first_per_key(found, _SEEKER, ["distance", "neighbour"], count)
         .groupBy(*_SEEKER)
@@ -92,29 +92,40 @@ def _broadcast_by_group(rows: DataFrame) -> Broadcast:
 
 
 def _search_cells(routed: DataFrame, placed: DataFrame, count: int, per_task: int) -> DataFrame:
-    """A cell that many seekers visit is copied, and each copy serves a share of them."""
-    cell = ["group", "cell"]
-    shares = routed.groupBy(*cell).agg(F.ceil(F.count("*") / per_task).alias("shares"))
-    own_share = F.pmod(F.xxhash64("family", "point"), "shares")
-    every_share = F.explode(F.sequence(F.lit(0), F.col("shares") - 1))
-    seekers, candidates = (
-        lookup(rows, shares, cell, "inner").withColumn("share", share).drop("shares")
-        for rows, share in ((routed, own_share), (placed, every_share))
+    """A cell's seekers and candidates are cut into shares, and a task takes one share of each."""
+    cell, sides = ["group", "cell"], {"seekers": routed, "candidates": placed}
+    of_seekers, of_candidates = (
+        rows.groupBy(*cell).agg(F.ceil(F.count("*") / per_task).alias(side))
+        for side, rows in sides.items()
     )
-    tasks = seekers.groupBy(*cell, "share").cogroup(candidates.groupBy(*cell, "share"))
+    shares = materialize_sized(of_seekers.join(of_candidates, cell))
+
+    def dealt(own: str, other: str) -> GroupedData:
+        return (
+            lookup(sides[own], shares, cell, "inner")
+            .withColumn(own, F.pmod(F.xxhash64("family", "point"), own))
+            .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+            .groupBy(*cell, *sides)
+        )
+
+    tasks = dealt("seekers", "candidates").cogroup(dealt("candidates", "seekers"))
     columns = f"{_SEEKER_COLUMNS}, neighbour bigint, distance double"
     return tasks.applyInPandas(lambda left, right: _search(left, right, count), columns)
 
 
 def _place(sample: Broadcast, batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Put each candidate into the cell of its nearest pivot."""
+
+    @cache
+    def pivots(group: str) -> PointBlocks:
+        centres = _coordinates(sample.value[group][::SAMPLE_PER_CELL])
+        return PointBlocks(centres, ids=np.arange(len(centres)), families=np.arange(len(centres)))
+
     for group, rows in _by_group(batches):
         cells = _ONLY_CELL
         if group in sample.value:
-            centres = _coordinates(sample.value[group][::SAMPLE_PER_CELL])
-            numbers, of_no_family = np.arange(len(centres)), np.full(len(rows), -1)
-            pivots = PointBlocks(centres, ids=numbers, families=numbers)
-            _, found = pivots.nearest(_coordinates(rows), of_no_family, 1)
+            of_no_family = np.full(len(rows), -1)
+            _, found = pivots(group).nearest(_coordinates(rows), of_no_family, 1)
             cells = found[:, 0]
         yield rows.assign(cell=cells)
 
@@ -123,14 +134,19 @@ def _route(
     sample: Broadcast, cells: Broadcast, count: int, batches: Iterable[pd.DataFrame]
 ) -> Iterator[pd.DataFrame]:
     """Send each seeker to the cells that may hold a stranger as near as those of the sample."""
+
+    @cache
+    def indexed(group: str) -> tuple[PointBlocks, pd.DataFrame]:
+        return _blocks(sample.value[group]), cells.value[group].pivot(index="cell", columns="axis")
+
     for group, rows in _by_group(batches):
         if group not in sample.value:
             yield rows.assign(radius=np.inf, cell=_ONLY_CELL)
             continue
         coordinates, families = _coordinates(rows), rows["family"].to_numpy()
-        distances, _ = _blocks(sample.value[group]).nearest(coordinates, families, count)
+        sampled, boxes = indexed(group)
+        distances, _ = sampled.nearest(coordinates, families, count)
         rows = rows.assign(radius=distances[:, -1])
-        boxes = cells.value[group].pivot(index="cell", columns="axis")
         first, last = boxes["first_family", 0].to_numpy(), boxes["last_family", 0].to_numpy()
         low, high = boxes["low"].to_numpy(), boxes["high"].to_numpy()
         for row, box in boxes_within_reach(coordinates, distances[:, -1], low, high):

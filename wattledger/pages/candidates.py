@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wattledger.functions.keys import natural_key, vehicle_names
 from wattledger.functions.text import all_have_text, slug
-from wattledger.operators.dedupe import first_per_key
+from wattledger.operators.ordering import SLICE, with_running
 from wattledger.settings import SITE_URL
 
 # Only the pages of cars say more than the price list does.
@@ -15,6 +15,9 @@ PAGE_KINDS = ("car",)
 # The page limit that is recommended for a first run.
 FIRST_RUN_PAGES = 15
 
+# A day's line ids are distinct, so no task sorts more than 2 ** 18 of its lines.
+_SLICE_BITS = 18
+
 
 def page_candidates(
     lines: DataFrame, limit: int = 0, kinds: Sequence[str] = PAGE_KINDS, site_url: str = SITE_URL
@@ -27,10 +30,11 @@ def page_candidates(
     listed = lines.withColumns(vehicle_names()).where(F.col("kind_code").isin(*kinds))
     within_limit = F.lit(True)
     if limit > 0:
-        first_lines = first_per_key(listed, ["as_of_date"], ["line_id"], limit)
-        one_row_per_day = first_lines.groupBy("as_of_date").agg(F.max("line_id").alias("last_line"))
-        listed = listed.join(F.broadcast(one_row_per_day), "as_of_date")
-        within_limit = F.col("line_id") <= F.col("last_line")
+        sliced = listed.withColumn(SLICE, F.shiftright("line_id", _SLICE_BITS))
+        listed = with_running(
+            sliced, "earlier", F.sum, F.lit(1), order=["line_id"], group=["as_of_date"]
+        )
+        within_limit = F.zeroifnull("earlier") < limit
 
     names = ("kind_code", slug("brand_name"), slug("model_name"))
     address = F.format_string("%s/new-%ss/%s/%s", F.lit(site_url.rstrip("/")), *names)

@@ -61,7 +61,9 @@ def _members_of_pages(pages: pa.Array) -> pa.Array:
 
 def _members(script: str) -> Iterator[dict]:
     try:
-        nodes = _objects(_as_list(json.loads(script, parse_float=Decimal, parse_int=Decimal)))
+        # NaN and Infinity are no JSON, and int() refuses them.
+        document = json.loads(script, parse_float=Decimal, parse_int=Decimal, parse_constant=int)
+        nodes = _objects(_as_list(document))
     except (ValueError, ArithmeticError, RecursionError):
         return
     for member in (each for node in nodes for each in _objects(node.get("hasVariant"))):
