@@ -26,6 +26,8 @@ CYCLES = [None, "", "cltc", " NEDC", "EPA", "WLTP"]
 
 PAGES = [
     "",
+    """<script type="application/ld+json">{"hasVariant": [{"offers": {"price": NaN}}]}</script>
+    <p>50 kWh 400 km</p>""",
     "no markup, Motor 1.2345 kW & SUVs, seating 99999999999",
     "<p title='a > b'>Motor: 90 kW</p><!-- <p>AWD</p> --><style>p>b{}</style>x < y &amp;lt; &#x41;",
     f"<li>1.2.3 kWh gives 300{NO_BREAK}kmcltc and 50 KWH, 99999999999 km</li><b>éWLTP</b> nedc 4WD",
@@ -45,6 +47,7 @@ FILES = [
     "",
     "\n\r\n",
     "kind,brand,date,province\n",
+    '\r\n\nline_id,retainedPct,brand,ageYears\r\n1,"9,9.5",Quorvanth,"2.5"\r\n\r\n1,-1e9,Quorvanth ,1\r\n',
     'brand,extra,kind,price_lo,priceLo,verified\r\n"a\r\nb",,CAR ,5, ,TRUE\n\n \n""\n,,,,,,,,x',
     'model,band,variant,distributor\n15" rim,"say ""hi""",back\\slash,"x,y"\n',
 ]
@@ -140,6 +143,12 @@ def _pages(rows, chance):
     _scatter(rows, chance, kind=KINDS[1:], brand=NAMES[1:], url=["", " x "])
 
 
+def _responses(rows, chance):
+    _make_hot(rows, chance, "url")
+    moments = [datetime(2026, 3, 2, 6), datetime(2026, 3, 2, 6, 0, 1), datetime(2026, 3, 3, 12)]
+    _scatter(rows, chance, served_from=moments, http_status=[None, 204, 404], body=[None, *PAGES])
+
+
 def _variants(rows, chance):
     _make_hot(rows, chance, "as_of_date", "kind", "brand", "model")
     specs = dict.fromkeys(("battery_kwh", "range_km", "motor_kw", "dc_charge_kw"), AMOUNTS)
@@ -195,4 +204,5 @@ _SPOILERS = {
     "fact_catalog_snapshot": _snapshots,
     "fact_price_change": _events,
     "etl_runs": _runs,
+    "site_responses": _responses,
 }

@@ -16,9 +16,9 @@ def pytest_addoption(parser):
 
 
 def pytest_generate_tests(metafunc):
-    """A query is checked on the hostile tables, or on the sets that its test module names."""
+    """A query is checked on the hostile and the empty tables, or on those its test module names."""
     if "data_dir" in metafunc.fixturenames:
-        usual = getattr(metafunc.module, "TABLE_SETS", ["awkward"])
+        usual = getattr(metafunc.module, "TABLE_SETS", ["awkward", "empty"])
         chosen = TABLE_SETS if metafunc.config.getoption("all_tables") else usual
         metafunc.parametrize("data_dir", chosen, indirect=True, scope="module")
 

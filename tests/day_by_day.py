@@ -73,10 +73,18 @@ def state_of(warehouse) -> State:
 
 
 class DayByDay:
-    """Runs the days one after another, and keeps the run records and the final `state`."""
+    """Runs the days one after another, and keeps the run records and the final `state`.
 
-    def __init__(self, data_dir: str, options: Options = Options(), from_export: bool = True):
+    `instead` gives queries that take the place of tables.
+    """
+
+    def __init__(
+        self, data_dir: str, options: Options = Options(), from_export: bool = True, **instead: str
+    ):
         self._database, self._options = connect(data_dir), options
+        for name, sql in instead.items():
+            self._database.sql(f"CREATE TABLE other_{name} AS {sql}")
+            self._database.sql(f"CREATE OR REPLACE VIEW {name} AS FROM other_{name}")
         self.state, self.runs = State(), []
         self._extract_pages()
         self._database.sql(f"CREATE TABLE catalog AS {cleaning.enriched_catalog('variants')}")

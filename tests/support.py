@@ -47,9 +47,10 @@ def assert_same_rows(actual, expected) -> None:
 
 
 def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
-    """The result has the columns and the rows that DuckDB computes."""
+    """The result has the columns, the types and the rows that DuckDB computes."""
     expected = connect(data_dir).sql(sql)
     assert result.columns == expected.columns
+    assert list(map(_kind, dict(result.dtypes).values())) == list(map(_kind, expected.types))
     assert_same_rows(result.collect(), expected.fetchall())
 
 
@@ -71,6 +72,11 @@ def configured(spark, settings: dict[str, str]):
             spark.conf.unset(name)
 
 
+def _kind(data_type) -> str:
+    name = str(data_type).lower()
+    return {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}.get(name, name)
+
+
 def _close(actual, expected) -> bool:
     if isinstance(actual, float) and isinstance(expected, float):
         return math.isclose(actual, expected, rel_tol=1e-9, abs_tol=1e-12)

@@ -12,8 +12,8 @@ from wattledger.runtime import materialize
 from wattledger.warehouse import queries as loads
 from wattledger.warehouse import sql as load_sql
 
-TABLE_SETS = ("sample", "awkward")
-PACKAGES = ("cleaning", "pages", "quality", "warehouse", "analytics", "streaming", "plans")
+TABLE_SETS = ("sample", "awkward", "empty")
+PACKAGES = "sources cleaning pages quality warehouse analytics streaming plans".split()
 WITH_NEW_KEYS = {loads.dim_brand_upsert: "brand_key", loads.dim_vehicle_upsert: "vehicle_key"}
 
 

@@ -8,14 +8,18 @@ from pathlib import Path
 import pytest
 
 from tests.day_by_day import VEHICLE_VALUES, DayByDay, state_of
-from tests.support import assert_same_rows, tuples
+from tests.support import assert_same_rows, records, tuples
+from wattledger.functions.sql import vehicle_of_raw_names
 from wattledger.plans import queries, stages
 from wattledger.plans.batch import Batch
-from wattledger.plans.daily import load_batch, run_daily, run_scheduled
+from wattledger.plans.daily import RetryPolicy, load_batch, run_daily, run_scheduled
 from wattledger.plans.job import Options
 from wattledger.plans.prepare import prepare_batch
-from wattledger.warehouse import schema
+from wattledger.quality.sql import CATALOG_QUARANTINE, PRICE_CHANGE_QUARANTINE
+from wattledger.sources.sql import DETAIL_PAGE_FETCH
+from wattledger.warehouse import schema, views
 
+NO_RETRIES = RetryPolicy(retries=0)
 QUERY_SETTINGS = {
     queries.daily_etl_incremental: (Options(), True),
     queries.daily_etl_full_reload: (Options(full_reload=True), True),
@@ -116,11 +120,84 @@ def test_scheduled_run_loads_only_the_newest_day(spark, data_dir):
     assert_same_rows(queries.daily_etl_scheduled(spark, data_dir).collect(), expected)
 
 
+def test_a_job_that_fetches_its_pages_matches_a_loop(spark, data_dir, jobs):
+    morning = f"(FROM ({DETAIL_PAGE_FETCH}) WHERE run_no = 1)"
+    pages = f"""SELECT line_id AS page_id, as_of_date, kind, brand, model, detail_url AS url, html
+        FROM {morning} JOIN tracker_feed USING (line_id, as_of_date)
+        JOIN (SELECT DISTINCT coalesce(body, '') AS html FROM site_responses)
+        ON page_sha256 = sha256(html)"""
+    model = DayByDay(data_dir, detail_pages=pages).run()
+    fetches = Counter((row["as_of_date"], row["status"]) for row in model.rows(f"FROM {morning}"))
+    enriched = Counter(r["as_of_date"] for r in model.rows("FROM catalog WHERE spec_source = 'detail'"))
+    expected = [
+        (day, status, check, *(fetches[day, outcome] for outcome in ("fetched", "cached", "failed")))
+        + (rows, rows and enriched[day], *rest)
+        for day, _, status, check, rows, *rest in model.runs
+    ]
+    assert_same_rows(queries.daily_etl_with_fetch(spark, data_dir).collect(), expected)
+    assert state_of(jobs[0].warehouse) == model.state
+
+
+def test_repaired_days_match_a_loop_over_what_is_left(spark, data_dir, jobs):
+    first = DayByDay(data_dir).run()
+    offenders = {"tracker_feed": CATALOG_QUARANTINE, "price_change_feed": PRICE_CHANGE_QUARANTINE}
+    left = {name: f"FROM {name} ANTI JOIN ({sql}) USING (line_id)" for name, sql in offenders.items()}
+    absurd = DayByDay(data_dir, **left).rows(
+        """SELECT as_of_date, md5(as_of_date || natural_key) AS car FROM catalog
+        WHERE least(battery_kwh, range_km, motor_kw) <= 0
+           OR greatest(4 * battery_kwh, range_km, motor_kw) >= 2000"""
+    )
+    car, cars = f"md5(as_of_date || {vehicle_of_raw_names()})", [row["car"] for row in absurd]
+    second = DayByDay(data_dir, **left, detail_pages=f"FROM detail_pages WHERE {car} NOT IN {cars}")
+    second.state = first.state
+    lines = [f"SELECT DISTINCT as_of_date, line_id FROM ({sql})" for sql in offenders.values()]
+    removed = [Counter(row["as_of_date"] for row in rows) for rows in (*map(first.rows, lines), absurd)]
+    expected = [
+        (day, first.failed_checks[day], *(count[day] for count in removed), *outcome)
+        for day, _, *outcome in second.run([day for day in first.days if day in first.failed_checks]).runs
+    ]
+    assert_same_rows(queries.refused_day_backfill(spark, data_dir).collect(), expected)
+    assert state_of(jobs[0].warehouse) == second.state
+
+
+def test_retries_overcome_passing_faults_and_contain_lasting_ones(spark, small_dir, good_day, jobs):
+    model = DayByDay(small_dir).run([good_day])
+    result = queries.scheduled_stage_retries(spark, small_dir)
+    disturbed = result.where("attempts != 1 OR status != 'success'")
+    assert tuples(disturbed, "trigger_no", "stage", "attempts", "status") == [
+        (1, "finalize", 0, "skipped"),
+        (1, "prepare", 2, "success"),
+        (1, "price_change_facts", 3, "failed"),
+        (2, "price_change_facts", 2, "success"),
+        (2, "vehicles", 3, "success"),
+    ]
+    events = len(records(small_dir, "FROM fact_price_change")), len(model.state.tables["events"])
+    sizes = tuples(result.where("stage = 'price_change_facts'"), "trigger_no", "table_rows")
+    assert (result.count(), sizes) == (16, list(enumerate(events, start=1)))
+    runs = [("failed", 0), ("failed", 0), ("success", events[1] - events[0])]
+    assert own_runs(jobs[0], "status", "rows_price_chg") == runs
+    assert state_of(jobs[0].warehouse) == model.state
+
+
+def test_views_read_by_name_follow_loads_and_restatements(spark, awkward_dir):
+    def latest(model):
+        newest = {key: row for (_, key), row in sorted(model.state.tables["snapshots"].items())}
+        return len(newest), sum(row["npr_per_km"] or 0 for row in newest.values())
+
+    read = {row[:2]: row[2:] for row in queries.warehouse_live_views(spark, awkward_dir).collect()}
+    model = DayByDay(awkward_dir)
+    assert len(read) == 20 and read["initial", "latest_catalog"] == latest(model)
+    assert read["loaded", "latest_catalog"] == latest(model.run()) != read["restated", "latest_catalog"]
+    assert read["loaded", "price_movers"][0] == len(model.state.tables["events"])
+    assert all(read["reopened", view] == read["restated", view] for _, view in read)
+
+
 def test_repeating_a_run_or_a_stage_changes_nothing(spark, job, good_day):
     def keys():
         specs = [spec for spec in schema.CORE_TABLES if spec.key and spec is not schema.RUNS]
         return [tuples(job.warehouse[spec].read(), spec.key) for spec in specs]
 
+    views.attach(job.warehouse)
     (first,) = run_daily(job, [good_day])
     state, first_keys = state_of(job.warehouse), keys()
     assert load_batch(Batch.open(job.warehouse, first.run_id)) == [first]
@@ -153,7 +230,7 @@ def test_a_missing_or_undecodable_feed_fails_the_run(job, good_day):
     (delivered / "garbled.csv").write_bytes(b"province\n\xff\xfe\n")
     outcomes = []
     for day in (good_day, date(2030, 1, 1)):
-        run_scheduled(job, day, outcomes.append)
+        run_scheduled(job, day, outcomes.append, NO_RETRIES)
     assert own_runs(job, "status", "failed_check") == [("failed", "readable_feeds")] * 2
     assert "provincial_tax" in outcomes[0].error and "ev_tracker" not in outcomes[0].error
     assert outcomes[1].statuses == {"prepare": "failed", **dict.fromkeys(stages.STAGES, "skipped")}
@@ -166,7 +243,7 @@ def test_a_failed_stage_fails_the_run_and_holds_back_the_facts(job, good_day, mo
 
     with monkeypatch.context() as patch:
         patch.setitem(stages.STAGES, "tax", break_down)
-        outcome = run_scheduled(job, good_day)
+        outcome = run_scheduled(job, good_day, policy=NO_RETRIES)
     assert Counter(outcome.statuses.values()) == {"success": 4, "failed": 1, "skipped": 3}
     ((status, message),) = own_runs(job, "status", "error_message")
     assert (status, len(message)) == ("failed", 2000)

@@ -5,14 +5,15 @@ import hashlib
 import io
 import random
 from datetime import date, datetime
+from operator import itemgetter
 
+import pyarrow as pa
 import pytest
-from hypothesis import given, settings
-from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, frame, records, tuples
-from wattledger.functions.csv_text import csv_cells, csv_records
+from tests.support import assert_same_rows, configured, connect, frame, records, tuples
+from wattledger.analytics.sql import MODELS
+from wattledger.functions.sql import number, text
 from wattledger.sources import feeds, queries
 from wattledger.sources.deliveries import DeliveryFolder
 from wattledger.sources.landing import DOWNLOAD_ORDER, LandingZone, describe_downloads
@@ -22,7 +23,6 @@ from wattledger.warehouse.staging import stage_feed
 from wattledger.warehouse.store import Warehouse
 
 DAY = date(2026, 3, 8)
-CELLS = st.text('a ,"\r\n\\é', max_size=5)
 STAGING = {
     queries.tracker_csv_staging: feeds.TRACKER,
     queries.price_change_csv_staging: feeds.PRICE_CHANGES,
@@ -51,9 +51,9 @@ def downloads(spark, *contents, forced=False, filename="list.csv"):
     return frame(spark, columns, *((index, *shared, text) for index, text in enumerate(contents)))
 
 
-def assert_has_rows(result, expected):
-    columns = result.columns
-    assert_same_rows(result.collect(), [[row[name] for name in columns] for row in expected])
+def assert_has_rows(result, columns, expected):
+    assert result.columns == columns.split()
+    assert_same_rows(result.collect(), [[row[n] for n in columns.split()] for row in expected])
 
 
 def test_landing_matches_downloading_in_turn(spark, data_dir):
@@ -63,7 +63,8 @@ def test_landing_matches_downloading_in_turn(spark, data_dir):
         turns.append(download | {"skipped": unchanged and not download["forced"]})
         landed[download["path"]] = turns[-1]
     expected = [turn | {"is_current": landed[turn["path"]] is turn} for turn in turns]
-    assert_has_rows(queries.feed_landing(spark, data_dir), expected)
+    columns = "download_id path checksum_sha256 row_count skipped is_current"
+    assert_has_rows(queries.feed_landing(spark, data_dir), columns, expected)
 
 
 def test_manifest_matches_processing_in_turn(spark, data_dir):
@@ -76,7 +77,8 @@ def test_manifest_matches_processing_in_turn(spark, data_dir):
             "downloads": before.get("downloads", 0) + 1,
             "already_processed": before.get("already_processed", 0) + is_repeat,
         }
-    assert_has_rows(queries.file_manifest_upsert(spark, data_dir), entries.values())
+    columns = "filename dataset checksum_sha256 row_count as_of_date downloads already_processed"
+    assert_has_rows(queries.file_manifest_upsert(spark, data_dir), columns, entries.values())
 
 
 def staged_values(feed, dataset, cells):
@@ -99,23 +101,55 @@ def test_staging_matches_pythons_csv_reader(spark, data_dir, query):
     files = {d["path"]: d for d in downloads_in_turn(data_dir) if d["dataset"] in feed.datasets}
     for file in files.values():
         header, *lines = read_csv(file["content"]) or [[]]
-        for number, line in enumerate(lines, start=1):
+        for place, line in enumerate(lines, start=1):
             values = staged_values(feed, file["dataset"], dict(zip(header, line)))
-            expected.append(file | values | {"record_no": number, "source_file": file["filename"]})
-    assert_has_rows(query(spark, data_dir), expected)
+            expected.append(file | values | {"record_no": place, "source_file": file["filename"]})
+    origin = "download_id record_no as_of_date source_file" + " kind" * (feed is feeds.BRANDS)
+    assert_has_rows(query(spark, data_dir), " ".join([origin, *feed.columns]), expected)
+
+
+def test_resale_values_match_the_files_taken_in_turn(spark, data_dir):
+    files = {d["path"]: d for d in downloads_in_turn(data_dir) if d["dataset"] == "resale_by_brand"}
+    lines = []
+    for file in sorted(files.values(), key=itemgetter("as_of_date", *DOWNLOAD_ORDER)):
+        header, *cells = read_csv(file["content"]) or [[]]
+        lines += [dict(zip(header, line)) for line in cells]
+    shape = pa.schema(dict.fromkeys(["brand", "ageYears", "retainedPct"], pa.string()))
+    database = connect(data_dir)
+    turns = pa.array(range(len(lines)), pa.int64())
+    database.register("lines", pa.Table.from_pylist(lines, shape).append_column("turn", turns))
+    expected = database.sql(
+        f"""WITH shares AS (
+            SELECT {text("brand")} AS brand_name, {number("ageYears", "DECIMAL(9,0)")} AS age,
+                   arg_max({number("retainedPct", "DECIMAL(10,4)")}, turn) AS pct
+            FROM lines GROUP BY ALL
+        )
+        SELECT vehicle_key, age::INTEGER, natural_key, price_mid_npr, pct,
+               try_cast(price_mid_npr::DECIMAL(24,2) * pct * 0.01 AS DECIMAL(14,2))
+        FROM {MODELS} JOIN shares USING (brand_name) WHERE age + pct IS NOT NULL"""
+    )
+    assert_same_rows(queries.resale_value_by_model(spark, data_dir).collect(), expected.fetchall())
+
+
+def test_csv_round_trip(spark, tmp_path):
+    chance, zone, contents, expected = random.Random(3), LandingZone(spark, tmp_path), [], []
 
-
-@settings(max_examples=25, deadline=None, derandomize=True)
-@given(
-    table=st.lists(st.lists(CELLS, min_size=1, max_size=4), max_size=8),
-    line_end=st.sampled_from(["\n", "\r\n"]),
-    quoting=st.sampled_from([csv.QUOTE_MINIMAL, csv.QUOTE_ALL]),
-)
-def test_csv_round_trip(spark, table, line_end, quoting):
-    text = io.StringIO(newline="")
-    csv.writer(text, lineterminator=line_end, quoting=quoting).writerows(table)
-    parsed = F.transform(csv_records(F.col("text")), csv_cells)
-    assert frame(spark, "text string", (text.getvalue(),)).select(parsed).first()[0] == table
+    def cell():
+        # Made-up text out of the characters that matter to CSV readers.
+        return "".join(chance.choices([*'a ,"\n\\é#', "\r\n", "\ra"], k=chance.randrange(4)))
+
+    for file in range(300):
+        table = [[cell() for _ in range(chance.randint(1, 4))] for _ in range(chance.randrange(8))]
+        text, quoting = io.StringIO(newline=""), chance.choice([csv.QUOTE_ALL, csv.QUOTE_MINIMAL])
+        writer = csv.writer(text, lineterminator=chance.choice(["\n", "\r\n"]), quoting=quoting)
+        writer.writerows([["kind", "brand", "model"], *table])
+        contents.append(text.getvalue())
+        for place, cells in enumerate(table, start=1):
+            expected.append((file, place, *(each or None for each in [*cells, "", ""][:3])))
+    files = zone.land(downloads(spark, *contents).withColumn("filename", F.hex("download_id")))
+    with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "5"}):
+        lines = feeds.read_feed(zone, feeds.TRACKER, files)
+        assert_same_rows(tuples(lines, "download_id", "record_no", "kind", "brand", "model"), expected)
 
 
 def test_exported_lines_are_read_back_unchanged(spark, empty_dir, tmp_path):
@@ -125,13 +159,13 @@ def test_exported_lines_are_read_back_unchanged(spark, empty_dir, tmp_path):
         # Made-up text out of the characters that matter to CSV writers.
         return "".join(chance.choices("a ,\"'\r\n\t\\#\0é", k=chance.randrange(4))) or None
 
-    lines = [(number, DAY, *(cell() for _ in feed.columns)) for number in range(2000)]
+    lines = [(line_id, DAY, *(cell() for _ in feed.columns)) for line_id in range(2000)]
     tables = {each.name: read_table(spark, empty_dir, each.name) for each in feeds.FEEDS}
     tables[feed.name] = frame(spark, tables[feed.name].schema.toDDL(), *lines)
     source, zone = DeliveryFolder(spark, f"{tmp_path}/in"), LandingZone(spark, tmp_path / "raw")
     source.deliver(tables, [DAY])
     files = zone.land(source.downloads([DAY]).withColumn("forced", F.lit(False)))
-    read_back = feeds.read_feed(zone, feed, feeds.number_files(files))
+    read_back = feeds.read_feed(zone, feed, feeds.number_files(files), own_line_ids=True)
     assert_same_rows(read_back.select(*tables[feed.name].columns).collect(), lines)
 
 
@@ -151,12 +185,17 @@ def test_an_unchanged_file_is_rewritten_only_if_forced(spark, tmp_path, method):
     assert file.stat().st_mtime_ns > first_write
 
 
-def test_the_records_of_an_oversized_file_are_shared_out(spark, tmp_path):
-    count, zone = feeds.RECORDS_PER_FILE + 1, LandingZone(spark, tmp_path)
-    files = zone.land(downloads(spark, "\n".join(["model", *map(str, range(1, count + 1))])))
-    lines = feeds.read_feed(zone, feeds.TRACKER, files).withColumn("task", F.spark_partition_id())
-    per_task = lines.groupBy("task").agg(F.expr("count_if(model = record_no)")).collect()
-    assert len(per_task) > 1 and sum(in_place for _, in_place in per_task) == count
+def test_a_long_delivered_file_is_numbered_in_order_whatever_it_says_itself(spark, tmp_path):
+    delivered, count = tmp_path / f"in box/ev_tracker/as_of_date={DAY}/a 100%.csv", 300_000
+    delivered.parent.mkdir(parents=True)
+    delivered.write_text("line_id,model\n" + "".join(f"1,{n + 1}\n" for n in range(count)))
+    source, zone = DeliveryFolder(spark, f"{tmp_path}/in box"), LandingZone(spark, tmp_path / "raw")
+    files = feeds.number_files(zone.land(source.downloads([DAY]).withColumn("forced", F.lit(False))))
+    checksum = hashlib.sha256(delivered.read_bytes()).hexdigest()
+    assert tuples(files, "row_count", "checksum_sha256") == [(count, checksum)]
+    lines = feeds.read_feed(zone, feeds.TRACKER, files)
+    totals = lines.selectExpr("count_if(model = record_no)", "count(DISTINCT line_id)")
+    assert tuples(totals) == [(count, count)]
 
 
 def test_a_history_continues_from_what_was_landed_before(spark, tmp_path):

@@ -1,8 +1,10 @@
 """The command line against a made-up site, which is a folder behind file: addresses."""
 
 import json
+import time
 from datetime import date
 
+import pyarrow as pa
 import pytest
 
 from tests.support import frame, tuples
@@ -65,10 +67,19 @@ def test_pages_are_cached_per_day_and_failures_are_skipped(spark, site, tmp_path
         return tuples(source.pages([day], lambda: wanted, force), "page_id", "status", "html")
 
     old, failure = FILES["new-cars/élan/m-1"], (3, "failed", None)
-    assert fetch(force=False) == [(0, "fetched", old), (2, "fetched", old), failure]
+    sharing = [(1, "cached", old), (2, "cached", old)]
+    assert fetch(force=False) == [(0, "fetched", old), *sharing, failure]
     (site / "new-cars/élan/m-1").write_text("new")
-    assert fetch(force=False) == [(0, "cached", old), (2, "cached", old), failure]
-    assert fetch(force=True) == [(0, "fetched", "new"), (2, "fetched", "new"), failure]
+    assert fetch(force=False) == [(0, "cached", old), *sharing, failure]
+    assert fetch(force=True) == [*((line, "fetched", "new") for line in range(3)), failure]
+
+
+def test_every_request_is_followed_by_a_pause(monkeypatch):
+    steps = []
+    monkeypatch.setattr(time, "sleep", steps.append)
+    for request in Client(pause_seconds=0.6).in_turn(pa.record_batch({"url": ["a", "b"]})):
+        steps.append(request["url"])
+    assert steps == ["a", 0.6, "b", 0.6]
 
 
 def test_from_the_site_to_the_dashboard(spark, run, tmp_path):
@@ -105,7 +116,7 @@ def test_a_refused_day_exits_with_an_error_and_can_be_looked_into(run, site):
     assert "negative_price" in reasons and "repeated_key" in reasons
 
 
-def test_a_failed_download_fails_the_run(run, warehouse):
-    arguments = ("--init-schema", "--dataset-paths=ev_tracker=moved.csv")
+def test_a_failed_download_fails_the_run_and_both_retries(run, warehouse):
+    arguments = ("--init-schema", "--dataset-paths=ev_tracker=moved.csv", "--retry-delay-seconds=0")
     assert json.loads(run("scheduled", *arguments, day="2026-03-01", code=1))["prepare"] == "failed"
-    assert tuples(warehouse[schema.RUNS].read(), "status") == [("failed",)]
+    assert tuples(warehouse[schema.RUNS].read(), "status") == [("failed",)] * 3

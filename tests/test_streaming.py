@@ -2,6 +2,7 @@
 
 import os
 
+import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
@@ -111,6 +112,27 @@ def test_page_variants_resume(warehouse, awkward_dir, run_with_crash):
     assert_same_rows(variants.collect(), expected_variants(awkward_dir))
 
 
+@pytest.mark.parametrize(
+    ("start", "name", "spec"),
+    [
+        (catalog.track_latest_catalog, "tracker_feed", schema.LIVE_CATALOG),
+        (catalog.track_page_variants, "detail_pages", schema.LIVE_VARIANTS),
+        (price_changes.count_weekly_moves, "price_change_feed", schema.WEEKLY_PRICE_MOVES),
+    ],
+)
+def test_a_micro_batch_of_one_vehicle_writes_one_row(spark, small_dir, tmp_path, start, name, spec):
+    warehouse, table = Warehouse.scratch(spark), pq.read_table(f"{small_dir}/{name}.parquet")
+    # A made-up arrival, with what each of the three inputs needs.
+    news = {"kind": "car", "brand": "B", "model": "M", "html": "", "change_date": "2026-02-24"}
+    files = []
+    for rows in (table, pa.Table.from_pylist([table.to_pylist()[0] | news], table.schema)):
+        pq.write_table(rows, tmp_path / f"{len(files)}.parquet")
+        start(warehouse, read_arrivals(spark, name, str(tmp_path))).awaitTermination()
+        files.append(set(warehouse[spec].read().inputFiles()))
+    assert files[0] < files[1]
+    assert spark.read.parquet(*(files[1] - files[0])).count() == 1
+
+
 def test_page_variants_match_brute_force(spark, data_dir):
     variants = queries.stream_page_variants(spark, data_dir).select(*VARIANT_COLUMNS)
     assert_same_rows(variants.collect(), expected_variants(data_dir))

@@ -14,9 +14,10 @@ from wattledger.plans.dashboard import read_dashboard, refresh_dashboard
 from wattledger.plans.sql import DASHBOARD_RESULTS
 from wattledger.quality import gate
 from wattledger.quality.queries import catalog_quality_gate
-from wattledger.sources.folders import VersionLog
+from wattledger.sources.folders import Folder, VersionLog
 from wattledger.sources.tables import read_table
 from wattledger.warehouse import maintenance, schema, setup
+from wattledger.warehouse.constraints import KeyViolationError
 from wattledger.warehouse.price_events import insert_events, load_events, read_cursor
 from wattledger.warehouse.queries import REVISED_CYCLE_FACTORS, delivered_events
 from wattledger.warehouse.sql import PRICE_CHANGE_FULL_RELOAD, PRICE_CHANGE_INCREMENTAL_LOAD
@@ -102,6 +103,28 @@ def test_of_two_writers_of_one_version_the_second_fails(spark, tmp_path):
     assert VersionLog(spark, tmp_path).latest() == (1, "first")
 
 
+def test_the_latest_version_is_found_without_a_listing(spark, tmp_path, monkeypatch):
+    monkeypatch.delattr(Folder, "names")
+    log = VersionLog(spark, tmp_path)
+    assert log.latest() is None
+    for version in range(20):
+        log.publish(version, "document")
+        assert log.latest() == (version, "document")
+
+
+def test_a_write_that_breaks_a_key_is_refused_whole_but_adopted_faults_may_stay(spark):
+    warehouse = Warehouse.scratch(spark, schema.PROVINCES, schema.TAX_BANDS)
+    warehouse[schema.PROVINCES].adopt(frame(spark, schema.PROVINCES.columns, (1, "known")))
+    table, columns = warehouse[schema.TAX_BANDS], schema.TAX_BANDS.columns
+    table.adopt(frame(spark, columns, (1, 1, "car", "a"), (2, 1, "car", "a"), (3, 8, "car", "a")))
+    table.replace(table.read())
+    faulty = [(3, 1, "car", "b"), (None, 1, "car", "a"), (None, 8, "car", "b"), (None, 9, "car", "b")]
+    with pytest.raises(KeyViolationError, match="dim_tax_band.*2 rows have an unknown") as refusal:
+        table.append(frame(spark, columns, *faulty, (None, 1, "car", "sound")))
+    assert refusal.value.repeated == {("tax_band_key",): 1, schema.TAX_BANDS.grain: 1}
+    assert table.read().count() == 3
+
+
 def test_an_export_is_taken_over_only_once(warehouse, awkward_dir):
     with pytest.raises(ValueError, match="dim_brand"):
         setup.take_over(warehouse, awkward_dir)
@@ -152,10 +175,12 @@ def test_relinking_fills_in_only_the_found_keys(warehouse):
 
 def test_the_gate_names_the_first_failed_check_and_its_count(spark, small_dir):
     report = catalog_quality_gate(spark, small_dir)
-    blocking = report.where("blocks_load").orderBy("as_of_date").first()
-    with pytest.raises(gate.DataQualityError, match=f"{blocking.check_name}.*{blocking.observed}"):
-        gate.enforce(report)
-    gate.enforce(report.where("passed"))
+    blocking = tuples(report.where("blocks_load"), "as_of_date", "check_name", "observed")
+    errors = gate.refusals(report)
+    assert len(errors) == len(blocking) > 0
+    for day, check_name, observed in blocking:
+        assert f"{check_name} (observed: {observed})" in str(errors[day])
+    assert not gate.refusals(report.where("passed"))
 
 
 def test_the_gate_also_catches_what_cleaning_should_have_dropped(spark):

@@ -69,6 +69,12 @@ def enrich_catalog(catalog: DataFrame, variants: DataFrame, order: str) -> DataF
     )
 
 
+def without_pages(catalog: DataFrame) -> DataFrame:
+    """Catalog rows that rest on the price list alone, ready to be measured and loaded."""
+    unknown = dict.fromkeys(("detail_url", "body_type", "range_cycle"), F.lit(None).cast("string"))
+    return catalog.withColumns({"spec_source": F.lit("csv"), **unknown})
+
+
 def with_value_measures(enriched: DataFrame, factors: CycleFactors = CYCLE_FACTORS) -> DataFrame:
     """Add the WLTP estimate and the prices per kilometre and per kilowatt-hour."""
     return enriched.withColumn("range_km_wltp_est", wltp_estimate(factors)).withColumns(

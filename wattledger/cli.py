@@ -10,7 +10,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from wattledger.analytics.panels import Choices
-from wattledger.plans.daily import run_daily, run_scheduled
+from wattledger.plans.daily import RetryPolicy, run_daily, run_scheduled
 from wattledger.plans.dashboard import refresh_dashboard
 from wattledger.plans.job import Job, Options
 from wattledger.plans.prepare import prepare_batch
@@ -24,7 +24,7 @@ from wattledger.sources.landing import LandingZone
 from wattledger.sources.site import Client, Site
 from wattledger.streaming import catalog, price_changes
 from wattledger.streaming.arrivals import read_arrivals
-from wattledger.warehouse import maintenance, schema, setup
+from wattledger.warehouse import maintenance, schema, setup, views
 from wattledger.warehouse.runs import Run, Status
 from wattledger.warehouse.store import Warehouse
 
@@ -62,8 +62,8 @@ def _run(warehouse: Warehouse, args: argparse.Namespace) -> bool:
 
 
 def _scheduled(warehouse: Warehouse, args: argparse.Namespace) -> bool:
-    """Run one day unattended, and report each stage's status."""
-    outcome = run_scheduled(_job(warehouse, args), args.as_of)
+    """Run one day unattended, retrying failed stages, and report each stage's status."""
+    outcome = run_scheduled(_job(warehouse, args), args.as_of, policy=_from_args(RetryPolicy, args))
     print(json.dumps(outcome.statuses))
     return outcome.error is not None
 
@@ -134,10 +134,7 @@ def _compact(warehouse: Warehouse, args: argparse.Namespace) -> None:
 
 def _sql(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Run Spark SQL over the tables and the v_ views."""
-    setup.register_views(warehouse)
-    for spec in schema.CORE_TABLES:
-        warehouse[spec].read().createOrReplaceTempView(spec.name)
-    warehouse.spark.sql(args.statement).show(args.rows, truncate=False)
+    views.sql(warehouse, args.statement).show(args.rows, truncate=False)
 
 
 def _job(warehouse: Warehouse, args: argparse.Namespace) -> Job:
@@ -188,7 +185,9 @@ def _parser() -> argparse.ArgumentParser:
     add("init", _init).add_argument("--take-over", help="a folder of exported Parquet tables")
     run = _with_job_arguments(add("run", _run))
     run.add_argument("--since", type=date.fromisoformat, help="the first day of a backlog")
-    _with_job_arguments(add("scheduled", _scheduled))
+    scheduled = _with_job_arguments(add("scheduled", _scheduled))
+    scheduled.add_argument("--retries", type=int, help="how often a failed stage is started again")
+    scheduled.add_argument("--retry-delay-seconds", type=float)
     _with_job_arguments(add("prepare", _prepare))
 
     stage = add("stage", _stage)
@@ -235,6 +234,7 @@ def _with_job_arguments(parser: argparse.ArgumentParser) -> argparse.ArgumentPar
     parser.add_argument("--details-max", type=int, help="read only so many cars' pages a day")
     parser.add_argument("--page-kinds", nargs="+", choices=KINDS)
     parser.add_argument("--init-schema", action="store_true", help="create missing tables first")
+    parser.add_argument("--repair", action="store_true", help="quarantine what the gate objects to")
     parser.add_argument("--cycle-factors", type=_factors, metavar="CYCLE=FACTOR,..")
 
     site = parser.add_argument_group("with --site")

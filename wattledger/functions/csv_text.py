@@ -1,37 +1,14 @@
-"""Splitting CSV text into records and cells.
-
-Spark's CSV source maps cells to columns by position for a whole scan, and gives no record
-numbers. Here every file has its own header and the order of its records matters.
-"""
+"""Counting the records of CSV text that a table holds in a cell."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Only a quote at the start of a cell opens a quoted stretch. Possessive quantifiers keep the
 # matching iterative, however long a record is.
-_QUOTED = r'(?:"[^"]*+")*+'
-_CELL = rf"{_QUOTED}[^,\r\n]*+"
+_CELL = r'(?:"[^"]*+")*+[^,\r\n]*+'
 _RECORD = rf"(?![\r\n]|\z){_CELL}(?:,{_CELL})*+"
 
 
-def csv_records(content: Column) -> Column:
-    """The records of a file, header included. Empty lines are none, and quotes protect breaks."""
-    return F.regexp_extract_all(content, F.lit(_RECORD), 0)
-
-
 def csv_row_count(content: Column) -> Column:
-    """The number of records after the header."""
-    return F.greatest(F.size(csv_records(content)) - 1, F.lit(0)).cast("bigint")
-
-
-def csv_cells(record: Column) -> Column:
-    """The cells of one record, unquoted. Records without quotes take a faster way."""
-    raw_cells = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_CELL}),"), 1)
-    return F.when(record.contains('"'), F.transform(raw_cells, _unquote)).otherwise(
-        F.split(record, ",")
-    )
-
-
-def _unquote(cell: Column) -> Column:
-    inner = F.substring(cell, 2, F.length(cell) - 2)
-    return F.when(cell.like('"%"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(cell)
+    """The number of records after the header. Empty lines are none, and quotes protect breaks."""
+    return F.greatest(F.regexp_count(content, F.lit(_RECORD)) - 1, F.lit(0)).cast("bigint")

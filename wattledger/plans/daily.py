@@ -1,6 +1,7 @@
 """The daily job, from the feeds and pages to the star schema."""
 
 import logging
+import time
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from datetime import date
@@ -9,9 +10,9 @@ from itertools import batched
 from wattledger.plans.batch import Batch, read_runs
 from wattledger.plans.job import Job
 from wattledger.plans.prepare import prepare_batch
-from wattledger.plans.stages import PHASES, STAGES, run_stages, unfinished_before
+from wattledger.plans.stages import PHASES, STAGES, Supervisor, run_once, run_stages
 from wattledger.warehouse.runs import Run
-from wattledger.warehouse.setup import initialise, register_views
+from wattledger.warehouse.setup import initialise
 
 log = logging.getLogger(__name__)
 
@@ -19,12 +20,25 @@ log = logging.getLogger(__name__)
 DAYS_PER_BATCH = 31
 
 
+class DayRefusedError(Exception):
+    """The gate refused the day of a scheduled run."""
+
+
+@dataclass(frozen=True)
+class RetryPolicy:
+    """How often a failed stage is started again, and after what pause."""
+
+    retries: int = 2
+    retry_delay_seconds: float = 300
+
+
 @dataclass(frozen=True)
 class ScheduledRun:
-    """How a scheduled run went: each stage is success, failed or skipped."""
+    """How a scheduled run went: each stage's starts, and its success, failed or skipped."""
 
     day: date
     statuses: dict[str, str]
+    attempts: dict[str, int]
     batch: Batch | None
     error: str | None
 
@@ -32,13 +46,25 @@ class ScheduledRun:
 def run_daily(job: Job, days: Iterable[date]) -> list[Run]:
     """Do one run per day, oldest first, and return their records.
 
-    A day that is refused changes no dimension, fact or cursor, and doesn't hold up later days.
+    A day that is refused changes no dimension, fact or cursor, and doesn't hold up later days. Nor
+    does one that raises an error: its batch is halved until the day stands alone, and the error is
+    raised once all other days are done.
     """
     if job.options.init_schema:
         initialise(job.warehouse)
-    runs = [run for batch in prepare_batches(job, days) for run in load_batch(batch)]
-    if runs:
-        register_views(job.warehouse)
+    runs, errors, pending = [], [], list(batched(sorted(set(days)), DAYS_PER_BATCH))
+    while pending:
+        some = pending.pop(0)
+        try:
+            runs += load_batch(prepare_batch(job, some))
+        except Exception as error:
+            log.warning("The load of %s to %s stopped: %s", some[0], some[-1], error)
+            if half := len(some) // 2:
+                pending[:0] = some[:half], some[half:]
+            else:
+                errors.append(error)
+    if errors:
+        raise errors[0]
     return runs
 
 
@@ -47,12 +73,12 @@ def prepare_batches(job: Job, days: Iterable[date]) -> Iterator[Batch]:
     return (prepare_batch(job, some) for some in batched(sorted(set(days)), DAYS_PER_BATCH))
 
 
-def load_batch(batch: Batch) -> list[Run]:
+def load_batch(batch: Batch, supervise: Supervisor = run_once) -> list[Run]:
     """Take a prepared batch through all load stages, and return its closed runs."""
     if not batch.passing:
         return list(batch.runs)
     for phase in PHASES:
-        run_stages(batch.warehouse, batch.batch_id, phase)
+        run_stages(batch.warehouse, batch.batch_id, phase, supervise)
     return read_runs(batch.folder.receipt("finalize"))
 
 
@@ -65,30 +91,50 @@ def log_outcome(run: ScheduledRun) -> None:
 
 
 def run_scheduled(
-    job: Job, day: date, notify: Callable[[ScheduledRun], None] = log_outcome
+    job: Job,
+    day: date,
+    notify: Callable[[ScheduledRun], None] = log_outcome,
+    policy: RetryPolicy = RetryPolicy(),
 ) -> ScheduledRun:
-    """Load one day unattended: earlier days aren't caught up, and errors go to `notify`."""
-    batch = None
-    try:
+    """Load one day unattended: earlier days aren't caught up, and errors go to `notify`.
+
+    A stage that fails is retried by itself. So is a refusal by the gate, since the source may have
+    mended its delivery; each attempt to prepare has a run record of its own.
+    """
+    statuses = dict.fromkeys(["prepare", *STAGES], "skipped")
+    attempts, batch, error = dict.fromkeys(statuses, 0), None, None
+
+    def with_retries[T](stage: str, work: Callable[[], T]) -> T:
+        statuses[stage] = "failed"
+        while True:
+            attempts[stage] += 1
+            try:
+                job.on_progress(stage, "started")
+                result = work()
+                job.on_progress(stage, "written")
+            except Exception as failure:
+                if attempts[stage] > policy.retries:
+                    raise
+                log.warning("Attempt %d of stage %s failed: %s", attempts[stage], stage, failure)
+                time.sleep(policy.retry_delay_seconds)
+            else:
+                statuses[stage] = "success"
+                return result
+
+    def prepare() -> None:
+        nonlocal batch
         if job.options.init_schema:
             initialise(job.warehouse)
         batch = prepare_batch(job, [day])
-        error = load_batch(batch)[0].error_message
+        if not batch.passing:
+            raise DayRefusedError(batch.runs[0].error_message)
+
+    try:
+        with_retries("prepare", prepare)
+        load_batch(batch, with_retries)
     except Exception as failure:
         log.exception("The load of %s stopped", day)
         error = f"{type(failure).__name__}: {failure}"
-    outcome = ScheduledRun(day, _stage_statuses(batch), batch, error)
+    outcome = ScheduledRun(day, statuses, attempts, batch, error)
     notify(outcome)
     return outcome
-
-
-def _stage_statuses(batch: Batch | None) -> dict[str, str]:
-    if batch is None or not batch.passing:
-        return {"prepare": "failed", **dict.fromkeys(STAGES, "skipped")}
-
-    def status(stage: str) -> str:
-        if batch.folder.is_done(stage):
-            return "success"
-        return "skipped" if unfinished_before(batch, stage) else "failed"
-
-    return {"prepare": "success", **{stage: status(stage) for stage in STAGES}}

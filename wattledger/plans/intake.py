@@ -17,11 +17,12 @@ from wattledger.cleaning.variants import (
 from wattledger.functions.keys import natural_key, vehicle_names
 from wattledger.functions.text import clean_kind
 from wattledger.operators.joins import lookup
+from wattledger.operators.merge import absent_from
 from wattledger.pages.candidates import page_candidates
-from wattledger.pages.extraction import best_attempts, parse_pages, variant_rows
+from wattledger.pages.extraction import parse_pages, variant_rows
 from wattledger.plans.job import Job
 from wattledger.quality import gate
-from wattledger.runtime import local_rows, materialize_sized, run_together
+from wattledger.runtime import local_rows, materialize_sized, run_together, spread
 from wattledger.sources import feeds
 from wattledger.warehouse.schema import STAGING_VARIANTS
 
@@ -44,25 +45,38 @@ class Intake:
 
     def lines(self, feed: feeds.Feed) -> DataFrame:
         """The lines in a feed's readable files."""
-        return feeds.read_feed(self.job.zone, feed, self.files.where("is_utf8"), self.days)
+        job = self.job
+        return feeds.read_feed(job.zone, feed, self.files, self.days, job.source.numbers_lines)
 
-    def variants(self) -> DataFrame:
-        """The variants on each car's last good page of a day, within the job's page limit."""
+    def fetch(self) -> DataFrame:
+        """Get the pages within the job's limit: a row per attempt, with its vehicle and status."""
         source, options = self.job.source, self.job.options
-        if options.skip_details:
-            return local_rows(self.files.sparkSession, [], STAGING_VARIANTS.columns)
 
         def wanted() -> DataFrame:
             lines, limit = self.lines(feeds.TRACKER), options.details_max
             listed = page_candidates(lines, limit, options.page_kinds, source.site_url)
             return listed.where("in_limited_run")
 
-        attempts = source.pages(self.days, wanted, options.full_reload)
-        pages = attempts.where(F.isnotnull("html") & clean_kind("kind").isin(*options.page_kinds))
+        attempts = (
+            source.pages(self.days, wanted, options.full_reload)
+            .where(clean_kind("kind").isin(*options.page_kinds))
+            .withColumn("natural_key", natural_key(**vehicle_names()))
+        )
         if options.details_max > 0:
-            keyed = pages.withColumn("natural_key", natural_key(**vehicle_names()))
-            pages = lookup(keyed, wanted().select(*VEHICLE_DAY), VEHICLE_DAY, "left_semi")
-        return variant_rows(best_attempts(parse_pages(pages)))
+            return lookup(attempts, wanted().select(*VEHICLE_DAY), VEHICLE_DAY, "left_semi")
+        return attempts
+
+    def variants(self, attempts: DataFrame, outcomes: DataFrame) -> DataFrame:
+        """The variants on each car's last good page of a day.
+
+        `outcomes` are the attempts without their pages, by which earlier ones go unparsed.
+        """
+        good = outcomes.where("status != 'failed'").select(*VEHICLE_DAY, "page_id")
+        last = good.groupBy(*VEHICLE_DAY).agg(F.max("page_id").alias("last_page"))
+        earlier = lookup(good, last, VEHICLE_DAY).where("page_id < last_page")
+        attempt = ["as_of_date", "page_id"]
+        pages = absent_from(materialize_sized(earlier.select(*attempt)), attempts, attempt)
+        return variant_rows(parse_pages(spread(pages.where(F.isnotnull("html")))))
 
     def catalog(self, tracker_lines: DataFrame, variants: DataFrame) -> DataFrame:
         """The clean catalog, enriched by the variants, with its measures."""
@@ -88,7 +102,12 @@ class Intake:
 
     def dry_run(self) -> Faults:
         """The faults that a run would find, without opening one or staging anything."""
-        return self.faults(
-            lambda: self.catalog(self.lines(feeds.TRACKER), self.variants()),
-            self.lines(feeds.PRICE_CHANGES),
-        )
+
+        def catalog() -> DataFrame:
+            variants = local_rows(self.files.sparkSession, [], STAGING_VARIANTS.columns)
+            if not self.job.options.skip_details:
+                attempts = self.fetch()
+                variants = self.variants(attempts, attempts)
+            return self.catalog(self.lines(feeds.TRACKER), variants)
+
+        return self.faults(catalog, self.lines(feeds.PRICE_CHANGES))

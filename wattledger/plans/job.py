@@ -1,6 +1,6 @@
 """What defines a daily job."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
 from wattledger.functions.measures import CycleFactors
@@ -24,6 +24,7 @@ class Options:
     details_max: read the pages of only this many cars a day; 0 is all.
     page_kinds: the kinds of vehicle whose pages are read.
     init_schema: create whatever the warehouse lacks first.
+    repair: set offending lines and pages aside in quarantine, and judge the rest.
     cycle_factors: what turns each test cycle's range into a WLTP estimate.
     """
 
@@ -32,6 +33,7 @@ class Options:
     details_max: int = 0
     page_kinds: Sequence[str] = PAGE_KINDS
     init_schema: bool = False
+    repair: bool = False
     cycle_factors: CycleFactors = field(default_factory=CYCLE_FACTORS.copy)
 
     @property
@@ -43,9 +45,14 @@ class Options:
 
 @dataclass(frozen=True)
 class Job:
-    """Where the daily job reads, lands and loads, and how."""
+    """Where the daily job reads, lands and loads, and how.
+
+    `on_progress` hears a stage's name and how far it is: started, staged or written. An error that
+    it raises fails that attempt of the stage.
+    """
 
     warehouse: Warehouse
     source: Source
     zone: LandingZone
     options: Options = Options()
+    on_progress: Callable[[str, str], None] = lambda stage, moment: None

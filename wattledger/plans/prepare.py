@@ -17,6 +17,7 @@ from wattledger.operators.joins import lookup
 from wattledger.plans.batch import Batch, BatchFolder, write_runs
 from wattledger.plans.intake import Intake
 from wattledger.plans.job import Job
+from wattledger.plans.repair import repair_staged
 from wattledger.runtime import run_together
 from wattledger.sources import feeds
 from wattledger.warehouse import schema
@@ -39,7 +40,11 @@ def prepare_batch(job: Job, days: Sequence[date]) -> Batch:
     runs = open_runs(warehouse, days, Mode.FULL if job.options.full_reload else Mode.INCREMENTAL)
     with failing_runs(warehouse, runs):
         intake = Intake.land(job, days)
-        _stage(intake, runs)
+        # Changed in place, so that runs which fail later on still report their pages.
+        runs[:] = _stage(intake, runs)
+        job.on_progress("prepare", "staged")
+        if job.options.repair:
+            repair_staged(intake, [run.run_id for run in runs])
         batch = _judge(intake, runs)
         refused = [run for run in batch.runs if run.as_of_date not in batch.passing]
         close_refused = partial(close_runs, warehouse, refused)
@@ -48,23 +53,39 @@ def prepare_batch(job: Job, days: Sequence[date]) -> Batch:
     return batch
 
 
-def _stage(intake: Intake, runs: Sequence[Run]) -> None:
+def _stage(intake: Intake, runs: Sequence[Run]) -> Sequence[Run]:
+    """Stage the feeds and pages, and return the runs with their counts of pages."""
     warehouse, run_ids = intake.job.warehouse, [run.run_id for run in runs]
     run_id = run_id_of_day(runs)
 
     def stage_lines(feed: feeds.Feed) -> None:
         stage_feed(warehouse, feed, intake.lines(feed).withColumn("run_id", run_id), run_ids)
 
-    def stage_pages() -> None:
-        if not intake.job.options.skip_details:
-            stage_variants(warehouse, intake.variants().withColumn("run_id", run_id), run_ids)
+    def stage_pages() -> Sequence[Run]:
+        if intake.job.options.skip_details:
+            return runs
+        attempts, folder = intake.fetch(), BatchFolder(warehouse, run_ids[0])
+        report = attempts.select(*VEHICLE_DAY, "page_id", "url", "status", "error")
+        outcomes = folder.save_part("fetches", report)
+        variants = intake.variants(attempts, outcomes)
+        stage_variants(warehouse, variants.withColumn("run_id", run_id), run_ids)
+        return _with_page_counts(runs, outcomes, f"{folder.path}/fetches")
 
     def note_repeats() -> None:
         if known := processed_before(intake.files, warehouse[schema.MANIFEST].read()).count():
             log.info("%d files were processed before; their days are refreshed all the same", known)
 
     of_feeds = [partial(stage_lines, feed) for feed in feeds.FEEDS]
-    run_together(warehouse.spark, [stage_pages, *of_feeds, note_repeats])
+    return run_together(warehouse.spark, [stage_pages, *of_feeds, note_repeats])[0]
+
+
+def _with_page_counts(runs: Sequence[Run], outcomes: DataFrame, saved_at: str) -> list[Run]:
+    counts = {run.as_of_date: {} for run in runs}
+    for day, status, count in outcomes.groupBy("as_of_date", "status").count().collect():
+        counts[day][f"pages_{status}"] = count
+        if status == "failed":
+            log.warning("%s: %d fetches failed; each is listed in %s", day, count, saved_at)
+    return [replace(run, **counts[run.as_of_date]) for run in runs]
 
 
 def _judge(intake: Intake, runs: Sequence[Run]) -> Batch:
@@ -86,7 +107,7 @@ def _judge(intake: Intake, runs: Sequence[Run]) -> Batch:
 
     def judged(run: Run) -> Run:
         fault = faults.get(run.as_of_date)
-        return replace(run.failed(fault, fault.check_name), cursor_date=cursor) if fault else run
+        return replace(run.failed(fault, fault.check_name) if fault else run, cursor_date=cursor)
 
     return Batch(warehouse, [judged(run) for run in runs])
 

@@ -4,25 +4,37 @@ The archived feeds are exported as the CSV deliveries that they once were, so th
 same way as in production: it lands, stages, judges and loads them.
 """
 
+from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import date
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattledger.analytics.views import RANGES, latest_catalog
 from wattledger.pages.candidates import FIRST_RUN_PAGES
-from wattledger.plans.daily import prepare_batches, run_daily, run_scheduled
+from wattledger.plans.daily import (
+    RetryPolicy,
+    ScheduledRun,
+    prepare_batches,
+    run_daily,
+    run_scheduled,
+)
 from wattledger.plans.dashboard import read_dashboard, refresh_dashboard
 from wattledger.plans.job import Job, Options
-from wattledger.plans.recovery import run_with_stops
+from wattledger.plans.recovery import run_with_faults, run_with_stops
+from wattledger.plans.repair import with_removal_counts
 from wattledger.runtime import local_rows, run_together, scratch_folder
 from wattledger.settings import KM, KW, KWH, RUPEES, UNIT_PRICE
-from wattledger.sources.deliveries import DeliveryFolder
+from wattledger.sources.deliveries import DeliveryFolder, Source
 from wattledger.sources.feeds import FEEDS
 from wattledger.sources.landing import LandingZone
+from wattledger.sources.queries import recorded_site
 from wattledger.sources.tables import read_table
-from wattledger.warehouse import schema, setup
+from wattledger.warehouse import schema, setup, views
+from wattledger.warehouse.maintenance import restate_estimates
+from wattledger.warehouse.queries import REVISED_CYCLE_FACTORS
 from wattledger.warehouse.store import Warehouse, partition_values
 from wattledger.warehouse.table import TableSpec
 
@@ -47,6 +59,23 @@ _FACT_COUNTS = {
     "variant_rows": schema.VARIANT_SPECS,
     "price_change_rows": schema.PRICE_EVENTS,
 }
+_OUTCOME = ("status", "failed_check")
+_LOAD_COUNTS = ("rows_catalog", "rows_details", "rows_price_chg")
+_STAGE_REPORT = """trigger_no int, stage string, as_of_date date, attempts int, status string,
+    table_rows bigint"""
+# For two triggers of the retry drill, how often each stage fails at which moment.
+_DRILL_FAULTS = (
+    {("prepare", "staged"): 1, ("price_change_facts", "started"): 3},
+    {("vehicles", "written"): 2, ("price_change_facts", "written"): 1},
+)
+# For each view, a column whose sum shows whether the view has followed a load or a restatement.
+_VIEW_TOTALS = {
+    "latest_catalog": "npr_per_km",
+    "brand_market_summary": "avg_range_wltp_est",
+    "spec_completeness": "missing_cycle",
+    "price_movers": "new_price_npr",
+    "buyer_value_picks": "npr_per_km",
+}
 
 
 def batch_prepare(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,21 +114,57 @@ def daily_etl_csv_only(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_etl_scheduled(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load only the newest day stage by stage; return each stage's status and its table's size."""
-    columns = "stage string, as_of_date date, status string"
-    newest = feed_days(spark, data_dir)[-1:]
-    if not newest:
-        return local_rows(spark, [], f"{columns}, table_rows bigint")
-    job = replay_job(spark, data_dir, newest)
-    run = run_scheduled(job, newest[0])
-    if run.batch is None:
-        raise RuntimeError(run.error)
-    tables = {stage: job.warehouse[spec].read() for stage, spec in _TABLE_OF_STAGE.items()}
-    sizes = setup.row_counts({"prepare": run.batch.judged_catalog(), **tables}, "stage")
-    stages = [
-        {"stage": stage, "as_of_date": run.day, "status": status}
-        for stage, status in run.statuses.items()
-    ]
-    return local_rows(spark, stages, columns).join(sizes.toDF("stage", "table_rows"), "stage")
+    once = partial(run_scheduled, policy=RetryPolicy(retries=0))
+    return _trigger_newest_day(spark, data_dir, [once]).drop("trigger_no", "attempts")
+
+
+def scheduled_stage_retries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A drill of two triggers, with a lasting fault and then passing ones; report the stages."""
+    triggers = [partial(run_with_faults, faults=faults) for faults in _DRILL_FAULTS]
+    return _trigger_newest_day(spark, data_dir, triggers)
+
+
+def daily_etl_with_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load every day with pages that it fetches itself, and return the runs with their fetches."""
+    days = feed_days(spark, data_dir)
+    job = replay_job(spark, data_dir, days, page_source=recorded_site(spark, data_dir))
+    run_daily(job, days)
+    snapshots = job.warehouse[schema.SNAPSHOTS].read(days).where("spec_source = 'detail'")
+    enriched = snapshots.groupBy("run_id").agg(F.count("*").alias("rows_enriched"))
+    pages = ("pages_fetched", "pages_cached", "pages_failed")
+    rows = ("rows_catalog", "rows_enriched", "rows_details", "rows_price_chg")
+    runs = _own_runs(job.warehouse).join(enriched, "run_id", "left").fillna(0)
+    return runs.select("as_of_date", *_OUTCOME, *pages, *rows, "cursor_date")
+
+
+def refused_day_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load every day, then the refused ones again without their offenders; return those runs."""
+    days = feed_days(spark, data_dir)
+    job = replay_job(spark, data_dir, days)
+    refused = [run.as_of_date for run in run_daily(job, days) if run.failed_check]
+    first = _own_runs(job.warehouse).selectExpr(
+        "as_of_date", "run_id AS first_run", "failed_check AS refused_for"
+    )
+    run_daily(replace(job, options=Options(repair=True)), refused)
+    again = _own_runs(job.warehouse).join(first, "as_of_date").where("run_id > first_run")
+    removed = ("tracker_lines_removed", "price_lines_removed", "pages_removed")
+    return with_removal_counts(job.warehouse, again).select(
+        "as_of_date", "refused_for", *removed, *_OUTCOME, *_LOAD_COUNTS, "cursor_date"
+    )
+
+
+def warehouse_live_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each view's size and total at first, after loading, after restating, and in a new session."""
+    days = feed_days(spark, data_dir)
+    job = replay_job(spark, data_dir, days)
+    readings = _read_views(job.warehouse, "initial")
+    run_daily(job, days)
+    readings += _read_views(job.warehouse, "loaded")
+    restate_estimates(job.warehouse, REVISED_CYCLE_FACTORS)
+    readings += _read_views(job.warehouse, "restated")
+    readings += _read_views(Warehouse(spark.newSession(), job.warehouse.root), "reopened")
+    columns = "moment string, view_name string, row_count bigint, total decimal(38,4)"
+    return local_rows(spark, readings, columns)
 
 
 def daily_etl_restart(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,14 +199,18 @@ def replay_job(
     days: list[date],
     options: Options = Options(),
     from_export: bool = True,
+    page_source: Source | None = None,
 ) -> Job:
     """A job over the archived deliveries of some days, with a warehouse of its own.
 
-    The warehouse holds the exported tables, or is an empty location without `from_export`.
+    The warehouse holds the exported tables, or is an empty location without `from_export`. The
+    pages are the archived ones, unless there is a `page_source`.
     """
     warehouse = Warehouse.scratch(spark)
-    pages = None if options.skip_details else read_table(spark, data_dir, "detail_pages")
-    source = DeliveryFolder(spark, scratch_folder(spark, "deliveries"), pages)
+    archived = not (options.skip_details or page_source)
+    pages = read_table(spark, data_dir, "detail_pages") if archived else None
+    root = scratch_folder(spark, "deliveries")
+    source = DeliveryFolder(spark, root, pages, numbers_lines=True, page_source=page_source)
 
     def deliver() -> None:
         source.deliver({feed.name: read_table(spark, data_dir, feed.name) for feed in FEEDS}, days)
@@ -162,8 +231,41 @@ def _load_all_days(
     return job.warehouse
 
 
-def _run_records(warehouse: Warehouse) -> DataFrame:
+def _own_runs(warehouse: Warehouse) -> DataFrame:
     """The runs that this warehouse did itself; those it took over name no day."""
-    counts = ("rows_catalog", "rows_details", "rows_price_chg")
-    own_runs = warehouse[schema.RUNS].read().where(F.isnotnull("as_of_date"))
-    return own_runs.select("as_of_date", "mode", "status", "failed_check", *counts, "cursor_date")
+    return warehouse[schema.RUNS].read().where(F.isnotnull("as_of_date"))
+
+
+def _run_records(warehouse: Warehouse) -> DataFrame:
+    runs = _own_runs(warehouse)
+    return runs.select("as_of_date", "mode", *_OUTCOME, *_LOAD_COUNTS, "cursor_date")
+
+
+def _trigger_newest_day(
+    spark: SparkSession, data_dir: str, triggers: Sequence[Callable[[Job, date], ScheduledRun]]
+) -> DataFrame:
+    """Run the triggers on one warehouse; report each stage with the size of its table by then."""
+    newest = feed_days(spark, data_dir)[-1:]
+    if not newest:
+        return local_rows(spark, [], _STAGE_REPORT)
+    job, reports = replay_job(spark, data_dir, newest), []
+    for trigger_no, trigger in enumerate(triggers, start=1):
+        run = trigger(job, newest[0])
+        if run.batch is None:
+            raise RuntimeError(run.error)
+        tables = {stage: job.warehouse[spec].read() for stage, spec in _TABLE_OF_STAGE.items()}
+        sizes = setup.row_counts({"prepare": run.batch.judged_catalog(), **tables}, "stage")
+        of_run = {"trigger_no": trigger_no, "as_of_date": run.day}
+        for stage, table_rows in sizes.collect():
+            outcome = {"attempts": run.attempts[stage], "status": run.statuses[stage]}
+            reports.append({**of_run, "stage": stage, **outcome, "table_rows": table_rows})
+    return local_rows(spark, reports, _STAGE_REPORT)
+
+
+def _read_views(warehouse: Warehouse, moment: str) -> list[dict]:
+    def reading(name: str, column: str) -> dict:
+        total = F.zeroifnull(F.sum(column)).cast("decimal(38,4)").alias("total")
+        figures = views.read(warehouse, f"v_{name}").agg(F.count("*").alias("row_count"), total)
+        return {"moment": moment, "view_name": name, **figures.first().asDict()}
+
+    return run_together(warehouse.spark, [partial(reading, *view) for view in _VIEW_TOTALS.items()])

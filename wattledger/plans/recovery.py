@@ -1,10 +1,12 @@
-"""A recovery drill: stop the daily job where a crash would hurt most, and start it again."""
+"""Recovery drills: stop or fail the daily job where that would hurt most, and let it recover."""
 
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from datetime import date
 
 from wattledger.plans.batch import Batch
-from wattledger.plans.daily import run_daily
+from wattledger.plans.daily import RetryPolicy, ScheduledRun, run_daily, run_scheduled
 from wattledger.plans.intake import Intake
 from wattledger.plans.job import Job
 from wattledger.plans.prepare import prepare_batch
@@ -12,6 +14,23 @@ from wattledger.plans.stages import DIMENSION_STAGES, run_stages, vehicles_by_da
 from wattledger.warehouse.price_events import insert_events
 
 
+class DrillError(Exception):
+    """A fault that a drill caused on purpose."""
+
+
+def run_with_faults(job: Job, day: date, faults: Mapping[tuple[str, str], int]) -> ScheduledRun:
+    """A scheduled run without pauses, in which a stage fails at a moment so many times."""
+    left = Counter(faults)
+
+    def strike(stage: str, moment: str) -> None:
+        if left[stage, moment]:
+            left[stage, moment] -= 1
+            raise DrillError(f"Stage {stage} was made to fail once {moment}")
+
+    policy = RetryPolicy(retry_delay_seconds=0)
+    return run_scheduled(replace(job, on_progress=strike), day, policy=policy)
+
+
 def run_with_stops(job: Job, days: Sequence[date]) -> None:
     """Load the days with two stops, after each of which that day is run again as a new attempt.
 

@@ -18,7 +18,7 @@ from wattledger.runtime import run_together
 from wattledger.sources.feeds import TRACKER
 from wattledger.warehouse import dimensions, schema
 from wattledger.warehouse.manifest import record_files
-from wattledger.warehouse.price_events import load_events
+from wattledger.warehouse.price_events import event_months, load_events
 from wattledger.warehouse.runs import Run, Status, close_runs, failing_runs
 from wattledger.warehouse.snapshots import load_snapshots, load_variant_specs
 from wattledger.warehouse.store import Warehouse
@@ -30,12 +30,22 @@ FACT_STAGES = ("catalog_facts", "price_change_facts")
 # The stages of a phase are independent, and need all those of the phase before.
 PHASES = (DIMENSION_STAGES, FACT_STAGES, ("finalize",))
 
+# Is given a stage's name and work, sees the work done, and returns its result.
+type Supervisor = Callable[[str, Callable[[], Any]], Any]
+
 
 class StageNotReadyError(Exception):
     """A stage was started too early, or on a batch that has nothing to load."""
 
 
-def run_stages(warehouse: Warehouse, batch_id: int, names: Sequence[str]) -> None:
+def run_once[T](stage: str, work: Callable[[], T]) -> T:
+    """The supervisor that never retries."""
+    return work()
+
+
+def run_stages(
+    warehouse: Warehouse, batch_id: int, names: Sequence[str], supervise: Supervisor = run_once
+) -> None:
     """Run some stages of one phase side by side. If one fails, so do the batch's open runs."""
     batch = Batch.open(warehouse, batch_id)
     if not batch.passing:
@@ -45,7 +55,7 @@ def run_stages(warehouse: Warehouse, batch_id: int, names: Sequence[str]) -> Non
             raise StageNotReadyError(f"Stage {name} has to wait for {', '.join(waiting)}")
 
     def run_stage(name: str) -> None:
-        batch.folder.mark_done(name, STAGES[name](batch))
+        batch.folder.mark_done(name, supervise(name, partial(STAGES[name], batch)))
         log.info("Batch %d: stage %s is done", batch_id, name)
 
     passed = [run for run in batch.runs if run.as_of_date in batch.passing]
@@ -72,7 +82,7 @@ def load_brands(batch: Batch) -> None:
 
 def load_vehicles(batch: Batch) -> None:
     """Upsert the vehicle dimension."""
-    dimensions.load_vehicles(batch.warehouse, batch.part("catalog"))
+    dimensions.load_vehicles(batch.warehouse, batch.part("catalog"), batch.batch_id)
 
 
 def load_tax(batch: Batch) -> None:
@@ -104,11 +114,15 @@ def load_catalog_facts(batch: Batch) -> dict[str, dict[str, int]]:
 
 def load_price_change_facts(batch: Batch) -> dict[str, dict[str, Any]]:
     """Insert the new price events, then store the cursor; report each day's events and cursor."""
-    warehouse = batch.warehouse
-    trail = load_events(warehouse, batch.part("events"), vehicles_by_day(batch), batch.full_reload)
-    # Counted in the fact, so that a retry after the insert still reports the run's events.
+    warehouse, events = batch.warehouse, batch.part("events")
+    trail = load_events(warehouse, events, vehicles_by_day(batch), batch.full_reload)
+    # Counted in the fact, so that a retry after the insert still reports the run's events. They
+    # lie beyond the cursor with which the batch was prepared.
+    if (cursor := batch.runs[0].cursor_date) and not batch.full_reload:
+        events = events.where(F.col("change_date") > min(cursor, trail.start))
     of_batch = F.col("run_id").isin(list(batch.passing.values()))
-    inserted = _rows_per_run(warehouse[schema.PRICE_EVENTS].read().where(of_batch))
+    stored = warehouse[schema.PRICE_EVENTS].read(event_months(events))
+    inserted = _rows_per_run(stored.where(of_batch))
     return {
         str(run.as_of_date): {
             "rows_price_chg": inserted.get(run.run_id, 0),
@@ -123,9 +137,9 @@ def vehicles_by_day(batch: Batch) -> DataFrame:
 
     An event must not link to a vehicle that only a later day of the same batch brings.
     """
-    added_by_batch = F.col("inserted_on").isin(list(batch.passing))
+    added_by_batch = F.col("inserted_by") == batch.batch_id
     vehicles = batch.warehouse[schema.VEHICLES].read()
-    return vehicles.withColumn("known_from", F.when(added_by_batch, F.col("inserted_on")))
+    return vehicles.withColumn("known_from", F.when(added_by_batch, F.col("first_seen_date")))
 
 
 def finalize(batch: Batch) -> list[dict[str, Any]]:

@@ -44,12 +44,6 @@ def refusals(report: DataFrame) -> dict[date, DataQualityError]:
     return errors
 
 
-def enforce(report: DataFrame) -> None:
-    """Log all checks, then raise `DataQualityError` for the earliest refused day, if any."""
-    if errors := refusals(report):
-        raise errors[min(errors)]
-
-
 def has_negative_price() -> Column:
     """Whether any price of a catalog row is below 0."""
     return F.least("price_lo_npr", "price_hi_npr", "price_mid_npr") < 0

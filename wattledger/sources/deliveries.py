@@ -9,12 +9,15 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattledger.runtime import local_rows, run_together, spread
+from wattledger.runtime import local_rows, run_together
 from wattledger.settings import SITE_URL
-from wattledger.sources.feeds import DATASETS, FEEDS, RECORDS_PER_FILE, Feed
+from wattledger.sources.feeds import DATASETS, FEEDS, Feed
 from wattledger.sources.folders import Folder
 
-DOWNLOAD_COLUMNS = "dataset string, as_of_date date, filename string, content binary"
+# A task reads a whole file, so exports are cut into files of this size.
+RECORDS_PER_FILE = 250_000
+
+DOWNLOAD_COLUMNS = "dataset string, as_of_date date, filename string, uri string"
 PAGE_COLUMNS = """page_id bigint, as_of_date date, kind string, brand string, model string,
     url string, html string"""
 
@@ -23,25 +26,34 @@ type Candidates = Callable[[], DataFrame]
 
 
 class Source(Protocol):
-    """Where the daily job gets its files and pages."""
+    """Where the daily job gets its files and pages.
+
+    If it `numbers_lines`, its files have a column `line_id` that orders each day's lines.
+    """
 
     site_url: str
+    numbers_lines: bool
 
     def downloads(self, days: Sequence[date]) -> DataFrame:
         """One row of `DOWNLOAD_COLUMNS` per file of those days."""
 
     def pages(self, days: Sequence[date], wanted: Candidates, force: bool) -> DataFrame:
-        """The attempts, in `PAGE_COLUMNS`, to fetch at least the wanted pages."""
+        """The attempts to fetch at least the wanted pages: `PAGE_COLUMNS`, `status` and `error`."""
 
 
 @dataclass(frozen=True)
 class DeliveryFolder:
-    """CSV files under `root`/DATASET/as_of_date=DAY/, and a table of pages fetched elsewhere."""
+    """CSV files under `root`/DATASET/as_of_date=DAY/.
+
+    The pages come from a table of those fetched elsewhere, or from a `page_source`.
+    """
 
     spark: SparkSession
     root: str
     fetched_pages: DataFrame | None = None
     site_url: str = SITE_URL
+    numbers_lines: bool = False
+    page_source: Source | None = None
 
     def downloads(self, days: Sequence[date]) -> DataFrame:
         """The delivered files of those days. No other day's folder is listed."""
@@ -55,17 +67,23 @@ class DeliveryFolder:
             parts[0].alias("dataset"),
             parts[1].cast("date").alias("as_of_date"),
             parts[2].alias("filename"),
-            "content",
+            F.col("_metadata.file_path").alias("uri"),
         )
 
     def pages(self, days: Sequence[date], wanted: Candidates, force: bool) -> DataFrame:
         """All pages that were fetched on those days."""
-        if self.fetched_pages is None:
-            return local_rows(self.spark, [], PAGE_COLUMNS)
-        return spread(self.fetched_pages.where(F.col("as_of_date").isin(list(days))))
+        if self.page_source:
+            return self.page_source.pages(days, wanted, force)
+        pages = self.fetched_pages or local_rows(self.spark, [], PAGE_COLUMNS)
+        failed = F.isnull("html")
+        outcome = {
+            "status": F.when(failed, "failed").otherwise("fetched"),
+            "error": F.when(failed, "no page was delivered"),
+        }
+        return pages.where(F.col("as_of_date").isin(list(days))).withColumns(outcome)
 
     def deliver(self, feeds: Mapping[str, DataFrame], days: Sequence[date]) -> None:
-        """Export archived feed tables, given by name, as the deliveries of those days."""
+        """Export archived feed tables, given by name, as those days' files of numbered lines."""
         exports = [
             partial(self._export, feeds[feed.name], feed, dataset, days)
             for feed in FEEDS

@@ -4,16 +4,11 @@ from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattledger.functions.csv_text import csv_cells, csv_records
 from wattledger.sources.landing import LandingZone
 
-# As many records as one task should handle. Exports are cut into files of this size, and the
-# records of a larger file are shared out as soon as it is split.
-RECORDS_PER_FILE = 250_000
-
 
 @dataclass(frozen=True)
 class Feed:
@@ -78,11 +73,16 @@ TAX = Feed(
         "annual_tax_npr": ("annualTaxNpr", "annual_tax_npr"),
     },
 )
+RESALE = Feed(
+    "resale_feed",
+    ("resale_by_brand",),
+    {"brand": ("brand",), "age_years": ("ageYears",), "retained_pct": ("retainedPct",)},
+)
 FEEDS = (TRACKER, PRICE_CHANGES, BRANDS, TAX)
 
 REQUIRED_DATASETS = tuple(dataset for feed in FEEDS for dataset in feed.datasets)
-# Resale values are landed for the record, but no table is loaded from them.
-DATASETS = (*REQUIRED_DATASETS, "resale_by_brand")
+# Resale values are landed for analyses, but the daily job loads no table from them.
+DATASETS = (*REQUIRED_DATASETS, *RESALE.datasets)
 
 
 class UnreadableFeedError(Exception):
@@ -99,8 +99,8 @@ def number_files(files: DataFrame) -> DataFrame:
 
 def unreadable_days(files: DataFrame, days: Collection[date]) -> dict[date, UnreadableFeedError]:
     """An error for each of the days whose landed `files` can't supply every feed."""
-    datasets = files.groupBy("as_of_date", "dataset").agg(F.bool_and("is_utf8").alias("readable"))
-    readable = {(row.as_of_date, row.dataset) for row in datasets.where("readable").collect()}
+    datasets = files.groupBy("as_of_date", "dataset").agg(F.bool_and("is_readable")).collect()
+    readable = {(day, dataset) for day, dataset, all_readable in datasets if all_readable}
     errors = {}
     for day in days:
         if lacking := ", ".join(name for name in REQUIRED_DATASETS if (day, name) not in readable):
@@ -109,45 +109,39 @@ def unreadable_days(files: DataFrame, days: Collection[date]) -> dict[date, Unre
 
 
 def read_feed(
-    zone: LandingZone, feed: Feed, files: DataFrame, days: Collection[date] | None = None
+    zone: LandingZone,
+    feed: Feed,
+    files: DataFrame,
+    days: Collection[date] | None = None,
+    own_line_ids: bool = False,
 ) -> DataFrame:
-    """One line per record of the landed `files` of a feed, with empty cells as null.
+    """One line per record of the readable landed `files` of a feed, with empty cells as null.
 
-    `line_id` orders a day's lines. It follows `download_id` and the order within the file, unless
-    the file numbers its lines itself.
+    All files are read by position in one scan, and each file's header then says which cell is
+    which. `line_id` orders a day's lines by `download_id` and the order within the file. With
+    `own_line_ids`, a column of that name in the file takes its place.
     """
-    origins = files.select(
-        "location", "download_id", "dataset", "as_of_date", F.col("filename").alias("source_file")
+    files = files.where(F.col("is_readable") & F.col("dataset").isin(*feed.datasets))
+    columns = {**feed.columns, "line_id": ("line_id",) if own_line_ids else ()}
+    headers = [header for spellings in columns.values() for header in spellings]
+    places = ", ".join(f"int(array_position(header, '{name}')) AS `{name}`" for name in headers)
+    origins = files.selectExpr(
+        *("location", "download_id", "dataset", "as_of_date", "has_crlf"),
+        "filename AS source_file",
+        f"struct({places}) AS place",
     )
-    columns = {**feed.columns, "line_id": ("line_id",)}
-    records = _split_files(zone.read(feed.datasets, days), columns)
-    is_oversized = F.col("dataset").isin(*feed.datasets) & (F.col("row_count") > RECORDS_PER_FILE)
-    if not files.where(is_oversized).isEmpty():
-        records = records.repartition("location", "record_no")
-    lines = _read_cells(records, columns).join(origins, "location")
-    file_order = F.shiftleft(F.col("download_id").cast("bigint"), 32) + F.col("record_no")
-    return lines.withColumn("line_id", F.coalesce(F.col("line_id").try_cast("bigint"), file_order))
+    width = origins.selectExpr("max(greatest(place.*))").first()[0] or 0
 
+    def first_filled(spellings: tuple[str, ...]) -> Column:
+        cell = r"nullif(trim(TRAILING if(has_crlf, '\r', '') FROM get(cells, place.`{}` - 1)), '')"
+        return F.expr(f"coalesce({', '.join([*map(cell.format, spellings), 'NULL'])})")
 
-def _split_files(files: DataFrame, columns: Mapping[str, tuple[str, ...]]) -> DataFrame:
-    """Each file's numbered records, with the places of the known headers in its own header."""
-    headers = [header for spellings in columns.values() for header in spellings]
-    places = ", ".join(f"int(array_position(_header, '{name}')) AS `{name}`" for name in headers)
-    text = F.ltrim("content", F.lit("\N{BYTE ORDER MARK}"))
-    return (
-        files.select("location", csv_records(text).alias("_records"))
-        .withColumn("_header", csv_cells(F.get("_records", 0)))
-        .selectExpr("location", "_records", f"struct({places}) AS _place")
-        .selectExpr("location", "_place", "posexplode_outer(_records) AS (record_no, _record)")
+    lines = (
+        zone.records(feed.datasets, width, days)
         .where("record_no > 0")
+        .join(origins, "location")
+        .withColumns({name: first_filled(spellings) for name, spellings in columns.items()})
+        .drop("cells", "place", "has_crlf")
     )
-
-
-def _read_cells(records: DataFrame, columns: Mapping[str, tuple[str, ...]]) -> DataFrame:
-    values = (f"coalesce({', '.join(map(_cell, own))}) AS {name}" for name, own in columns.items())
-    split = records.withColumn("_cells", csv_cells(F.col("_record")))
-    return split.selectExpr("location", "bigint(record_no) AS record_no", *values)
-
-
-def _cell(header: str) -> str:
-    return f"nullif(get(_cells, _place.`{header}` - 1), '')"
+    file_order = F.shiftleft(F.col("download_id").cast("bigint"), 32) + F.col("record_no")
+    return lines.withColumn("line_id", F.coalesce(F.col("line_id").try_cast("bigint"), file_order))

@@ -1,7 +1,10 @@
 """Reading and writing single files from inside tasks."""
 
+import io
 import re
+import shutil
 import uuid
+from typing import BinaryIO
 
 from pyarrow import fs
 from pyspark.sql import Column
@@ -12,15 +15,17 @@ from wattledger.runtime import ship_with_tasks
 ship_with_tasks(__name__)
 
 CHECKSUM_SUFFIX = ".sha256"
+CHUNK_BYTES = 1 << 20
 
-_PLAIN_NAME = r"^[A-Za-z0-9][A-Za-z0-9._-]{0,199}(?<!\.sha256|\._COPYING_)\z"
+_SPECIAL_SUFFIXES = "sha256|_COPYING_|bz2|deflate|gz|gzip|lz4|snappy|zst|zstd"
+_PLAIN_NAME = rf"^(?!.*\.(?i:{_SPECIAL_SUFFIXES})\z)[A-Za-z0-9][A-Za-z0-9._-]{{0,199}}\z"
 
 
 def name_on_disk(name: Column) -> Column:
     """A name from the data as a safe file name.
 
     Ordinary names stay. One that could leave its folder, be hidden from Spark, be too long or pass
-    for a checksum file is replaced by its hash.
+    for a checksum or a compressed file is replaced by its hash.
     """
     return F.when(name.rlike(_PLAIN_NAME), name).otherwise(F.concat(F.lit("~"), F.sha2(name, 256)))
 
@@ -31,20 +36,28 @@ class SharedFiles:
     def __init__(self, root_uri: str):
         self._files, self._root = fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", root_uri))
 
+    def open(self, location: str) -> BinaryIO:
+        """The file's bytes as a stream."""
+        return self._files.open_input_stream(f"{self._root}/{location}", None, CHUNK_BYTES)
+
     def read(self, location: str) -> bytes | None:
         """The file's bytes, or None if it doesn't exist."""
         try:
-            with self._files.open_input_file(f"{self._root}/{location}") as file:
+            with self.open(location) as file:
                 return file.read()
         except FileNotFoundError:
             return None
 
     def write(self, location: str, content: bytes) -> None:
         """Put the file in place in one step, so that a lost or repeated task leaves no torn one."""
+        self.copy(location, io.BytesIO(content))
+
+    def copy(self, location: str, source: BinaryIO) -> None:
+        """Write a stream of any length, a chunk at a time, and put it in place in one step."""
         target = f"{self._root}/{location}"
         folder = target.rpartition("/")[0]
         draft = f"{folder}/.draft-{uuid.uuid4().hex}"
         self._files.create_dir(folder)
         with self._files.open_output_stream(draft, compression=None) as file:
-            file.write(content)
+            shutil.copyfileobj(source, file, CHUNK_BYTES)
         self._files.move(draft, target)

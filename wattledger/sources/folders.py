@@ -58,18 +58,33 @@ class Folder:
 
 
 class VersionLog:
-    """Numbered documents, of which the highest is in force."""
+    """Documents numbered without gaps from 0 or 1, of which the highest is in force."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._folder = Folder(spark, path)
 
     def latest(self) -> tuple[int, Any] | None:
-        """The number and the document of the version in force, if there is one."""
-        names = self._folder.names("[0-9]*.json")
-        if not names:
+        """The number and the document of the version in force, if there is one.
+
+        It is found by doubling and bisecting, so the versions are never listed.
+        """
+        version, beyond = 0, 1
+        while self._has(beyond):
+            version, beyond = beyond, 2 * beyond
+        while beyond - version > 1:
+            middle = (version + beyond) // 2
+            version, beyond = (middle, beyond) if self._has(middle) else (version, middle)
+        if not version and not self._has(0):
             return None
-        return int(names[-1].removesuffix(".json")), self._folder.read_json(names[-1])
+        return version, self._folder.read_json(_version_file(version))
 
     def publish(self, version: int, document: Any) -> None:
         """Put a version in force. Raises `FileExistsError` if another writer got there first."""
-        self._folder.write_json(f"{version:012d}.json", document)
+        self._folder.write_json(_version_file(version), document)
+
+    def _has(self, version: int) -> bool:
+        return self._folder.has(_version_file(version))
+
+
+def _version_file(version: int) -> str:
+    return f"{version:012d}.json"

@@ -1,18 +1,26 @@
 """The landing zone: every downloaded file, byte for byte, under dataset/day/ with its checksum."""
 
-from collections.abc import Collection, Iterable, Iterator
+import csv
+import hashlib
+import io
+from collections.abc import Collection, Iterable, Iterator, Mapping
 from datetime import date
 from functools import partial
+from typing import Any, BinaryIO
+from urllib.parse import unquote
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
 from wattledger.functions.csv_text import csv_row_count
 from wattledger.operators.dedupe import last_per_key
 from wattledger.operators.ordering import with_previous
 from wattledger.runtime import local_rows, materialize, materialize_sized, ship_with_tasks
-from wattledger.sources.files import CHECKSUM_SUFFIX, SharedFiles, name_on_disk
+from wattledger.sources.files import CHECKSUM_SUFFIX, CHUNK_BYTES, SharedFiles, name_on_disk
 from wattledger.sources.folders import Folder
 
 ship_with_tasks(__name__)
@@ -20,17 +28,35 @@ ship_with_tasks(__name__)
 FILE_KEY = ["dataset", "as_of_date", "filename"]
 DOWNLOAD_ORDER = ["fetched_at", "download_id"]
 
+_LANDED = pa.schema(
+    {
+        "checksum_sha256": pa.string(),
+        "written": pa.bool_(),
+        "is_readable": pa.bool_(),
+        "header": pa.list_(pa.string()),
+        "row_count": pa.int64(),
+        "has_crlf": pa.bool_(),
+    }
+)
+_MAX_CELL_LENGTH = 1 << 30
+_CSV_DIALECT = {
+    "multiLine": True,
+    "encoding": "UTF-8",
+    # With a fixed line end, Spark leaves the line breaks within quotes as they are.
+    "lineSep": "\n",
+    "escape": '"',
+    # The default would swallow a NUL next to a quote. U+FFFF is reserved never to occur in text.
+    "charToEscapeQuoteEscaping": "\uffff",
+}
+
 
 def describe_downloads(downloads: DataFrame) -> DataFrame:
-    """Add each download's location in the zone, its checksum and its number of records."""
-    text = F.col("content").cast("string")
-    parts = name_on_disk(F.col("dataset")), "as_of_date", name_on_disk(F.col("filename"))
+    """Add the location in the zone, the checksum and the record count of each `content`."""
     return downloads.withColumns(
         {
-            "location": F.concat_ws("/", *parts),
+            "location": _location(),
             "checksum_sha256": F.sha2("content", 256),
-            "row_count": csv_row_count(text),
-            "is_utf8": F.is_valid_utf8(text),
+            "row_count": csv_row_count(F.col("content").cast("string")),
         }
     )
 
@@ -48,12 +74,15 @@ class LandingZone:
         self._folder = Folder(spark, root)
 
     def land(self, downloads: DataFrame) -> DataFrame:
-        """Land one download per file now, and return their descriptions without the content.
+        """Land one download per file now, and describe it: its checksum, `header` and `row_count`.
 
-        A file is `written` unless it is there with the same checksum and isn't `forced`.
+        A download has its bytes as `content`, or at a `uri`, from where they are streamed. A file
+        is `written` unless it is there with the same checksum and isn't `forced`.
         """
-        files = describe_downloads(downloads).withColumn("content", F.col("content").cast("binary"))
-        schema = files.drop("content").withColumn("written", F.lit(True)).schema
+        files = downloads.withColumn("location", _location())
+        if "content" in files.columns:
+            files = files.withColumn("content", F.col("content").cast("binary"))
+        schema = StructType([*files.drop("content").schema, *from_arrow_schema(_LANDED)])
         return materialize_sized(files.mapInArrow(partial(_land_batches, self._folder.uri), schema))
 
     def land_history(self, downloads: DataFrame) -> DataFrame:
@@ -80,8 +109,15 @@ class LandingZone:
         outcome = turns.join(landed.select("download_id", "written"), "download_id", "left")
         return outcome.withColumn("is_current", F.isnotnull("written")).drop("written")
 
-    def read(self, datasets: Iterable[str], days: Collection[date] | None = None) -> DataFrame:
-        """The `location` and `content` of the files of some datasets, of all days or of some."""
+    def records(
+        self, datasets: Iterable[str], width: int, days: Collection[date] | None = None
+    ) -> DataFrame:
+        """The first `width` `cells` of each record in some datasets' files, of all days or of some.
+
+        Each has its file's `location`, and a `record_no` that is 0 for the header. A file streams
+        through one task, since quoted line breaks leave no safe place to split it. A record that
+        ends in CRLF keeps the CR in its last cell, unless that is quoted.
+        """
         wanted = None if days is None else {str(day) for day in days}
         folders = [
             f"{self._folder.path}/{dataset}/{day}"
@@ -91,17 +127,36 @@ class LandingZone:
         ]
         spark = self._folder.spark
         if not folders:
-            return local_rows(spark, [], "location string, content string")
+            return local_rows(spark, [], "location string, cells array<string>, record_no bigint")
+        names = [f"cell_{place}" for place in range(max(width, 2))]
+        reader = spark.read.schema(", ".join(f"{name} string" for name in names))
+        number = F.arrow_udf(_places_in_runs, "bigint").asNondeterministic()
         return (
-            spark.read.load(folders, format="binaryFile")
+            reader.csv(folders, **_CSV_DIALECT)
             .where(~F.col("_metadata.file_name").endswith(CHECKSUM_SUFFIX))
-            .select(
-                F.substring_index("path", "/", -3).alias("location"),
-                F.col("content").cast("string"),
-            )
+            .where(~F.col(names[0]).eqNullSafe("\r") | F.isnotnull(names[1]))
+            .select(F.substring_index("_metadata.file_path", "/", -3), F.array(*names))
+            .toDF("location", "cells")
+            .withColumn("record_no", number(F.xxhash64("location")))
         )
 
 
+def _location() -> Column:
+    parts = name_on_disk(F.col("dataset")), "as_of_date", name_on_disk(F.col("filename"))
+    return F.concat_ws("/", *parts)
+
+
+def _places_in_runs(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """Count from 0 within each run of equal values, which spares sorting a file's records."""
+    previous, count = None, 0
+    for values in (batch.to_numpy() for batch in batches):
+        places = np.arange(len(values))
+        begins = np.append(values[0] != previous, values[1:] != values[:-1])
+        places -= np.maximum.accumulate(np.where(begins, places, -count))
+        previous, count = values[-1], places[-1] + 1
+        yield pa.array(places)
+
+
 def _landed_checksum(files: SharedFiles, location: str) -> str | None:
     stored = files.read(location + CHECKSUM_SUFFIX)
     return stored.decode(errors="replace").strip() if stored else None
@@ -116,20 +171,45 @@ def _landed_checksums(root_uri: str, locations: pa.Array) -> pa.Array:
 def _land_batches(root_uri: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     files = SharedFiles(root_uri)
     for batch in batches:
-        downloads = batch.select(["location", "content", "checksum_sha256", "forced"]).to_pylist()
-        written = [_land_file(files, **download) for download in downloads]
-        yield batch.drop_columns("content").append_column("written", pa.array(written, pa.bool_()))
-
-
-def _land_file(
-    files: SharedFiles, location: str, content: bytes, checksum_sha256: str, forced: bool
-) -> bool:
-    landed = _landed_checksum(files, location)
-    if landed == checksum_sha256 and not forced:
-        return False
-    if landed:
-        # Should the task die halfway, the old checksum must not vouch for the new content.
-        files.write(location + CHECKSUM_SUFFIX, b"")
-    files.write(location, content)
-    files.write(location + CHECKSUM_SUFFIX, f"{checksum_sha256}\n".encode())
-    return True
+        landed = [each | _land_file(files, each) | _outline(each) for each in batch.to_pylist()]
+        kept = [field for field in batch.schema if field.name != "content"]
+        yield pa.RecordBatch.from_pylist(landed, pa.schema([*kept, *_LANDED]))
+
+
+def _open(download: Mapping[str, Any]) -> BinaryIO:
+    if "content" in download:
+        return io.BytesIO(download["content"])
+    folder, _, name = download["uri"].rpartition("/")
+    return SharedFiles(folder).open(unquote(name))
+
+
+def _land_file(files: SharedFiles, download: Mapping[str, Any]) -> dict[str, Any]:
+    location, digest = download["location"], hashlib.sha256()
+    with _open(download) as source:
+        while chunk := source.read(CHUNK_BYTES):
+            digest.update(chunk)
+    checksum, landed = digest.hexdigest(), _landed_checksum(files, location)
+    written = download["forced"] or checksum != landed
+    if written:
+        if landed:
+            # Should the task die halfway, the old checksum must not vouch for the new content.
+            files.write(location + CHECKSUM_SUFFIX, b"")
+        with _open(download) as source:
+            files.copy(location, source)
+        files.write(location + CHECKSUM_SUFFIX, f"{checksum}\n".encode())
+    return {"checksum_sha256": checksum, "written": written}
+
+
+def _outline(download: Mapping[str, Any]) -> dict[str, Any]:
+    """A file's header, number of records and line ends, unless it isn't CSV text in UTF-8."""
+    csv.field_size_limit(_MAX_CELL_LENGTH)
+    header, count, has_crlf, last_line = [], 0, False, ""
+    with io.TextIOWrapper(_open(download), "utf-8-sig", newline="") as text:
+        lines = ((last_line := line) for line in text)
+        try:
+            for record in csv.reader(lines):
+                header, count = header or record, count + bool(header and record)
+                has_crlf = has_crlf or last_line.endswith("\r\n")
+        except (UnicodeDecodeError, csv.Error):
+            return {"is_readable": False}
+    return {"is_readable": True, "header": header, "row_count": count, "has_crlf": has_crlf}

@@ -1,19 +1,61 @@
 """Landing and staging, run over a folder of Parquet tables into the session's shared folder."""
 
+from dataclasses import replace
+from datetime import timedelta
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wattledger.analytics.queries import latest_catalog
+from wattledger.analytics.resale import resale_values, retained_shares
+from wattledger.pages.candidates import page_candidates
 from wattledger.pages.extraction import parse_pages, variant_rows
 from wattledger.pages.queries import fetched_pages
 from wattledger.runtime import materialize, run_together, scratch_folder
 from wattledger.sources import feeds, landing
+from wattledger.sources.recording import MORNING, RecordedSite
 from wattledger.sources.tables import read_table
 from wattledger.warehouse import manifest, schema
 from wattledger.warehouse.staging import stage_feed, stage_variants, staging_table
-from wattledger.warehouse.store import Warehouse
+from wattledger.warehouse.store import Warehouse, partition_values
 
 # The id of the first run in a new warehouse.
 _RUN_ID = 1
+# The times of a day's three fetches, and whether each is forced.
+FETCH_RUNS = ((MORNING, False), (timedelta(hours=12), False), (timedelta(hours=18), True))
+
+
+def recorded_site(spark: SparkSession, data_dir: str) -> RecordedSite:
+    """The site as it was recorded each morning, with an empty page cache."""
+    responses = read_table(spark, data_dir, "site_responses")
+    return RecordedSite(spark, scratch_folder(spark, "page-cache"), responses=responses)
+
+
+def detail_page_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fetch every listed car's page three times a day, and return each attempt's outcome.
+
+    The morning run fills the day's cache, the noon run reuses it and asks again only for what had
+    failed, and the evening run is forced to ask for everything.
+    """
+    lines = read_table(spark, data_dir, "tracker_feed")
+    site, days = recorded_site(spark, data_dir), partition_values(lines, "as_of_date")
+    wanted = materialize(page_candidates(lines))
+    runs = (
+        replace(site, time_of_day=time_of_day)
+        .pages(days, lambda: wanted, force)
+        .withColumn("run_no", F.lit(run_no))
+        for run_no, (time_of_day, force) in enumerate(FETCH_RUNS, start=1)
+    )
+    return reduce(DataFrame.union, runs).select(
+        "run_no",
+        F.col("page_id").alias("line_id"),
+        "as_of_date",
+        F.col("url").alias("detail_url"),
+        "status",
+        "error",
+        F.sha2("html", 256).alias("page_sha256"),
+    )
 
 
 def feed_landing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,11 +116,24 @@ def variant_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     return staged.select("page_id", "position", "as_of_date", *names, "raw_json")
 
 
-def _land_and_stage(spark: SparkSession, data_dir: str, feed: feeds.Feed) -> DataFrame:
-    warehouse = Warehouse.scratch(spark, staging_table(feed))
+def resale_value_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each current model would be worth at each age that the resale files give its brand."""
+    files, lines = _land(spark, data_dir, feeds.RESALE)
+    timed = lines.join(files.select("download_id", "fetched_at"), "download_id")
+    shares = retained_shares(timed, ["as_of_date", *landing.DOWNLOAD_ORDER, "record_no"])
+    return resale_values(latest_catalog(spark, data_dir), shares)
+
+
+def _land(spark: SparkSession, data_dir: str, feed: feeds.Feed) -> tuple[DataFrame, DataFrame]:
+    """Land the last download of each of a feed's files; return the files and their lines."""
     zone = landing.LandingZone(spark, scratch_folder(spark, "landing"))
     of_feed = F.col("dataset").isin(*feed.datasets)
     downloads = read_table(spark, data_dir, "feed_downloads").where(of_feed)
     files = zone.land(landing.last_downloads(downloads))
-    lines = feeds.read_feed(zone, feed, files).withColumn("run_id", F.lit(_RUN_ID))
+    return files, feeds.read_feed(zone, feed, files)
+
+
+def _land_and_stage(spark: SparkSession, data_dir: str, feed: feeds.Feed) -> DataFrame:
+    warehouse = Warehouse.scratch(spark, staging_table(feed))
+    lines = _land(spark, data_dir, feed)[1].withColumn("run_id", F.lit(_RUN_ID))
     return stage_feed(warehouse, feed, lines, [_RUN_ID]).drop("line_id", "run_id", "loaded_at")

@@ -1,4 +1,4 @@
-"""The live catalog site as the source of the daily job. All requests are made by executors."""
+"""The catalog site as the source of the daily job. All requests are made by executors."""
 
 import time
 import urllib.parse
@@ -8,12 +8,12 @@ from dataclasses import dataclass, field
 from datetime import date
 from functools import partial
 from http.client import HTTPException
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattledger.operators.dedupe import first_per_key
 from wattledger.operators.joins import lookup
 from wattledger.runtime import local_rows, materialize, ship_with_tasks
 from wattledger.settings import SITE_URL
@@ -24,7 +24,7 @@ from wattledger.sources.folders import Folder
 
 ship_with_tasks(__name__)
 
-_ATTEMPT = "location string, html string, error string"
+_ATTEMPT = "location string, first_line bigint, html string, error string"
 _FETCH_ERRORS = (OSError, HTTPException, ValueError)
 
 
@@ -37,20 +37,22 @@ class Client:
     timeout_seconds: float = 30
     user_agent: str = "wattledger/0.1"
 
-    def get(self, url: str) -> tuple[bytes, str | None]:
-        """The body at an address, and the file name that the site suggests for it."""
-        address = urllib.parse.quote(url, safe="%/:?=&@[]")
-        request = urllib.request.Request(address, headers={"User-Agent": self.user_agent})
-        try:
-            with urllib.request.urlopen(request, timeout=self.timeout_seconds) as response:
-                return response.read(), response.headers.get_filename()
-        finally:
+    def open(self, request: Mapping) -> BinaryIO:
+        """The response to a request for its `url`, as a stream."""
+        address = urllib.parse.quote(request["url"], safe="%/:?=&@[]")
+        named = urllib.request.Request(address, headers={"User-Agent": self.user_agent})
+        return urllib.request.urlopen(named, timeout=self.timeout_seconds)
+
+    def in_turn(self, requests: pa.RecordBatch) -> Iterator[dict]:
+        """The requests, with a pause after each, whether it succeeds or not."""
+        for request in requests.to_pylist():
+            yield request
             time.sleep(self.pause_seconds)
 
 
 @dataclass(frozen=True)
 class Site:
-    """The site's datasets and model pages. Pages are cached per day under `cache_root`.
+    """The site's datasets and model pages, both of which are kept per day under `cache_root`.
 
     A dataset is served at data/DATASET.csv, unless `dataset_paths` says otherwise.
     """
@@ -61,6 +63,8 @@ class Site:
     dataset_paths: Mapping[str, str] = field(default_factory=dict)
     client: Client = Client()
 
+    numbers_lines = False
+
     def downloads(self, days: Sequence[date]) -> DataFrame:
         """Download every dataset now. The site has only its current state, so one day at a time."""
         if len(days) != 1:
@@ -71,50 +75,62 @@ class Site:
             for name, path in paths.items()
         ]
         requests = local_rows(self.spark, wanted, "dataset string, as_of_date date, url string")
-        download = partial(_download_batches, self.client)
-        return materialize(self._throttled(requests).mapInArrow(download, DOWNLOAD_COLUMNS))
+        download = partial(_download_batches, self.client, Folder(self.spark, self.cache_root).uri)
+        return materialize(self._dispatched(requests).mapInArrow(download, DOWNLOAD_COLUMNS))
 
     def pages(self, days: Sequence[date], wanted: Candidates, force: bool) -> DataFrame:
-        """One attempt per candidate vehicle and day, with its `status`: cached, fetched or failed.
+        """One attempt per candidate, with its `status`: cached, fetched or failed.
 
-        A page in the day's cache is reused unless forced, and a failure leaves `html` null and
-        says why in `error`. Only the requests are throttled; the cache is read at full width.
+        A page in the day's cache is reused unless forced, so candidates that share an address cost
+        one request. A failure leaves `html` null, says why in `error`, and leaves the cache alone.
+        Only the requests are throttled; the cache is read at full width.
         """
         cache_uri = Folder(self.spark, self.cache_root).uri
         file_name = name_on_disk(F.concat("cache_name", F.lit(".html")))
-        vehicles = first_per_key(wanted(), ["as_of_date", "natural_key"], ["line_id"]).select(
-            F.col("line_id").alias("page_id"),
-            "as_of_date",
-            F.col("kind_code").alias("kind"),
-            F.col("brand_name").alias("brand"),
-            F.col("model_name").alias("model"),
-            F.col("detail_url").alias("url"),
-            F.concat_ws("/", "as_of_date", file_name).alias("location"),
+        candidates = materialize(
+            wanted().select(
+                F.col("line_id").cast("bigint").alias("page_id"),
+                "as_of_date",
+                F.col("kind_code").alias("kind"),
+                F.col("brand_name").alias("brand"),
+                F.col("model_name").alias("model"),
+                F.col("detail_url").alias("url"),
+                F.concat_ws("/", "as_of_date", file_name).alias("location"),
+            )
         )
         cached_html = F.arrow_udf(lambda places: _cached_pages(cache_uri, places), "string")
-        html = F.lit(None).cast("string") if force else cached_html("location")
-        pages = materialize(vehicles.select("location", "url").distinct().withColumn("html", html))
-
-        missing = self._throttled(pages.where(F.isnull("html")))
+        pages = materialize(
+            candidates.groupBy("location", "as_of_date", "url")
+            .agg(F.min("page_id").alias("first_line"))
+            .withColumn("html", F.lit(None).cast("string") if force else cached_html("location"))
+        )
+        missing = self._dispatched(pages.where(F.isnull("html")).drop("html"))
         fetch = partial(_fetch_batches, self.client, cache_uri)
-        outcome = F.when(F.isnull("html"), "failed").otherwise("fetched")
-        fetched = materialize(missing.mapInArrow(fetch, _ATTEMPT)).withColumn("status", outcome)
-        reused = pages.where(F.isnotnull("html")).drop("url").withColumn("status", F.lit("cached"))
-        return lookup(vehicles, fetched.unionByName(reused, allowMissingColumns=True), ["location"])
+        outcomes = materialize(missing.mapInArrow(fetch, _ATTEMPT)).unionByName(
+            pages.where(F.isnotnull("html")).select("location", "html"), allowMissingColumns=True
+        )
+        status = (
+            F.when(F.isnull("html"), "failed")
+            .when(F.lit(force) | (F.col("page_id") == F.col("first_line")), "fetched")
+            .otherwise("cached")
+        )
+        return lookup(candidates, outcomes, ["location"]).withColumn("status", status)
 
-    def _throttled(self, requests: DataFrame) -> DataFrame:
+    def _dispatched(self, requests: DataFrame) -> DataFrame:
+        """The requests, dealt out to one task for each connection."""
         return requests.repartition(self.client.connections, "url")
 
 
 def _download_batches(
-    client: Client, batches: Iterable[pa.RecordBatch]
+    client: Client, cache_uri: str, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for request in batch.to_pylist():
-            content, suggested_name = client.get(request.pop("url"))
-            filename = suggested_name or "{dataset}_{as_of_date}.csv".format(**request)
-            download = {**request, "filename": filename, "content": content}
-            yield pa.RecordBatch.from_pylist([download])
+    for request in (request for batch in batches for request in client.in_turn(batch)):
+        dataset, day = request["dataset"], request["as_of_date"]
+        with client.open(request) as response:
+            SharedFiles(cache_uri).copy(f"{day}/{dataset}.csv", response)
+            filename = response.headers.get_filename() or f"{dataset}_{day}.csv"
+        file = {"filename": filename, "uri": f"{cache_uri}/{day}/{dataset}.csv"}
+        yield pa.RecordBatch.from_pylist([{"dataset": dataset, "as_of_date": day, **file}])
 
 
 def _cached_pages(cache_uri: str, locations: pa.Array) -> pa.Array:
@@ -125,20 +141,21 @@ def _cached_pages(cache_uri: str, locations: pa.Array) -> pa.Array:
 def _fetch_batches(
     client: Client, cache_uri: str, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    cache = SharedFiles(cache_uri)
-    schema = pa.schema(dict.fromkeys(("location", "html", "error"), pa.string()))
+    cache, outcome = SharedFiles(cache_uri), pa.schema({"html": pa.string(), "error": pa.string()})
     for batch in batches:
-        attempts = [_fetch(client, cache, row["url"], row["location"]) for row in batch.to_pylist()]
-        yield pa.RecordBatch.from_pylist(attempts, schema)
+        attempts = [request | _fetch(client, cache, request) for request in client.in_turn(batch)]
+        asked = batch.select(["location", "first_line"]).schema
+        yield pa.RecordBatch.from_pylist(attempts, pa.schema([*asked, *outcome]))
 
 
-def _fetch(client: Client, cache: SharedFiles, url: str, location: str) -> dict[str, str]:
+def _fetch(client: Client, cache: SharedFiles, request: Mapping) -> dict[str, str]:
     try:
-        page, _ = client.get(url)
+        with client.open(request) as response:
+            page = response.read()
     except _FETCH_ERRORS as error:
-        return {"location": location, "error": str(error)}
-    cache.write(location, page)
-    return {"location": location, "html": _as_text(page)}
+        return {"error": str(error)}
+    cache.write(request["location"], page)
+    return {"html": _as_text(page)}
 
 
 def _as_text(page: bytes) -> str:

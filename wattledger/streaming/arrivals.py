@@ -8,6 +8,10 @@ from pyspark.sql.streaming import StreamingQuery
 from wattledger.sources.deliveries import PAGE_COLUMNS
 from wattledger.sources.feeds import PRICE_CHANGES, TRACKER, Feed
 from wattledger.warehouse.store import Warehouse
+from wattledger.warehouse.table import Table
+
+# So many micro-batches may pile up in a partition before it is rewritten as one.
+APPENDS_PER_COMPACTION = 256
 
 
 def _line_columns(feed: Feed) -> str:
@@ -51,3 +55,9 @@ def start_stream(
         .trigger(**trigger)
         .start()
     )
+
+
+def append_changes(table: Table, changes: DataFrame) -> None:
+    """Write only what a micro-batch changed, and now and then fold the changes together."""
+    table.append(changes)
+    table.compact(APPENDS_PER_COMPACTION)

@@ -1,19 +1,19 @@
 """Streams over the price list and the model pages. The order of arrival doesn't matter to them."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wattledger.cleaning.catalog import CATALOG_MEASURES, clean_catalog
-from wattledger.cleaning.variants import VEHICLE_DAY, clean_variants
-from wattledger.operators.dedupe import last_per_key
-from wattledger.operators.merge import upsert
+from wattledger.cleaning.variants import clean_variants
 from wattledger.pages.extraction import parse_pages, variant_rows
-from wattledger.runtime import materialize, spread
-from wattledger.streaming.arrivals import start_stream
+from wattledger.runtime import spread
+from wattledger.streaming.arrivals import append_changes, start_stream
 from wattledger.warehouse import schema
 from wattledger.warehouse.dimensions import FEED_ORDER
-from wattledger.warehouse.store import Warehouse, partition_values
+from wattledger.warehouse.store import Warehouse
 
 
 def track_latest_catalog(
@@ -21,14 +21,10 @@ def track_latest_catalog(
 ) -> StreamingQuery:
     """Keep every vehicle's newest prices and specifications, and its sightings, in a table.
 
-    Spark's state holds one row per vehicle. A micro-batch emits the whole state of the vehicles it
-    touched, so writing it twice counts no line twice.
+    Spark's state holds one row per vehicle. A micro-batch appends the whole state of the vehicles
+    it touched, so writing it twice counts no line twice.
     """
     table = warehouse[schema.LIVE_CATALOG].create()
-
-    def load(changed: DataFrame) -> None:
-        table.replace(upsert(table.read(), changed, ["natural_key"]))
-
     states = (
         clean_catalog(lines)
         .groupBy("natural_key")
@@ -40,6 +36,7 @@ def track_latest_catalog(
         )
         .select("*", "newest.*")
     )
+    load = partial(append_changes, table)
     return start_stream(warehouse, "latest_catalog", states, load, interval)
 
 
@@ -50,10 +47,6 @@ def track_page_variants(
     table = warehouse[schema.LIVE_VARIANTS].create()
 
     def load(batch: DataFrame) -> None:
-        extracted = clean_variants(variant_rows(parse_pages(spread(batch))))
-        variants = materialize(table.spec.conform(extracted))
-        both = variants.union(table.read(partition_values(variants, "as_of_date")))
-        latest = last_per_key(both, [*VEHICLE_DAY, "variant_name"], ["page_id", "position"])
-        table.replace_partitions(latest)
+        append_changes(table, clean_variants(variant_rows(parse_pages(spread(batch)))))
 
     return start_stream(warehouse, "page_variants", pages, load, interval)

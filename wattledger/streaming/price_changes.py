@@ -17,8 +17,8 @@ from wattledger.functions.keys import brand_labels, event_month
 from wattledger.functions.measures import price_move
 from wattledger.operators.dedupe import first_per_key
 from wattledger.operators.merge import absent_from
-from wattledger.runtime import materialize, run_together
-from wattledger.streaming.arrivals import start_stream
+from wattledger.runtime import materialize, materialize_sized, run_together
+from wattledger.streaming.arrivals import append_changes, start_stream
 from wattledger.warehouse import schema
 from wattledger.warehouse.dimensions import FEED_ORDER, load_dates, with_vehicle_key
 from wattledger.warehouse.price_events import EVENT_KEY, load_events
@@ -39,9 +39,9 @@ def ingest_price_changes(
         writes = [
             partial(set_aside_unreadable_dates, warehouse, batch),
             partial(load_dates, warehouse, batch, events),
-            partial(load_events, warehouse, events, warehouse[schema.VEHICLES].read()),
         ]
         run_together(warehouse.spark, writes)
+        load_events(warehouse, events, warehouse[schema.VEHICLES].read())
 
     return start_stream(warehouse, "price_changes", lines, load, interval)
 
@@ -55,11 +55,15 @@ def count_weekly_moves(
 
     def load(batch: DataFrame) -> None:
         moves = materialize(batch.distinct())
-        months = partition_values(moves, "week_month")
-        unseen = absent_from(seen.read(months), moves, [*BRAND_WEEK, *EVENT_KEY])
-        seen.append(unseen.hint("rebalance", "week_month"))
+        weeks = partition_values(moves, "week_start")
+        of_weeks = seen.read({week.replace(day=1) for week in weeks})
+        touched = materialize_sized(moves.select(*BRAND_WEEK).distinct())
+        earlier = of_weeks.where(F.col("week_start").isin(weeks)).join(touched, BRAND_WEEK, "semi")
+        unseen = absent_from(earlier, moves, [*BRAND_WEEK, *EVENT_KEY])
+        append_changes(seen, unseen.hint("rebalance", "week_month"))
         # Counted anew rather than added to, so that a repeated micro-batch does no harm.
-        weekly.replace_partitions(_weekly_counts(seen.read(months)))
+        counts = _weekly_counts(earlier.unionByName(unseen))
+        append_changes(weekly, counts.hint("rebalance", "week_month"))
 
     week = week_start("change_date")
     placed = {"week_start": week, "week_month": F.trunc(week, "month"), "move_npr": price_move()}

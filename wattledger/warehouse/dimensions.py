@@ -30,19 +30,23 @@ def load_kinds(warehouse: Warehouse) -> None:
     table.append(absent_from(table.read(), kinds, ["kind_code"]).coalesce(1))
 
 
-def load_dates(warehouse: Warehouse, days: DataFrame, events: DataFrame) -> None:
+def load_dates(warehouse: Warehouse, days: DataFrame, events: DataFrame | None = None) -> None:
     """Insert the absent ones among the `as_of_date` of `days` and the `change_date` of `events`."""
     table = warehouse[schema.DATES]
-    dates = days.select(F.col("as_of_date").alias("full_date")).union(events.select("change_date"))
+    dates = days.select(F.col("as_of_date").alias("full_date"))
+    if events is not None:
+        dates = dates.union(events.select("change_date"))
     new_dates = absent_from(table.read(), dates.distinct(), ["full_date"])
     table.append(new_dates.withColumns(calendar_attributes("full_date")))
 
 
-def load_brands(warehouse: Warehouse, catalog: DataFrame, brand_snapshots: DataFrame) -> None:
+def load_brands(
+    warehouse: Warehouse, catalog: DataFrame, brand_snapshots: DataFrame | None = None
+) -> None:
     """Upsert the brands that either feed names. A known distributor is never blanked."""
-    named = brand_snapshots.select(*BRAND_KEY, *FEED_ORDER, "distributor").unionByName(
-        catalog.select(*BRAND_KEY).distinct(), allowMissingColumns=True
-    )
+    named = catalog.select(*BRAND_KEY, *FEED_ORDER, F.lit(None).cast("string").alias("distributor"))
+    if brand_snapshots is not None:
+        named = named.union(brand_snapshots.select(*named.columns))
     brands = named.groupBy(*BRAND_KEY).agg(
         last_known("distributor", F.struct(*FEED_ORDER)).alias("distributor")
     )
@@ -57,7 +61,7 @@ def load_brands(warehouse: Warehouse, catalog: DataFrame, brand_snapshots: DataF
     table.replace(merged)
 
 
-def load_vehicles(warehouse: Warehouse, enriched: DataFrame) -> None:
+def load_vehicles(warehouse: Warehouse, enriched: DataFrame, batch_id: int | None = None) -> None:
     """Upsert the listed vehicles as active, keeping their first sighting and known page details."""
     turn = F.struct(*FEED_ORDER)
     names, page_details = ["kind_code", "brand_name", "model_name"], ["detail_url", "body_type"]
@@ -67,17 +71,17 @@ def load_vehicles(warehouse: Warehouse, enriched: DataFrame) -> None:
             F.min_by(F.struct(*names), turn).alias("names"),
             *(last_known(name, turn).alias(name) for name in page_details),
             F.min("as_of_date").alias("first_seen_date"),
-            F.min("as_of_date").alias("inserted_on"),
             F.max("as_of_date").alias("last_seen_date"),
         )
         .select("*", "names.*", F.lit(True).alias("is_active"))
+        .withColumn("inserted_by", F.lit(batch_id))
     )
     table = warehouse[schema.VEHICLES]
     merged = upsert(
         table.read(),
         _stamped(vehicles),
         ["natural_key"],
-        keep=[*names, "source_system", "first_seen_date", "inserted_on"],
+        keep=[*names, "source_system", "first_seen_date", "inserted_by"],
         keep_if_null=page_details,
     )
     table.replace(merged)

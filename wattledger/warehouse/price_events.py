@@ -17,7 +17,7 @@ from wattledger.operators.merge import absent_from
 from wattledger.runtime import local_rows, materialize
 from wattledger.warehouse import schema
 from wattledger.warehouse.dimensions import FEED_ORDER, with_vehicle_key
-from wattledger.warehouse.store import Warehouse, now
+from wattledger.warehouse.store import Warehouse, now, partition_values
 
 CURSOR_NAME = "price_changes_date"
 EVENT_KEY = ["natural_event_key"]
@@ -59,6 +59,11 @@ def newest_change_date(events: DataFrame) -> date | None:
     return events.agg(F.max("change_date")).first()[0]
 
 
+def event_months(events: DataFrame) -> list[int]:
+    """The partitions of the fact that these events belong in."""
+    return partition_values(events.select(event_month().alias("event_month")), "event_month")
+
+
 def cursor_steps(events: DataFrame, cursor: date | None, full_reload: bool = False) -> DataFrame:
     """One row per delivery day, with its `cursor_before` and `cursor_after`.
 
@@ -88,10 +93,9 @@ def insert_events(
         return trail
 
     table = warehouse[schema.PRICE_EVENTS]
-    months = table.partitions()
     if cursor and not full_reload:
         events = events.where(F.col("change_date") > cursor)
-        months = [month for month in months if int(month) >= cursor.year * 100 + cursor.month]
+    months = event_months(events)
     accepted = _with_cursor(events, steps).where(_is_accepted())
     new_events = _linked(_new_events(accepted, table.read(months)), vehicles)
     stamps = {"delivered_on": F.col("as_of_date"), "event_month": event_month(), "loaded_at": now()}

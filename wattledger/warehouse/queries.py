@@ -4,20 +4,32 @@ Each takes the exported tables that it changes over into a new warehouse in the
 folder, loads all days of the feeds without a gate, and reads its result back from there.
 """
 
+import logging
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattledger.cleaning import queries as cleaned
 from wattledger.cleaning.price_changes import EVENT_VALUES
+from wattledger.cleaning.variants import with_value_measures, without_pages
+from wattledger.quality import gate
+from wattledger.runtime import local_rows, materialize_sized, run_together
 from wattledger.sources.tables import read_table
 from wattledger.warehouse import dimensions, maintenance, price_events, schema, setup
-from wattledger.warehouse.snapshots import load_snapshots, load_variant_specs
-from wattledger.warehouse.store import Warehouse, now
+from wattledger.warehouse.constraints import KeyViolationError
+from wattledger.warehouse.snapshots import as_snapshots, load_snapshots, load_variant_specs
+from wattledger.warehouse.store import Warehouse, now, partition_values
 from wattledger.warehouse.table import TableSpec
 
+log = logging.getLogger(__name__)
+
 # A stricter view of the two most lenient test cycles than the default factors take.
 REVISED_CYCLE_FACTORS = {"WLTP": "1", "CLTC": "0.80", "NEDC": "0.75", "MIDC": "0.88", "ARA": "0.90"}
 
+_WRITE_REPORT = """as_of_date date, offered bigint, missing_date bigint, missing_brand bigint,
+    missing_vehicle bigint, repeated_keys bigint, accepted boolean, fact_rows bigint"""
+
 
 def warehouse_init(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set up a warehouse, take over the export, set it up again, and count each table's rows."""
@@ -83,6 +95,37 @@ def catalog_snapshot_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return fact.select("as_of_date", "vehicle_key", *values)
 
 
+def key_checked_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Insert each day's catalog as it is, in one write, and tell what the keys made of that.
+
+    Only the days that pass the gate reach the dimensions, so the others may lack members there.
+    """
+    warehouse = Warehouse.scratch(spark)
+    setup.initialise(warehouse, export_dir=data_dir)
+    days = read_table(spark, data_dir, "tracker_feed").select("as_of_date").distinct()
+    catalog = materialize_sized(without_pages(cleaned.catalog_clean(spark, data_dir)))
+    refused = list(gate.refusals(gate.catalog_checks(catalog, days)))
+    sound = catalog.where(~F.col("as_of_date").isin(refused))
+    loads = (dimensions.load_dates, dimensions.load_brands, dimensions.load_vehicles)
+    run_together(spark, [partial(load, warehouse, sound) for load in loads])
+
+    fact, reports = warehouse[schema.SNAPSHOTS], []
+    rows = as_snapshots(warehouse, with_value_measures(catalog))
+    rows = materialize_sized(rows.hint("rebalance", "as_of_date"))
+    offered, fact_rows = dict(rows.groupBy("as_of_date").count().collect()), fact.read().count()
+    for day in partition_values(days, "as_of_date"):
+        report = {"as_of_date": day, "offered": offered.get(day, 0), "accepted": True}
+        try:
+            fact.append(rows.where(F.col("as_of_date") == day))
+            fact_rows += report["offered"]
+        except KeyViolationError as error:
+            log.warning("%s: %s", day, error)
+            report |= {f"missing_{key.removesuffix('_key')}": n for key, n in error.missing.items()}
+            report |= {"repeated_keys": error.repeated.get(fact.spec.grain), "accepted": False}
+        reports.append(report | {"fact_rows": fact_rows})
+    return local_rows(spark, reports, _WRITE_REPORT).fillna(0)
+
+
 def variant_spec_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The variant fact after an upsert of the staged variants, by vehicle, name and day."""
     warehouse = Warehouse.scratch(spark, schema.VARIANT_SPECS)

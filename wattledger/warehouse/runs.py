@@ -21,7 +21,7 @@ MAX_ERROR_LENGTH = 2000
 
 _RUN_COLUMNS = """run_id bigint, as_of_date date, mode string, status string, failed_check string,
     error_message string, rows_catalog bigint, rows_details bigint, rows_price_chg bigint,
-    cursor_date date"""
+    cursor_date date, pages_fetched bigint, pages_cached bigint, pages_failed bigint"""
 
 
 class Mode(StrEnum):
@@ -53,6 +53,9 @@ class Run:
     rows_details: int | None = None
     rows_price_chg: int | None = None
     cursor_date: date | None = None
+    pages_fetched: int = 0
+    pages_cached: int = 0
+    pages_failed: int = 0
 
     def failed(self, error: BaseException, check_name: str | None = None) -> "Run":
         """This run, ended by an error."""

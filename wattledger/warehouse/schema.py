@@ -53,7 +53,7 @@ RUNS = TableSpec(
     """run_id bigint, started_at timestamp_ntz NOT NULL, finished_at timestamp_ntz,
     mode string NOT NULL, status string NOT NULL, rows_catalog bigint, rows_details bigint,
     rows_price_chg bigint, error_message string, as_of_date date, failed_check string,
-    cursor_date date""",
+    cursor_date date, pages_fetched bigint, pages_cached bigint, pages_failed bigint""",
     key="run_id",
 )
 WATERMARKS = TableSpec(
@@ -76,12 +76,14 @@ DATES = TableSpec(
     """date_key int NOT NULL, full_date date NOT NULL, year int, quarter int, month int,
     month_name string, week_of_year int, day_of_week int, day_name string, is_weekend boolean""",
     grain=("date_key",),
+    checked=True,
 )
 VEHICLE_KINDS = TableSpec(
     "dim_vehicle_kind",
     "kind_key bigint, kind_code string NOT NULL, kind_label string NOT NULL",
     key="kind_key",
     grain=("kind_code",),
+    checked=True,
 )
 BRANDS = TableSpec(
     "dim_brand",
@@ -89,22 +91,27 @@ BRANDS = TableSpec(
     source_system string NOT NULL, updated_at timestamp_ntz NOT NULL""",
     key="brand_key",
     grain=("kind_code", "brand_name"),
+    checked=True,
+    references=(("kind_code", VEHICLE_KINDS),),
 )
-# inserted_on is the day whose load added the vehicle, and null for rows that were taken over.
+# inserted_by is the id of the batch that added the vehicle, and null for rows that were taken over.
 VEHICLES = TableSpec(
     "dim_vehicle",
     """vehicle_key bigint, source_system string NOT NULL, kind_code string NOT NULL,
     brand_name string NOT NULL, model_name string NOT NULL, natural_key string NOT NULL,
     detail_url string, body_type string, is_active boolean NOT NULL, first_seen_date date,
-    last_seen_date date, updated_at timestamp_ntz NOT NULL, inserted_on date""",
+    last_seen_date date, updated_at timestamp_ntz NOT NULL, inserted_by bigint""",
     key="vehicle_key",
     grain=("natural_key",),
+    checked=True,
+    references=(("kind_code", VEHICLE_KINDS),),
 )
 PROVINCES = TableSpec(
     "dim_province",
     "province_key bigint, province_name string NOT NULL",
     key="province_key",
     grain=("province_name",),
+    checked=True,
 )
 TAX_BANDS = TableSpec(
     "dim_tax_band",
@@ -112,6 +119,8 @@ TAX_BANDS = TableSpec(
     band string NOT NULL, annual_tax_npr {RUPEES}, verified boolean""",
     key="tax_band_key",
     grain=("province_key", "vehicle_type", "band"),
+    checked=True,
+    references=(("province_key", PROVINCES),),
 )
 
 # Facts.
@@ -125,6 +134,8 @@ SNAPSHOTS = TableSpec(
     key="snapshot_key",
     grain=("as_of_date", "vehicle_key"),
     partition_by="as_of_date",
+    checked=True,
+    references=(("date_key", DATES), ("brand_key", BRANDS), ("vehicle_key", VEHICLES)),
 )
 VARIANT_SPECS = TableSpec(
     "fact_variant_spec",
@@ -134,6 +145,8 @@ VARIANT_SPECS = TableSpec(
     key="variant_spec_key",
     grain=("as_of_date", "vehicle_key", "variant_name"),
     partition_by="as_of_date",
+    checked=True,
+    references=(("vehicle_key", VEHICLES),),
 )
 PRICE_EVENTS = TableSpec(
     "fact_price_change",
@@ -145,6 +158,8 @@ PRICE_EVENTS = TableSpec(
     key="price_change_key",
     grain=("natural_event_key",),
     partition_by="event_month",
+    checked=True,
+    references=(("date_key", DATES), ("vehicle_key", VEHICLES)),
 )
 
 CORE_TABLES = (
@@ -183,17 +198,27 @@ PRICE_CHANGE_QUARANTINE = TableSpec(
     f"line_id bigint NOT NULL, as_of_date date NOT NULL, {_PRICE_CHANGE_CELLS}",
     partition_by="as_of_date",
 )
+PAGE_QUARANTINE = TableSpec(
+    "quarantine_pages",
+    """as_of_date date NOT NULL, natural_key string NOT NULL, reason string NOT NULL,
+    page_id bigint NOT NULL, position int NOT NULL, raw_json string NOT NULL""",
+    partition_by="as_of_date",
+)
 LIVE_CATALOG = TableSpec(
     "live_catalog",
     f"""natural_key string NOT NULL, first_seen_date date NOT NULL, last_seen_date date NOT NULL,
     lines bigint NOT NULL, {_PRICES}, battery_kwh {KWH}, range_km {KM}, motor_kw {KW}""",
+    grain=("natural_key",),
+    newest_by=("lines",),
 )
 LIVE_VARIANTS = TableSpec(
     "live_variants",
     f"""as_of_date date NOT NULL, natural_key string NOT NULL, variant_name string NOT NULL,
     page_id bigint NOT NULL, position int NOT NULL, {_SPECS}, drivetrain string,
     price_npr {RUPEES}""",
+    grain=("as_of_date", "natural_key", "variant_name"),
     partition_by="as_of_date",
+    newest_by=("page_id", "position"),
 )
 _BRAND_WEEK = "week_start date NOT NULL, kind_code string NOT NULL, brand_name string NOT NULL"
 SEEN_PRICE_MOVES = TableSpec(
@@ -206,7 +231,9 @@ WEEKLY_PRICE_MOVES = TableSpec(
     "weekly_price_moves",
     f"""{_BRAND_WEEK}, events bigint NOT NULL, rises bigint NOT NULL, cuts bigint NOT NULL,
     largest_cut_npr {RUPEES}, week_month date NOT NULL""",
+    grain=("week_month", "week_start", "kind_code", "brand_name"),
     partition_by="week_month",
+    newest_by=("events",),
 )
 PRICE_DROP_ALERTS = TableSpec(
     "price_drop_alerts",

@@ -6,7 +6,6 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattledger.analytics.views import analytical_views, latest_catalog
 from wattledger.functions.keys import event_month
 from wattledger.runtime import run_together
 from wattledger.sources.tables import read_table
@@ -15,6 +14,7 @@ from wattledger.warehouse.dimensions import load_dates, load_kinds
 from wattledger.warehouse.price_events import newest_change_date, store_cursor
 from wattledger.warehouse.store import Warehouse
 from wattledger.warehouse.table import TableSpec
+from wattledger.warehouse.views import create_views
 
 
 def initialise(warehouse: Warehouse, export_dir: str | None = None) -> None:
@@ -25,7 +25,7 @@ def initialise(warehouse: Warehouse, export_dir: str | None = None) -> None:
     create_tables(warehouse)
     imports = [partial(take_over, warehouse, export_dir)] if export_dir else []
     run_together(warehouse.spark, [partial(load_kinds, warehouse), *imports])
-    register_views(warehouse)
+    create_views(warehouse)
 
 
 def create_tables(warehouse: Warehouse) -> None:
@@ -33,14 +33,6 @@ def create_tables(warehouse: Warehouse) -> None:
     run_together(warehouse.spark, [warehouse[spec].create for spec in schema.CORE_TABLES])
 
 
-def register_views(warehouse: Warehouse) -> None:
-    """Create or replace the five analytical views in this session, over the tables as of now."""
-    latest = latest_catalog(warehouse[schema.SNAPSHOTS].read(), warehouse[schema.VEHICLES].read())
-    views = analytical_views(latest, warehouse[schema.PRICE_EVENTS].read())
-    for name, view in zip(views, run_together(warehouse.spark, views.values())):
-        view.createOrReplaceTempView(f"v_{name}")
-
-
 def take_over(warehouse: Warehouse, export_dir: str) -> None:
     """Copy the exported tables of a Parquet folder into a new warehouse, keys included.
 
@@ -88,7 +80,7 @@ def _copy_jobs(
             rows = rows.withColumn("event_month", event_month())
         if spec.partition_by:
             rows = rows.hint("rebalance", spec.partition_by)
-        warehouse[spec].append(rows)
+        warehouse[spec].adopt(rows)
 
     def derive_cursor() -> None:
         events = read_table(warehouse.spark, export_dir, schema.PRICE_EVENTS.name)

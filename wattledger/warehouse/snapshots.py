@@ -8,8 +8,10 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wattledger.cleaning.variants import VEHICLE_DAY
 from wattledger.functions.dates import date_key
 from wattledger.operators.dedupe import last_per_key
+from wattledger.operators.joins import lookup
 from wattledger.operators.merge import upsert
 from wattledger.runtime import materialize
 from wattledger.warehouse import schema
@@ -46,11 +48,36 @@ def load_snapshots(
 
     last_lines = last_per_key(keyed.where(found), table.spec.grain, ["line_id"])
     incoming = last_lines.withColumns({"date_key": date_key("as_of_date"), "loaded_at": now()})
-    stored = table.read(load.loaded)
-    table.replace_partitions(upsert(stored, incoming, table.spec.grain, keep=["date_key"]))
+    merged = upsert(table.read(load.loaded), incoming, table.spec.grain, keep=["date_key"])
+    table.replace_partitions(merged.hint("rebalance", "as_of_date"))
     return load
 
 
+def as_snapshots(warehouse: Warehouse, catalog: DataFrame) -> DataFrame:
+    """Catalog rows as plain inserts for the snapshot fact, with nothing merged or dropped.
+
+    A row whose vehicle or brand is unknown gets a key of its own that nothing has, so that the
+    fact refuses it. Of members that share a natural key, one with a snapshot that day is chosen.
+    """
+    vehicles, brands = warehouse[schema.VEHICLES], warehouse[schema.BRANDS]
+    stored = warehouse[schema.SNAPSHOTS].read(partition_values(catalog, "as_of_date"))
+    in_use = (
+        stored.join(vehicles.read(), "vehicle_key")
+        .groupBy(*VEHICLE_DAY)
+        .agg(F.min("vehicle_key").alias("used_key"))
+    )
+    keyed = with_dimension_keys(catalog, vehicles.read(), brands.read())
+    unused = F.monotonically_increasing_id() + (max(vehicles.last_key, brands.last_key) + 1)
+    return lookup(keyed, in_use, VEHICLE_DAY).withColumns(
+        {
+            "vehicle_key": F.coalesce("used_key", "vehicle_key", unused),
+            "brand_key": F.coalesce("brand_key", unused),
+            "date_key": date_key("as_of_date"),
+            "loaded_at": now(),
+        }
+    )
+
+
 def load_variant_specs(
     warehouse: Warehouse, variants: DataFrame, vehicles: DataFrame, order: Sequence[str]
 ) -> None:
@@ -61,4 +88,5 @@ def load_variant_specs(
     table = warehouse[schema.VARIANT_SPECS]
     keyed = with_vehicle_key(variants, vehicles).where(F.isnotnull("vehicle_key"))
     incoming = last_per_key(keyed, table.spec.grain, order).withColumn("loaded_at", now())
-    table.replace_partitions(upsert(table.read(days), incoming, table.spec.grain))
+    merged = upsert(table.read(days), incoming, table.spec.grain)
+    table.replace_partitions(merged.hint("rebalance", "as_of_date"))

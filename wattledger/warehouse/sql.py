@@ -11,6 +11,7 @@ from wattledger.cleaning.sql import (
     enriched_catalog,
 )
 from wattledger.functions.sql import estimate, price_per, yyyymmdd
+from wattledger.quality.sql import CATALOG_QUALITY_GATE
 from wattledger.warehouse.queries import REVISED_CYCLE_FACTORS
 
 STORED_DATES = """
@@ -197,3 +198,34 @@ SELECT price_change_key, natural_key,
        vehicle_key
 FROM orphans LEFT JOIN dim_vehicle USING (natural_key)
 """
+
+KEY_CHECKED_LOAD = f"""
+WITH catalog AS ({CATALOG_CLEAN}), sound AS (
+    FROM catalog ANTI JOIN (FROM ({CATALOG_QUALITY_GATE}) WHERE NOT passed) USING (as_of_date)
+), judged AS (
+    SELECT as_of_date,
+           as_of_date NOT IN (FROM ({STORED_DATES}) UNION SELECT as_of_date FROM sound) AS no_date,
+           [kind_code, brand_name] NOT IN (
+               SELECT [kind_code, brand_name] FROM (FROM dim_brand UNION ALL BY NAME FROM sound)
+           ) AS no_brand,
+           natural_key NOT IN (
+               SELECT natural_key FROM dim_vehicle UNION SELECT natural_key FROM sound
+           ) AS no_vehicle,
+           line_id > min(line_id) OVER (PARTITION BY as_of_date, natural_key) OR EXISTS (
+               FROM fact_catalog_snapshot s JOIN dim_vehicle v USING (vehicle_key)
+               WHERE s.as_of_date = catalog.as_of_date AND v.natural_key = catalog.natural_key
+           ) AS repeats
+    FROM catalog
+), days AS (
+    SELECT as_of_date, count(no_date) AS offered, count(*) FILTER (no_date) AS missing_date,
+           count(*) FILTER (no_brand) AS missing_brand,
+           count(*) FILTER (no_vehicle) AS missing_vehicle,
+           count(*) FILTER (repeats AND NOT no_vehicle) AS repeated_keys,
+           missing_date + missing_brand + missing_vehicle + repeated_keys = 0 AS accepted
+    FROM (SELECT DISTINCT as_of_date FROM tracker_feed) LEFT JOIN judged USING (as_of_date)
+    GROUP BY as_of_date
+)
+SELECT *, (SELECT count(*) FROM fact_catalog_snapshot)
+          + (sum(if(accepted, offered, 0)) OVER (ORDER BY as_of_date))::BIGINT AS fact_rows
+FROM days
+"""

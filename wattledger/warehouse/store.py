@@ -1,5 +1,7 @@
 """A warehouse: a folder with one sub-folder per table."""
 
+import threading
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
@@ -9,6 +11,10 @@ from pyspark.sql import functions as F
 from wattledger.runtime import scratch_folder
 from wattledger.warehouse.table import Table, TableSpec
 
+# For each session, the root of the warehouse that it follows, and whom to tell of a write there.
+_subscriptions: dict[SparkSession, tuple[str, Callable[[str], None]]] = {}
+_one_at_a_time = threading.Lock()
+
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -26,7 +32,18 @@ class Warehouse:
         return warehouse
 
     def __getitem__(self, spec: TableSpec) -> Table:
-        return Table(self.spark, spec, f"{self.root}/{spec.name}")
+        return Table(self.spark, spec, f"{self.root}/{spec.name}", self._announce)
+
+    def subscribe(self, listener: Callable[[str], None]) -> None:
+        """Have the name of each table reported that this process writes. One listener a session."""
+        with _one_at_a_time:
+            _subscriptions[self.spark] = self.root, listener
+
+    def _announce(self, table: str) -> None:
+        with _one_at_a_time:
+            for root, listener in _subscriptions.values():
+                if root == self.root:
+                    listener(table)
 
 
 def now() -> Column:

@@ -6,7 +6,7 @@ nothing is overwritten or deleted. A table has one writer at a time.
 """
 
 import uuid
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from functools import cached_property
 from typing import Any
@@ -15,8 +15,10 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from wattledger.operators.dedupe import last_per_key
 from wattledger.runtime import local_rows
 from wattledger.sources.folders import Folder, VersionLog
+from wattledger.warehouse.constraints import check_keys
 
 _WHOLE_TABLE = ""
 
@@ -27,6 +29,9 @@ class TableSpec:
 
     key: its surrogate key. grain: the columns that tell its rows apart.
     partition_by: the date or integer column that it is partitioned by.
+    checked: whether a write that repeats the key or the grain, or breaks a reference, is refused.
+    references: columns, each with the table that has to know its values.
+    newest_by: changes are appended, and of rows of one grain the greatest in these columns counts.
     """
 
     name: str
@@ -34,6 +39,9 @@ class TableSpec:
     key: str | None = None
     grain: tuple[str, ...] = ()
     partition_by: str | None = None
+    checked: bool = False
+    references: tuple[tuple[str, "TableSpec"], ...] = ()
+    newest_by: tuple[str, ...] = ()
 
     @cached_property
     def schema(self) -> StructType:
@@ -57,11 +65,18 @@ class TableSpec:
 
 
 class Table:
-    """A table in a folder of its own."""
-
-    def __init__(self, spark: SparkSession, spec: TableSpec, path: str):
+    """A table in a folder of its own. It refers to those of its neighbours that exist."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        spec: TableSpec,
+        path: str,
+        after_write: Callable[[str], None] = lambda name: None,
+    ):
         self.spark = spark
         self.spec = spec
+        self._path, self._after_write = path, after_write
         self._data = Folder(spark, f"{path}/data")
         self._log = VersionLog(spark, f"{path}/versions")
 
@@ -70,9 +85,13 @@ class Table:
         """The greatest surrogate key given out so far."""
         return self._current()[1]["last_key"]
 
+    def exists(self) -> bool:
+        """Whether the table was created."""
+        return self._log.latest() is not None
+
     def create(self) -> "Table":
         """Create the table empty, unless it exists."""
-        if self._log.latest() is None:
+        if not self.exists():
             self._log.publish(0, {"columns": self.spec.columns, "last_key": 0, "folders": {}})
         return self
 
@@ -84,16 +103,18 @@ class Table:
         """The rows as of now, of all partitions or of some. Later writes don't affect them."""
         folders = self._current()[1]["folders"]
         chosen = folders if partitions is None else {str(value) for value in partitions}
-        paths = [f"{self._data.path}/{name}" for value in chosen for name in folders.get(value, [])]
-        if not paths:
-            return local_rows(self.spark, [], self.spec.columns)
-        reader = self.spark.read.schema(self.spec.schema).option("basePath", self._data.path)
-        return reader.parquet(*sorted(paths)).selectExpr(*self.spec.schema.names)
+        rows = self._scan(name for value in chosen for name in folders.get(value, []))
+        order = self.spec.newest_by
+        return last_per_key(rows, self.spec.grain, order) if order else rows
 
     def append(self, rows: DataFrame) -> None:
         """Add rows. Here as in every write, those without a surrogate key get a new one."""
         self._write(rows, cleared=(), replace_written=False)
 
+    def adopt(self, rows: DataFrame) -> None:
+        """Add rows that another system stored, without judging their keys."""
+        self._write(rows, cleared=(), replace_written=False, trusted=True)
+
     def replace(self, rows: DataFrame) -> None:
         """Make these the table's only rows."""
         self._write(rows, cleared=self.partitions(), replace_written=True)
@@ -102,9 +123,10 @@ class Table:
         """Replace the partitions that `rows` has, and those `cleared`, and leave the others."""
         self._write(rows, cleared, replace_written=True)
 
-    def compact(self) -> None:
-        """Rewrite the partitions that appends have scattered over several folders."""
-        scattered = [value for value, names in self._current()[1]["folders"].items() if names[1:]]
+    def compact(self, max_folders: int = 1) -> None:
+        """Rewrite the partitions that appends have scattered over more folders than that."""
+        folders = self._current()[1]["folders"]
+        scattered = [value for value, names in folders.items() if len(names) > max_folders]
         if scattered:
             columns = [self.spec.partition_by] if self.spec.partition_by else []
             self.replace_partitions(self.read(scattered).hint("rebalance", *columns))
@@ -130,17 +152,44 @@ class Table:
             raise FileNotFoundError(f"Table {self.spec.name} is missing; initialise the warehouse")
         return current
 
-    def _write(self, rows: DataFrame, cleared: Iterable[Any], replace_written: bool) -> None:
+    def _scan(self, folders: Iterable[str]) -> DataFrame:
+        paths = sorted(f"{self._data.path}/{name}" for name in folders)
+        if not paths:
+            return local_rows(self.spark, [], self.spec.columns)
+        reader = self.spark.read.schema(self.spec.schema).option("basePath", self._data.path)
+        return reader.parquet(*paths).selectExpr(*self.spec.schema.names)
+
+    def _write(
+        self, rows: DataFrame, cleared: Iterable[Any], replace_written: bool, trusted: bool = False
+    ) -> None:
         version, state = self._current()
         folder = f"write=v{version + 1}-{uuid.uuid4().hex}"
         count, last_key = self._save(self.spec.conform(rows), folder, state["last_key"])
         written = self._written_partitions(folder) if count else {}
         gone = {str(value) for value in cleared} | (set(written) if replace_written else set())
         folders = {value: names for value, names in state["folders"].items() if value not in gone}
+        if written and self.spec.checked and not trusted:
+            self._check(
+                written=written.values(),
+                replaced=[name for value in gone for name in state["folders"].get(value, [])],
+                kept=[name for value in written for name in folders.get(value, [])],
+            )
         for value, name in written.items():
             folders[value] = [*folders.get(value, []), name]
         if folders != state["folders"]:
             self._log.publish(version + 1, {**state, "last_key": last_key, "folders": folders})
+            self._after_write(self.spec.name)
+
+    def _check(self, **sides: Iterable[str]) -> None:
+        """Only touched partitions are read: a grain fixes the partition, and new keys are new."""
+        spec, root = self.spec, self._path.rpartition("/")[0]
+        tables = {name: Table(self.spark, to, f"{root}/{to.name}") for name, to in spec.references}
+        check_keys(
+            spec.name,
+            unique=[key for key in ((spec.key,), spec.grain) if any(key)],
+            targets={name: table.read() for name, table in tables.items() if table.exists()},
+            **{side: self._scan(folders) for side, folders in sides.items()},
+        )
 
     def _save(self, rows: DataFrame, folder: str, last_key: int) -> tuple[int, int]:
         """Write the rows to a new folder; return their number and the greatest key afterwards."""
