@@ -58,12 +58,13 @@ def format_chats(
         F.floor(F.min("position") / turns_per_part).cast("int").alias("part")
     )
     kept = parts.select("conv_id", "part").distinct().join(_maximal(prefixes), "conv_id")
+    in_order = F.sort_array(F.collect_list(F.struct("turn", "role", "digest", "text")))
     gathered = (
         turns.join(materialize_sized(parts.where("part > 0")), _SLICE, "left")
         .fillna({"part": 0})
         .join(kept, ["conv_id", "part"])
         .groupBy("conv_id", "part", "n_copies")
-        .agg(F.sort_array(F.collect_list(F.struct("turn", "role", "digest", "text"))).alias("turns"))
+        .agg(in_order.alias("turns"))
         .withColumn("turns", F.filter("turns", lambda t, i: ~t.eqNullSafe(F.get("turns", i - 1))))
     )
     return gathered.select(

@@ -106,7 +106,7 @@ class ItemIndex:
             order = np.lexsort((owners, seeds))
             order = order[run_offsets(seeds[order], owners[order])[:-1]]
             self._seeds[width] = seeds[order], owners[order]
-            self._maybe[seeds >> np.uint64(64 - _FILTER_BITS)] = True
+            self._maybe[_filter_slots(seeds)] = True
 
     def search(self, texts: pa.Array) -> pa.Array:
         """The items in each text, with their fewest edits."""
@@ -124,7 +124,7 @@ class ItemIndex:
         found = defaultdict(list)
         for width, hashes in _window_hashes(words, self._seeds):
             seeds = self._seeds[width][0]
-            at = np.flatnonzero(self._maybe[(hashes >> np.uint64(64 - _FILTER_BITS)).view(np.int64)])
+            at = np.flatnonzero(self._maybe[_filter_slots(hashes)])
             at = at[seeds.take(np.searchsorted(seeds, hashes[at]), mode="clip") == hashes[at]]
             texts = np.searchsorted(offsets, at, "right") - 1
             bounds = run_offsets(texts)
@@ -181,6 +181,10 @@ def normalized_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return hash_strings(words), offsets
 
 
+def _filter_slots(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> np.uint64(64 - _FILTER_BITS)).view(np.int64)
+
+
 def _window_hashes(words: np.ndarray, widths: Iterable[int]) -> Iterator[tuple[int, np.ndarray]]:
     """For each width, the hash of that many words from every position."""
     hashes = np.zeros(len(words) + 1, np.uint64)

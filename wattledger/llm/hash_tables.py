@@ -47,8 +47,8 @@ class HashTable:
             "codes": narrowed(np.append(codes + 1, 0)),
             "rows": narrowed(np.stack([column[examples] for column in values], axis=1).ravel()),
         }
-        lists = {name: pa.ListArray.from_arrays([0, len(part)], part) for name, part in parts.items()}
-        batch, content = pa.record_batch(lists), pa.BufferOutputStream()
+        lists = [pa.ListArray.from_arrays([0, len(part)], part) for part in parts.values()]
+        batch, content = pa.record_batch(lists, names=list(parts)), pa.BufferOutputStream()
         with pa.ipc.new_file(content, batch.schema) as file:
             file.write(batch)
         SharedFiles(self.uri).write(f"{shard}.arrow", content.getvalue())

@@ -33,7 +33,7 @@ _CLUTTER_WORDS = frozenset(
     "ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb "
     "breadcrumbs comment comments complementary consent contentinfo cookie cookies dialog footer "
     "gdpr masthead menu modal nav navbar navigation newsletter notice pagination popup promo "
-    "related replies share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
+    "related replies share sharing sidebar social sponsor sponsored subscribe toolbar".split()
 )
 
 _MARKUP = re.compile(
@@ -108,7 +108,8 @@ class Outline:
                 self._open_counts[tag] += 1
         elif tag not in _VOID_TAGS:
             self._in_link |= tag == "a"
-            muting = tag == self._muted[0] if self._muted else _purpose(tag, attributes) == "clutter"
+            is_clutter = _purpose(tag, attributes) == "clutter"
+            muting = tag == self._muted[0] if self._muted else is_clutter
             if muting and not attributes.endswith("/"):
                 self._muted_depth = self._muted_depth if self._muted else len(self._open)
                 self._muted.append(tag)
@@ -152,7 +153,7 @@ class Outline:
 
 @lru_cache(maxsize=1 << 12)
 def _purpose(tag: str, attributes: str) -> str | None:
-    """What the start tag calls the element: "clutter", "main", "article", "header" or nothing."""
+    """What the start tag calls the element: clutter, main, article, header, h1 or nothing."""
     values = {name.lower(): value for name, value in _ATTRIBUTE.findall(attributes)}
     names = " ".join(values.get(name, "") for name in ("class", "id", "role"))
     words = set() if tag in ("html", "body") else set(map(str.lower, _NAME_WORD.findall(names)))
@@ -165,4 +166,6 @@ def _purpose(tag: str, attributes: str) -> str | None:
         return "article"
     if words & _CLUTTER_WORDS and not words & {"has", "no", "with"}:
         return "clutter"
+    if tag == "h1":
+        return tag
     return "header" if tag == "header" or "header" in words else None

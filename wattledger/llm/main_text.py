@@ -1,6 +1,6 @@
 """The main text of web pages, with each site's template learned from the site's other pages."""
 
-from collections.abc import Collection, Iterable, Iterator
+from collections.abc import Collection, Iterable
 from itertools import accumulate, compress
 
 import pyarrow as pa
@@ -36,10 +36,11 @@ def extract_main_text(
     White space in a block becomes one space, and blocks are joined by line breaks. Every row gets
     a result: null markup gives the empty text, and a page without a host has no template.
     """
-    templates = site_templates(pages, min_pages, min_share)
-    by_host = templates.groupBy("host").agg(
-        F.collect_list("digest").alias("around"),
-        F.collect_list(F.when(F.col("share") >= min_share_in_article, F.col("digest"))).alias("within"),
+    everywhere = F.when(F.col("share") >= min_share_in_article, F.col("digest"))
+    by_host = (
+        site_templates(pages, min_pages, min_share)
+        .groupBy("host")
+        .agg(F.collect_list("digest").alias("around"), F.collect_list(everywhere).alias("within"))
     )
     others = F.struct(*(pages[f"`{name}`"] for name in pages.drop("html", "text").columns))
     hosted = pages.select(others.alias("page"), _host().alias("host"), "html")
@@ -75,9 +76,13 @@ def site_templates(pages: DataFrame, min_pages: int, min_share: float) -> DataFr
 def main_text(page: Outline, around: Collection[int] = (), within: Collection[int] = ()) -> str:
     """One page's text, given its template's digests for use around and within articles.
 
-    The text is taken from the page's articles, or failing that from its <main>, or from all of it.
+    What is left is taken from the articles with a headline, or from the other articles unless
+    they are teasers beside a headline, or from <main>, or else from all blocks that aren't links.
     """
 
+    def marked(purpose: str) -> list[Subtree]:
+        return [subtree for subtree in page.subtrees if subtree.purpose == purpose]
+
     def covered(subtrees: Iterable[Subtree]) -> list[int]:
         changes = [0] * (len(page.blocks) + 1)
         for subtree in subtrees:
@@ -85,38 +90,34 @@ def main_text(page: Outline, around: Collection[int] = (), within: Collection[in
             changes[subtree.end] -= 1
         return list(accumulate(changes))
 
-    in_article, in_main = (
-        covered(subtree for subtree in page.subtrees if subtree.purpose == purpose)
-        for purpose in ("article", "main")
-    )
-    deleted = covered(_unwanted(page, in_article, in_main, around, within))
-    prose = [2 * linked < len(block) for block, linked in zip(page.blocks, page.linked)]
-    for region in (in_article, in_main, prose):
-        kept = [inside and not gone for inside, gone in zip(region, deleted)]
-        if any(kept):
-            return "\n".join(compress(page.blocks, kept))
-    return ""
-
-
-def _unwanted(
-    page: Outline,
-    in_article: list[int],
-    in_main: list[int],
-    around: Collection[int],
-    within: Collection[int],
-) -> Iterator[Subtree]:
-    """Template and clutter. Whatever wraps the <main> is layout, however it is named."""
-    last_main = -1
-    for subtree in page.subtrees:
-        if subtree.purpose == "main":
-            last_main = subtree.first
-        inside = in_article[subtree.first]
+    def text_of(region: Iterable) -> str:
+        kept = (inside and not gone for inside, gone in zip(region, deleted))
+        return "\n".join(compress(page.blocks, kept))
+
+    in_article, in_main, in_headline = map(covered, map(marked, ("article", "main", "h1")))
+    headlines = list(accumulate(in_headline, initial=0))
+    sizes = list(accumulate(map(len, page.blocks), initial=0))
+    titled = {tree for tree in page.subtrees if headlines[tree.end] > headlines[tree.first]}
+
+    unwanted, last_main = [], -1
+    for tree in page.subtrees:
+        last_main = tree.first if tree.purpose == "main" else last_main
+        # Whatever wraps <main>, or the headline and most of the text, is layout under any name.
+        holds_most = 2 * (sizes[tree.end] - sizes[tree.first]) > sizes[-1]
+        is_layout = last_main >= tree.first or (tree in titled and holds_most)
         if (
-            subtree.digest in (within if inside else around)
-            or (subtree.purpose == "clutter" and last_main < subtree.first)
-            or (subtree.purpose == "header" and not inside and not in_main[subtree.first])
+            tree.digest in (within if in_article[tree.first] else around)
+            or (tree.purpose == "clutter" and not is_layout)
+            or (tree.purpose == "header" and not in_article[tree.first] + in_main[tree.first])
         ):
-            yield subtree
+            unwanted.append(tree)
+    deleted = covered(unwanted)
+
+    if story := text_of(covered(titled.intersection(marked("article")))):
+        return story
+    prose = (2 * linked < len(block) for block, linked in zip(page.blocks, page.linked))
+    articles, everything = text_of(in_article), text_of(in_main) or text_of(prose)
+    return articles if articles and not text_of(in_headline) else everything
 
 
 def _host() -> Column:

@@ -95,7 +95,8 @@ class MTree:
                 for later, chosen in ((False, within & ~aside), (True, within & aside)):
                     if chosen.any():
                         visit = page.children[entry], who[chosen], to_entries[chosen, column, None]
-                        heapq.heappush(queue, (later, least[chosen, column].min(), next(tickets), *visit))
+                        turn = later, least[chosen, column].min(), next(tickets)
+                        heapq.heappush(queue, (*turn, *visit))
         return best.ids, best.scores
 
     def _between(self, some: np.ndarray, others: np.ndarray) -> np.ndarray:

@@ -95,7 +95,8 @@ class Vocabulary:
         """
         texts = pc.replace_substring(texts, SPACE_MARK, " ")
         if self.leading_space:
-            texts = pc.if_else(pc.equal(texts, ""), texts, pc.binary_replace_slice(texts, 0, 0, " "))
+            spaced = pc.binary_replace_slice(texts, 0, 0, " ")
+            texts = pc.if_else(pc.equal(texts, ""), texts, spaced)
         data, offsets = string_bytes(texts)
         spaces = data == ord(" ")
         begins = np.zeros(len(data) + 1, bool)

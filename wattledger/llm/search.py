@@ -75,8 +75,8 @@ def _parts(rows: DataFrame, numbers_per_part: int) -> int:
 
 
 def _search_cell(k: int, queries: pa.Table, candidates: pa.Table) -> pa.Table:
-    lengths = [pc.max(pc.list_value_length(side["vector"])).as_py() for side in (queries, candidates)]
-    width = max(length or 0 for length in lengths)
+    lengths = (pc.max(pc.list_value_length(side["vector"])) for side in (queries, candidates))
+    width = max(length.as_py() or 0 for length in lengths)
     (query_ids, query_vectors), (ids, vectors) = _matrix(queries, width), _matrix(candidates, width)
     if not len(ids) or not len(query_ids):
         return _MATCHES.empty_table()

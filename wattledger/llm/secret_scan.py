@@ -110,13 +110,13 @@ def _random_spans(text: Column, min_length: int, rate: float) -> Column:
         return F.coalesce(p_value, F.lit(0.0)) * F.length(run) / min_length
 
     def secret_lengths(runs: Column) -> Column:
-        def not_cleared(p_values: Column) -> Column:
-            return let(
-                discovery_threshold(p_values, rate),
-                lambda cut: F.zip_with(runs, p_values, lambda run, p: F.when(p > cut, F.length(run))),
-            )
+        def not_cleared(p_values: Column, cut: Column) -> Column:
+            return F.zip_with(runs, p_values, lambda run, p: F.when(p > cut, F.length(run)))
 
-        return let(F.transform(runs, weighted_p_value), not_cleared)
+        return let(
+            F.transform(runs, weighted_p_value),
+            lambda ps: let(discovery_threshold(ps, rate), lambda cut: not_cleared(ps, cut)),
+        )
 
     key_character = "[A-Za-z0-9+/_-]"
     pattern = f"(?<!{key_character}){key_character}{{{min_length},}}"

@@ -96,8 +96,8 @@ def _report_slice(batch: pa.RecordBatch, size: int, shards: int) -> Iterator[pa.
     starts, holders = postings[order], np.diff(postings)[order]
     bounds = run_offsets(signatures[order])
     circles = mix(rows[:1]) + np.arange(len(bounds) - 1, dtype=np.uint64)
-    shingles = shingles[starts]
-    yield pack(shingles, shards, [shingles, np.repeat(circles, np.diff(bounds)), holders], _SHINGLES)
+    reports = [shingles[starts], np.repeat(circles, np.diff(bounds)), holders]
+    yield pack(reports[0], shards, reports, _SHINGLES)
 
     starts, holders = starts[bounds[:-1]], holders[bounds[:-1]]
     wordless = np.flatnonzero(set_sizes == 0)

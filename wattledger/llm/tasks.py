@@ -1,18 +1,18 @@
 """Running this package's NumPy code inside Spark tasks, on slices of bounded size."""
 
 import io
+import uuid
 import zipfile
 from collections.abc import Callable, Iterator
 from pathlib import Path
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from wattledger.llm.arrays import offsets_of, run_offsets
-from wattledger.runtime import scratch_folder
+from wattledger.runtime import shared_folder
 from wattledger.sources.folders import Folder
 
 SLICE_BYTES = 4 << 20
@@ -33,9 +33,9 @@ def ship_library(spark: SparkSession) -> None:
     with zipfile.ZipFile(archive, "w") as files:
         for module in package.rglob("*.py"):
             files.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    folder = Folder(spark, scratch_folder(spark, "library"))
-    folder.write_bytes("wattledger-tasks.zip", archive.getvalue())
-    context.addPyFile(f"{folder.uri}/wattledger-tasks.zip")
+    folder, name = Folder(spark, shared_folder(spark)), f"wattledger-{uuid.uuid4().hex}.zip"
+    folder.write_bytes(name, archive.getvalue())
+    context.addPyFile(f"{folder.uri}/{name}")
     _shipped_to.add(context.applicationId)
 
 
