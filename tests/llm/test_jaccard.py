@@ -51,11 +51,11 @@ def related_texts() -> list[str]:
 @given(
     members=st.lists(st.tuples(st.sets(st.integers(0, 7)), st.integers(0, 2)), min_size=1),
     weights=st.lists(st.integers(1, 9), min_size=8, max_size=8),
-    anchor=st.integers(0, 3),
+    is_anchor=st.lists(st.booleans(), min_size=8, max_size=8).map(np.array),
     percent=st.sampled_from([30, 80, 100]),
 )
-def test_the_tree_finds_the_pairs_whose_first_common_token_is_not_before_the_anchor(
-    members, weights, anchor, percent
+def test_the_tree_finds_the_pairs_whose_first_common_token_is_an_anchor(
+    members, weights, is_anchor, percent
 ):
     weights, sets = np.array(weights), [tokens for tokens, _ in members]
     sizes = np.array([weights[list(tokens)].sum() + own for tokens, own in members])
@@ -63,10 +63,10 @@ def test_the_tree_finds_the_pairs_whose_first_common_token_is_not_before_the_anc
     for i, j in combinations(range(len(sets)), 2):
         overlap = weights[list(sets[i] & sets[j])].sum()
         similar = 100 * overlap >= percent * (sizes[i] + sizes[j] - overlap)
-        if overlap and similar and min(sets[i] & sets[j]) >= anchor:
+        if overlap and similar and is_anchor[min(sets[i] & sets[j])]:
             expected.add((i, j))
     ordered, everyone = [np.array(sorted(tokens), int) for tokens in sets], range(len(sets))
-    links = PrefixTree(ordered, sizes, weights, everyone).links(everyone, anchor, percent)
+    links = PrefixTree(ordered, sizes, weights, everyone).links(everyone, is_anchor, percent)
     assert sorted((i, j) for j, linked in links for i in linked) == sorted(expected)
 
 

@@ -1,9 +1,9 @@
 """An exact Jaccard self-join of documents' word shingles, by prefix trees, and its groups.
 
 Equal sets are joined as one. Two sets can only link if their rarest common token is among the
-first few of both, so a set goes to the tries of those tokens, its anchors. An anchor with many sets
-is cut into chunks, and each pair of chunks is a cell of bounded size. A cell returns link counts
-and a spanning forest, never its pairs.
+first few of both, their anchors. Every anchor has a home, where all sets with that anchor meet in a
+trie. A home with many sets is cut into chunks, and each pair of chunks is a cell of bounded size. A
+cell returns link counts and a spanning forest, never its pairs.
 """
 
 from collections.abc import Iterator
@@ -28,7 +28,7 @@ MIN_PERCENT = 80
 SETS_PER_CHUNK = 1 << 12
 TOKENS_PER_CHUNK = 1 << 19
 
-_CELL = ["anchor", "low_chunk", "high_chunk"]
+_CELL = ["home", "low_chunk", "high_chunk"]
 _ROWS_PER_BATCH = 10_000
 
 
@@ -38,6 +38,7 @@ class _Member(NamedTuple):
     set_id: int
     n_shingles: int
     copies: int
+    anchors: np.ndarray
     tokens: np.ndarray
 
 
@@ -107,8 +108,13 @@ def _shared_weight() -> Column:
     return F.aggregate("tokens", F.lit(0).cast("long"), lambda total, t: total + t["weight"])
 
 
-def _cells(sets: DataFrame, percent: int) -> DataFrame:
-    """A token is an anchor while it and those after it could still make up the overlap."""
+def _visits(sets: DataFrame, percent: int) -> DataFrame:
+    """Each `home` that a set has to go to, with the set's `anchors` there.
+
+    A token is an anchor while it and those after it could still make up the overlap. Its home is
+    the lowest set within two steps over shared anchors. Near copies have many anchors but then few
+    homes, so a set travels about once rather than once for each anchor.
+    """
     anchor_count = F.aggregate(
         "tokens",
         F.struct(_shared_weight().alias("rest"), F.lit(0).alias("count")),
@@ -119,22 +125,41 @@ def _cells(sets: DataFrame, percent: int) -> DataFrame:
             .alias("count"),
         ),
     )["count"]
-    anchored = sets.withColumn("anchor", F.explode(F.slice("tokens.token", 1, anchor_count)))
-    load = F.greatest(F.count("*") / SETS_PER_CHUNK, F.sum(F.size("tokens")) / TOKENS_PER_CHUNK)
-    anchors = (
+    anchor = F.explode(F.slice("tokens.token", 1, anchor_count)).alias("anchor")
+    anchored = sets.select("set_id", F.size("tokens").alias("n_tokens"), anchor)
+    lowest = (
         anchored.groupBy("anchor")
-        .agg(F.least(F.ceil(load), F.count("*")).alias("chunks"), F.count("*").alias("members"))
+        .agg(F.min("set_id").alias("home"), F.count("*").alias("members"))
         .where("members > 1")
     )
+    homes = (
+        lookup(anchored, lowest, ["anchor"], "inner")
+        .groupBy("set_id")
+        .agg(F.min("home").alias("home"), F.explode(F.collect_list("anchor")).alias("anchor"))
+        .groupBy("anchor")
+        .agg(F.min("home").alias("home"))
+    )
     return (
-        lookup(anchored, anchors, ["anchor"], "inner")
+        lookup(anchored, homes, ["anchor"], "inner")
+        .groupBy("set_id", "n_tokens", "home")
+        .agg(F.collect_list("anchor").alias("anchors"))
+    )
+
+
+def _cells(sets: DataFrame, percent: int) -> DataFrame:
+    visits = materialize_sized(_visits(sets, percent))
+    load = F.greatest(F.count("*") / SETS_PER_CHUNK, F.sum("n_tokens") / TOKENS_PER_CHUNK)
+    homes = visits.groupBy("home").agg(F.least(F.ceil(load), F.count("*")).alias("chunks"))
+    return (
+        lookup(visits, homes, ["home"])
+        .join(sets, "set_id")
         .withColumn("chunk", F.pmod("set_id", "chunks"))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
         .select(
-            "anchor",
+            "home",
             F.least("chunk", "partner").alias("low_chunk"),
             F.greatest("chunk", "partner").alias("high_chunk"),
-            *("chunk", "set_id", "n_shingles", "copies"),
+            *("chunk", "set_id", "n_shingles", "copies", "anchors"),
             *("tokens.frequency", "tokens.token", "tokens.weight"),
         )
     )
@@ -152,21 +177,22 @@ def _members(batches: Iterator[pa.RecordBatch]) -> Iterator[_Member]:
         values, offsets = zip(*(list_values(batch[n]) for n in ("frequency", "token", "weight")))
         tokens = np.split(np.stack(values), offsets[0][1:-1], axis=1)
         cells = zip(*(batch[name].to_numpy().tolist() for name in _CELL))
-        scalars = (batch[name].to_numpy().tolist() for name in _Member._fields[1:-1])
-        yield from map(_Member, cells, *scalars, tokens)
+        scalars = (batch[name].to_numpy().tolist() for name in _Member._fields[1:-2])
+        anchors, bounds = list_values(batch["anchors"])
+        yield from map(_Member, cells, *scalars, np.split(anchors, bounds[1:-1]), tokens)
 
 
 def _join_cell(members: list[_Member], percent: int) -> Iterator[tuple[int, int, int]]:
     """Each linked set, the root of its tree in the cell's forest, and the rows it links with."""
-    anchor, low_chunk, high_chunk = members[0].cell
+    _, low_chunk, high_chunk = members[0].cell
     ids, sizes, copies = np.array([(m.set_id, m.n_shingles, m.copies) for m in members]).T
     probes = range(sum(member.chunk == low_chunk for member in members))
     stored = range(sum(member.chunk != high_chunk for member in members), len(members))
-    sets, weights, anchor_number = _numbered(members, anchor)
+    sets, weights, is_anchor = _numbered(members)
 
     roots, links = np.arange(len(members)), np.zeros(len(members), np.int64)
     tree = PrefixTree(sets, sizes, weights, stored)
-    for member, linked in tree.links(probes, anchor_number, percent):
+    for member, linked in tree.links(probes, is_anchor, percent):
         links[member] += copies[linked].sum()
         links[linked] += copies[member]
         joined = np.zeros(len(members), bool)
@@ -176,8 +202,11 @@ def _join_cell(members: list[_Member], percent: int) -> Iterator[tuple[int, int,
     return zip(ids[found].tolist(), ids[roots[found]].tolist(), links[found].tolist())
 
 
-def _numbered(members: list[_Member], anchor: int) -> tuple[list[np.ndarray], np.ndarray, int]:
-    """Number the cell's tokens in the global order, and leave out those that one set alone has."""
+def _numbered(members: list[_Member]) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
+    """The sets as token numbers in the global order, the tokens' weights, and which are anchors.
+
+    Tokens that only one of the cell's sets has are left out.
+    """
     frequencies, tokens, weights = np.concatenate([member.tokens for member in members], axis=1)
     order = np.lexsort((tokens, frequencies))
     bounds = run_offsets(tokens[order])
@@ -186,4 +215,5 @@ def _numbered(members: list[_Member], anchor: int) -> tuple[list[np.ndarray], np
     shared = (np.diff(bounds) > 1)[numbers]
     offsets = offsets_of(shared)[offsets_of([member.tokens.shape[1] for member in members])]
     sets = np.split(numbers[shared], offsets[1:-1])
-    return sets, weights[order[bounds[:-1]]], int(numbers[np.argmax(tokens == anchor)])
+    firsts, anchors = order[bounds[:-1]], np.concatenate([member.anchors for member in members])
+    return sets, weights[firsts], np.isin(tokens[firsts], anchors)

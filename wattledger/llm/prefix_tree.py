@@ -10,6 +10,8 @@ from wattledger.llm.arrays import offsets_of, row_numbers
 
 MATRIX_CELLS = 1 << 23
 
+type Links = tuple[int, np.ndarray]
+
 
 @dataclass(slots=True)
 class Node:
@@ -50,16 +52,16 @@ class PrefixTree:
                 siblings.append(Node(tokens, ending, max(below), int(sizes[below].min()), rest))
                 pending.append((siblings[-1].children, below[len(ending) :], end, weight))
 
-    def links(self, probes: range, anchor: int, percent: int) -> Iterator[tuple[int, np.ndarray]]:
+    def links(self, probes: range, is_anchor: np.ndarray, percent: int) -> Iterator[Links]:
         """Stored sets with lower-numbered probes that are at least `percent` similar to them.
 
-        Pairs that share a token before `anchor` are left to the search anchored there.
+        A pair whose first common token isn't an anchor here is left to the tree where it is one.
         """
         at_once = max(1, MATRIX_CELLS // len(self._weights))
         for start in range(0, len(probes), at_once):
-            yield from self._search(probes[start : start + at_once], anchor, percent)
+            yield from self._search(probes[start : start + at_once], is_anchor, percent)
 
-    def _search(self, probes: range, anchor: int, percent: int) -> Iterator[tuple[int, np.ndarray]]:
+    def _search(self, probes: range, is_anchor: np.ndarray, percent: int) -> Iterator[Links]:
         """All probes descend together, and a node's overlaps serve every set below it.
 
         A probe leaves a subtree once its overlap, plus all that remains of either side, falls
@@ -71,7 +73,6 @@ class PrefixTree:
         rest_from = held * np.append(self._weights, 0).astype(np.int32)[:, None]
         np.cumsum(rest_from[::-1], axis=0, out=rest_from[::-1])
         gains = self._weights.astype(np.float64)
-        gains[:anchor] = -gains.sum() - 1
         sizes = self._sizes[probes.start : probes.stop]
 
         def enough(overlaps: np.ndarray, both_sizes: np.ndarray) -> np.ndarray:
@@ -81,16 +82,21 @@ class PrefixTree:
         while pending:
             node, active, overlaps = pending.pop()
             earlier = active.searchsorted(node.last_set - probes.start)
-            active = active[:earlier]
-            overlaps = overlaps[:earlier] + gains[node.tokens] @ held[node.tokens].take(active, 1)
+            active, overlaps = active[:earlier], overlaps[:earlier]
+            common = held[node.tokens].take(active, 1)
+            strangers = np.flatnonzero(overlaps == 0)
+            overlaps = overlaps + gains[node.tokens] @ common
             reach = overlaps + np.minimum(rest_from[node.tokens[-1] + 1, active], node.longest_rest)
             hopeful = enough(reach, sizes[active] + node.smallest_size)
+            met = strangers[hopeful[strangers] & (overlaps[strangers] > 0)]
+            hopeful[met] = is_anchor[node.tokens[common[:, met].argmax(axis=0)]]
             if not hopeful.any():
                 continue
             active, overlaps = active[hopeful], overlaps[hopeful]
             pending.extend((child, active, overlaps) for child in node.children)
             for member in node.ending_here:
-                linked = active[enough(overlaps, sizes[active] + self._sizes[member])] + probes.start
+                similar = enough(overlaps, sizes[active] + self._sizes[member])
+                linked = active[similar] + probes.start
                 yield member, linked[linked < member]
 
 
