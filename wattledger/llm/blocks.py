@@ -9,6 +9,7 @@ from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,7 +18,9 @@ from wattledger.llm.arrays import run_offsets
 BLOCKS = "shard long, kind long, records long, planes array<array<binary>>"
 TEXT_BYTES_PER_SHARD = 8 << 20
 
-Columns = Sequence[np.ndarray]
+_CODEC = pa.Codec("zstd", 1)
+
+type Columns = Sequence[np.ndarray]
 
 
 def shards_for(documents: DataFrame) -> int:
@@ -41,12 +44,18 @@ def narrowed(numbers: np.ndarray) -> np.ndarray:
 
 
 def pack(keys: np.ndarray, shards: int, columns: Columns, kind: int = 0) -> pa.RecordBatch:
-    """Records of non-negative integers as blocks, addressed to the shards of their hashed keys."""
+    """Records of non-negative integers as blocks, addressed to the shards of their hashed keys.
+
+    The first column is stored as differences, which are small if the records are sorted by it.
+    """
     order, slices = by_shard(keys, shards)
-    codec = pa.Codec("zstd", 1)
-    split = [_byte_planes(narrowed(column)[order]) for column in columns]
+    leading = columns[0][order].astype(np.uint64, copy=False)
+    steps, firsts = np.diff(leading, prepend=leading[:1]), [rows.start for rows in slices.values()]
+    steps[firsts] = leading[firsts]
+    others = (narrowed(column)[order] for column in columns[1:])
+    split = [_byte_planes(narrowed(steps)), *map(_byte_planes, others)]
     planes = [
-        [[codec.compress(plane[rows], asbytes=True) for plane in column] for column in split]
+        [[_CODEC.compress(plane[rows], asbytes=True) for plane in column] for column in split]
         for rows in slices.values()
     ]
     return pa.record_batch(
@@ -61,21 +70,12 @@ def pack(keys: np.ndarray, shards: int, columns: Columns, kind: int = 0) -> pa.R
 
 def unpack(blocks: pa.Table, width: int, kind: int = 0) -> list[np.ndarray]:
     """The `width` columns of all records of one kind."""
-    codec = pa.Codec("zstd")
-    chosen = [block for block in blocks.to_pylist() if block["kind"] == kind]
-    columns = []
-    for column in range(width):
-        depth = max((len(block["planes"][column]) for block in chosen), default=0)
-        dtype = np.min_scalar_type(256**depth - 1).newbyteorder("<")
-        values = np.zeros(sum(block["records"] for block in chosen), dtype)
-        cells, start = values.view(np.uint8).reshape(-1, dtype.itemsize), 0
-        for block in chosen:
-            size = block["records"]
-            for position, plane in enumerate(block["planes"][column]):
-                cells[start : start + size, position] = np.frombuffer(codec.decompress(plane, size), "B")
-            start += size
-        columns.append(values)
-    return columns
+    columns = [[np.zeros(0, np.uint8)] for _ in range(width)]
+    for block in blocks.filter(pc.field("kind") == kind).to_pylist():
+        steps, *others = (_from_planes(planes, block["records"]) for planes in block["planes"])
+        for parts, part in zip(columns, [narrowed(np.cumsum(steps, dtype=np.uint64)), *others]):
+            parts.append(part)
+    return [np.concatenate(parts) for parts in columns]
 
 
 def reduce_shards(
@@ -98,3 +98,11 @@ def reduce_shards(
 def _byte_planes(numbers: np.ndarray) -> list[np.ndarray]:
     bits = int(numbers.max(initial=0)).bit_length()
     return [(numbers >> shift).astype(np.uint8) for shift in range(0, bits, 8)]
+
+
+def _from_planes(planes: list[bytes], size: int) -> np.ndarray:
+    numbers = np.zeros(size, np.min_scalar_type(256 ** len(planes) - 1).newbyteorder("<"))
+    cells = numbers.view(np.uint8).reshape(size, -1)
+    for position, plane in enumerate(planes):
+        cells[:, position] = np.frombuffer(_CODEC.decompress(plane, size), np.uint8)
+    return numbers

@@ -96,7 +96,10 @@ def train_language_model(documents: DataFrame, order: int = ORDER) -> LanguageMo
     vocabulary = HashTable(f"{uri}/vocabulary", shards, width=2, key_bytes=8)
     words = texts.mapInArrow(partial(_count_words, shards), BLOCKS)
     sizes = reduce_shards(words, shards, partial(_store_words, vocabulary), "all long, kinds long")
-    train_tokens, distinct_tokens = sizes.agg(F.sum("all"), F.sum("kinds")).first()
+    sizes = sizes.agg(F.sum("all"), F.sum("kinds")).rdd
+    [(train_tokens, distinct_tokens)] = sizes.collect()
+    # The words' shuffle files would otherwise take up disk until the n-grams are counted too.
+    sizes.cleanShuffleDependencies()
 
     grams = [
         HashTable(f"{uri}/order-{n}", shards, _FIGURES if n < order else 1)
@@ -192,7 +195,7 @@ def _store_grams(table: HashTable, n: int, shard: int, blocks: pa.Table) -> pa.R
     keys, words, figures = _summed(hash_columns(columns[:n]), columns[:n], columns[n:])
     table.write(shard, keys, figures)
     if n == 1:
-        return pack(keys[:0], table.shards, [])
+        return pack(keys[:0], table.shards, [keys[:0]])
     seen = figures[0] > 0
     counts, words = figures[0][seen], [column[seen] for column in words]
     none = np.zeros(len(counts), np.uint8)
