@@ -47,7 +47,8 @@ FILES = [
     "",
     "\n\r\n",
     "kind,brand,date,province\n",
-    '\r\n\nline_id,retainedPct,brand,ageYears\r\n1,"9,9.5",Quorvanth,"2.5"\r\n\r\n1,-1e9,Quorvanth ,1\r\n',
+    '\r\n\nline_id,retainedPct,brand,ageYears\r\n1,"9,9.5",Quorvanth,"2.5"\r\n'
+    '\r\n1,-1e9,Quorvanth ,1\r\n',
     'brand,extra,kind,price_lo,priceLo,verified\r\n"a\r\nb",,CAR ,5, ,TRUE\n\n \n""\n,,,,,,,,x',
     'model,band,variant,distributor\n15" rim,"say ""hi""",back\\slash,"x,y"\n',
 ]

@@ -108,7 +108,9 @@ class Page(HTMLParser):
     @staticmethod
     def _nodes(script: str) -> list[dict]:
         try:
-            document = json.loads(script, parse_float=Decimal, parse_int=Decimal, parse_constant=int)
+            document = json.loads(
+                script, parse_float=Decimal, parse_int=Decimal, parse_constant=int
+            )
         except ValueError:
             return []
         return _objects(document) + _objects([document])

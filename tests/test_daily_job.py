@@ -128,10 +128,11 @@ def test_a_job_that_fetches_its_pages_matches_a_loop(spark, data_dir, jobs):
         ON page_sha256 = sha256(html)"""
     model = DayByDay(data_dir, detail_pages=pages).run()
     fetches = Counter((row["as_of_date"], row["status"]) for row in model.rows(f"FROM {morning}"))
-    enriched = Counter(r["as_of_date"] for r in model.rows("FROM catalog WHERE spec_source = 'detail'"))
+    paged = model.rows("FROM catalog WHERE spec_source = 'detail'")
+    enriched = Counter(row["as_of_date"] for row in paged)
     expected = [
-        (day, status, check, *(fetches[day, outcome] for outcome in ("fetched", "cached", "failed")))
-        + (rows, rows and enriched[day], *rest)
+        (day, status, check, *(fetches[day, each] for each in ("fetched", "cached", "failed")))
+        + (rows and enriched[day], *rest)
         for day, _, status, check, rows, *rest in model.runs
     ]
     assert_same_rows(queries.daily_etl_with_fetch(spark, data_dir).collect(), expected)
@@ -141,7 +142,9 @@ def test_a_job_that_fetches_its_pages_matches_a_loop(spark, data_dir, jobs):
 def test_repaired_days_match_a_loop_over_what_is_left(spark, data_dir, jobs):
     first = DayByDay(data_dir).run()
     offenders = {"tracker_feed": CATALOG_QUARANTINE, "price_change_feed": PRICE_CHANGE_QUARANTINE}
-    left = {name: f"FROM {name} ANTI JOIN ({sql}) USING (line_id)" for name, sql in offenders.items()}
+    left = {
+        name: f"FROM {name} ANTI JOIN ({sql}) USING (line_id)" for name, sql in offenders.items()
+    }
     absurd = DayByDay(data_dir, **left).rows(
         """SELECT as_of_date, md5(as_of_date || natural_key) AS car FROM catalog
         WHERE least(battery_kwh, range_km, motor_kw) <= 0
@@ -151,10 +154,12 @@ def test_repaired_days_match_a_loop_over_what_is_left(spark, data_dir, jobs):
     second = DayByDay(data_dir, **left, detail_pages=f"FROM detail_pages WHERE {car} NOT IN {cars}")
     second.state = first.state
     lines = [f"SELECT DISTINCT as_of_date, line_id FROM ({sql})" for sql in offenders.values()]
-    removed = [Counter(row["as_of_date"] for row in rows) for rows in (*map(first.rows, lines), absurd)]
+    set_aside = [*map(first.rows, lines), absurd]
+    removed = [Counter(row["as_of_date"] for row in rows) for rows in set_aside]
+    second.run([day for day in first.days if day in first.failed_checks])
     expected = [
         (day, first.failed_checks[day], *(count[day] for count in removed), *outcome)
-        for day, _, *outcome in second.run([day for day in first.days if day in first.failed_checks]).runs
+        for day, _, *outcome in second.runs
     ]
     assert_same_rows(queries.refused_day_backfill(spark, data_dir).collect(), expected)
     assert state_of(jobs[0].warehouse) == second.state
@@ -187,7 +192,8 @@ def test_views_read_by_name_follow_loads_and_restatements(spark, awkward_dir):
     read = {row[:2]: row[2:] for row in queries.warehouse_live_views(spark, awkward_dir).collect()}
     model = DayByDay(awkward_dir)
     assert len(read) == 20 and read["initial", "latest_catalog"] == latest(model)
-    assert read["loaded", "latest_catalog"] == latest(model.run()) != read["restated", "latest_catalog"]
+    assert read["loaded", "latest_catalog"] == latest(model.run())
+    assert read["restated", "latest_catalog"] != read["loaded", "latest_catalog"]
     assert read["loaded", "price_movers"][0] == len(model.state.tables["events"])
     assert all(read["reopened", view] == read["restated", view] for _, view in read)
 

@@ -149,7 +149,8 @@ def test_csv_round_trip(spark, tmp_path):
     files = zone.land(downloads(spark, *contents).withColumn("filename", F.hex("download_id")))
     with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "5"}):
         lines = feeds.read_feed(zone, feeds.TRACKER, files)
-        assert_same_rows(tuples(lines, "download_id", "record_no", "kind", "brand", "model"), expected)
+        found = tuples(lines, "download_id", "record_no", "kind", "brand", "model")
+    assert_same_rows(found, expected)
 
 
 def test_exported_lines_are_read_back_unchanged(spark, empty_dir, tmp_path):
@@ -190,10 +191,10 @@ def test_a_long_delivered_file_is_numbered_in_order_whatever_it_says_itself(spar
     delivered.parent.mkdir(parents=True)
     delivered.write_text("line_id,model\n" + "".join(f"1,{n + 1}\n" for n in range(count)))
     source, zone = DeliveryFolder(spark, f"{tmp_path}/in box"), LandingZone(spark, tmp_path / "raw")
-    files = feeds.number_files(zone.land(source.downloads([DAY]).withColumn("forced", F.lit(False))))
+    files = zone.land(source.downloads([DAY]).withColumn("forced", F.lit(False)))
     checksum = hashlib.sha256(delivered.read_bytes()).hexdigest()
     assert tuples(files, "row_count", "checksum_sha256") == [(count, checksum)]
-    lines = feeds.read_feed(zone, feeds.TRACKER, files)
+    lines = feeds.read_feed(zone, feeds.TRACKER, feeds.number_files(files))
     totals = lines.selectExpr("count_if(model = record_no)", "count(DISTINCT line_id)")
     assert tuples(totals) == [(count, count)]
 

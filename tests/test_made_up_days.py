@@ -102,4 +102,5 @@ def test_a_day_that_raises_an_error_holds_up_no_other(job, monkeypatch):
     with pytest.raises(OSError, match="made-up outage"):
         run_daily(job, DAYS)
     last = "SELECT as_of_date, max_by(status, run_id) FROM etl_runs GROUP BY as_of_date"
-    assert tuples(views.sql(job.warehouse, last)) == list(zip(DAYS, ["failed", "success", "success"]))
+    statuses = dict(tuples(views.sql(job.warehouse, last)))
+    assert statuses == {FIRST: "failed", SECOND: "success", THIRD: "success"}

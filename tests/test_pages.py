@@ -24,6 +24,20 @@ READINGS = {
     queries.page_text_variants: Page.text_variants,
     queries.page_variant_extract: Page.variants,
 }
+SIZES = "battery_kwh decimal(10,3), range_km decimal(10,2)"
+POWER = "motor_kw decimal(10,3), dc_charge_kw decimal(10,3), seating int"
+COLUMNS = {
+    queries.page_visible_text: "page_text string",
+    queries.page_level_specs: f"range_cycle string, body_type string, {POWER}, drivetrain string",
+    queries.page_jsonld_variants: f"""position int, variant_name string, price_npr decimal(14,2),
+        {SIZES}""",
+    queries.page_text_variants: f"""position int, tier string, variant_name string, {SIZES},
+        range_cycle string""",
+    queries.page_variant_extract: f"""position int, as_of_date date, kind string, brand string,
+        model string, detail_url string, tier string, variant_name string, {SIZES},
+        range_cycle string, {POWER}, body_type string, drivetrain string,
+        price_npr decimal(14,2)""",
+}
 
 
 def read_all(data_dir, reading):
@@ -39,6 +53,7 @@ def parse(spark, *pages):
 @pytest.mark.parametrize("query", READINGS)
 def test_query_matches_brute_force(spark, data_dir, query):
     result = query(spark, data_dir)
+    assert result.dtypes == frame(spark, f"page_id bigint, {COLUMNS[query]}").dtypes
     columns = result.columns
     expected = [[row[name] for name in columns] for row in read_all(data_dir, READINGS[query])]
     assert_same_rows(result.collect(), expected)

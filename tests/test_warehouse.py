@@ -118,7 +118,8 @@ def test_a_write_that_breaks_a_key_is_refused_whole_but_adopted_faults_may_stay(
     table, columns = warehouse[schema.TAX_BANDS], schema.TAX_BANDS.columns
     table.adopt(frame(spark, columns, (1, 1, "car", "a"), (2, 1, "car", "a"), (3, 8, "car", "a")))
     table.replace(table.read())
-    faulty = [(3, 1, "car", "b"), (None, 1, "car", "a"), (None, 8, "car", "b"), (None, 9, "car", "b")]
+    faulty = [(3, 1, "car", "b"), (None, 1, "car", "a")]
+    faulty += [(None, 8, "car", "b"), (None, 9, "car", "b")]
     with pytest.raises(KeyViolationError, match="dim_tax_band.*2 rows have an unknown") as refusal:
         table.append(frame(spark, columns, *faulty, (None, 1, "car", "sound")))
     assert refusal.value.repeated == {("tax_band_key",): 1, schema.TAX_BANDS.grain: 1}
