@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 
 from tests.llm.corpus import ODD_TEXTS, documents, with_columns
 from tests.support import frame, records, tuples
-from wattledger.llm import queries, token_counts
+from wattledger.llm import encoding, queries, token_counts
 from wattledger.llm.encoding import Decoder, Encoder, decode, encode
 from wattledger.llm.pieces import Vocabulary
 from wattledger.llm.token_counts import TokenCounter, count_tokens
@@ -64,10 +64,11 @@ def test_glued_pieces_and_runs_of_equal_rank(library, encoder, counter):
     assert counter.count(pa.array(texts)).to_pylist() == list(map(len, expected))
 
 
-def test_the_table_holds_the_last_token_of_every_prefix(library, encoder):
-    word = "internationalisation"
-    expected = [library.encode(word[:n], out_type=str)[-1] for n in range(1, len(word) + 1)]
-    assert encoder.last_tokens(f" {word}")[2:] == [piece.replace("▁", " ") for piece in expected]
+@pytest.mark.parametrize("one_by_one", [0, 1000])
+def test_words_encode_alike_together_and_one_by_one(library, encoder, monkeypatch, one_by_one):
+    monkeypatch.setattr(encoding, "LONGEST_WORDS", one_by_one)
+    texts = [text[:end] for text in ODD_TEXTS[1:] for end in range(len(text) + 1)]
+    assert encoder.encode(pa.array(texts)).to_pylist() == library.encode(texts, num_threads=1)
 
 
 def test_windows_that_disagree_are_widened(library, counter, monkeypatch):
@@ -119,7 +120,8 @@ def test_queries(spark, small_dir, library):
 
     texts = {row["doc_id"]: row["text"] for row in records(small_dir, "FROM documents ORDER BY 1")}
     encoded = {doc_id: library.encode(text) for doc_id, text in texts.items()}
-    round_trip, counts = queries.piece_round_trip(spark, small_dir), queries.token_counts(spark, small_dir)
+    round_trip = queries.piece_round_trip(spark, small_dir)
+    counts = queries.token_counts(spark, small_dir)
     assert round_trip.columns == ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"]
     assert tuples(round_trip) == [
         (doc_id, len(ids), digest(",".join(map(str, ids))), digest(library.decode(ids)))

@@ -8,10 +8,9 @@ That takes linear time, however long a word is.
 
 import math
 import re
-from array import array
+from collections import defaultdict
 from functools import lru_cache
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, SparkSession
@@ -21,10 +20,14 @@ from wattledger.llm.arrays import offsets_of, run_offsets, string_bytes, strings
 from wattledger.llm.pieces import PieceKind, Vocabulary
 from wattledger.llm.tasks import map_texts, ship_library
 
-CACHED_WORDS = 1 << 18
-CACHED_WORD_LENGTH = 48
-CACHED_PAIRS = 1 << 17
+SLICE_BYTES = 6 << 20
 IDS_PER_SLICE = 1 << 20
+WORDS_AT_ONCE = 1 << 14
+# Array operations don't pay for fewer words than this, so that many of the longest go one by one.
+LONGEST_WORDS = 32
+
+_NO_PIECE = -1
+_VERDICT_SLOTS = 4_194_301
 
 
 def encode(text: Column | str, model: bytes) -> Column:
@@ -32,7 +35,7 @@ def encode(text: Column | str, model: bytes) -> Column:
 
     `model` is a model file, as `read_model` returns it.
     """
-    return map_texts(text, lambda texts: _encoder(model).encode(texts), "array<int>")
+    return map_texts(text, lambda texts: _encoder(model).encode(texts), "array<int>", SLICE_BYTES)
 
 
 def decode(ids: Column | str, model: bytes) -> Column:
@@ -53,54 +56,121 @@ def decode(ids: Column | str, model: bytes) -> Column:
     return F.arrow_udf(decoded, "string")(ids)
 
 
+class Automaton:
+    """An Aho-Corasick automaton over the bytes of pieces, as arrays.
+
+    `steps[state, byte]` is the next state. The pieces that end there are `longest[state]` and, from
+    each, the next `shorter` one, until there is none.
+    """
+
+    def __init__(self, pieces: dict[bytes, int], size: int):
+        states, levels = {b"": 0}, defaultdict(list)
+        for piece in pieces:
+            for end in range(1, len(piece) + 1):
+                if piece[:end] not in states:
+                    edge = states[piece[: end - 1]], piece[end - 1], len(states)
+                    levels[end].append((*edge, pieces.get(piece[:end], _NO_PIECE)))
+                    states[piece[:end]] = len(states)
+        self.steps = np.zeros((len(states), 256), np.min_scalar_type(len(states)))
+        self.longest = np.full(len(states), _NO_PIECE)
+        self.shorter = np.full(size + 1, _NO_PIECE)
+        fallbacks = np.zeros(len(states), np.int64)
+        for depth in sorted(levels):
+            parents, labels, children, own = np.array(levels[depth]).T
+            fallbacks[children] = self.steps[parents, labels]
+            self.steps[parents, labels] = children
+            self.steps[children] = self.steps[fallbacks[children]]
+            self.shorter[own] = inherited = self.longest[fallbacks[children]]
+            self.longest[children] = np.where(own == _NO_PIECE, inherited, own)
+
+
 class Encoder:
-    """Encodes batches of texts inside a task."""
+    """Encodes batches of texts inside a task. A byte at which no piece ends is its own token."""
 
     def __init__(self, vocabulary: Vocabulary):
         self._vocabulary = vocabulary
-        self._histories = {}
-        self._automaton = ahocorasick.Automaton()
-        for piece in vocabulary.ids:
-            if history := self._history(piece):
-                self._histories[piece] = history
-                self._automaton.add_word(piece, piece)
-        self._automaton.make_automaton()
-        self._compatible = lru_cache(CACHED_PAIRS)(self._stay_apart)
-        self._known_words: dict[str, bytes] = {}
+        histories = {i: self._history(piece) for piece, i in vocabulary.ids.items()}
+        self._histories = {i: history for i, history in histories.items() if history}
+        surfaces = vocabulary.surfaces
+        self._automaton = Automaton({surfaces[i]: i for i in self._histories}, len(surfaces))
+        self._widths = np.array([*map(len, surfaces), 1])
+        self._byte_ids = np.array(vocabulary.byte_ids, np.int32)
+        self._verdicts = np.zeros(_VERDICT_SLOTS, np.min_scalar_type(2 * len(self._widths) ** 2))
+        self._compatible = lru_cache(1 << 14)(self._stay_apart)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text."""
         words, offsets = self._vocabulary.pre_tokens(texts)
-        known = self._known_words.get
-        packed = [known(word) or self._packed_ids(word) for word in words.dictionary.to_numpy(False)]
-        ids, bounds = string_bytes(pa.array(packed, pa.large_binary()).take(words.indices))
+        starts = range(0, len(words.dictionary) + 1, WORDS_AT_ONCE)
+        packed = [self._packed_ids(words.dictionary[at : at + WORDS_AT_ONCE]) for at in starts]
+        ids, bounds = string_bytes(pa.concat_arrays(packed).take(words.indices))
         return pa.ListArray.from_arrays((bounds[offsets] // 4).astype(np.int32), ids.view(np.int32))
 
-    def last_tokens(self, word: str) -> list[str | None]:
-        """The last token of each prefix, by its length. None stands for an unknown character."""
-        last, compatible = [None] * (len(word) + 1), self._compatible
-        for final, piece in self._automaton.iter(word):
-            if last[final + 1] is None:
-                before = last[final + 1 - len(piece)]
-                if before is None or compatible(before, piece):
-                    last[final + 1] = piece
-        return last
-
-    def _packed_ids(self, word: str) -> bytes:
-        last, end, ids = self.last_tokens(word), len(word), array("i")
-        while end:
-            if piece := last[end]:
-                ids.append(self._vocabulary.ids[piece])
-                end -= len(piece)
-            else:
-                end -= 1
-                ids.extend(self._vocabulary.byte_ids[byte] for byte in word[end].encode()[::-1])
-        packed = ids[::-1].tobytes()
-        if len(self._known_words) >= CACHED_WORDS:
-            self._known_words.clear()
-        if len(word) <= CACHED_WORD_LENGTH:
-            self._known_words[word] = packed
-        return packed
+    def _packed_ids(self, words: pa.Array) -> pa.Array:
+        """Each word's ids as bytes. Its table starts with a spare cell, for the empty prefix."""
+        data, offsets = string_bytes(words)
+        data, offsets = np.insert(data, offsets[:-1], 0), offsets + np.arange(len(offsets))
+        last, is_end = np.full(len(data), _NO_PIECE), np.zeros(len(data), bool)
+        order = np.argsort(-np.diff(offsets), kind="stable")
+        starts, ends = offsets[order], offsets[order + 1]
+        for start, end in zip(starts[:LONGEST_WORDS], ends):
+            self._fill_one(*(memoryview(cells[start:end]) for cells in (data, last, is_end)))
+        self._fill_many(data, last, is_end, starts[LONGEST_WORDS:], ends[LONGEST_WORDS:])
+        chosen = np.flatnonzero(is_end)
+        ids = np.where(last[chosen] == _NO_PIECE, self._byte_ids[data[chosen]], last[chosen])
+        return strings_from(ids.astype(np.int32), 4 * np.searchsorted(chosen, offsets))
+
+    def _fill_one(self, data: memoryview, last: memoryview, is_end: memoryview) -> None:
+        """Fill in one word's last tokens, and walk back to mark where its own tokens end."""
+        automaton, state = self._automaton, 0
+        tables = automaton.steps, automaton.longest, automaton.shorter, self._widths
+        steps, longest, shorter, widths = map(memoryview, tables)
+        for at in range(1, len(data)):
+            state = steps[state, data[at]]
+            piece = longest[state]
+            while not self._compatible(last[at - widths[piece]], piece):
+                piece = shorter[piece]
+            last[at] = piece
+        at = len(data) - 1
+        while at:
+            is_end[at] = True
+            at -= widths[last[at]]
+
+    def _fill_many(
+        self,
+        data: np.ndarray,
+        last: np.ndarray,
+        is_end: np.ndarray,
+        starts: np.ndarray,
+        ends: np.ndarray,
+    ) -> None:
+        """`_fill_one` for words of falling length, a position of all of them at a time."""
+        automaton, at, states = self._automaton, starts, np.zeros(len(starts), np.int64)
+        while unfinished := np.count_nonzero(at + 1 < ends[: len(at)]):
+            at = at[:unfinished] + 1
+            states = automaton.steps.take(256 * states[:unfinished] + data[at]).astype(np.int64)
+            cells, pieces = at, automaton.longest[states]
+            while cells.size:
+                last[cells] = pieces
+                refused = np.flatnonzero(self._clash(last[cells - self._widths[pieces]], pieces))
+                cells, pieces = cells[refused], automaton.shorter[pieces[refused]]
+        at = ends - 1
+        while at.size:
+            is_end[at] = True
+            at = at - self._widths[last[at]]
+            at, starts = at[at > starts], starts[at > starts]
+
+    def _clash(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Which pairs aren't compatible. A slot remembers its latest pair and that verdict."""
+        pairs = (left + 1) * len(self._widths) + (right + 1)
+        verdicts = self._verdicts[pairs - pairs // _VERDICT_SLOTS * _VERDICT_SLOTS]
+        unknown = np.flatnonzero(verdicts >> 1 != pairs)
+        new, examples, places = np.unique(pairs[unknown], return_index=True, return_inverse=True)
+        examples = unknown[examples]
+        tested = map(self._stay_apart, left[examples].tolist(), right[examples].tolist())
+        self._verdicts[new % _VERDICT_SLOTS] = fresh = 2 * new + ~np.fromiter(tested, bool)
+        verdicts[unknown] = fresh[places]
+        return verdicts & 1
 
     def _history(self, piece: str) -> list[tuple[str, str, float]] | None:
         """The first symbol, last symbol and next merge's rank at each step of forming a piece.
@@ -118,8 +188,10 @@ class Encoder:
             symbols[at : at + 2] = [symbols[at] + symbols[at + 1]]
         return [*steps, (piece, piece, math.inf)]
 
-    def _stay_apart(self, left: str, right: str) -> bool:
+    def _stay_apart(self, left: int, right: int) -> bool:
         """Replay both histories by rank, and see whether a merge across the seam comes first."""
+        if _NO_PIECE in (left, right):
+            return True
         left_steps, right_steps, i, j = self._histories[left], self._histories[right], 0, 0
         while True:
             (_, before, left_rank), (after, _, right_rank) = left_steps[i], right_steps[j]
