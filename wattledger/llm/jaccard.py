@@ -87,11 +87,18 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The document with the smallest id of each group, with all its columns.
 
-    Rows that share an id stay or go together, rows without one stay, and repeated rows stay once.
+    Rows that share an id stay or go together, and rows without one stay. Of rows with the same id
+    and text, one stays.
     """
     groups = near_duplicate_groups(documents, shingle_words, min_percent)
-    kept = groups.where("doc_id = component_id OR doc_id IS NULL").select("doc_id")
-    return documents.join(kept, documents["doc_id"].eqNullSafe(kept["doc_id"]), "semi").distinct()
+    stays = F.bool_or(F.expr("doc_id IS NULL OR doc_id = component_id")).alias("stays")
+    ids = groups.groupBy("doc_id").agg(stays, F.count("*").alias("rows"))
+    # Only the ids that lose rows are joined, so the texts stay in place if those are few.
+    losers = materialize_sized(ids.where("rows > 1 OR NOT stays"))
+    repeated = materialize_sized(losers.where("stays"))
+    untouched = documents.join(losers, documents["doc_id"].eqNullSafe(losers["doc_id"]), "anti")
+    repeats = documents.join(repeated, documents["doc_id"].eqNullSafe(repeated["doc_id"]), "semi")
+    return untouched.union(repeats.dropDuplicates(["doc_id", "text"]))
 
 
 def _identified(sets: DataFrame, percent: int) -> DataFrame:
