@@ -18,6 +18,7 @@ from wattledger.sources.folders import Folder, VersionLog
 from wattledger.sources.tables import read_table
 from wattledger.warehouse import maintenance, schema, setup
 from wattledger.warehouse.constraints import KeyViolationError
+from wattledger.warehouse.dimensions import load_dates
 from wattledger.warehouse.price_events import insert_events, load_events, read_cursor
 from wattledger.warehouse.queries import REVISED_CYCLE_FACTORS, delivered_events
 from wattledger.warehouse.sql import PRICE_CHANGE_FULL_RELOAD, PRICE_CHANGE_INCREMENTAL_LOAD
@@ -136,6 +137,9 @@ def test_events_are_loaded_once_despite_a_stop_and_a_repeat(
     spark, warehouse, awkward_dir, full_reload
 ):
     arguments = price_events(spark, awkward_dir), warehouse[schema.VEHICLES].read(), full_reload
+    with pytest.raises(KeyViolationError, match="unknown date_key"):
+        insert_events(warehouse, *arguments)
+    load_dates(warehouse, arguments[0], arguments[0])
     trail = insert_events(warehouse, *arguments)
     assert read_cursor(warehouse) == trail.start
     for _ in range(2):
