@@ -1,4 +1,4 @@
-"""Records survive being packed into blocks."""
+"""Records survive being sorted, and being packed into blocks."""
 
 import numpy as np
 import pyarrow as pa
@@ -6,6 +6,7 @@ import pyarrow.compute as pc
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from wattledger.llm.arrays import sorted_with_order
 from wattledger.llm.blocks import pack, unpack
 
 NUMBERS = st.integers(0, 3) | st.integers(0, 2**64 - 1)
@@ -21,3 +22,10 @@ def test_each_shard_gets_its_records_from_all_senders(senders):
         expected = [record for records in senders for record in records if record[1] % 3 == shard]
         assert list(zip(*(column.tolist() for column in received))) == expected
     assert not len(unpack(blocks, 2, kind=1)[0])
+
+
+@settings(deadline=None)
+@given(st.lists(NUMBERS))
+def test_sorting_with_positions_is_exact_and_stable(numbers):
+    values, order = sorted_with_order(np.array(numbers, np.uint64))
+    assert list(zip(values.tolist(), order)) == sorted(zip(numbers, range(len(numbers))))

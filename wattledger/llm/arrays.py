@@ -51,13 +51,35 @@ def ranges(starts: np.ndarray | int, lengths: np.ndarray) -> np.ndarray:
 
 def row_sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """The sum of each row, 0 for an empty one."""
-    filled = np.flatnonzero(np.diff(offsets))
-    partial = np.add.reduceat(values, offsets[filled])
-    sums = np.zeros(len(offsets) - 1, partial.dtype)
-    sums[filled] = partial
+    if values.dtype.kind != "f":
+        totals = np.zeros(len(values) + 1, np.uint64 if values.dtype.kind == "u" else np.int64)
+        np.cumsum(values, dtype=totals.dtype, out=totals[1:])
+        return np.diff(totals[offsets])
+    # A running total would make a row's rounding depend on the rows before it.
+    filled, sums = np.flatnonzero(np.diff(offsets)), np.zeros(len(offsets) - 1, values.dtype)
+    sums[filled] = np.add.reduceat(values, offsets[filled])
     return sums
 
 
+def sorted_with_order(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Unsigned integers in ascending order, and the positions that they came from.
+
+    Sorting values that carry their position in their low bits is several times faster than
+    `argsort`. The few that only the displaced bits tell apart are put right afterwards.
+    """
+    position_bits = len(values).bit_length()
+    displaced = max(0, 8 * values.itemsize + position_bits - 64)
+    order = values.astype(np.uint64) >> displaced << position_bits
+    order |= np.arange(len(values), dtype=np.uint64)
+    order.sort()
+    order = order.view(np.int64) & (1 << position_bits) - 1
+    values = values[order]
+    if (values[1:] < values[:-1]).any():
+        mended = np.argsort(values, kind="stable")
+        return values[mended], order[mended]
+    return values, order
+
+
 def run_offsets(*columns: np.ndarray) -> np.ndarray:
     """The offsets of the runs in which no column changes its value."""
     changes = np.zeros(len(columns[0]) + 1, bool)

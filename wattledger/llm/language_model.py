@@ -1,4 +1,4 @@
-"""An n-gram language model with interpolated modified Kneser-Ney smoothing (Chen and Goodman, 1998).
+"""An n-gram language model with interpolated modified Kneser-Ney smoothing (Chen and Goodman).
 
 Tokens are the words between ASCII white space, with A-Z in lower case, and then one end token. A
 text is preceded by enough begin marks to fill a history. Every n-gram is counted; none is pruned.
@@ -12,21 +12,22 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattledger.llm.arrays import hash_columns, mix, row_sums, run_offsets
+from wattledger.llm.arrays import hash_columns, mix, row_sums, run_offsets, sorted_with_order
 from wattledger.llm.blocks import BLOCKS, Columns, narrowed, pack, reduce_shards, shards_for, unpack
 from wattledger.llm.hash_tables import HashTable
 from wattledger.llm.tasks import map_texts, ship_library, text_slices, whole_text
-from wattledger.llm.words import hashed_words
+from wattledger.llm.words import hash_strings, split_words
 from wattledger.runtime import scratch_folder
 from wattledger.sources.folders import Folder
 
 ORDER = 3
 SCORING_SLICE_BYTES = 2 << 20
 
-_END_HASH = 0
+_END_HASH = np.uint64(0)
 _BEGIN, _FIRST_WORD = 1, 2
 # Below the highest order an n-gram has, after its count, four figures about what follows it: the
 # followers' total count, and how many of them have a count of 1, of 2, and of more.
@@ -55,31 +56,34 @@ class LanguageModel:
         return map_texts(text, self._score_texts, _SCORES, SCORING_SLICE_BYTES)
 
     def _score_texts(self, texts: pa.Array) -> pa.StructArray:
-        hashes, offsets = _tokens(texts)
+        hashes, tokens, offsets = _tokens(texts)
         ids, counts = self.vocabulary.lookup(hashes)
         smoothed = (counts + 1) / (self.train_tokens + self.distinct_tokens + 1)
-        sequence = _with_begin_marks(ids, offsets, len(self.grams))
-        score = row_sums(np.log10(self._probabilities(sequence)[sequence != _BEGIN]), offsets)
+        marked = _with_begin_marks(tokens, offsets, len(self.grams))
+        probabilities = self._probabilities(np.append(ids, _BEGIN), marked)
+        score = row_sums(np.log10(probabilities[marked >= 0]), offsets)
         figures = {
             "n_tokens": np.diff(offsets),
-            "n_known": row_sums(counts > 0, offsets),
-            "base_score": row_sums(np.log10(smoothed), offsets),
+            "n_known": row_sums((counts > 0)[tokens], offsets),
+            "base_score": row_sums(np.log10(smoothed)[tokens], offsets),
             "score": score,
             "perplexity": 10 ** (-score / np.diff(offsets)),
         }
         return pa.record_batch(figures).to_struct_array()
 
-    def _probabilities(self, sequence: np.ndarray) -> np.ndarray:
-        """Interpolate from the uniform distribution upwards. An unseen history changes nothing."""
-        probabilities = np.full(len(sequence), 1 / (self.distinct_tokens + 1))
-        histories, followers = np.uint64(0), self.empty_history[:, None]
-        for table, discounts in zip(self.grams, self.discounts):
-            keys = mix(histories + sequence)
+    def _probabilities(self, ids: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+        """Interpolate from the uniform distribution upwards. `tokens` are positions in `ids`."""
+        figures = self.grams[0].lookup(mix(ids))
+        uniform = np.full(len(ids), 1 / (self.distinct_tokens + 1))
+        unigram = _interpolated(figures[0], self.empty_history[:, None], self.discounts[0], uniform)
+        probabilities, sequence = unigram[tokens], ids.astype(np.uint64)[tokens]
+        keys, followers = mix(sequence), figures[1:, tokens]
+        for n, (table, discounts) in enumerate(zip(self.grams[1:], self.discounts[1:]), start=1):
+            keys = mix(keys[:-1] + sequence[n:])
             figures = table.lookup(keys)
-            mass = figures[0] - discounts[np.minimum(figures[0], 3)]
-            mass += probabilities * (discounts[1:] @ followers[1:])
-            np.divide(mass, followers[0], out=probabilities, where=followers[0] > 0)
-            histories, followers = np.roll(keys, 1), np.roll(figures[1:], 1, axis=1)
+            lower = probabilities[n:]
+            probabilities[n:] = _interpolated(figures[0], followers[:, :-1], discounts, lower)
+            followers = figures[1:]
         return probabilities
 
 
@@ -129,36 +133,51 @@ def train_language_model(documents: DataFrame, order: int = ORDER) -> LanguageMo
     )
 
 
+def _interpolated(
+    counts: np.ndarray, followers: np.ndarray, discounts: np.ndarray, lower: np.ndarray
+) -> np.ndarray:
+    """Discounted counts, plus what the history's followers gave up, shared as one order lower."""
+    freed = sum(discount * kinds for discount, kinds in zip(discounts[1:], followers[1:]))
+    mass = counts - discounts[np.minimum(counts, 3)] + freed * lower
+    return np.divide(mass, followers[0], out=lower.copy(), where=followers[0] > 0)
+
+
 def _discounts(kinds: np.ndarray) -> np.ndarray:
     """What counts of 0, 1, 2 and more give up. Where the estimate is unusable, it is half."""
     counts = np.arange(4)
     with np.errstate(divide="ignore", invalid="ignore"):
-        estimate = counts - (counts + 1) * kinds[1] / (kinds[1] + 2 * kinds[2]) * kinds[1:5] / kinds[:4]
+        scale = kinds[1] / (kinds[1] + 2 * kinds[2])
+        estimate = counts - (counts + 1) * scale * kinds[1:5] / kinds[:4]
     return np.where((estimate > 0) & (estimate < counts), estimate, counts / 2)
 
 
-def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    hashes, offsets = hashed_words(texts)
-    return np.insert(hashes, offsets[1:], _END_HASH), offsets + np.arange(len(offsets))
+def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The hashes of the distinct tokens, each token's position among them, and text offsets."""
+    words, offsets = split_words(pc.ascii_lower(texts))
+    coded = words.dictionary_encode()
+    hashes = np.append(hash_strings(coded.dictionary), _END_HASH)
+    tokens = np.insert(coded.indices.to_numpy(), offsets[1:], len(hashes) - 1)
+    return hashes, tokens, offsets + np.arange(len(offsets))
 
 
-def _with_begin_marks(ids: np.ndarray, offsets: np.ndarray, order: int) -> np.ndarray:
-    return np.insert(narrowed(ids), np.repeat(offsets[:-1], order - 1), _BEGIN)
+def _with_begin_marks(tokens: np.ndarray, offsets: np.ndarray, order: int) -> np.ndarray:
+    """The marks get the position -1, so their id belongs after those of the distinct tokens."""
+    return np.insert(tokens, np.repeat(offsets[:-1], order - 1), -1)
 
 
 def _summed(keys: np.ndarray, labels: Columns, figures: Columns) -> tuple[np.ndarray, list, list]:
     """The distinct keys in order, with their labels and the sums of their figures."""
-    order = np.argsort(keys)
-    bounds = run_offsets(keys[order])
+    keys, order = sorted_with_order(keys)
+    bounds = run_offsets(keys)
     firsts = order[bounds[:-1]]
     sums = [narrowed(row_sums(column[order], bounds)) for column in figures]
-    return keys[firsts], [column[firsts] for column in labels], sums
+    return keys[bounds[:-1]], [column[firsts] for column in labels], sums
 
 
 def _count_words(shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        texts = batch["text"]
-        parts = [np.unique(_tokens(texts[some])[0], return_counts=True) for some in text_slices(texts)]
+        slices = (_tokens(batch["text"][some]) for some in text_slices(batch["text"]))
+        parts = [(hashes, np.bincount(tokens)) for hashes, tokens, _ in slices]
         hashes, counts = map(np.concatenate, zip(*parts))
         hashes, _, counts = _summed(hashes, [], [counts])
         yield pack(hashes, shards, [hashes, *counts])
@@ -179,8 +198,9 @@ def _count_grams(
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for some in text_slices(batch["text"]):
-            hashes, offsets = _tokens(batch["text"][some])
-            sequence = _with_begin_marks(vocabulary.lookup(hashes)[0], offsets, order)
+            hashes, tokens, offsets = _tokens(batch["text"][some])
+            ids = narrowed(np.append(vocabulary.lookup(hashes)[0], _BEGIN))
+            sequence = ids[_with_begin_marks(tokens, offsets, order)]
             ends = np.flatnonzero(sequence != _BEGIN)
             words = [sequence[ends - back] for back in reversed(range(order))]
             yield _gram_blocks(words, [np.ones(len(ends), np.uint8)], vocabulary.shards)
@@ -208,7 +228,7 @@ def _store_grams(table: HashTable, n: int, shard: int, blocks: pa.Table) -> pa.R
 def _gram_blocks(words: Columns, figures: Columns, shards: int) -> pa.RecordBatch:
     """Sum up equal n-grams, and order them by their first word, which then compresses well."""
     keys, words, figures = _summed(hash_columns(words), words, figures)
-    order = np.argsort(words[0])
+    _, order = sorted_with_order(words[0])
     return pack(keys[order], shards, [column[order] for column in (*words, *figures)])
 
 
@@ -218,4 +238,5 @@ def _count_counts(
     for shard in (shard for batch in batches for shard in batch["id"].to_pylist()):
         for n, table in enumerate(tables, 1):
             figures, kinds = table.value_counts(shard)
-            yield pa.record_batch({"n": np.full(len(kinds), n), "seen": figures[:, 0], "kinds": kinds})
+            orders = np.full(len(kinds), n)
+            yield pa.record_batch({"n": orders, "seen": figures[:, 0], "kinds": kinds})

@@ -10,6 +10,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,10 +23,11 @@ from wattledger.llm.arrays import (
     row_numbers,
     row_sums,
     run_offsets,
+    sorted_with_order,
 )
 from wattledger.llm.blocks import BLOCKS, pack, reduce_shards, shards_for, unpack
 from wattledger.llm.tasks import ship_library, text_slices, whole_text
-from wattledger.llm.words import hashed_words
+from wattledger.llm.words import hash_strings, split_words
 
 _SHINGLES, _MEMBERS, _TOKENS = range(3)
 _HELD_TOKENS = "row long, doc_id long, n_shingles long, frequency long, token long, weight long"
@@ -58,11 +60,11 @@ def shingle_sets(documents: DataFrame, size: int) -> DataFrame:
 
 def distinct_shingles(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of each text's distinct shingles, and the text that each belongs to."""
-    words, offsets = hashed_words(texts)
+    words, offsets = split_words(pc.ascii_lower(texts))
     lengths = np.diff(offsets)
     starts = offsets[:-1] + size * np.arange(len(lengths))
     padded = np.zeros(len(words) + size * (len(lengths) + 1), np.uint64)
-    padded[ranges(starts, lengths)] = words
+    padded[ranges(starts, lengths)] = hash_strings(words)
     windows = np.zeros(len(padded) - size, np.uint64)
     for position in range(size):
         windows *= GOLDEN
@@ -87,14 +89,12 @@ def _report_slice(batch: pa.RecordBatch, size: int, shards: int) -> Iterator[pa.
     rows = batch["row"].to_numpy()
     shingles, owners = distinct_shingles(batch["text"], size)
     set_sizes = np.bincount(owners, minlength=len(rows))
-    order = np.argsort(shingles)
-    shingles, owners = shingles[order], owners[order]
-    postings = run_offsets(shingles)
+    shingles, order = sorted_with_order(shingles)
+    owners, postings = owners[order], run_offsets(shingles)
 
-    signatures = row_sums(mix(rows)[owners], postings)
-    order = np.argsort(signatures)
+    signatures, order = sorted_with_order(row_sums(mix(rows)[owners], postings))
     starts, holders = postings[order], np.diff(postings)[order]
-    bounds = run_offsets(signatures[order])
+    bounds = run_offsets(signatures)
     circles = mix(rows[:1]) + np.arange(len(bounds) - 1, dtype=np.uint64)
     reports = [shingles[starts], np.repeat(circles, np.diff(bounds)), holders]
     yield pack(reports[0], shards, reports, _SHINGLES)
@@ -111,8 +111,8 @@ def _report_slice(batch: pa.RecordBatch, size: int, shards: int) -> Iterator[pa.
 def _find_tokens(shards: int, _: int, blocks: pa.Table) -> pa.RecordBatch:
     """Name each shared shingle's token after its circles. The members pass through."""
     shingles, circles, holders = unpack(blocks, 3, _SHINGLES)
-    order = np.argsort(shingles)
-    circles, postings = circles[order], run_offsets(shingles[order])
+    shingles, order = sorted_with_order(shingles)
+    circles, postings = circles[order], run_offsets(shingles)
     frequencies = np.repeat(row_sums(holders[order], postings), np.diff(postings))
     tokens = np.repeat(row_sums(mix(circles), postings), np.diff(postings))
     shared = frequencies > 1

@@ -44,12 +44,6 @@ def hash_strings(strings: pa.Array) -> np.ndarray:
     return hashes
 
 
-def hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of the words of all texts, with A-Z in lower case, and each text's offsets."""
-    words, offsets = split_words(pc.ascii_lower(texts))
-    return hash_strings(words), offsets
-
-
 def code_points(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The code points of all strings, and each string's offsets among them."""
     data, _ = string_bytes(strings)
