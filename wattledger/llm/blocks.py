@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from wattledger.llm.arrays import run_offsets
 
-BLOCKS = "shard long, kind long, records long, planes array<array<binary>>"
+BLOCKS = "shard int, kind long, records long, planes array<array<binary>>"
 TEXT_BYTES_PER_SHARD = 8 << 20
 
 _CODEC = pa.Codec("zstd", 1)
@@ -60,7 +60,7 @@ def pack(keys: np.ndarray, shards: int, columns: Columns, kind: int = 0) -> pa.R
     ]
     return pa.record_batch(
         {
-            "shard": pa.array(list(slices), pa.int64()),
+            "shard": pa.array(list(slices), pa.int32()),
             "kind": pa.array([kind] * len(slices), pa.int64()),
             "records": pa.array([rows.stop - rows.start for rows in slices.values()], pa.int64()),
             "planes": pa.array(planes, pa.list_(pa.list_(pa.binary()))),
@@ -81,15 +81,15 @@ def unpack(blocks: pa.Table, width: int, kind: int = 0) -> list[np.ndarray]:
 def reduce_shards(
     blocks: DataFrame, shards: int, reduce: Callable[[int, pa.Table], pa.RecordBatch], schema: str
 ) -> DataFrame:
-    """Shuffle the blocks, and call `reduce` with each shard's number and blocks, if only none."""
+    """Shuffle the blocks, and call `reduce` with each shard's number and its blocks, if any."""
 
     def reduced(key: tuple, rows: pa.Table) -> pa.Table:
         return pa.table(reduce(key[0].as_py(), rows))
 
-    roll_call = blocks.sparkSession.range(shards, numPartitions=1).toDF("shard")
+    roll_call = blocks.sparkSession.range(shards, numPartitions=1).selectExpr("int(id) AS shard")
     return (
         blocks.unionByName(roll_call, allowMissingColumns=True)
-        .repartition(shards, "shard")
+        .repartitionById(shards, "shard")
         .groupBy("shard")
         .applyInArrow(reduced, schema)
     )
