@@ -38,7 +38,8 @@ def test_every_occurrence_within_the_budget_is_found_over_several_passes(spark,
         for _ in range(rng.randrange(len(item) // 2 + 1)):
             at = rng.randrange(len(edited))
             edited[at : at + rng.randrange(2)] = words(rng, rng.randrange(2), 8)
-        texts.append(words(rng, rng.choice([0, 40]), 8) + edited + words(rng, rng.choice([0, 9]), 8))
+        before, after = (words(rng, rng.choice([0, length]), 8) for length in (40, 9))
+        texts.append(before + edited + after)
     expected = [
         (doc_id, item_id, edits)
         for doc_id, text in enumerate(texts)

@@ -25,14 +25,14 @@ PAGES = "page_id long, url string, html string"
         ("<title>t</title><script>x='</p>'</script><!-- <p>c --><p title='a>b'>kept", "kept"),
         ("<p>kept<script>never closed", "kept"),
         ("<ul><li>one<li class=ad>buy<li>two</ul><table><tr><td>a<td>b</table>", "one\ntwo\na\nb"),
-        ("<header>site</header><article><header><h1>title</h1></header>body</article>", "title\nbody"),
+        ("<header>site</header><article><header><h1>a</h1></header>b</article>", "a\nb"),
         ("<p>teaser</p><article>a<aside>x</aside><form>y</form><footer>z</footer></article>", "a"),
         ("<article>a</article><div id=comments><article>first!</article></div>", "a"),
         ("<div class='cookieBanner'>ok?</div><div class='road map'>kept</div>", "kept"),
         ("<p>a <span class=ad>b <span>c</span> d</span> e<button>f</p><p>g", "a e\ng"),
         ("<p hidden>a</p><p style='display: none'>b</p><svg/><p>c", "c"),
         ("<form><div class=sidebar-layout><main>kept</main><p>beside</div></form>", "kept"),
-        ("<div><a href=/>Home</a> | <a href=/b>Blog</a></div><p>A <a>link</a> in prose", "A link in prose"),
+        ("<div><a href=/>Home</a> | <a>Blog</a></div><p><a>Link</a> in prose", "Link in prose"),
         ("<div class=sidebar-left><h1>Title</h1><p>story</div><p class=ad>x", "Title\nstory"),
         ("<article><h1>Title</h1>story</article><article>Read on</article>", "Title\nstory"),
         ("<h1>Title</h1><article>story</article><article><a>More</a></article>", "Title\nstory"),
@@ -63,11 +63,11 @@ def test_templates_are_learned_per_host(spark):
         motto = "<p>A motto" if number < 4 else ""
         return f"<article><p>Post {number}{motto}<p>Follow us</article>"
 
-    hosts = ["http://a.example/", "HTTPS://A.example:443/?q", "//me@a.example#x", "http://a.example"]
+    hosts = ["http://a.example/", "HTTPS://A.example:443/?q", "//me@a.example#x", "//a.example"]
     cases = [(url, story(i), f"Story {i}") for i, url in enumerate(hosts)]
     cases += [("http://b.example/", story(9), "Our shop\nis open\nStory 9")] * 6
     cases += [(None, story(i), f"Our shop\nis open\nStory {i}") for i in range(5)]
-    cases += [("http://c.example/", article(i), f"Post {i}" + "\nA motto" * (i < 4)) for i in range(6)]
+    cases += [("//c.example", article(i), f"Post {i}" + "\nA motto" * (i < 4)) for i in range(6)]
     cases += [("http://a.example/gone", None, ""), ("not an address", "", "")]
     pages = frame(spark, PAGES, *((i, url, markup) for i, (url, markup, _) in enumerate(cases)))
     result = extract_main_text(with_columns(pages, "host text page around"))

@@ -4,18 +4,19 @@ import random
 
 import corpus_pipeline
 from tests.llm.corpus import with_columns, words
-from tests.support import frame, tuples
+from tests.support import assert_same_rows, frame, tuples
 from wattledger.llm.encoding import decode
 from wattledger.llm.queries import tokenizer_model
 from wattledger.runtime import materialize_sized
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
+ITEMS = "item_id long, text string"
 
 
 def write_tables(spark, folder, documents=(), labels=(), benchmark=()) -> str:
     frame(spark, DOCUMENTS, *documents).write.parquet(f"{folder}/documents.parquet")
     frame(spark, "doc_id long, quality int", *labels).write.parquet(f"{folder}/labels.parquet")
-    frame(spark, "item_id long, text string", *benchmark).write.parquet(f"{folder}/benchmark.parquet")
+    frame(spark, ITEMS, *benchmark).write.parquet(f"{folder}/benchmark.parquet")
     return str(folder)
 
 
@@ -44,9 +45,9 @@ def test_each_stage_makes_its_decision(spark, tmp_path):
 
     expected = texts | {43: f"{clean[22]} password=[SECRET]", None: clean[23]}
     decoded = docs.select("doc_id", decode("ids", tokenizer_model(spark)), "n_chars", "lossless")
-    assert sorted(map(tuple, decoded.collect()), key=str) == sorted(
-        ((i, text or "", None if text is None else len(text), True) for i, text in expected.items()),
-        key=str,
+    assert_same_rows(
+        decoded.collect(),
+        [(i, t or "", None if t is None else len(t), True) for i, t in expected.items()],
     )
 
 

@@ -58,7 +58,8 @@ def test_odd_rows(spark):
     rows = frame(
         spark,
         "vec_id long, embedding array<float>",
-        *[(0, [1.0, -0.3]), (0, [1.0, -0.3]), (1, [2.0]), (1, [3.0]), (2, []), (3, [1.0, 1.0, 9.0])],
+        *[(0, [1.0, -0.3]), (0, [1.0, -0.3]), (1, [2.0]), (1, [3.0]), (2, [])],
+        (3, [1.0, 1.0, 9.0]),
         *[(4, None), (5, [1.0, None]), (6, [float("nan")]), (7, [float("inf")]), (8, [3e38])],
         (None, [5.0, 5.0]),
     ).select("vec_id", quantize("embedding", 2).alias("vector"))
