@@ -18,9 +18,8 @@ from pyspark.sql import functions as F
 
 from wattledger.llm.arrays import offsets_of, run_offsets, string_bytes, strings_from
 from wattledger.llm.pieces import PieceKind, Vocabulary
-from wattledger.llm.tasks import map_texts, ship_library
+from wattledger.llm.tasks import map_texts, prepare_session
 
-SLICE_BYTES = 6 << 20
 IDS_PER_SLICE = 1 << 20
 WORDS_AT_ONCE = 1 << 14
 # Array operations don't pay for fewer words than this, so that many of the longest go one by one.
@@ -35,7 +34,7 @@ def encode(text: Column | str, model: bytes) -> Column:
 
     `model` is a model file, as `read_model` returns it.
     """
-    return map_texts(text, lambda texts: _encoder(model).encode(texts), "array<int>", SLICE_BYTES)
+    return map_texts(text, lambda texts: _encoder(model).encode(texts), "array<int>")
 
 
 def decode(ids: Column | str, model: bytes) -> Column:
@@ -44,7 +43,7 @@ def decode(ids: Column | str, model: bytes) -> Column:
     A null array is the empty text, and a null id or one outside the vocabulary is the unknown
     piece. Every byte piece that isn't part of a UTF-8 character gives one U+FFFD.
     """
-    ship_library(SparkSession.active())
+    prepare_session(SparkSession.active())
 
     def decoded(rows: pa.Array) -> pa.Array:
         starts = offsets_of(rows.value_lengths().fill_null(0).to_numpy())[:-1]

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from wattledger.llm.arrays import hash_columns, mix, row_sums, run_offsets, sorted_with_order
 from wattledger.llm.blocks import BLOCKS, Columns, narrowed, pack, reduce_shards, shards_for, unpack
 from wattledger.llm.hash_tables import HashTable
-from wattledger.llm.tasks import map_texts, ship_library, text_slices, whole_text
+from wattledger.llm.tasks import map_texts, prepare_session, text_slices, whole_text
 from wattledger.llm.words import hash_strings, split_words
 from wattledger.runtime import scratch_folder
 from wattledger.sources.folders import Folder
@@ -93,7 +93,7 @@ def train_language_model(documents: DataFrame, order: int = ORDER) -> LanguageMo
     A null text is empty. Without any rows, the model gives every token the probability 1.
     """
     spark = documents.sparkSession
-    ship_library(spark)
+    prepare_session(spark)
     shards, uri = shards_for(documents), Folder(spark, scratch_folder(spark, "language-model")).uri
     texts = documents.select(whole_text("text").alias("text"))
 

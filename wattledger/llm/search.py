@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from wattledger.llm.arrays import run_offsets
 from wattledger.llm.mtree import NO_SCORE, MTree
-from wattledger.llm.tasks import ship_library
+from wattledger.llm.tasks import prepare_session
 
 NUMBERS_PER_SHARD = 1 << 21
 NUMBERS_PER_BLOCK = 1 << 21
@@ -44,7 +44,7 @@ def top_inner_products(queries: DataFrame, candidates: DataFrame, k: int) -> Dat
     if k < 1:
         raise ValueError("k must be at least 1")
     spark = candidates.sparkSession
-    ship_library(spark)
+    prepare_session(spark)
     blocks = _parts(queries, NUMBERS_PER_BLOCK)
     busy_cores = math.ceil(spark.sparkContext.defaultParallelism / blocks)
     shards = max(_parts(candidates, NUMBERS_PER_SHARD), busy_cores)

@@ -26,7 +26,7 @@ from wattledger.llm.arrays import (
     sorted_with_order,
 )
 from wattledger.llm.blocks import BLOCKS, pack, reduce_shards, shards_for, unpack
-from wattledger.llm.tasks import ship_library, text_slices, whole_text
+from wattledger.llm.tasks import prepare_session, text_slices, whole_text
 from wattledger.llm.words import hash_strings, split_words
 
 _SHINGLES, _MEMBERS, _TOKENS = range(3)
@@ -40,7 +40,7 @@ def shingle_sets(documents: DataFrame, size: int) -> DataFrame:
     reports each shingle once, with its circle, so a shingle that most documents hold is no hot
     key. The first shuffle tells circles their tokens, and the second tells the circles' members.
     """
-    ship_library(documents.sparkSession)
+    prepare_session(documents.sparkSession)
     shards = shards_for(documents)
     # Sorting makes a repeated task number and slice its rows as the lost one did.
     rows = (

@@ -16,11 +16,23 @@ from wattledger.runtime import shared_folder
 from wattledger.sources.folders import Folder
 
 SLICE_BYTES = 4 << 20
+BATCH_BYTES = 2 * SLICE_BYTES
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _shipped_to: set[str] = set()
 
 
-def ship_library(spark: SparkSession) -> None:
+def prepare_session(spark: SparkSession) -> None:
+    """Ship the library, and limit Arrow batches to `BATCH_BYTES` unless the session has a limit.
+
+    A worker holds a batch several times over, so Spark's default would cost it most of a gigabyte.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+    _ship_library(spark)
+
+
+def _ship_library(spark: SparkSession) -> None:
     """Make the library importable on all executors, once per application.
 
     Imported code, unlike code pickled with a task, keeps its caches from one task to the next.
@@ -58,7 +70,7 @@ def map_texts(
     slice_bytes: int = SLICE_BYTES,
 ) -> Column:
     """The column that `compute` makes from slices of whole texts."""
-    ship_library(SparkSession.active())
+    prepare_session(SparkSession.active())
 
     def by_slices(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([compute(texts[rows]) for rows in text_slices(texts, slice_bytes)])

@@ -9,11 +9,10 @@ from pyspark.sql import Column
 
 from wattledger.llm.arrays import offsets_of, ranges, row_sums
 from wattledger.llm.pieces import Vocabulary
-from wattledger.llm.tasks import map_texts
+from wattledger.llm.tasks import BATCH_BYTES, map_texts
 from wattledger.llm.words import code_points
 
 WINDOW = 512
-SLICE_BYTES = 8 << 20
 WORDS_AT_ONCE = 1 << 13
 
 _UNKNOWN = 0
@@ -24,7 +23,7 @@ def count_tokens(text: Column | str, model: bytes) -> Column:
 
     `model` is a model file, as `read_model` returns it. Special tokens' names are ordinary text.
     """
-    return map_texts(text, lambda texts: _counter(model).count(texts), "long", SLICE_BYTES)
+    return map_texts(text, lambda texts: _counter(model).count(texts), "long", BATCH_BYTES)
 
 
 class TokenCounter:
