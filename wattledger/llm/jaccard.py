@@ -203,8 +203,9 @@ def _join_cell(members: list[_Member], percent: int) -> Iterator[tuple[int, int,
         links[member] += copies[linked].sum()
         links[linked] += copies[member]
         joined = np.zeros(len(members), bool)
-        joined[roots[linked]] = True
-        roots[joined[roots]] = roots[member]
+        joined[roots[linked]] = joined[roots[member]] = True
+        # A star around its lowest set is a component after one step of contraction.
+        roots[joined[roots]] = joined.argmax()
     found = np.flatnonzero(links)
     return zip(ids[found].tolist(), ids[roots[found]].tolist(), links[found].tolist())
 
