@@ -8,8 +8,8 @@ import pytest
 
 from tests.llm.corpus import ODD_TEXTS, documents, with_columns
 from tests.support import frame, records, tuples
-from wattledger.llm import quality, queries
-from wattledger.llm.quality import Features, fit, train_quality_model
+from wattledger.llm import queries
+from wattledger.llm.quality import Features, fit, labelled_sample, train_quality_model
 
 LABELS = "doc_id long, quality int"
 
@@ -22,26 +22,29 @@ def test_scores_are_the_softmax_of_the_averaged_vectors(spark):
         hidden = counts @ model.embeddings[buckets].astype(float) / max(counts.sum(), 1)
         odds = np.exp(model.weights @ hidden + model.biases)
         expected.append(odds[1] / odds.sum())
-    scored = tuples(documents(spark, texts).select("doc_id", model.score("text")))
+    scored = tuples(documents(spark, texts).select("doc_id", model.folded().score("text")))
     assert [score for _, score in scored] == pytest.approx(expected, abs=1e-4)
 
 
 def test_unseen_words_are_judged_by_their_parts():
     texts = ["walking talking", "singing along", "buy$$$ now$$$", "win$$$ big$$$", "ha ha ha ha ha"]
-    model = fit(pa.array(texts), np.array([1, 1, 0, 0, 0]), 500)
-    leanings = model.embeddings @ (model.weights[1] - model.weights[0])
+    leanings = fit(pa.array(texts), np.array([1, 1, 0, 0, 0]), 500).folded().leanings
     unseen = Features(pa.array(["jumping running", "cheap$$$ pills$$$", "qz qz qz qz"]))
     assert np.sign(unseen.means(leanings)).tolist() == [1, -1, -1]
 
 
-def test_the_sample_is_bounded_and_skips_unusable_labels(spark, monkeypatch):
-    monkeypatch.setattr(quality, "fit", lambda texts, labels: sorted(zip(texts.tolist(), labels)))
-    rows = with_columns(documents(spark, [None, "good", "both", "none", "odd", "fine"]), "quality draw")
+def test_the_sample_is_bounded_and_skips_unusable_labels(spark):
+    def sample(max_rows, max_bytes):
+        drawn = labelled_sample(rows.union(rows), labels, max_rows, max_bytes)
+        return tuples(drawn, "text", "quality")
+
+    texts = [None, "good", "both", "none", "odd", "fine"]
+    rows = with_columns(documents(spark, texts), "quality draw")
     labels = [(0, 0), (1, 1), (1, 1), (2, 0), (2, 1), (3, None), (4, 7), (5, 1), (None, 1), (9, 1)]
     labels = with_columns(frame(spark, LABELS, *labels), "text bytes")
-    assert train_quality_model(rows.union(rows), labels) == [("", 0), ("fine", 1), ("good", 1)]
-    assert len(train_quality_model(rows, labels, sample_rows=2)) == 2
-    assert sum(len(text) for text, _ in train_quality_model(rows, labels, sample_bytes=7)) == 4
+    assert sample(9, 99) == [("", 0), ("fine", 1), ("good", 1)]
+    assert len(sample(2, 99)) == 2
+    assert sum(len(text) for text, _ in sample(9, 7)) == 4
 
 
 def test_empty_tables(spark):

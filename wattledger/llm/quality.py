@@ -4,6 +4,7 @@ A document is the average of the vectors of its hashed words, word pairs and cha
 softmax layer turns that into the probabilities of the labels 0 and 1.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -12,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wattledger.llm.arrays import GOLDEN, mix, offsets_of, ranges, row_sums
-from wattledger.llm.tasks import map_texts, text_slices, whole_text
+from wattledger.llm.tasks import map_texts, prepare_session, text_slices, whole_text
 from wattledger.llm.words import code_points, hash_strings, split_words
 
 BUCKET_BITS = 19
@@ -31,20 +32,14 @@ _TRAINING_SLICE_BYTES = 1 << 20
 
 @dataclass(frozen=True)
 class QualityModel:
-    """A vector for each hash bucket, and the softmax layer's weights and biases for both labels."""
+    """A trained classifier in 2 MB: how far each hash bucket and the bias lean towards label 1."""
 
-    embeddings: np.ndarray
-    weights: np.ndarray
-    biases: np.ndarray
+    leanings: np.ndarray
+    bias: float
 
     def score(self, text: Column | str) -> Column:
-        """The probability of label 1 for a whole text. A null or wordless one has the zero vector.
-
-        Averaging is linear, so executors only need each bucket's vector times the weights: 2 MB.
-        """
-        leanings = self.embeddings @ (self.weights[1] - self.weights[0])
-        shared = SparkSession.active().sparkContext.broadcast(leanings)
-        bias = float(self.biases[1] - self.biases[0])
+        """The probability of label 1 for a whole text. A null or wordless one has only the bias."""
+        shared, bias = SparkSession.active().sparkContext.broadcast(self.leanings), self.bias
 
         def probabilities(texts: pa.Array) -> pa.Array:
             return pa.array((1 + np.tanh((Features(texts).means(shared.value) + bias) / 2)) / 2)
@@ -52,6 +47,20 @@ class QualityModel:
         return map_texts(text, probabilities, "double")
 
 
+@dataclass(frozen=True)
+class Network:
+    """A vector for each hash bucket, and the softmax layer's weights and biases for both labels."""
+
+    embeddings: np.ndarray
+    weights: np.ndarray
+    biases: np.ndarray
+
+    def folded(self) -> QualityModel:
+        """The same classifier. Averaging is linear, so the weights can be applied beforehand."""
+        leanings = self.embeddings @ (self.weights[1] - self.weights[0])
+        return QualityModel(leanings, float(self.biases[1] - self.biases[0]))
+
+
 class Features:
     """The hash buckets of a batch of texts. Each distinct word is taken apart only once."""
 
@@ -95,11 +104,22 @@ def train_quality_model(
 ) -> QualityModel:
     """Learn `labels` (`doc_id`, `quality`) from the `text` of the documents that have one.
 
-    The model is fitted on a sample of whole texts, drawn by a hash of the id, of at most
+    One task fits the model on a sample of whole texts, drawn by a hash of the id, of at most
     `sample_rows` rows and `sample_bytes` bytes. Null ids and labels other than 0 and 1 are ignored,
     repeated rows count once, and a document with both labels is left out. Without any labels
     every score is 0.5.
     """
+    chosen = labelled_sample(documents, labels, sample_rows, sample_bytes)
+    prepare_session(documents.sparkSession)
+    fitted = chosen.repartition(1).mapInArrow(_fit_sample, "leanings binary, bias double").collect()
+    leanings, bias = fitted[0] if fitted else (bytes(4 << BUCKET_BITS), 0.0)
+    return QualityModel(np.frombuffer(leanings, np.float32), bias)
+
+
+def labelled_sample(
+    documents: DataFrame, labels: DataFrame, sample_rows: int, sample_bytes: int
+) -> DataFrame:
+    """The `text` and `quality` of the rows with the lowest `draw`. No other text is shuffled."""
     verdicts = (
         labels.where("quality IN (0, 1)")
         .groupBy("doc_id")
@@ -118,12 +138,10 @@ def train_quality_model(
         .withColumn("bytes", F.sum("bytes").over(Window.orderBy("draw")))
         .where(F.col("bytes") <= sample_bytes)
     )
-    chosen = texts.join(F.broadcast(sample), "draw").select("draw", "text", "quality").distinct()
-    examples = chosen.toArrow().sort_by("draw")
-    return fit(examples["text"].combine_chunks(), examples["quality"].to_numpy())
+    return texts.join(F.broadcast(sample), "draw").select("draw", "text", "quality").distinct()
 
 
-def fit(texts: pa.Array, labels: np.ndarray, steps: int = STEPS, seed: int = 0) -> QualityModel:
+def fit(texts: pa.Array, labels: np.ndarray, steps: int = STEPS, seed: int = 0) -> Network:
     """Stochastic gradient descent on the cross entropy, a text a step, at a falling rate."""
     bags = []
     for some in text_slices(texts, _TRAINING_SLICE_BYTES):
@@ -147,7 +165,14 @@ def fit(texts: pa.Array, labels: np.ndarray, steps: int = STEPS, seed: int = 0)
         whole_rows[buckets] = vectors.view(whole_rows.dtype).ravel()
         weights -= OUTPUT_RATE * np.outer(gradient, hidden)
         biases -= OUTPUT_RATE * gradient
-    return QualityModel(embeddings, weights, biases)
+    return Network(embeddings, weights, biases)
+
+
+def _fit_sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    if batches := list(batches):
+        examples = pa.concat_batches(batches).sort_by("draw")
+        model = fit(examples["text"], examples["quality"].to_numpy()).folded()
+        yield pa.record_batch({"leanings": [model.leanings.tobytes()], "bias": [model.bias]})
 
 
 def _bucket(hashes: np.ndarray) -> np.ndarray:
