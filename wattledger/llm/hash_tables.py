@@ -25,7 +25,7 @@ class HashTable:
 
     A shard's keys are sorted, and their leading bits are kept once per bucket, in a directory. Of
     the other bits `key_bytes` are stored: with 4, about 3 in a billion absent keys pass for
-    present ones. Values are codes into the shard's distinct rows of counts.
+    present ones. Values are codes into the shard's distinct rows of counts, the first all 0.
     """
 
     uri: str
@@ -41,11 +41,12 @@ class HashTable:
         codes, distinct = pd.factorize(hash_columns(values))
         examples = np.empty(len(distinct), np.int64)
         examples[codes] = np.arange(len(codes))
+        rows = np.stack([np.pad(column[examples], (1, 0)) for column in values], axis=1)
         parts = {
             "directory": narrowed(offsets_of(sizes)),
             "rests": np.pad(rests, (0, max(1, sizes.max()))),
             "codes": narrowed(np.append(codes + 1, 0)),
-            "rows": narrowed(np.stack([column[examples] for column in values], axis=1).ravel()),
+            "rows": narrowed(rows.ravel()),
         }
         lists = [pa.ListArray.from_arrays([0, len(part)], part) for part in parts.values()]
         batch, content = pa.record_batch(lists, names=list(parts)), pa.BufferOutputStream()
@@ -67,7 +68,7 @@ class HashTable:
     def value_counts(self, shard: int) -> tuple[np.ndarray, np.ndarray]:
         """A shard's distinct rows of values, and how many keys have each."""
         stored = self._shard(shard)
-        return stored.rows[1:], np.bincount(stored.codes)[1:]
+        return stored.rows[1:].astype(np.int64), np.bincount(stored.codes)[1:]
 
     def _shard(self, shard: int) -> "_Shard":
         mapped = _mapped_shards(self.uri)
@@ -80,7 +81,7 @@ class _Shard:
     def __init__(self, content: pa.Buffer, width: int):
         parts = pa.ipc.open_file(content).get_batch(0).columns
         self._directory, rests, self.codes, rows = (part.values.to_numpy() for part in parts)
-        self.rows = np.vstack([np.zeros(width, np.int64), rows.reshape(-1, width).astype(np.int64)])
+        self.rows = rows.reshape(-1, width)
         self._bits = (len(self._directory) - 1).bit_length() - 1
         self._windows = sliding_window_view(rests, len(rests) - len(self.codes) + 1)
 
