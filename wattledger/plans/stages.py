@@ -18,7 +18,7 @@ from wattledger.runtime import run_together
 from wattledger.sources.feeds import TRACKER
 from wattledger.warehouse import dimensions, schema
 from wattledger.warehouse.manifest import record_files
-from wattledger.warehouse.price_events import event_months, load_events
+from wattledger.warehouse.price_events import load_events
 from wattledger.warehouse.runs import Run, Status, close_runs, failing_runs
 from wattledger.warehouse.snapshots import load_snapshots, load_variant_specs
 from wattledger.warehouse.store import Warehouse
@@ -118,10 +118,9 @@ def load_price_change_facts(batch: Batch) -> dict[str, dict[str, Any]]:
     trail = load_events(warehouse, events, vehicles_by_day(batch), batch.full_reload)
     # Counted in the fact, so that a retry after the insert still reports the run's events. They
     # lie beyond the cursor with which the batch was prepared.
-    if (cursor := batch.runs[0].cursor_date) and not batch.full_reload:
-        events = events.where(F.col("change_date") > min(cursor, trail.start))
+    months = trail.months_beyond(None if batch.full_reload else batch.runs[0].cursor_date)
     of_batch = F.col("run_id").isin(list(batch.passing.values()))
-    stored = warehouse[schema.PRICE_EVENTS].read(event_months(events))
+    stored = warehouse[schema.PRICE_EVENTS].read(months | trail.months_beyond(trail.start))
     inserted = _rows_per_run(stored.where(of_batch))
     return {
         str(run.as_of_date): {

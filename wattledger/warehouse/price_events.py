@@ -17,7 +17,7 @@ from wattledger.operators.merge import absent_from
 from wattledger.runtime import local_rows, materialize
 from wattledger.warehouse import schema
 from wattledger.warehouse.dimensions import FEED_ORDER, with_vehicle_key
-from wattledger.warehouse.store import Warehouse, now, partition_values
+from wattledger.warehouse.store import Warehouse, now
 
 CURSOR_NAME = "price_changes_date"
 EVENT_KEY = ["natural_event_key"]
@@ -29,6 +29,12 @@ class CursorTrail:
 
     start: date | None
     after_delivery: dict[date, date]
+    delivered_months: set[int]
+
+    def months_beyond(self, cursor: date | None) -> set[int]:
+        """The partitions of the fact that the delivered events after a cursor can lie in."""
+        first = cursor.year * 100 + cursor.month if cursor else 0
+        return {month for month in self.delivered_months if month >= first}
 
     def after(self, day: date = date.max) -> date | None:
         """The cursor once the deliveries up to a day are loaded, by default all of them."""
@@ -59,17 +65,15 @@ def newest_change_date(events: DataFrame) -> date | None:
     return events.agg(F.max("change_date")).first()[0]
 
 
-def event_months(events: DataFrame) -> list[int]:
-    """The partitions of the fact that these events belong in."""
-    return partition_values(events.select(event_month().alias("event_month")), "event_month")
-
-
 def cursor_steps(events: DataFrame, cursor: date | None, full_reload: bool = False) -> DataFrame:
-    """One row per delivery day, with its `cursor_before` and `cursor_after`.
+    """One row per delivery day, with its events' `months`, `cursor_before` and `cursor_after`.
 
     A full reload heeds no cursor, and sets it to each delivery's newest date, even an earlier one.
     """
-    deliveries = events.groupBy("as_of_date").agg(F.max("change_date").alias("newest"))
+    month = F.year("change_date") * 100 + F.month("change_date")
+    deliveries = events.groupBy("as_of_date").agg(
+        F.max("change_date").alias("newest"), F.collect_set(month).alias("months")
+    )
     before = F.lit(None if full_reload else cursor).cast("date")
     if not full_reload:
         earlier_days = Window.orderBy("as_of_date").rowsBetween(Window.unboundedPreceding, -1)
@@ -88,14 +92,16 @@ def insert_events(
     """
     cursor = read_cursor(warehouse)
     steps = materialize(cursor_steps(events, cursor, full_reload))
-    trail = CursorTrail(cursor, dict(steps.select("as_of_date", "cursor_after").collect()))
+    days = steps.collect()
+    months = {month for day in days for month in day.months}
+    trail = CursorTrail(cursor, {day.as_of_date: day.cursor_after for day in days}, months)
     if not trail.after_delivery:
         return trail
 
     table = warehouse[schema.PRICE_EVENTS]
     if cursor and not full_reload:
         events = events.where(F.col("change_date") > cursor)
-    months = event_months(events)
+        months = trail.months_beyond(cursor)
     accepted = _with_cursor(events, steps).where(_is_accepted())
     new_events = _linked(_new_events(accepted, table.read(months)), vehicles)
     stamps = {"delivered_on": F.col("as_of_date"), "event_month": event_month(), "loaded_at": now()}

@@ -41,10 +41,14 @@ def read(warehouse: Warehouse, name: str) -> DataFrame:
 
 
 def sql(warehouse: Warehouse, statement: str) -> DataFrame:
-    """Run Spark SQL over the tables and views as they are now, whoever wrote them last."""
-    for name in {*_TABLES, *_stored(warehouse)} & set(re.findall(r"\w+", statement.lower())):
-        read(warehouse, name).createOrReplaceTempView(name)
-    return warehouse.spark.sql(statement)
+    """Run Spark SQL over the tables and views as they are now, whoever wrote them last.
+
+    The names are bound in a session of their own, so that none is left behind to go stale.
+    """
+    reader = Warehouse(warehouse.spark.newSession(), warehouse.root)
+    for name in {*_TABLES, *_stored(reader)} & set(re.findall(r"\w+", statement.lower())):
+        read(reader, name).createOrReplaceTempView(name)
+    return reader.spark.sql(statement)
 
 
 def attach(warehouse: Warehouse) -> None:
