@@ -82,7 +82,7 @@ def spread(rows: DataFrame) -> DataFrame:
     A large input has splits enough, and isn't shuffled.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores / 2 else rows
+    return rows.repartition(cores) if rows.rdd.getNumPartitions() <= cores / 2 else rows
 
 
 def local_rows(spark: SparkSession, rows: Iterable[Mapping[str, Any]], columns: str) -> DataFrame:
