@@ -17,6 +17,7 @@ from wattledger.llm.search import quantize, top_inner_products
 from wattledger.llm.secret_scan import SHAPES, find_secrets
 from wattledger.llm.token_counts import count_tokens
 from wattledger.operators.joins import lookup
+from wattledger.runtime import spread
 from wattledger.sources.tables import read_table
 
 TOKENIZER_FILE = "piece_bpe_32k.model"
@@ -64,7 +65,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         spans = F.transform(secrets, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
         return F.array_join(spans, ",")
 
-    documents = read_table(spark, data_dir, "documents")
+    documents = _documents(spark, data_dir)
     return documents.select("doc_id", find_secrets("text").alias("secrets")).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in SHAPES),
@@ -76,7 +77,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's probability of being good, and the verdict."""
-    documents = read_table(spark, data_dir, "documents")
+    documents = _documents(spark, data_dir)
     return documents.select(
         "doc_id",
         held_out(QUALITY_FOLDS).alias("held_out"),
@@ -87,7 +88,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of each document's token ids and of the text that they decode to."""
     model = tokenizer_model(spark)
-    documents = read_table(spark, data_dir, "documents")
+    documents = _documents(spark, data_dir)
     return documents.select("doc_id", encode("text", model).alias("ids")).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
@@ -113,7 +114,7 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's size in bytes and tokens, and whether it exceeds the context window."""
     return (
-        read_table(spark, data_dir, "documents")
+        _documents(spark, data_dir)
         .select(
             "doc_id",
             F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
@@ -125,7 +126,7 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's log probability and perplexity under a trigram model of the corpus."""
-    documents = read_table(spark, data_dir, "documents")
+    documents = _documents(spark, data_dir)
     unseen = held_out(LANGUAGE_MODEL_FOLDS)
     model = train_language_model(documents.where(~unseen))
     return documents.select("doc_id", model.score("text").alias("of")).select(
@@ -142,7 +143,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document contains benchmark items, which, and how closely at best."""
-    documents = read_table(spark, data_dir, "documents")
+    documents = _documents(spark, data_dir)
     leaks = find_leaks(documents, read_table(spark, data_dir, "benchmark"))
     found = leaks.groupBy("doc_id").agg(
         F.sort_array(F.collect_list("item_id")).alias("item_ids"), F.min("edits").alias("edits")
@@ -157,4 +158,8 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near duplicates, and the number of documents it links with."""
-    return near_duplicate_groups(read_table(spark, data_dir, "documents"))
+    return near_duplicate_groups(_documents(spark, data_dir))
+
+
+def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread(read_table(spark, data_dir, "documents"))
