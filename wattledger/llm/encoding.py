@@ -10,6 +10,7 @@ import math
 import re
 from collections import defaultdict
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from wattledger.llm.arrays import offsets_of, run_offsets, string_bytes, strings_from
 from wattledger.llm.pieces import PieceKind, Vocabulary
-from wattledger.llm.tasks import map_texts, prepare_session
+from wattledger.llm.tasks import joined, map_texts, prepare_session
 
 IDS_PER_SLICE = 1 << 20
 WORDS_AT_ONCE = 1 << 14
@@ -48,9 +49,7 @@ def decode(ids: Column | str, model: bytes) -> Column:
     def decoded(rows: pa.Array) -> pa.Array:
         starts = offsets_of(rows.value_lengths().fill_null(0).to_numpy())[:-1]
         bounds = run_offsets(starts // IDS_PER_SLICE).tolist()
-        return pa.concat_arrays(
-            [_decoder(model).decode(rows[start:end]) for start, end in zip(bounds, bounds[1:])]
-        )
+        return joined([_decoder(model).decode(rows[start:end]) for start, end in pairwise(bounds)])
 
     return F.arrow_udf(decoded, "string")(ids)
 

@@ -63,6 +63,12 @@ def text_slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[sli
     return map(slice, bounds, bounds[1:])
 
 
+def joined(parts: list[pa.Array]) -> pa.Array:
+    """The results of a batch's slices as one array. Arrow first returns the memory they freed."""
+    pa.default_memory_pool().release_unused()
+    return pa.concat_arrays(parts)
+
+
 def map_texts(
     text: Column | str,
     compute: Callable[[pa.Array], pa.Array],
@@ -73,6 +79,6 @@ def map_texts(
     prepare_session(SparkSession.active())
 
     def by_slices(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(texts[rows]) for rows in text_slices(texts, slice_bytes)])
+        return joined([compute(texts[rows]) for rows in text_slices(texts, slice_bytes)])
 
     return F.arrow_udf(by_slices, result_type)(whole_text(text))
