@@ -3,9 +3,16 @@
 A task sums up what it can, and sends the records of each shard as one Spark row. Every byte
 position of a column is compressed by itself, so small, sorted or constant numbers cost next to
 nothing. A record takes about a quarter of what it would as a row.
+
+With a block for each of a million shards, every block would hold a single record. So records are
+split at most `FAN_OUT` ways at a time: a block is addressed to a span of shards, and relay tasks
+merge the blocks of a span and split them further, until a span is one shard.
 """
 
-from collections.abc import Callable, Sequence
+import math
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial
+from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +24,9 @@ from wattledger.llm.arrays import run_offsets
 
 BLOCKS = "shard int, kind long, records long, planes array<array<binary>>"
 TEXT_BYTES_PER_SHARD = 8 << 20
+FAN_OUT = 1 << 10
+# Spark tracks every pair of tasks in a shuffle. Beyond so many, a task takes shards in turn.
+MAX_TASKS = 1 << 16
 
 _CODEC = pa.Codec("zstd", 1)
 
@@ -48,24 +58,7 @@ def pack(keys: np.ndarray, shards: int, columns: Columns, kind: int = 0) -> pa.R
 
     The first column is stored as differences, which are small if the records are sorted by it.
     """
-    order, slices = by_shard(keys, shards)
-    leading = columns[0][order].astype(np.uint64, copy=False)
-    steps, firsts = np.diff(leading, prepend=leading[:1]), [rows.start for rows in slices.values()]
-    steps[firsts] = leading[firsts]
-    others = (narrowed(column)[order] for column in columns[1:])
-    split = [_byte_planes(narrowed(steps)), *map(_byte_planes, others)]
-    planes = [
-        [[_CODEC.compress(plane[rows], asbytes=True) for plane in column] for column in split]
-        for rows in slices.values()
-    ]
-    return pa.record_batch(
-        {
-            "shard": pa.array(list(slices), pa.int32()),
-            "kind": pa.array([kind] * len(slices), pa.int64()),
-            "records": pa.array([rows.stop - rows.start for rows in slices.values()], pa.int64()),
-            "planes": pa.array(planes, pa.list_(pa.list_(pa.binary()))),
-        }
-    )
+    return _blocks(keys % np.uint64(shards), shards, _spans(shards)[0], columns, kind)
 
 
 def unpack(blocks: pa.Table, width: int, kind: int = 0) -> list[np.ndarray]:
@@ -86,15 +79,67 @@ def reduce_shards(
     def reduced(key: tuple, rows: pa.Table) -> pa.Table:
         return pa.table(reduce(key[0].as_py(), rows))
 
+    tasks = min(shards, MAX_TASKS)
+    for span, next_span in pairwise(_spans(shards)):
+        # The sender's number picks the relay, so a repeated task sends each record the same way.
+        blocks = (
+            blocks.withColumn("relay", F.col("shard") + F.spark_partition_id() % span)
+            .repartitionById(tasks, "relay")
+            .sortWithinPartitions("shard")
+            .mapInArrow(partial(_relay, shards, next_span), BLOCKS)
+        )
     roll_call = blocks.sparkSession.range(shards, numPartitions=1).selectExpr("int(id) AS shard")
     return (
         blocks.unionByName(roll_call, allowMissingColumns=True)
-        .repartitionById(shards, "shard")
+        .repartitionById(tasks, "shard")
         .groupBy("shard")
         .applyInArrow(reduced, schema)
     )
 
 
+def _spans(shards: int) -> list[int]:
+    """How many shards a block is addressed to in each shuffle. In the last it is one."""
+    shuffles = next(n for n in count(1) if FAN_OUT**n >= shards)
+    ways = min(math.ceil(shards ** (1 / shuffles)), FAN_OUT)
+    return [ways**n for n in reversed(range(shuffles))]
+
+
+def _blocks(
+    homes: np.ndarray, shards: int, span: int, columns: Columns, kind: int
+) -> pa.RecordBatch:
+    """A block names its span's first shard, and a last column has each record's place in it."""
+    spans, places = np.divmod(homes, np.uint64(span))
+    order, slices = by_shard(spans, math.ceil(shards / span))
+    leading = columns[0][order].astype(np.uint64, copy=False)
+    steps, firsts = np.diff(leading, prepend=leading[:1]), [rows.start for rows in slices.values()]
+    steps[firsts] = leading[firsts]
+    others = (narrowed(column)[order] for column in (*columns[1:], places))
+    split = [_byte_planes(narrowed(steps)), *map(_byte_planes, others)]
+    planes = [
+        [[_CODEC.compress(plane[rows], asbytes=True) for plane in column] for column in split]
+        for rows in slices.values()
+    ]
+    return pa.record_batch(
+        {
+            "shard": pa.array([number * span for number in slices], pa.int32()),
+            "kind": pa.array([kind] * len(slices), pa.int64()),
+            "records": pa.array([rows.stop - rows.start for rows in slices.values()], pa.int64()),
+            "planes": pa.array(planes, pa.list_(pa.list_(pa.binary()))),
+        }
+    )
+
+
+def _relay(shards: int, span: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for kind in batch["kind"].unique().to_pylist():
+            blocks = pa.table(batch).filter(pc.field("kind") == kind)
+            *columns, places = unpack(blocks, len(blocks["planes"][0]), kind)
+            firsts = np.repeat(blocks["shard"].to_numpy(), blocks["records"].to_numpy())
+            order = np.argsort(columns[0], kind="stable")
+            homes = (firsts.astype(np.uint64) + places)[order]
+            yield _blocks(homes, shards, span, [column[order] for column in columns], kind)
+
+
 def _byte_planes(numbers: np.ndarray) -> list[np.ndarray]:
     bits = int(numbers.max(initial=0)).bit_length()
     return [(numbers >> shift).astype(np.uint8) for shift in range(0, bits, 8)]
