@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattledger.llm.decontamination import drop_contaminated
-from wattledger.llm.encoding import decode, encode
+from wattledger.llm.encoding import round_trip
 from wattledger.llm.jaccard import drop_near_duplicates
 from wattledger.llm.queries import MIN_QUALITY, quality_model, tokenizer_model
 from wattledger.llm.secret_scan import find_secrets, mask_secrets
@@ -39,11 +39,11 @@ def mask_credentials(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token `ids` in place of each text, none for a null one, and whether they decode to it."""
-    model = tokenizer_model(spark)
-    lossless = decode("ids", model) == F.coalesce("text", F.lit(""))
-    encoded = docs.withColumn("ids", encode("text", model))
-    summary = {"n_tokens": F.size("ids").cast("long"), "lossless": lossless}
-    return encoded.withColumns(summary).drop("text")
+    encoded = docs.withColumn("ids", round_trip("text", tokenizer_model(spark)))
+    ids, decoded = encoded["ids"]["ids"], encoded["ids"]["decoded"]
+    lossless = decoded == F.coalesce("text", F.lit(""))
+    columns = {"ids": ids, "n_tokens": F.size(ids).cast("long"), "lossless": lossless}
+    return encoded.withColumns(columns).drop("text")
 
 
 STAGES = [

@@ -12,9 +12,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpus import ODD_TEXTS, documents, with_columns
-from tests.support import frame, records, tuples
+from tests.support import executed_plan, frame, records, tuples
 from wattledger.llm import encoding, queries, token_counts
-from wattledger.llm.encoding import Decoder, Encoder, decode, encode
+from wattledger.llm.encoding import Decoder, Encoder, decode, encode, round_trip
 from wattledger.llm.pieces import Vocabulary
 from wattledger.llm.token_counts import TokenCounter, count_tokens
 
@@ -99,6 +99,20 @@ def test_odd_and_very_long_texts(spark, model, library):
     ]
 
 
+def test_round_trip_of_odd_and_very_long_texts(spark, model, library):
+    texts = [*ODD_TEXTS, "many short words " * 100_000, "after the long one"]
+    rows = with_columns(documents(spark, texts), "ids decoded")
+    expected = [library.encode(text or "") for text in texts]
+    assert sorted(rows.select("doc_id", round_trip("text", model)).collect()) == [
+        (i, (ids, library.decode(ids) if ids else "")) for i, ids in enumerate(expected)
+    ]
+    assert documents(spark, []).select(round_trip("text", model)).collect() == []
+
+
+def test_round_trip_encodes_each_text_once(spark, small_dir):
+    assert executed_plan(queries.piece_round_trip(spark, small_dir)).count("by_slices(") == 1
+
+
 def test_null_and_foreign_ids_decode(spark, model):
     rows = frame(spark, "n int, ids array<long>", (0, None), (1, [None]), (2, [-1, 1 << 40]))
     assert tuples(rows.select("n", decode("ids", model))) == [(0, ""), (1, " ⁇ "), (2, " ⁇  ⁇ ")]

@@ -54,6 +54,19 @@ def decode(ids: Column | str, model: bytes) -> Column:
     return F.arrow_udf(decoded, "string")(ids)
 
 
+def round_trip(text: Column | str, model: bytes) -> Column:
+    """A struct of a whole text's `ids` and of the text `decoded` from them. Null is empty.
+
+    Given both `encode` and `decode` of its result, Spark would encode each text twice.
+    """
+
+    def there_and_back(texts: pa.Array) -> pa.StructArray:
+        ids = _encoder(model).encode(texts)
+        return pa.StructArray.from_arrays([ids, _decoder(model).decode(ids)], ["ids", "decoded"])
+
+    return map_texts(text, there_and_back, "ids array<int>, decoded string")
+
+
 class Automaton:
     """An Aho-Corasick automaton over the bytes of pieces, as arrays.
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wattledger.llm.chat import format_chats
 from wattledger.llm.decontamination import find_leaks
-from wattledger.llm.encoding import decode, encode
+from wattledger.llm.encoding import round_trip
 from wattledger.llm.jaccard import near_duplicate_groups
 from wattledger.llm.language_model import train_language_model
 from wattledger.llm.main_text import extract_main_text
@@ -89,11 +89,11 @@ def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of each document's token ids and of the text that they decode to."""
     model = tokenizer_model(spark)
     documents = _documents(spark, data_dir)
-    return documents.select("doc_id", encode("text", model).alias("ids")).select(
+    return documents.select("doc_id", round_trip("text", model).alias("of")).select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(decode("ids", model), 256).alias("decoded_sha256"),
+        F.size("of.ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("of.ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("of.decoded", 256).alias("decoded_sha256"),
     )
 
 
