@@ -17,6 +17,8 @@ from wattledger.sources.folders import Folder
 
 SLICE_BYTES = 4 << 20
 BATCH_BYTES = 2 * SLICE_BYTES
+# Large slices pay where they are summed up before a shuffle. Elsewhere they mostly cost memory.
+MAPPED_SLICE_BYTES = 1 << 20
 
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _shipped_to: set[str] = set()
@@ -73,7 +75,7 @@ def map_texts(
     text: Column | str,
     compute: Callable[[pa.Array], pa.Array],
     result_type: str,
-    slice_bytes: int = SLICE_BYTES,
+    slice_bytes: int = MAPPED_SLICE_BYTES,
 ) -> Column:
     """The column that `compute` makes from slices of whole texts."""
     prepare_session(SparkSession.active())
