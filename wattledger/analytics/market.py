@@ -19,6 +19,8 @@ ALL = "(all)"
 # Tax bands by motor power are written "50-125 kW" or "200+ kW".
 POWER_BAND = rf"^({UNSIGNED_NUMBER})(?:-({UNSIGNED_NUMBER})|\+) kW\z"
 
+_MODEL_SHARES = 1024
+
 
 def monthly_price_moves(events: DataFrame) -> DataFrame:
     """Events, rises, cuts, vehicles and the median move per month and brand, with subtotals."""
@@ -86,9 +88,12 @@ def annual_tax(models: DataFrame, bands: DataFrame) -> DataFrame:
     case = ["province_name", *power]
     charge = ["band", "annual_tax_npr", "verified"]
     rates = first_per_key(matches, case, [F.desc("above_kw"), "band"]).select(*case, *charge)
-    # One value per province, as many as each model has rows in the result.
-    provinces = bands.agg(F.collect_set("province_name")).scalar()
-    cases = powered.withColumn("provinces", provinces).select(
-        "vehicle_key", F.explode("provinces").alias("province_name"), *power
+    # Each share of the models gets the provinces, so the join spreads even if it isn't broadcast.
+    shares = F.explode(F.sequence(F.lit(0), F.lit(_MODEL_SHARES - 1)))
+    provinces = bands.select("province_name").dropna().distinct().withColumn("share", shares)
+    cases = (
+        powered.withColumn("share", F.pmod(F.hash("vehicle_key"), _MODEL_SHARES))
+        .join(provinces, "share")
+        .select("vehicle_key", "province_name", *power)
     )
     return lookup(cases, rates, case)
