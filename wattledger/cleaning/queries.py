@@ -6,10 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wattledger.cleaning.brands import clean_brand_snapshots, with_brand_kind
 from wattledger.cleaning.catalog import clean_catalog
-from wattledger.cleaning.price_changes import clean_price_changes, distinct_lines, has_no_date
+from wattledger.cleaning.price_changes import (
+    clean_price_changes,
+    distinct_lines,
+    has_no_date,
+    has_unreadable_date,
+)
 from wattledger.cleaning.tax import clean_tax_lines
 from wattledger.cleaning.variants import clean_variants, enrich_catalog, with_value_measures
-from wattledger.runtime import run_together, spread
+from wattledger.runtime import materialize_sized, run_together, spread
 from wattledger.sources.tables import read_table
 from wattledger.warehouse.staging import set_aside_unreadable_dates
 from wattledger.warehouse.store import Warehouse
@@ -77,9 +82,10 @@ def price_change_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     lines = read_table(spark, data_dir, "price_change_feed")
     warehouse = Warehouse.scratch(spark)
-    undated = lines.where(has_no_date()).select("line_id").distinct()
+    rejected = materialize_sized(lines.where(has_no_date() | has_unreadable_date()))
+    undated = rejected.where(has_no_date()).select("line_id").distinct()
     dropped, _ = run_together(
-        spark, [undated.count, lambda: set_aside_unreadable_dates(warehouse, lines)]
+        spark, [undated.count, lambda: set_aside_unreadable_dates(warehouse, rejected)]
     )
     log.info("Dropped %d undated lines; unreadable ones are under %s", dropped, warehouse.root)
     return clean_price_changes(distinct_lines(lines))
