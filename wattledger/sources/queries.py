@@ -12,7 +12,7 @@ from wattledger.analytics.resale import resale_values, retained_shares
 from wattledger.pages.candidates import page_candidates
 from wattledger.pages.extraction import parse_pages, variant_rows
 from wattledger.pages.queries import fetched_pages
-from wattledger.runtime import materialize, run_together, scratch_folder
+from wattledger.runtime import materialize, materialize_sized, run_together, scratch_folder
 from wattledger.sources import feeds, landing
 from wattledger.sources.recording import MORNING, RecordedSite
 from wattledger.sources.tables import read_table
@@ -40,10 +40,10 @@ def detail_page_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     lines = read_table(spark, data_dir, "tracker_feed")
     site, days = recorded_site(spark, data_dir), partition_values(lines, "as_of_date")
-    wanted = materialize(page_candidates(lines))
+    wanted = materialize_sized(page_candidates(lines).drop("natural_key"))
     runs = (
         replace(site, time_of_day=time_of_day)
-        .pages(days, lambda: wanted, force)
+        .pages(days, lambda: wanted, force, with_html=False)
         .withColumn("run_no", F.lit(run_no))
         for run_no, (time_of_day, force) in enumerate(FETCH_RUNS, start=1)
     )
@@ -54,7 +54,7 @@ def detail_page_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("url").alias("detail_url"),
         "status",
         "error",
-        F.sha2("html", 256).alias("page_sha256"),
+        F.lower(F.hex("checksum")).alias("page_sha256"),
     )
 
 

@@ -23,7 +23,6 @@ MORNING = timedelta(hours=6)
 class Playback(Client):
     """Answers a request with its recorded response. Nobody is bothered, so it needn't pause."""
 
-    connections: int = 8
     pause_seconds: float = 0
 
     def open(self, request: Mapping) -> BinaryIO:
@@ -49,7 +48,10 @@ class RecordedSite(Site):
     client: Playback = Playback()
 
     def _dispatched(self, requests: DataFrame) -> DataFrame:
+        """A recording needs no connections, so a request is answered where it meets its body."""
         missed_on = F.to_date(F.col("served_from") - (self.time_of_day + timedelta.resolution))
         dated = self.responses.withColumn("first_day", F.date_add(missed_on, 1))
         daily = last_per_key(dated, ["url", "first_day"], ["served_from", "response_id"])
-        return super()._dispatched(lookup_as_of(requests, daily, "url", "as_of_date", "first_day"))
+        answers = daily.select("url", "first_day", "response_id", "http_status", "body")
+        answered = lookup_as_of(requests, answers, "url", "as_of_date", "first_day", daily=True)
+        return answered.drop("first_day")

@@ -13,18 +13,30 @@ from typing import BinaryIO
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from wattledger.operators.joins import lookup
-from wattledger.runtime import local_rows, materialize, ship_with_tasks
+from wattledger.operators.merge import absent_from
+from wattledger.runtime import local_rows, materialize, materialize_sized, ship_with_tasks
 from wattledger.settings import SITE_URL
 from wattledger.sources.deliveries import DOWNLOAD_COLUMNS, Candidates
 from wattledger.sources.feeds import DATASETS
-from wattledger.sources.files import SharedFiles, name_on_disk
+from wattledger.sources.files import SharedFiles
 from wattledger.sources.folders import Folder
+from wattledger.sources.page_cache import CACHE_KEY, PackWriter, PageCache
 
 ship_with_tasks(__name__)
 
-_ATTEMPT = "location string, first_line bigint, html string, error string"
+_OUTCOME = pa.schema(
+    {
+        "cache_name": pa.string(),
+        "as_of_date": pa.date32(),
+        "first_line": pa.int64(),
+        "checksum": pa.binary(),
+        "body_id": pa.string(),
+        "error": pa.string(),
+    }
+)
 _FETCH_ERRORS = (OSError, HTTPException, ValueError)
 
 
@@ -78,43 +90,46 @@ class Site:
         download = partial(_download_batches, self.client, Folder(self.spark, self.cache_root).uri)
         return materialize(self._dispatched(requests).mapInArrow(download, DOWNLOAD_COLUMNS))
 
-    def pages(self, days: Sequence[date], wanted: Candidates, force: bool) -> DataFrame:
-        """One attempt per candidate, with its `status`: cached, fetched or failed.
+    def pages(
+        self, days: Sequence[date], wanted: Candidates, force: bool, with_html: bool = True
+    ) -> DataFrame:
+        """One attempt per candidate of the days, with its `status`: cached, fetched or failed.
 
         A page in the day's cache is reused unless forced, so candidates that share an address cost
-        one request. A failure leaves `html` null, says why in `error`, and leaves the cache alone.
-        Only the requests are throttled; the cache is read at full width.
+        one request. A failure leaves `html` and its SHA-256 `checksum` null, says why in `error`,
+        and leaves the cache alone. Only the requests are throttled; the cache is read at full
+        width. Pages go straight into the cache, and are read back only `with_html`.
         """
-        cache_uri = Folder(self.spark, self.cache_root).uri
-        file_name = name_on_disk(F.concat("cache_name", F.lit(".html")))
-        candidates = materialize(
+        cache = self._cache(days)
+        candidates = materialize_sized(
             wanted().select(
                 F.col("line_id").cast("bigint").alias("page_id"),
-                "as_of_date",
                 F.col("kind_code").alias("kind"),
                 F.col("brand_name").alias("brand"),
                 F.col("model_name").alias("model"),
                 F.col("detail_url").alias("url"),
-                F.concat_ws("/", "as_of_date", file_name).alias("location"),
+                *CACHE_KEY,
             )
         )
-        cached_html = F.arrow_udf(lambda places: _cached_pages(cache_uri, places), "string")
-        pages = materialize(
-            candidates.groupBy("location", "as_of_date", "url")
-            .agg(F.min("page_id").alias("first_line"))
-            .withColumn("html", F.lit(None).cast("string") if force else cached_html("location"))
-        )
-        missing = self._dispatched(pages.where(F.isnull("html")).drop("html"))
-        fetch = partial(_fetch_batches, self.client, cache_uri)
-        outcomes = materialize(missing.mapInArrow(fetch, _ATTEMPT)).unionByName(
-            pages.where(F.isnotnull("html")).select("location", "html"), allowMissingColumns=True
-        )
+        requests = candidates.groupBy(*CACHE_KEY, "url").agg(F.min("page_id").alias("first_line"))
+        # Entries compress so well that their size on disk would pass for that of a small table.
+        reusable = cache.entries().where(F.lit(not force))
+        missing = self._dispatched(absent_from(reusable.hint("merge"), requests, CACHE_KEY))
+        fetch = partial(_fetch_batches, self.client, cache.writer())
+        fetched = materialize_sized(missing.mapInArrow(fetch, from_arrow_schema(_OUTCOME)))
+        outcomes = fetched.unionByName(reusable, allowMissingColumns=True).hint("merge")
         status = (
-            F.when(F.isnull("html"), "failed")
+            F.when(F.isnull("body_id"), "failed")
             .when(F.lit(force) | (F.col("page_id") == F.col("first_line")), "fetched")
             .otherwise("cached")
         )
-        return lookup(candidates, outcomes, ["location"]).withColumn("status", status)
+        attempts = lookup(candidates, outcomes, CACHE_KEY).withColumn("status", status)
+        if with_html:
+            return lookup(attempts, cache.bodies().hint("merge"), ["body_id"])
+        return attempts
+
+    def _cache(self, days: Sequence[date]) -> PageCache:
+        return PageCache(self.spark, f"{self.cache_root}/packs", days)
 
     def _dispatched(self, requests: DataFrame) -> DataFrame:
         """The requests, dealt out to one task for each connection."""
@@ -133,30 +148,25 @@ def _download_batches(
         yield pa.RecordBatch.from_pylist([{"dataset": dataset, "as_of_date": day, **file}])
 
 
-def _cached_pages(cache_uri: str, locations: pa.Array) -> pa.Array:
-    pages = map(SharedFiles(cache_uri).read, locations.to_pylist())
-    return pa.array([None if page is None else _as_text(page) for page in pages], pa.string())
-
-
 def _fetch_batches(
-    client: Client, cache_uri: str, batches: Iterable[pa.RecordBatch]
+    client: Client, cache: PackWriter, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    cache, outcome = SharedFiles(cache_uri), pa.schema({"html": pa.string(), "error": pa.string()})
-    for batch in batches:
-        attempts = [request | _fetch(client, cache, request) for request in client.in_turn(batch)]
-        asked = batch.select(["location", "first_line"]).schema
-        yield pa.RecordBatch.from_pylist(attempts, pa.schema([*asked, *outcome]))
-
-
-def _fetch(client: Client, cache: SharedFiles, request: Mapping) -> dict[str, str]:
+    try:
+        for batch in batches:
+            outcomes = []
+            for request in client.in_turn(batch):
+                outcomes.append(request | _fetch(client, cache, request))
+                if cache.is_due():
+                    cache.flush()
+            yield pa.RecordBatch.from_pylist(outcomes, _OUTCOME)
+    finally:
+        cache.flush()
+
+
+def _fetch(client: Client, cache: PackWriter, request: Mapping) -> dict:
     try:
         with client.open(request) as response:
             page = response.read()
     except _FETCH_ERRORS as error:
         return {"error": str(error)}
-    cache.write(request["location"], page)
-    return {"html": _as_text(page)}
-
-
-def _as_text(page: bytes) -> str:
-    return page.decode(errors="ignore")
+    return cache.add(request, page.decode(errors="ignore"))
