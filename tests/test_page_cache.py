@@ -7,6 +7,7 @@ from datetime import date, datetime, timedelta
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import frame, tuples
 from wattledger.pages.candidates import page_candidates
@@ -79,3 +80,17 @@ def test_a_fetch_that_breaks_off_keeps_its_pages(spark, tmp_path, monkeypatch, l
     assert len(list(tmp_path.rglob("*.parquet"))) == 2
     kept = cache.entries().join(cache.bodies(), "body_id")
     assert tuples(kept, "cache_name", "html") == [(name, name) for name in "abc"]
+
+
+def test_a_page_that_stays_the_same_is_read_once_for_all_its_attempts(spark, tmp_path):
+    site = recording(spark, tmp_path, (0, 0, 200, "same"), (1, 0, 200, "not asked for"))
+    attempts = site.pages(DAYS, listing(spark, 3, DAYS), force=False, with_html=False)
+    seen = []
+
+    def read(pages):
+        seen.extend(tuples(pages, "html"))
+        return pages.withColumn("size", F.length("html")).drop("html")
+
+    found = site.read_pages(DAYS, attempts.where("model != 'M1'"), read)
+    assert tuples(found, "as_of_date", "model", "size") == [(day, "M0", 4) for day in DAYS]
+    assert seen == [("same",)]

@@ -50,7 +50,8 @@ class RecordedSite(Site):
     def _dispatched(self, requests: DataFrame) -> DataFrame:
         """A recording needs no connections, so a request is answered where it meets its body."""
         missed_on = F.to_date(F.col("served_from") - (self.time_of_day + timedelta.resolution))
-        dated = self.responses.withColumn("first_day", F.date_add(missed_on, 1))
+        served = F.when(F.col("http_status") < 400, F.col("body"))
+        dated = self.responses.withColumns({"first_day": F.date_add(missed_on, 1), "body": served})
         daily = last_per_key(dated, ["url", "first_day"], ["served_from", "response_id"])
         answers = daily.select("url", "first_day", "response_id", "http_status", "body")
         answered = lookup_as_of(requests, answers, "url", "as_of_date", "first_day", daily=True)

@@ -19,7 +19,7 @@ from wattledger.operators.joins import lookup
 from wattledger.operators.merge import absent_from
 from wattledger.runtime import local_rows, materialize, materialize_sized, ship_with_tasks
 from wattledger.settings import SITE_URL
-from wattledger.sources.deliveries import DOWNLOAD_COLUMNS, Candidates
+from wattledger.sources.deliveries import DOWNLOAD_COLUMNS, Candidates, PageReader
 from wattledger.sources.feeds import DATASETS
 from wattledger.sources.files import SharedFiles
 from wattledger.sources.folders import Folder
@@ -59,7 +59,8 @@ class Client:
         """The requests, with a pause after each, whether it succeeds or not."""
         for request in requests.to_pylist():
             yield request
-            time.sleep(self.pause_seconds)
+            if self.pause_seconds:
+                time.sleep(self.pause_seconds)
 
 
 @dataclass(frozen=True)
@@ -117,17 +118,24 @@ class Site:
         missing = self._dispatched(absent_from(reusable.hint("merge"), requests, CACHE_KEY))
         fetch = partial(_fetch_batches, self.client, cache.writer())
         fetched = materialize_sized(missing.mapInArrow(fetch, from_arrow_schema(_OUTCOME)))
-        outcomes = fetched.unionByName(reusable, allowMissingColumns=True).hint("merge")
+        outcomes = fetched.unionByName(reusable, allowMissingColumns=True)
         status = (
             F.when(F.isnull("body_id"), "failed")
             .when(F.lit(force) | (F.col("page_id") == F.col("first_line")), "fetched")
             .otherwise("cached")
         )
-        attempts = lookup(candidates, outcomes, CACHE_KEY).withColumn("status", status)
+        attempts = lookup(candidates, outcomes, CACHE_KEY, large=True).withColumn("status", status)
         if with_html:
-            return lookup(attempts, cache.bodies().hint("merge"), ["body_id"])
+            return lookup(attempts, cache.bodies(), ["body_id"], large=True)
         return attempts
 
+    def read_pages(self, days: Sequence[date], attempts: DataFrame, read: PageReader) -> DataFrame:
+        """The good attempts, with what `read` finds in their pages. A shared body is read once."""
+        good = attempts.where(F.isnotnull("body_id"))
+        needed = good.select("body_id").distinct().hint("merge")
+        bodies = self._cache(days).bodies().join(needed, "body_id", "left_semi")
+        return lookup(good, read(bodies), ["body_id"], large=True)
+
     def _cache(self, days: Sequence[date]) -> PageCache:
         return PageCache(self.spark, f"{self.cache_root}/packs", days)
 
