@@ -2,13 +2,18 @@
 
 from datetime import date
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.support import executed_plan, frame, tuples
+from wattledger.analytics import views as analytics
 from wattledger.operators.joins import lookup
 from wattledger.sources import feeds
 from wattledger.sources.deliveries import DeliveryFolder
 from wattledger.sources.landing import LandingZone
+from wattledger.warehouse import schema, setup, views
+from wattledger.warehouse.constraints import KeyViolationError, check_keys
+from wattledger.warehouse.store import Warehouse, now
 
 DAYS = [date(2026, 3, day) for day in range(1, 13)]
 
@@ -45,3 +50,36 @@ def test_a_large_lookup_gives_the_same_rows_without_a_broadcast(spark):
         large = lookup(rows, table, ["a", "b"], how, large=True)
         assert tuples(large) == tuples(lookup(rows, table, ["a", "b"], how))
         assert "Broadcast" not in executed_plan(large)
+
+
+@pytest.mark.parametrize("max_keys", [0, 10])
+def test_views_read_together_agree_and_share_the_history(spark, monkeypatch, max_keys):
+    monkeypatch.setattr(analytics, "MAX_BROADCAST_KEYS", max_keys)
+    warehouse = Warehouse.scratch(spark)
+    setup.create_tables(warehouse)
+    views.create_views(warehouse)
+    texts = ("source_system", "kind_code", "brand_name", "model_name", "natural_key", "spec_source")
+    numbers = ("date_key", "brand_key", "is_active", "price_mid_npr", "range_km")
+    filler = dict.fromkeys(texts, F.lit("x")) | dict.fromkeys(numbers, F.lit(1))
+    filler |= dict.fromkeys(("updated_at", "loaded_at"), now())
+    warehouse[schema.VEHICLES].adopt(spark.range(1, 4).toDF("vehicle_key").withColumns(filler))
+    seen = [(1, DAYS[0], 5), (1, DAYS[2], 6), (2, DAYS[0], 7), (2, DAYS[1], 8), (9, DAYS[2], 9)]
+    snapshots = frame(spark, "vehicle_key int, as_of_date date, npr_per_km int", *seen)
+    warehouse[schema.SNAPSHOTS].adopt(snapshots.withColumns(filler))
+
+    together = views.read_together(warehouse, ["v_latest_catalog", "v_buyer_value_picks"])
+    for name, rows in together.items():
+        assert tuples(rows, "vehicle_key", "npr_per_km") == [(1, 6), (2, 8)]
+        assert tuples(rows) == tuples(views.read(warehouse, name))
+        assert not any(schema.SNAPSHOTS.name in path for path in rows.inputFiles())
+
+
+def test_keys_that_only_hash_alike_are_no_repeats(spark):
+    def check(*rows):
+        written = frame(spark, "a int, b int", *rows)
+        none = written.limit(0)
+        check_keys("pairs", [("a", "b")], {}, written=written, replaced=none, kept=none)
+
+    check((1, None), (None, 1), (None, None), (None, None))
+    with pytest.raises(KeyViolationError, match="1 rows repeat"):
+        check((1, None), (None, 1), (1, None))

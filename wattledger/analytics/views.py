@@ -10,7 +10,12 @@ from wattledger.cleaning.price_changes import EVENT_VALUES
 from wattledger.functions.measures import comparable_range
 from wattledger.functions.numbers import exact_mean, percentage_of_rows
 from wattledger.operators.dedupe import last_per_key, top_rows
+from wattledger.operators.merge import absent_from
 from wattledger.operators.ordering import magnitude_band, with_ascending_rank, with_rank
+from wattledger.runtime import materialize, materialize_sized
+
+# More vehicle keys than this aren't broadcast; the whole history is ranked instead.
+MAX_BROADCAST_KEYS = 2_000_000
 
 MODEL_NAMES = ("kind_code", "brand_name", "model_name")
 RANGES = ("range_km", "range_cycle", "range_km_wltp_est")
@@ -38,6 +43,23 @@ def latest_catalog(snapshots: DataFrame, vehicles: DataFrame) -> DataFrame:
     )
 
 
+def kept_latest_catalog(snapshots: DataFrame, vehicles: DataFrame) -> DataFrame:
+    """`latest_catalog`, computed now and kept for several readers.
+
+    Earlier days matter only for the vehicles that the newest day lacks, so the rest of the history
+    is dropped as it is read, before anything is sorted or shuffled.
+    """
+    day = F.col("as_of_date")
+    newest = F.lit(snapshots.agg(F.max(day)).first()[0]).cast("date")
+    current = snapshots.where(day.eqNullSafe(newest))
+    keys = vehicles.select("vehicle_key")
+    lacking = materialize(absent_from(current.hint("merge"), keys, ["vehicle_key"]))
+    if lacking.count() <= MAX_BROADCAST_KEYS:
+        earlier = snapshots.where(~day.eqNullSafe(newest))
+        snapshots = current.unionByName(earlier.join(F.broadcast(lacking), "vehicle_key", "semi"))
+    return materialize_sized(latest_catalog(snapshots, vehicles.hint("merge")))
+
+
 def brand_market_summary(models: DataFrame) -> DataFrame:
     """Each brand's line-up: its size, prices, battery and range, and how much is unknown."""
     whole_rupees = "decimal(14,0)"

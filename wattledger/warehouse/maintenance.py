@@ -51,10 +51,13 @@ def restate_estimates(warehouse: Warehouse, factors: CycleFactors) -> DataFrame:
         return estimated.withColumn("npr_per_km", price_per_km())
 
     table = warehouse[schema.SNAPSHOTS]
-    changed = restated(table.read()).where(
-        "NOT (old_estimate <=> range_km_wltp_est AND old_npr_per_km <=> npr_per_km)"
-    )
-    if days := partition_values(changed, "as_of_date"):
+    snapshots = restated(table.read())
+    new_estimate = F.expr("NOT old_estimate <=> range_km_wltp_est")
+    changed = snapshots.where(new_estimate | F.expr("NOT old_npr_per_km <=> npr_per_km"))
+    # Exact division is costly, so prices are compared only on days whose estimates all stay.
+    days = partition_values(snapshots.where(new_estimate), "as_of_date")
+    days += partition_values(changed.where(~F.col("as_of_date").isin(days)), "as_of_date")
+    if days:
         table.replace_partitions(restated(table.read(days)))
     return changed.select(
         "snapshot_key",
