@@ -1,6 +1,7 @@
 """Loads do no more work than their results call for. All rows here are made up."""
 
 from datetime import date
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from tests.support import executed_plan, frame, tuples
 from wattledger.analytics import views as analytics
 from wattledger.operators.joins import lookup
+from wattledger.plans import recovery
 from wattledger.sources import feeds
 from wattledger.sources.deliveries import DeliveryFolder
 from wattledger.sources.landing import LandingZone
@@ -83,3 +85,18 @@ def test_keys_that_only_hash_alike_are_no_repeats(spark):
     check((1, None), (None, 1), (None, None), (None, None))
     with pytest.raises(KeyViolationError, match="1 rows repeat"):
         check((1, None), (None, 1), (1, None))
+
+
+@pytest.mark.parametrize(
+    "passing, most_tried", [(DAYS, 2), (DAYS[2:], 4), (DAYS[5:6], 12), (DAYS[1:9:7], 10), ([], 12)]
+)
+def test_the_restart_drill_tries_only_the_outer_days(monkeypatch, passing, most_tried):
+    tried = []
+
+    def land(job, days):
+        tried.extend(days)
+        return Mock(dry_run=lambda: dict.fromkeys(set(days) - set(passing)))
+
+    monkeypatch.setattr(recovery.Intake, "land", land)
+    assert recovery.passing_ends(Mock(), DAYS) == ((passing[0], passing[-1]) if passing else None)
+    assert len(set(tried)) == len(tried) <= most_tried

@@ -38,17 +38,32 @@ def run_with_stops(job: Job, days: Sequence[date]) -> None:
     and the cursor. A stopped attempt is left as a killed one would be: its run stays running, and
     the next attempt knows only what was written.
     """
-    passing = sorted(set(days) - set(Intake.land(job, days).dry_run()))
-    if not passing:
+    ends = passing_ends(job, days)
+    if not ends:
         run_daily(job, days)
         return
-    first, last = passing[0], passing[-1]
+    first, last = ends
     stop_after_dimensions(job, [day for day in days if day <= first])
     run_daily(job, [day for day in days if first <= day < last])
     stop_before_cursor(job, [last])
     run_daily(job, [day for day in days if day >= last])
 
 
+def passing_ends(job: Job, days: Sequence[date]) -> tuple[date, date] | None:
+    """The first and the last of the days that would pass, if any would.
+
+    Days are tried from both ends inwards, twice as many each time, and those between are spared.
+    """
+    left, passed, reach = sorted(set(days)), set(), 1
+    while left and not {left[0], left[-1]} <= passed:
+        open_ends = [order[:reach] for order in (left, left[::-1]) if order[0] not in passed]
+        tried = set().union(*open_ends) - passed
+        refused = set(Intake.land(job, sorted(tried)).dry_run())
+        passed |= tried - refused
+        left, reach = [day for day in left if day not in refused], 2 * reach
+    return (left[0], left[-1]) if left else None
+
+
 def stop_after_dimensions(job: Job, days: Sequence[date]) -> Batch:
     """Run the days until their dimensions are written."""
     batch = prepare_batch(job, days)
