@@ -10,11 +10,14 @@ from tests.support import executed_plan, frame, tuples
 from wattledger.analytics import views as analytics
 from wattledger.operators.joins import lookup
 from wattledger.plans import recovery
+from wattledger.quality.gate import price_change_checks
+from wattledger.runtime import compilable_methods
 from wattledger.sources import feeds
 from wattledger.sources.deliveries import DeliveryFolder
 from wattledger.sources.landing import LandingZone
 from wattledger.warehouse import schema, setup, views
 from wattledger.warehouse.constraints import KeyViolationError, check_keys
+from wattledger.warehouse.price_events import _new_events
 from wattledger.warehouse.store import Warehouse, now
 
 DAYS = [date(2026, 3, day) for day in range(1, 13)]
@@ -100,3 +103,34 @@ def test_the_restart_drill_tries_only_the_outer_days(monkeypatch, passing, most_
     monkeypatch.setattr(recovery.Intake, "land", land)
     assert recovery.passing_ends(Mock(), DAYS) == ((passing[0], passing[-1]) if passing else None)
     assert len(set(tried)) == len(tried) <= most_tried
+
+
+def test_events_are_sorted_by_a_hash_but_told_apart_by_their_keys(spark):
+    keys = spark.range(300_000).selectExpr("concat('2026-03-01|', md5(string(id))) AS key")
+    by_hash = keys.groupBy(F.hash("key")).agg(F.collect_list("key").alias("keys"))
+    known, new = by_hash.where("size(keys) = 2").first()["keys"]
+    columns = "natural_event_key string, as_of_date date, line_id int"
+    events = frame(spark, columns, (known, DAYS[0], 1), (new, DAYS[1], 2), (new, DAYS[0], 3))
+    found = _new_events(events, frame(spark, "natural_event_key string", (known,)))
+    assert tuples(found) == [(new, DAYS[0], 3)]
+    sorts = [line for line in executed_plan(found).splitlines() if "Sort [" in line]
+    assert sorts and all("Sort [_hash" in line for line in sorts)
+
+
+def test_price_lines_count_once_whatever_their_ids(spark):
+    ids = [None, -(2**63), -1, 0, 31, 32, 63, 64, 2**63 - 1]
+    rows = [(n, DAYS[0], "2026-03-01") for n in ids * 2] + [(5, DAYS[0], "soon")] * 2
+    lines = frame(spark, "line_id bigint, as_of_date date, change_date string", *rows)
+    report = price_change_checks(lines, frame(spark, "as_of_date date", DAYS[:1]))
+    assert tuples(report, "check_no", "observed") == [(1, len(ids)), (2, 1)]
+
+
+def test_methods_are_kept_short_only_for_a_while_and_never_against_a_choice(spark):
+    session, name = spark.newSession(), "spark.sql.codegen.hugeMethodLimit"
+    session.conf.set(name, "9000")
+    with compilable_methods(session):
+        assert session.conf.get(name) == "9000"
+    session.conf.unset(name)
+    with compilable_methods(session):
+        assert session.conf.get(name) == "8000"
+    assert session.conf.get(name, None) is None
