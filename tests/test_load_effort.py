@@ -10,7 +10,9 @@ from tests.support import executed_plan, frame, tuples
 from wattledger.analytics import views as analytics
 from wattledger.operators.joins import lookup
 from wattledger.plans import recovery
+from wattledger.plans.repair import _repair_price_changes
 from wattledger.quality.gate import price_change_checks
+from wattledger.quality.quarantine import quarantine_lines
 from wattledger.runtime import compilable_methods
 from wattledger.sources import feeds
 from wattledger.sources.deliveries import DeliveryFolder
@@ -134,3 +136,30 @@ def test_methods_are_kept_short_only_for_a_while_and_never_against_a_choice(spar
     with compilable_methods(session):
         assert session.conf.get(name) == "8000"
     assert session.conf.get(name, None) is None
+
+
+def test_a_repair_leaves_sound_price_deliveries_in_their_files(spark):
+    warehouse = Warehouse.scratch(spark, schema.STAGING_PRICE_CHANGES)
+    table = warehouse[schema.STAGING_PRICE_CHANGES]
+    rows = (1, 1, DAYS[0], "2026-03-01"), (2, 2, DAYS[1], "soon"), (3, 2, DAYS[1], "2026-03-01")
+    lines = frame(spark, "line_id int, run_id int, as_of_date date, change_date string", *rows)
+    origin = dict.fromkeys(("download_id", "record_no", "source_file"), F.lit(1))
+    table.append(lines.withColumns({**origin, "loaded_at": now()}))
+    files = table.read([1]).inputFiles()
+    _repair_price_changes(Mock(job=Mock(warehouse=warehouse)), [1, 2])
+    assert table.read([1]).inputFiles() == files
+    assert tuples(table.read(), "line_id") == [(1,), (3,)]
+    assert tuples(warehouse[schema.PRICE_CHANGE_QUARANTINE].read(), "line_id") == [(2,)]
+
+
+def test_quarantine_reads_its_lines_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    lines = feed_table(spark, feeds.TRACKER, *((n, DAYS[0], "", "car", "B", "M") for n in (1, 2)))
+    offenders = quarantine_lines(Warehouse.scratch(spark), lines.mapInArrow(counted, lines.schema))
+    assert (tuples(offenders, "line_id", "reason"), read.value) == ([(2, "repeated_key")], 2)
