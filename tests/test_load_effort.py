@@ -19,6 +19,7 @@ from wattledger.sources.deliveries import DeliveryFolder
 from wattledger.sources.landing import LandingZone
 from wattledger.warehouse import schema, setup, views
 from wattledger.warehouse.constraints import KeyViolationError, check_keys
+from wattledger.warehouse.dimensions import with_vehicle_key
 from wattledger.warehouse.price_events import _new_events
 from wattledger.warehouse.store import Warehouse, now
 
@@ -163,3 +164,13 @@ def test_quarantine_reads_its_lines_once(spark):
     lines = feed_table(spark, feeds.TRACKER, *((n, DAYS[0], "", "car", "B", "M") for n in (1, 2)))
     offenders = quarantine_lines(Warehouse.scratch(spark), lines.mapInArrow(counted, lines.schema))
     assert (tuples(offenders, "line_id", "reason"), read.value) == ([(2, "repeated_key")], 2)
+
+
+def test_neither_vehicles_nor_stored_events_are_broadcast(spark):
+    columns = "natural_event_key string, natural_key string, as_of_date date, line_id int"
+    events = frame(spark, columns, ("old", "a", DAYS[0], 1), ("new", "a", DAYS[0], 2))
+    stored = frame(spark, "natural_event_key string", ("old",))
+    vehicles = frame(spark, "natural_key string, vehicle_key bigint", ("a", 8), ("a", 7))
+    linked = with_vehicle_key(_new_events(events, stored), vehicles)
+    assert tuples(linked, "line_id", "vehicle_key") == [(2, 7)]
+    assert "Broadcast" not in executed_plan(linked)
