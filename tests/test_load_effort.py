@@ -1,5 +1,6 @@
 """Loads do no more work than their results call for. All rows here are made up."""
 
+from dataclasses import replace
 from datetime import date
 from unittest.mock import Mock
 
@@ -10,12 +11,15 @@ from tests.support import executed_plan, frame, tuples
 from wattledger.analytics import views as analytics
 from wattledger.operators.joins import lookup
 from wattledger.plans import recovery
+from wattledger.plans.intake import Intake
+from wattledger.plans.job import Job, Options
+from wattledger.plans.prepare import prepare_batch
 from wattledger.plans.repair import _repair_price_changes
 from wattledger.quality.gate import price_change_checks
 from wattledger.quality.quarantine import quarantine_lines
 from wattledger.runtime import compilable_methods
 from wattledger.sources import feeds
-from wattledger.sources.deliveries import DeliveryFolder
+from wattledger.sources.deliveries import PAGE_COLUMNS, DeliveryFolder
 from wattledger.sources.landing import LandingZone
 from wattledger.warehouse import schema, setup, views
 from wattledger.warehouse.constraints import KeyViolationError, check_keys
@@ -174,3 +178,21 @@ def test_neither_vehicles_nor_stored_events_are_broadcast(spark):
     linked = with_vehicle_key(_new_events(events, stored), vehicles)
     assert tuples(linked, "line_id", "vehicle_key") == [(2, 7)]
     assert "Broadcast" not in executed_plan(linked)
+
+
+def test_a_page_limit_costs_no_further_reading_of_the_price_list(spark, tmp_path, monkeypatch):
+    read, lines_of = [], Intake.lines
+
+    def counted(intake, feed):
+        read.append(feed.name)
+        return lines_of(intake, feed)
+
+    monkeypatch.setattr(Intake, "lines", counted)
+    pages = [(n, DAYS[0], "car", "É", model, "url", "<p>SUV</p>") for n, model in enumerate("ABC")]
+    source = delivered(spark, tmp_path / "in", ["A", " ", " B", "C"])
+    source = replace(source, fetched_pages=frame(spark, PAGE_COLUMNS, *pages))
+    warehouse = Warehouse.scratch(spark, *schema.CORE_TABLES)
+    job = Job(warehouse, source, LandingZone(spark, tmp_path / "zone"), Options(details_max=3))
+    prepare_batch(job, DAYS[:1])
+    assert tuples(warehouse[schema.STAGING_VARIANTS].read(), "model") == [("A",), ("B",)]
+    assert read.count(feeds.TRACKER.name) == 1
